@@ -76,6 +76,7 @@ def merge_refresh(raw: DataFrame, table: str, year: int) -> Store:
     """
     store = Store(raw.sparkSession, table)
     old = store.read("persons")
+    store.start_over()
     new = stash(_unique_people(raw, year).drop("identity"))
 
     # The nth old row of a group is paired with its nth new row. A row left without a partner is a change.

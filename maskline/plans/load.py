@@ -1,9 +1,10 @@
 """The full load: validate, clean, de-duplicate and mask records, and replace the persons table with them."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 from datetime import datetime, timezone
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +19,7 @@ from maskline.operators.screening import admit, screen
 from maskline.operators.validation import MALFORMED, NOT_OBJECT, VALID, is_valid
 from maskline.session import run_together
 from maskline.sources.json_lines import LINE_ORDER, read_lines
+from maskline.sources.rest import RetryPolicy
 from maskline.sources.store import Store
 
 logger = logging.getLogger(__name__)
@@ -41,9 +43,11 @@ class LoadSettings:
             raise ValueError("The quarantine holds unmasked records and must lie outside the masked table")
 
 
-def load_responses(responses: DataFrame, settings: LoadSettings, load_id: str | None = None) -> Store:
+def load_responses(
+    responses: DataFrame, settings: LoadSettings, load_id: str | None = None, retry: RetryPolicy = RetryPolicy()
+) -> Store:
     """Load the records of all pages that a response log delivers."""
-    return load(decode_json(pages.unwrap(responses)), pages.ARRIVAL, settings, load_id)
+    return load(decode_json(pages.unwrap(responses, retry)), pages.ARRIVAL, settings, load_id)
 
 
 def load_json_records(raw: DataFrame, settings: LoadSettings, load_id: str | None = None) -> Store:
@@ -56,38 +60,60 @@ def load_typed_records(typed: DataFrame, settings: LoadSettings, load_id: str |
     return load(decode_typed(typed), ["seq"], settings, load_id)
 
 
-def load_json_files(spark: SparkSession, landing: str, settings: LoadSettings) -> DataFrame:
-    """Load a landing folder of JSON-lines files, and account for each day's lines."""
+def load_json_files(spark: SparkSession, landing: str, settings: LoadSettings, load_id: str | None = None) -> Store:
+    """Load a landing folder of JSON-lines files. The further table `daily_counts` accounts for each day's lines."""
     lines = read_lines(spark, landing)
-    entries = _replace_table(Store(spark, settings.table), decode_json(lines), LINE_ORDER, settings, None)
-    verdict = F.col("verdict")
-    fates = entries.groupBy("fetch_day").agg(
-        F.count_if(verdict == NOT_OBJECT).alias("corrupt_count"),
-        F.count_if(~verdict.isin(NOT_OBJECT, VALID)).alias("rejected_count"),
-        F.count_if(verdict == VALID).alias("stored_count"),
-        F.count("*").alias("entry_count"),
-    )
-    days = lines.groupBy("fetch_day").agg(F.count("*").alias("line_count")).join(fates, "fetch_day")
-    duplicates = (F.col("line_count") - F.col("entry_count")).alias("duplicate_count")
-    return days.select("fetch_day", "line_count", "corrupt_count", "rejected_count", duplicates, "stored_count")
+    return load(decode_json(lines), LINE_ORDER, settings, load_id, daily_counts=partial(_daily_counts, lines))
 
 
-def load(decoded: DataFrame, arrival: Sequence[str], settings: LoadSettings, load_id: str | None = None) -> Store:
+def load(
+    decoded: DataFrame,
+    arrival: Sequence[str],
+    settings: LoadSettings,
+    load_id: str | None = None,
+    **accounts: Callable[[DataFrame], DataFrame],
+) -> Store:
     """Replace the persons table and the quarantine with the outcome of `decoded` records.
 
     The returned store holds the tables `persons` and `stage_counts` and the document `profile`, committed
-    together. Ids follow the columns `arrival` and carry on from the greatest that the table has ever held.
-    Repeating the last load's `load_id` changes nothing, which makes a scheduler's retry safe.
+    together, and one table for each of `accounts`, a function of what `admit` made of the records.
+
+    Ids follow the columns `arrival` and carry on from the greatest that the table has ever held. Repeating the
+    last load's `load_id` changes nothing, which makes a scheduler's retry safe.
     """
-    store = Store(decoded.sparkSession, settings.table)
-    if load_id is None or store.facts.get("load_id") != load_id:
-        _replace_table(store, decoded, arrival, settings, load_id)
+    spark = decoded.sparkSession
+    store, quarantine = Store(spark, settings.table), Store(spark, settings.quarantine)
+    if load_id is not None and store.facts.get("load_id") == load_id:
+        return store
+    store.start_over()
+    entries = admit(screen(decoded, settings.year, arrival), arrival, last_id(store) + 1)
+    persons = as_person_rows(entries.where(is_valid()), ["id"])
+
+    def store_and_count() -> dict[str, int]:
+        store.replace("persons", persons, maxRecordsPerFile=settings.rows_per_file)
+        store.replace("stage_counts", _stage_counts(entries, store.read("persons")))
+        return dict(store.read("stage_counts").collect())
+
+    def write_account(name: str) -> None:
+        store.replace(name, accounts[name](entries))
+
+    counts, *_ = run_together(
+        spark,
+        store_and_count,
+        lambda: quarantine.replace("rejects", entries.where(~is_valid()).select(*arrival, "verdict", "record")),
+        lambda: store.replace_document("profile", profile_document(profile(persons))),
+        *(partial(write_account, name) for name in accounts),
+    )
+    quarantine.commit()
+    store.commit(last_id=last_id(store) + counts["stored"], load_id=load_id)
+    logger.info("Loaded %s, removing %d duplicates: %s", settings.table, counts["duplicate"], counts)
     return store
 
 
 def adopt_persons(persons: DataFrame, table: str) -> Store:
     """Start a stored table from masked rows that exist elsewhere, keeping their ids."""
     store = Store(persons.sparkSession, table)
+    store.start_over()
     store.replace("persons", persons)
     greatest = store.read("persons").agg(F.max("id")).first()[0]
     store.commit(last_id=max(greatest or 0, last_id(store)), load_id=None)
@@ -107,32 +133,6 @@ def last_id(store: Store) -> int:
     return store.facts.get("last_id", 0)
 
 
-def _replace_table(
-    store: Store, decoded: DataFrame, arrival: Sequence[str], settings: LoadSettings, load_id: str | None
-) -> DataFrame:
-    """Do the load, and return what `admit` made of the records."""
-    spark = store.spark
-    entries = admit(screen(decoded, settings.year, arrival), arrival, last_id(store) + 1)
-    persons = as_person_rows(entries.where(is_valid()), ["id"])
-    quarantine = Store(spark, settings.quarantine)
-    run_together(
-        spark,
-        lambda: store.replace("persons", persons, maxRecordsPerFile=settings.rows_per_file),
-        lambda: quarantine.replace("rejects", entries.where(~is_valid()).select(*arrival, "verdict", "record")),
-    )
-    stored = store.read("persons")
-    run_together(
-        spark,
-        lambda: store.replace("stage_counts", _stage_counts(entries, stored)),
-        lambda: store.replace_document("profile", profile_document(profile(stored))),
-    )
-    counts = dict(store.read("stage_counts").collect())
-    quarantine.commit()
-    store.commit(last_id=last_id(store) + counts["stored"], load_id=load_id)
-    logger.info("Loaded %s, removing %d duplicates: %s", settings.table, counts["duplicate"], counts)
-    return entries
-
-
 def _stage_counts(entries: DataFrame, stored: DataFrame) -> DataFrame:
     counts = entries.agg(
         total("copies").alias("fetched"),
@@ -143,3 +143,16 @@ def _stage_counts(entries: DataFrame, stored: DataFrame) -> DataFrame:
         F.count("age_group").alias("anonymized"),
     )
     return counts.withColumn("stored", row_count(stored)).unpivot([], None, "stage", "record_count")
+
+
+def _daily_counts(lines: DataFrame, entries: DataFrame) -> DataFrame:
+    verdict = F.col("verdict")
+    fates = entries.groupBy("fetch_day").agg(
+        F.count_if(verdict == NOT_OBJECT).alias("corrupt_count"),
+        F.count_if(~verdict.isin(NOT_OBJECT, VALID)).alias("rejected_count"),
+        F.count_if(verdict == VALID).alias("stored_count"),
+        F.count("*").alias("entry_count"),
+    )
+    days = lines.groupBy("fetch_day").agg(F.count("*").alias("line_count")).join(fates, "fetch_day")
+    duplicates = (F.col("line_count") - F.col("entry_count")).alias("duplicate_count")
+    return days.select("fetch_day", "line_count", "corrupt_count", "rejected_count", duplicates, "stored_count")

@@ -3,3 +3,17 @@
 They run the library's jobs with the settings in `defaults`, writing to new folders below `spark.checkpoint.dir`.
 Beside each module, a `*_sql` module states the same results in DuckDB SQL, which the tests compare them with.
 """
+
+MODULES = (
+    "loads",
+    "records",
+    "steps",
+    "reports",
+    "measures",
+    "quality",
+    "linkage",
+    "privacy",
+    "streams",
+    "estimates",
+    "models",
+)

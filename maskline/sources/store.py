@@ -23,7 +23,7 @@ from maskline.sources.files import SharedPath
 _VERSION = "version"
 
 # An upserted table is rewritten as one version once it has this many, which keeps reading it cheap.
-_MAX_UPSERTS = 32
+_MAX_VERSIONS = 32
 
 
 class Store:
@@ -67,7 +67,7 @@ class Store:
     def upsert(self, name: str, rows: DataFrame, key: Sequence[str], partition_by: Sequence[str] = ()) -> None:
         """Add `rows`, which must be unique in `key`, in place of any stored rows with the same key."""
         self._write(name, rows, self._versions(name), key, partition_by, {})
-        if len(self._versions(name)) >= _MAX_UPSERTS:
+        if len(self._versions(name)) >= _MAX_VERSIONS:
             self._write(name, self.read(name), [], key, partition_by, {})
 
     def replace_document(self, name: str, document: dict) -> None:
@@ -77,6 +77,10 @@ class Store:
         SharedPath(self.spark, f"{self._folder(name, version)}/{name}.json").create_text(text)
         self._entries[name] = {"versions": [version]}
 
+    def start_over(self) -> None:
+        """Leave all present tables and documents out of the next commit. The facts stay."""
+        self._entries = {}
+
     def commit(self, **facts) -> None:
         """Publish all changes at once. Fails if another writer has committed since this store was opened."""
         self.facts.update(facts)
@@ -111,6 +115,8 @@ class Store:
         partition_by: Sequence[str],
         options: dict,
     ) -> None:
+        if earlier and rows.columns != StructType.fromJson(self._entry(name)["schema"]).names:
+            raise ValueError(f"The table {name!r} at {self.location} does not have the columns {rows.columns}")
         version = self._new_version()
         rows.write.options(**options).parquet(self._folder(name, version), partitionBy=list(partition_by))
         self._entries[name] = {"versions": [*earlier, version], "key": list(key), "schema": rows.schema.jsonValue()}

@@ -10,7 +10,7 @@ from maskline.operators.masking import as_person_rows
 from maskline.operators.screening import screen
 from maskline.operators.validation import is_valid, judge
 from maskline.plans.load import LoadSettings
-from maskline.schemas import ATTRIBUTES
+from maskline.schemas import ATTRIBUTES, PERSONS
 from maskline.session import run_together
 from maskline.sources.store import Store
 from maskline.streaming.feeds import watch_folder
@@ -24,6 +24,10 @@ def start_load(raw: DataFrame, settings: LoadSettings, checkpoint: str) -> list[
     record as identity and attributes. The second de-duplicates the usable ones across all batches.
     """
     screened = screen(decode_json(raw), settings.year, ["seq", "fetched_at"]).withColumn("usable", is_valid())
+    table = Store(raw.sparkSession, settings.table)
+    if "persons" not in table:
+        table.replace("persons", raw.sparkSession.createDataFrame([], PERSONS).limit(0).drop("id"))
+        table.commit()
     screening = start_into_files(screened, settings.quarantine, f"{checkpoint}/screening", ["usable"])
 
     usable = watch_folder(raw.sparkSession, settings.quarantine, screened.schema).where(is_valid())

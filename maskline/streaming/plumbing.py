@@ -1,12 +1,12 @@
 """What the continuous jobs share: starting and draining queries, an exactly-once sink, and de-duplication."""
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from maskline.session import session_settings
 from maskline.sources.scratch import stash
 from maskline.sources.store import Store
 
@@ -73,22 +73,6 @@ def drain(queries: Sequence[StreamingQuery]) -> None:
             query.stop()
 
 
-@contextmanager
-def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Change session settings for the length of a block."""
-    before = {key: spark.conf.get(key, None) for key in settings}
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
-
-
 def _start(spark: SparkSession, writer: DataStreamWriter, checkpoint: str) -> StreamingQuery:
     """A query keeps the settings that it was started with. Those that the caller has chosen are left alone."""
     unset = {key: value for key, value in _STATE_SETTINGS.items() if spark.conf.get(key, None) is None}
