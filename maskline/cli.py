@@ -70,8 +70,8 @@ def _load(spark: SparkSession, arguments: Arguments) -> None:
     else:
         load.load_json_files(spark, arguments.json_lines, settings, arguments.load_id)
     store = Store(spark, settings.table)
-    store.read("stage_counts").show()
-    print(json.dumps(store.read_document("profile"), indent=2, ensure_ascii=False))
+    documents = {name: store.read_document(name) for name in ("stage_counts", "profile")}
+    print(json.dumps(documents, indent=2, ensure_ascii=False))
 
 
 def _report(spark: SparkSession, arguments: Arguments) -> None:

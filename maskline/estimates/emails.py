@@ -57,7 +57,8 @@ def seen_before(records: DataFrame, email_filter: Store) -> DataFrame:
     probes = records.where(F.col("email").isNotNull())
     probes = probes.select("seq", _word(email_filter.facts["word_count"]), _bits().alias("wanted"))
     found = look_up(probes, email_filter.read("words"), ["word"], spread_by=["seq"])
-    return found.select("seq", F.col("bits").bitwiseAND(F.col("wanted")).eqNullSafe(F.col("wanted")).alias("maybe_seen"))
+    wanted = F.col("wanted")
+    return found.select("seq", wanted.bitwiseAND(F.col("bits")).eqNullSafe(wanted).alias("maybe_seen"))
 
 
 def _word(word_count: int) -> Column:

@@ -9,6 +9,7 @@ from maskline.operators.reshaping import as_field_values
 
 # 2^14 registers give a standard error of 0.8%.
 _HLL_BITS = 14
+_TASKS_PER_MERGE = 512
 
 
 def distinct_sketch(value: Column) -> Column:
@@ -18,9 +19,9 @@ def distinct_sketch(value: Column) -> Column:
 
 def distinct_estimates(rows: DataFrame, by: str, fields: Mapping[str, Column]) -> DataFrame:
     """For each value of `by` and each field: the exact `value_count` and a `distinct_estimate`."""
-    groups = as_field_values(rows, fields, [by]).groupBy(by, "field")
-    estimate = F.hll_sketch_estimate(distinct_sketch(F.col("value")))
-    return groups.agg(F.count("value").alias("value_count"), estimate.alias("distinct_estimate"))
+    values = as_field_values(rows, fields, [by])
+    groups = _sketch_groups(values, [by, "field"], distinct_sketch(F.col("value")), F.hll_union_agg("sketch"))
+    return groups.select(by, "field", "value_count", F.hll_sketch_estimate("sketch").alias("distinct_estimate"))
 
 
 def frequent_values(rows: DataFrame, fields: Mapping[str, Column], share: float = 0.002) -> DataFrame:
@@ -28,11 +29,15 @@ def frequent_values(rows: DataFrame, fields: Mapping[str, Column], share: float
 
     The frequent-items sketch is sized to be off by less than an eighth of `share`.
     """
-    most_possible = int(2 / share)
-    sketch = F.call_function("approx_top_k", F.col("value"), F.lit(most_possible), F.lit(12 * most_possible))
-    values = as_field_values(rows, fields).dropna()
-    tops = values.groupBy("field").agg(F.count("*").alias("value_count"), sketch.alias("top"))
-    items = tops.select("field", "value_count", F.inline("top"))
+    most_possible, tracked = F.lit(int(2 / share)), F.lit(int(24 / share))
+    groups = _sketch_groups(
+        as_field_values(rows, fields).dropna(),
+        ["field"],
+        F.call_function("approx_top_k_accumulate", F.col("value"), tracked),
+        F.call_function("approx_top_k_combine", F.col("sketch"), tracked),
+    )
+    top = F.call_function("approx_top_k_estimate", F.col("sketch"), most_possible)
+    items = groups.select("field", "value_count", F.inline(top))
     frequent = items.where(F.col("count") >= F.col("value_count") * (0.75 * share))
     return frequent.select("field", "item", "value_count", F.col("count").alias("count_estimate"))
 
@@ -43,3 +48,10 @@ def quantile_estimates(rows: DataFrame, by: str, value: str, percentiles: Sequen
     groups = rows.dropna(subset=[value]).groupBy(by).agg(F.count("*").alias("row_count"), sketch.alias("values"))
     quantiles = groups.select(by, "row_count", F.posexplode("values").alias("index", value))
     return quantiles.select(by, F.lit(list(percentiles))[F.col("index")].alias("percentile"), "row_count", value)
+
+
+def _sketch_groups(values: DataFrame, keys: Sequence[str], build: Column, merge: Column) -> DataFrame:
+    """Each group's `value_count` and `sketch`, merged in two steps so that no task gets a sketch from every other."""
+    lanes = values.withColumn("lane", F.floor(F.spark_partition_id() / _TASKS_PER_MERGE)).groupBy(*keys, "lane")
+    parts = lanes.agg(F.count("value").alias("value_count"), build.alias("sketch"))
+    return parts.groupBy(*keys).agg(F.sum("value_count").alias("value_count"), merge.alias("sketch"))

@@ -50,6 +50,11 @@ def member(members: Column, key: str) -> Column:
     return members[_MARK + key]
 
 
+def has_member(members: Column, key: str) -> Column:
+    """Whether the key is present, even with a null value; false if `members` is null."""
+    return members.isNotNull() & F.map_contains_key(members, _MARK + key)
+
+
 def member_names(members: Column) -> Column:
     """The keys of an object, as plain text."""
     return F.transform(F.map_keys(members), lambda key: _unmarked_string(key))
@@ -101,15 +106,15 @@ def canonical_text(members: Column, leave_out: Sequence[str] = ()) -> Column:
     Key order, spacing and escapes do not matter. Scalars compare as text, so 7 equals "7" but not 7.0.
     Nested arrays and objects compare by content, in written order.
     """
-
-    # Inside marked text no quote is followed by '=', ';' or '.', so these separators need no escaping.
-    def entry(key: Column, value: Column) -> Column:
-        is_bare_scalar = ~F.substring(value, 1, 1).isin(_MARK, "{", "[")
-        text = F.concat_ws('"=', key, F.when(is_bare_scalar, F.concat(F.lit(_MARK), value)).otherwise(value))
-        return F.when(~key.isin([_MARK + name for name in leave_out]), text) if leave_out else text
-
-    entries = F.zip_with(F.map_keys(members), F.map_values(members), entry)
-    return F.concat(F.array_join(F.sort_array(entries), '";'), F.lit('".'))
+    if leave_out:
+        members = F.map_filter(members, lambda key, _: ~key.isin([_MARK + name for name in leave_out]))
+    entries = F.sort_array(F.map_entries(members))
+    # In marked text only the mark or one of ,:]} follows a quote, so the signs made here need no escaping.
+    listed = F.array_join(F.concat(entries["key"], entries["value"]), '";', null_replacement='"0')
+    # Arrays and objects get signs of their own. Then strings lose their mark, to equal numbers and booleans.
+    for start, sign in (("[", '"['), ("{", '"{'), (_MARK, '";')):
+        listed = F.replace(listed, F.lit('";' + start), F.lit(sign))
+    return F.concat(listed, F.lit('".'))
 
 
 def _framed(text: Column) -> Column:

@@ -17,10 +17,11 @@ MAX_BIRTHDAYS_PER_CONTACT = 5
 
 def assign_clusters(typed: DataFrame) -> DataFrame:
     """Each `seq` with its `cluster_id`: the least `seq` that a chain of shared contacts leads to."""
-    phone = digits(F.col("phone"))
+    phone = F.col("phone")
     # An email contains an @ and a phone does not, so both kinds can share a column.
     both = F.array(usable_email(F.col("email")), F.when(F.length(phone) >= MIN_PHONE_DIGITS, phone))
-    uses = stash(typed.select("seq", "birthday", F.explode(both).alias("contact")).dropna(subset=["contact"]))
+    uses = typed.withColumn("phone", digits(phone)).select("seq", "birthday", F.explode(both).alias("contact"))
+    uses = stash(uses.dropna(subset=["contact"]))
     contacts = uses.groupBy("contact").agg(
         F.min("seq").alias("anchor"), F.max("seq").alias("last"), F.count_distinct("birthday").alias("birthdays")
     )

@@ -30,11 +30,13 @@ def _descending(edges: DataFrame) -> DataFrame:
 
 
 def _flatten(parents: DataFrame) -> DataFrame:
-    """Point every node at its tree's root, doubling the reach of each pointer per step."""
+    """Point every node at its tree's root. Each step makes the pointers reach three times as far."""
     parents = stash_as_table(parents)
-    while not parents.select(F.col("root").alias("node")).distinct().join(parents, "node", "semi").isEmpty():
-        parents = stash_as_table(_follow(parents, "root", parents))
-    return parents
+    while True:
+        halfway = _follow(parents.select("node", "root"), "root", parents).withColumn("halfway", F.col("root"))
+        parents = stash_as_table(_follow(halfway, "root", parents))
+        if parents.where(F.col("root") != F.col("halfway")).isEmpty():
+            return parents.select("node", "root")
 
 
 def _follow(rows: DataFrame, column: str, pointers: DataFrame) -> DataFrame:

@@ -39,11 +39,13 @@ def similar_names(entries: DataFrame) -> DataFrame:
     shorter = _signatures(entries, growths=[(0, 0)])
     # Between names of equal length, a growth of (-1, 1) is one of (1, -1) seen from the other side.
     longer = _signatures(entries, growths=[(0, 0), (1, -1), (0, 1), (1, 0), (1, 1)])
-    longer = longer.withColumnsRenamed({"seq": "other_seq", "name": "other_name"})
+    longer = longer.withColumnsRenamed({name: f"other_{name}" for name in ("block", "seq", "name")})
 
     distance = F.levenshtein("name", "other_name", MAX_EDITS)
-    candidates = shorter.hint("merge").join(longer, ["signature", "block"])
-    pairs = candidates.where((F.col("seq") != F.col("other_seq")) & (distance > 0))
+    # Spark would take an equality of the blocks for a second join key, and sorts one key much faster than two.
+    same_block = F.col("block").bitwiseXOR(F.col("other_block")) == 0
+    candidates = shorter.hint("merge").join(longer, "signature")
+    pairs = candidates.where(same_block & (F.col("seq") != F.col("other_seq")) & (distance > 0))
     return pairs.select(
         F.least("seq", "other_seq").alias("seq_a"),
         F.greatest("seq", "other_seq").alias("seq_b"),
@@ -68,6 +70,7 @@ def _signatures(entries: DataFrame, growths: list[tuple[int, int]]) -> DataFrame
         return F.substr(name, start + shift + 1, stop - start)
 
     signature = F.xxhash64(
+        "block",
         length,
         left,
         right,

@@ -31,7 +31,7 @@ def has_country() -> Column:
 
 def train(typed: DataFrame, location: str) -> Store:
     """Learn from the records that have a country, and save the model as the table `clues`."""
-    seen = typed.where(has_country()).select("address.country", _clues()).dropna().groupBy("clue", "country").count()
+    seen = _clues(typed.where(has_country()), "address.country").groupBy("clue", "country").count()
     clues = seen.groupBy("clue").agg(F.max(F.struct("count", "country")).alias("best"), F.sum("count").alias("seen"))
     # One imagined miss keeps a clue that was seen once from counting as certain.
     reliability = F.col("best.count") / (F.col("seen") + 1)
@@ -44,7 +44,7 @@ def train(typed: DataFrame, location: str) -> Store:
 def predict(typed: DataFrame, saved: Store) -> DataFrame:
     """Each `seq` with its `given_country`, the saved model's `predicted_country`, and a `confidence` from 0 to 1."""
     record = ["seq", "given_country"]
-    offered = typed.select("seq", F.col("address.country").alias("given_country"), _clues()).dropna(subset=["clue"])
+    offered = _clues(typed, "seq", F.col("address.country").alias("given_country"))
     ballots = look_up(offered, saved.read("clues"), ["clue"], spread_by=["seq"]).repartition("seq")
     votes = ballots.groupBy(*record, "country").agg(
         F.sum(F.pow("reliability", _VOTE_SHARPNESS)).alias("votes"), F.max("reliability").alias("reliability")
@@ -52,10 +52,8 @@ def predict(typed: DataFrame, saved: Store) -> DataFrame:
     winners = votes.groupBy(*record).agg(
         F.max(F.struct("votes", "country", "reliability")).alias("winner"), F.sum("votes").alias("all_votes")
     )
-    confidence = F.col("winner.reliability") * F.col("winner.votes") / F.col("all_votes")
-    return winners.select(
-        *record, F.col("winner.country").alias("predicted_country"), F.coalesce(confidence, F.lit(0.0)).alias("confidence")
-    )
+    confidence = F.coalesce(F.col("winner.reliability") * F.col("winner.votes") / F.col("all_votes"), F.lit(0.0))
+    return winners.select(*record, F.col("winner.country").alias("predicted_country"), confidence.alias("confidence"))
 
 
 def train_and_test(typed: DataFrame, cutoff: datetime, location: str) -> DataFrame:
@@ -73,8 +71,8 @@ def train_and_test(typed: DataFrame, cutoff: datetime, location: str) -> DataFra
     return predictions
 
 
-def _clues() -> Column:
-    """One `clue` per row: a hash of its kind and value, or null where the record lacks the value."""
+def _clues(typed: DataFrame, *keep: Column | str) -> DataFrame:
+    """One row per record and `clue`, which is a hash of the clue's kind and value."""
     phone, zipcode = digits(F.col("phone")), F.upper(F.trim("address.zipcode"))
     latitude, longitude = F.col("address.latitude"), F.col("address.longitude")
     on_map = latitude.between(-90, 90) & longitude.between(-180, 180)
@@ -88,4 +86,5 @@ def _clues() -> Column:
         *(F.when(on_map, F.array(F.floor(latitude / size), F.floor(longitude / size))) for size in _MAP_SQUARE_DEGREES),
     ]
     hashes = (F.when(value.isNotNull(), F.xxhash64(F.lit(kind), value)) for kind, value in enumerate(values))
-    return F.explode(F.array(*hashes)).alias("clue")
+    listed = typed.select(*keep, F.array(*hashes).alias("clue"))
+    return listed.withColumn("clue", F.explode_outer("clue")).dropna(subset=["clue"])

@@ -1,142 +1,94 @@
 """The chance of using the provider, modelled from country and age band so that small segments get steady rates.
 
-The log-odds are an intercept plus one effect per country and one per band, with a ridge penalty on the effects.
-Once intercept and band effects are given, each country's effect can be found on its own. So tasks solve their
-countries and return only the gradient and curvature in the remaining few parameters, and Newton's method reaches
-the exact optimum in a handful of passes, where a gradient method needs hundreds.
+The log-odds are an intercept plus one effect per country and one per band. The fit minimizes the log loss over
+all people plus half the sum of the squared effects.
 """
 
 import math
-import sys
-from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import CountVectorizer
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from maskline.functions.counts import logistic
+from maskline.functions.counts import logistic, total
+from maskline.models import two_way_logit
 from maskline.operators.report import Questions
+from maskline.operators.skew import look_up
 from maskline.sources.scratch import stash
 from maskline.sources.store import Store
 
-# This module's code travels with the tasks, so executors need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+FACTORS = ("country", "age_group")
 
-# The Newton step solves a dense system with one unknown per band. Four-digit birth years allow about a thousand.
-MAX_BANDS = 2_048
+# Newton's method solves a dense system with one unknown per band. Four-digit birth years allow about a thousand.
+_MAX_NEWTON_BANDS = 1_024
 
-_MAX_PASSES = 200
-_TOLERANCE = 1e-9
+# With only users, or none, the best intercept is infinite. This one gives a chance of exactly 1 or 0.
+_CERTAINTY = 1_000.0
 
 
 def count_segments(persons: DataFrame, questions: Questions) -> DataFrame:
     """People and users per country and age band, which is all that the fit needs."""
-    segments = persons.dropna(subset=["country", "age_group", "email_provider"]).groupBy("country", "age_group")
+    segments = persons.dropna(subset=[*FACTORS, "email_provider"]).groupBy(*FACTORS)
     return stash(segments.agg(F.count("*").alias("person_count"), F.count_if(questions.is_user()).alias("gmail_count")))
 
 
 def fit(segments: DataFrame, location: str) -> Store:
-    """Save the model: the table `country_effects`, and the document `model` with the intercept and band effects."""
-    sums = segments.groupBy("age_group").agg(F.sum("person_count").alias("people"), F.sum("gmail_count").alias("users"))
-    bands = sums.orderBy("age_group").limit(MAX_BANDS + 1).collect()
-    if len(bands) > MAX_BANDS:
-        raise ValueError(f"age_group has more than {MAX_BANDS} labels, so it does not hold age bands")
-    labels = [band.age_group for band in bands]
-    people, users = sum(band.people for band in bands), sum(band.users for band in bands)
-
-    if 0 < users < people:
-        cell = F.struct(F.array_position(F.lit(labels), F.col("age_group")), "person_count", "gmail_count")
-        countries = stash(segments.groupBy("country").agg(F.collect_list(cell).alias("cells")))
-        shared = _minimize(countries, np.array([math.log(users / (people - users))] + [0.0] * len(labels)))
-        effects = countries.mapInArrow(lambda batches: _effect_rows(batches, shared), "country string, effect double")
+    """Save the model as the table `effects`, with one `term` such as 'intercept' or 'country=Germany' per row."""
+    sizes = segments.agg(total("person_count"), total("gmail_count"), F.count_distinct("age_group"))
+    people, users, bands = sizes.first()
+    if users in (0, people):
+        effects = _effect_table(segments.sparkSession, ["intercept"], [_CERTAINTY if users else -_CERTAINTY])
+    elif bands <= _MAX_NEWTON_BANDS:
+        effects = _fit_by_newton(segments, math.log(users / (people - users)))
     else:
-        # With only users, or none, the best intercept is infinite. This one gives a chance of exactly 1 or 0.
-        shared = np.array([1000.0 if users else -1000.0] + [0.0] * len(labels))
-        effects = segments.select("country", F.lit(0.0).alias("effect")).distinct()
-
+        effects = _fit_by_gradients(segments, people)
     store = Store(segments.sparkSession, location)
-    store.replace("country_effects", effects)
-    store.replace_document("model", {"intercept": shared[0], "band_effects": dict(zip(labels, shared[1:]))})
+    store.replace("effects", effects)
     store.commit()
     return store
 
 
 def predict(rows: DataFrame, saved: Store) -> DataFrame:
     """Add the saved model's `probability`. A country or band that it has not seen has no effect."""
-    model = saved.read_document("model")
-    labels, effects = F.lit(list(model["band_effects"])), F.lit(list(model["band_effects"].values()))
-    band_effect = F.map_from_arrays(labels.cast("array<string>"), effects.cast("array<double>"))[F.col("age_group")]
-    log_odds = model["intercept"] + F.coalesce(band_effect, F.lit(0.0)) + F.coalesce("effect", F.lit(0.0))
-    joined = rows.join(saved.read("country_effects"), "country", "left")
-    return joined.select(*rows.columns, logistic(log_odds).alias("probability"))
-
-
-def _minimize(countries: DataFrame, shared: np.ndarray) -> np.ndarray:
-    """The best intercept (first) and band effects. A step that makes the gradient longer is halved."""
-    gradient, curvature = _derivatives(countries, shared)
-    step = np.linalg.solve(curvature, gradient)
-    for _ in range(_MAX_PASSES):
-        if np.abs(step).max() ** 2 < _TOLERANCE:
-            return shared - step
-        next_gradient, curvature = _derivatives(countries, shared - step)
-        if np.linalg.norm(next_gradient) < np.linalg.norm(gradient):
-            shared, gradient = shared - step, next_gradient
-            step = np.linalg.solve(curvature, gradient)
-        else:
-            step /= 2
-    raise ArithmeticError(f"The propensity model did not converge in {_MAX_PASSES} passes")
-
-
-def _derivatives(countries: DataFrame, shared: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    parts = countries.mapInArrow(lambda batches: _derivative_rows(batches, shared), "index long, value double")
-    sums = parts.groupBy("index").agg(F.sum("value").alias("value")).toArrow().sort_by("index")
-    matrix = sums["value"].to_numpy().reshape(len(shared) + 1, len(shared))
-    is_penalized = np.arange(len(shared)) > 0
-    return matrix[0] + shared * is_penalized, matrix[1:] + np.diag(is_penalized)
-
-
-def _derivative_rows(batches: Iterable[pa.RecordBatch], shared: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """One task's share of the loss's gradient and curvature, with each country's effect following along."""
-    band_count = len(shared) - 1
-    gradient, curvature = np.zeros(band_count), np.zeros((band_count, band_count))
-    for batch in batches:
-        people, users = _count_matrices(batch, band_count)
-        chance = _chances(_country_effects(people, users, shared), shared)
-        weight = people * chance * (1 - chance)
-        gradient += (people * chance - users).sum(axis=0)
-        curvature += np.diag(weight.sum(axis=0)) - weight.T @ (weight / (1 + weight.sum(axis=1, keepdims=True)))
-    # The intercept acts on all bands at once.
-    design = np.hstack([np.ones((band_count, 1)), np.eye(band_count)])
-    values = np.vstack([gradient @ design, design.T @ curvature @ design]).ravel()
-    yield pa.record_batch({"index": np.arange(len(values)), "value": values})
-
-
-def _effect_rows(batches: Iterable[pa.RecordBatch], shared: np.ndarray) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        effects = _country_effects(*_count_matrices(batch, len(shared) - 1), shared)
-        yield pa.record_batch({"country": batch["country"], "effect": effects})
-
-
-def _count_matrices(batch: pa.RecordBatch, band_count: int) -> np.ndarray:
-    """People and users, each with a row per country and a column per band."""
-    band_no, *counts = (column.to_numpy() for column in batch["cells"].flatten().flatten())
-    matrices = np.zeros((2, batch.num_rows, band_count))
-    matrices[:, batch["cells"].value_parent_indices().to_numpy(), band_no - 1] = counts
-    return matrices
-
-
-def _country_effects(people: np.ndarray, users: np.ndarray, shared: np.ndarray) -> np.ndarray:
-    """Each country's best effect, by bisection: its slope rises, and is zero within its number of people of 0."""
-    high = people.sum(axis=1)
-    low = -high
-    for _ in range(96):
-        effects = (low + high) / 2
-        is_too_high = (people * _chances(effects, shared) - users).sum(axis=1) + effects > 0
-        low, high = np.where(is_too_high, low, effects), np.where(is_too_high, effects, high)
-    return (low + high) / 2
-
-
-def _chances(country_effects: np.ndarray, shared: np.ndarray) -> np.ndarray:
-    return np.exp(-np.logaddexp(0, -(shared[0] + shared[1:] + country_effects[:, None])))
+    effects = saved.read("effects")
+    log_odds = effects.where(F.col("term") == "intercept").select("effect").scalar()
+    scored = rows
+    for factor in FACTORS:
+        named = effects.withColumnRenamed("effect", f"{factor}_effect")
+        scored = look_up(scored.withColumn("term", _term(factor)), named, ["term"], spread_by=rows.columns)
+        log_odds += F.coalesce(f"{factor}_effect", F.lit(0.0))
+    return scored.select(*rows.columns, logistic(log_odds).alias("probability"))
+
+
+def _fit_by_newton(segments: DataFrame, first_intercept: float) -> DataFrame:
+    """Exact to nine places after a handful of passes."""
+    bands = sorted(term for (term,) in segments.select(_term("age_group")).distinct().collect())
+    cell = F.struct(F.array_position(F.lit(bands), _term("age_group")) - 1, "person_count", "gmail_count")
+    countries = stash(segments.groupBy(_term("country").alias("term")).agg(F.collect_list(cell).alias("cells")))
+    shared = two_way_logit.fit_shared_effects(countries, np.array([first_intercept] + [0.0] * len(bands)))
+    shared_table = _effect_table(segments.sparkSession, ["intercept", *bands], shared)
+    return two_way_logit.row_effects(countries, shared).union(shared_table)
+
+
+def _fit_by_gradients(segments: DataFrame, people: int) -> DataFrame:
+    """For any number of bands, at the price of hundreds of passes and a few places of precision."""
+    users, terms = F.col("gmail_count"), F.array(*map(_term, FACTORS)).alias("terms")
+    outcomes = F.posexplode(F.array(F.col("person_count") - users, users)).alias("label", "weight")
+    examples = segments.select(terms, outcomes).where(F.col("weight") > 0)
+    encoder = CountVectorizer(inputCol="terms", outputCol="features", vocabSize=2**31 - 1).fit(examples)
+    # Spark averages the loss over the weights, so the penalty is divided by them too.
+    learner = LogisticRegression(weightCol="weight", regParam=1 / people, standardization=False)
+    model = learner.setMaxIter(2_000).setTol(1e-12).fit(encoder.transform(examples))
+    effects = [model.intercept, *model.coefficients.toArray()]
+    return _effect_table(segments.sparkSession, ["intercept", *encoder.vocabulary], effects)
+
+
+def _term(factor: str) -> Column:
+    return F.concat(F.lit(f"{factor}="), factor)
+
+
+def _effect_table(spark: SparkSession, terms: list[str], effects: list[float] | np.ndarray) -> DataFrame:
+    return spark.createDataFrame(pa.table({"term": terms, "effect": effects}))

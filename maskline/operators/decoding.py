@@ -2,11 +2,12 @@
 
 A *decoded* frame keeps the caller's own columns and has these:
 
-    record          the record as JSON text, for the quarantine
-    keys            the top-level keys present; null if the record is not an object
+    record          the record as it came, JSON text or a struct, for the quarantine
+    is_object       whether the record is an object at all
+    has             a struct that tells for each of `CHECKED_KEYS` whether it is present
+    address_has     the same for `REQUIRED_ADDRESS_KEYS`; all false if the address is not an object
     firstname, lastname, email, phone, birthday
                     the value if it is a string, else null
-    address_keys    the keys present in the address; null if that is not an object
     city, country   the address's values, as text
     other_fields    canonical text of everything but the five strings above and the source's id
 """
@@ -27,6 +28,7 @@ KNOWN_KEYS = ("id", *TEXT_FIELDS, "gender", "address", "website", "image")
 # The keys that a record and its address must have. A key with a null value is present.
 REQUIRED_KEYS = ("firstname", "lastname", "email", "birthday", "address")
 REQUIRED_ADDRESS_KEYS = ("street", "city", "country")
+CHECKED_KEYS = (*REQUIRED_KEYS, "phone")
 
 _MICROSECONDS = {
     "timeZone": "UTC",
@@ -41,8 +43,7 @@ class SchemaError(ValueError):
 
 def parse_records(raw: DataFrame) -> DataFrame:
     """Add the marked maps `members` and `address_members` (see `json_values`) of the JSON text in `record`."""
-    members, address_members = _parsers()
-    return raw.withColumn("members", members).withColumn("address_members", address_members)
+    return raw.withColumn("members", _members()).withColumn("address_members", _address_members())
 
 
 def decode_json(raw: DataFrame) -> DataFrame:
@@ -50,6 +51,12 @@ def decode_json(raw: DataFrame) -> DataFrame:
     return parse_records(raw).withColumns(_decoded_json_columns())
 
 
+def decode_elements(elements: DataFrame) -> DataFrame:
+    """Decode unwrapped pages from their marked `element`, which need not be checked for valid JSON again."""
+    members = elements.withColumn("members", once(J.object_value(F.col("element"))))
+    return members.withColumn("address_members", _address_members()).withColumns(_decoded_json_columns())
+
+
 def decode_typed(typed: DataFrame, bookkeeping: Sequence[str] = ("seq", "fetched_at")) -> DataFrame:
     """Decode records given as columns, where null means absent. The `bookkeeping` columns are not record fields."""
     check_typed_schema(typed.schema)
@@ -57,12 +64,12 @@ def decode_typed(typed: DataFrame, bookkeeping: Sequence[str] = ("seq", "fetched
         typed = typed.withColumn("phone", F.lit(None).cast("string"))
     fields = [name for name in typed.columns if name not in bookkeeping]
     address = F.col("address")
-    address_fields = typed.schema["address"].dataType.names
     return typed.withColumns(
         {
-            "record": F.to_json(F.struct(*fields), _MICROSECONDS),
-            "keys": _names_of_non_null({name: F.col(name) for name in fields}),
-            "address_keys": _names_of_non_null({name: address[name] for name in address_fields}),
+            "record": F.struct(*fields),
+            "is_object": F.lit(True),
+            "has": F.struct(*(F.col(key).isNotNull().alias(key) for key in CHECKED_KEYS)),
+            "address_has": F.struct(*(address[key].isNotNull().alias(key) for key in REQUIRED_ADDRESS_KEYS)),
             "city": address["city"],
             "country": address["country"],
             "other_fields": canonical_row(typed.schema, leave_out=(*bookkeeping, "id", *TEXT_FIELDS)),
@@ -97,12 +104,12 @@ def canonical_row(schema: StructType, leave_out: Sequence[str]) -> Column:
 
 def flatten_json(raw: DataFrame, keep: Sequence[str]) -> DataFrame:
     """One flat, typed row per record that is a JSON object, with its absent, null and unknown keys listed."""
-    known = F.lit(list(KNOWN_KEYS))
+    known, present = F.lit(list(KNOWN_KEYS)), J.member_names(F.col("members"))
     address = F.col("address_members")
     key_lists = {
-        "absent_keys": F.array_except(known, "keys"),
+        "absent_keys": F.array_except(known, present),
         "null_keys": J.member_names(F.map_filter("members", lambda _, value: value.isNull())),
-        "extra_keys": F.array_except("keys", known),
+        "extra_keys": F.array_except(present, known),
     }
     objects = decode_json(raw).where(F.col("members").isNotNull())
     return objects.select(
@@ -115,17 +122,23 @@ def flatten_json(raw: DataFrame, keep: Sequence[str]) -> DataFrame:
 
 
 @cache
-def _parsers() -> tuple[Column, Column]:
-    return once(J.parse_object(F.col("record"))), once(J.object_value(J.member(F.col("members"), "address")))
+def _members() -> Column:
+    return once(J.parse_object(F.col("record")))
+
+
+@cache
+def _address_members() -> Column:
+    return once(J.object_value(J.member(F.col("members"), "address")))
 
 
 @cache
 def _decoded_json_columns() -> dict[str, Column]:
     members, address = F.col("members"), F.col("address_members")
     return {
-        "keys": J.member_names(members),
+        "is_object": members.isNotNull(),
+        "has": F.struct(*(J.has_member(members, key).alias(key) for key in CHECKED_KEYS)),
+        "address_has": F.struct(*(J.has_member(address, key).alias(key) for key in REQUIRED_ADDRESS_KEYS)),
         **{name: J.string_value(J.member(members, name)) for name in TEXT_FIELDS},
-        "address_keys": J.member_names(address),
         **{name: J.text_value(J.member(address, name)) for name in ("city", "country")},
         "other_fields": F.concat(
             J.canonical_text(members, leave_out=("id", "address", *TEXT_FIELDS)), J.canonical_text(address)
@@ -133,11 +146,6 @@ def _decoded_json_columns() -> dict[str, Column]:
     }
 
 
-def _names_of_non_null(values: dict[str, Column]) -> Column:
-    names = F.array(*(F.when(value.isNotNull(), name).otherwise("") for name, value in values.items()))
-    return F.array_remove(names, "")
-
-
 def _comparable(value: Column, data_type: DataType) -> Column:
     """`value` with -0.0 turned into 0.0: they are equal, but would be written differently."""
     if isinstance(data_type, (FloatType, DoubleType)):

@@ -35,7 +35,8 @@ def first_copies(records: DataFrame, arrival: Sequence[str], key: Sequence[str]
     rest = [name for name in records.columns if name not in (*arrival, *key)]
     # The least of one plain column is found by hashing, whereas the least struct takes a sort.
     is_plain = len(arrival) == 1 and not rest
-    first = F.struct(F.min(arrival[0]).alias(arrival[0])) if is_plain else F.min(F.struct(*arrival, *rest))
+    earliest_row = F.min_by(F.struct(*arrival, *rest), F.struct(*arrival))
+    first = F.struct(F.min(arrival[0]).alias(arrival[0])) if is_plain else earliest_row
     groups = records.groupBy(*key).agg(first.alias("_first"), F.count("*").alias("copies"))
     return groups.select(*key, "_first.*", "copies")
 

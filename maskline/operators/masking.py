@@ -113,6 +113,6 @@ def as_person_rows(attributes: DataFrame, keep: Sequence[str] = ()) -> DataFrame
 def anonymize(decoded: DataFrame, year: int, keep: Sequence[str] = ()) -> DataFrame:
     """Mask decoded records that have not been validated, dropping only those that cannot be masked."""
     maskable = (
-        is_birthday(F.col("birthday")) & F.col("email").contains("@") & has_keys("address_keys", ["city", "country"])
+        is_birthday(F.col("birthday")) & F.col("email").contains("@") & has_keys("address_has", ["city", "country"])
     )
     return as_person_rows(apply_policy(decoded.where(maskable), attribute_policy(year), keep), keep)

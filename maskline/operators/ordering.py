@@ -1,12 +1,14 @@
 """Row numbers and neighbours without sorting a table, or one large group, in a single task."""
 
+import json
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from maskline.operators.sizing import shuffle_width
 from maskline.operators.skew import hot_keys, join_null_safe, key_hash
-from maskline.session import shuffle_width
 from maskline.sources.scratch import stash
 
 _SLICE = "_slice"
@@ -16,7 +18,7 @@ def number_rows(rows: DataFrame, order: Sequence[str], name: str, start: int = 1
     """Number all rows from `start`, without gaps, by the columns `order`, which must be unique together.
 
     Each task numbers its own range of the order. The ranges are checkpointed, so the numbers cannot change when
-    an executor is lost, and each is then shifted by the sizes of those before it: one broadcast row per range.
+    an executor is lost, and each is then shifted by the sizes of those before it: one number per task.
     """
     place_in_slice = F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("long"), 33)
     sliced = stash(
@@ -69,9 +71,10 @@ def walk_groups(rows: DataFrame, group: Sequence[str], order: Sequence[str], car
 
 def _shifted(sliced: DataFrame, slice_size: Column, name: str, in_slice: Column) -> DataFrame:
     """Set column `name` to `in_slice` plus the sizes of all earlier slices."""
-    sizes = sliced.groupBy(_SLICE).agg(slice_size.alias("_size")).coalesce(1)
-    offsets = sizes.select(_SLICE, (F.sum("_size").over(Window.orderBy(_SLICE)) - F.col("_size")).alias("_offset"))
-    return sliced.join(F.broadcast(offsets), _SLICE).withColumn(name, in_slice + F.col("_offset")).drop(_SLICE, "_offset")
+    sizes = dict(sliced.groupBy(_SLICE).agg(slice_size).collect())
+    offsets = accumulate((sizes.get(number, 0) for number in range(max(sizes, default=0))), initial=0)
+    offset = F.from_json(F.lit(json.dumps(list(offsets))), "array<bigint>")[F.col(_SLICE)]
+    return sliced.withColumn(name, in_slice + offset).drop(_SLICE)
 
 
 def _with_slices(
@@ -79,7 +82,7 @@ def _with_slices(
 ) -> DataFrame:
     """Give the rows of hot groups a slice and the struct `_beyond`; other rows get nulls."""
     is_hot = key_hash(group).isin(list(hot))
-    ranges = rows.where(is_hot).repartitionByRange(shuffle_width(rows.sparkSession), *group, *order)
+    ranges = rows.where(is_hot).repartitionByRange(shuffle_width(rows), *group, *order)
     hot_rows = stash(ranges.withColumn(_SLICE, F.spark_partition_id()))
 
     entry = F.struct(*order, *carry)

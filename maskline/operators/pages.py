@@ -45,6 +45,12 @@ def plan_requests(runs: DataFrame) -> DataFrame:
     return pages.select("run_id", F.col("page_no").cast("int"), quantity.cast("int").alias("quantity"))
 
 
+def only_planned(attempts: DataFrame, runs: DataFrame) -> DataFrame:
+    """The attempts of requests that `runs` plan."""
+    # Spark takes the plan to be as small as the table of runs, and would broadcast it however many pages it has.
+    return attempts.join(plan_requests(runs).hint("merge"), list(REQUEST), "semi")
+
+
 def is_retryable(retry: RetryPolicy) -> Column:
     """Whether an attempt got no answer, or one that is worth another attempt."""
     return F.col("http_status").isNull() | F.col("http_status").isin(*retry.statuses)
@@ -74,7 +80,8 @@ def with_record_count(attempts: DataFrame) -> DataFrame:
 
 def request_outcomes(requests: DataFrame, attempts: DataFrame, retry: RetryPolicy = RetryPolicy()) -> DataFrame:
     """Each planned request with its governing attempt, `outcome`, number of `attempts` and `record_count`."""
-    answered = with_record_count(requests.join(governing_attempts(attempts, retry), list(REQUEST), "left"))
+    governing = governing_attempts(attempts, retry).hint("merge")
+    answered = with_record_count(requests.join(governing, list(REQUEST), "left"))
     outcome = (
         F.when(F.col("attempt").isNull(), "unanswered")
         .when(is_retryable(retry), "exhausted")
@@ -97,7 +104,7 @@ def final_answers(attempts: DataFrame, retry: RetryPolicy = RetryPolicy()) -> Da
 
 
 def unwrap(attempts: DataFrame, retry: RetryPolicy = RetryPolicy()) -> DataFrame:
-    """One row per element of each delivered page: the `ARRIVAL` columns, `json_type` and `record` as JSON text."""
+    """One row per marked `element` of each delivered page, with `ARRIVAL`, `json_type` and its text as `record`."""
     return _element_rows(final_answers(attempts, retry), delivered_elements())
 
 
@@ -114,4 +121,4 @@ def unwrap_numbered(attempts: DataFrame, retry: RetryPolicy = RetryPolicy()) ->
 def _element_rows(pages: DataFrame, elements: Column, keep: Sequence[str] = ()) -> DataFrame:
     rows = pages.select(*ARRIVAL[:-1], *keep, F.posexplode(elements).alias("record_pos", "element"))
     element = F.col("element")
-    return rows.select(*ARRIVAL, *keep, J.json_type(element).alias("json_type"), J.json_text(element).alias("record"))
+    return rows.withColumns({"json_type": J.json_type(element), "record": J.json_text(element)})

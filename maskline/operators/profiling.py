@@ -61,7 +61,8 @@ def profile(persons: DataFrame, top_count: int = TOP_COUNT) -> DataFrame:
     place = F.when(metric.isin(*_CUT_LISTS), F.struct(-item_count, item))
     listed = top_with_ties(metrics, ["metric"], [place], top_count, "_rank")
     position = F.row_number().over(Window.partitionBy("metric").orderBy(item_count.desc(), item)).cast("long")
-    return listed.select(metric, item, item_count, F.when(metric.isin(*_LISTS.values()), position).alias("list_position"))
+    is_list = metric.isin(*_LISTS.values())
+    return listed.select(metric, item, item_count, F.when(is_list, position).alias("list_position"))
 
 
 def profile_document(profile_rows: DataFrame) -> dict:
@@ -87,9 +88,8 @@ def drift(old: DataFrame, new: DataFrame, fields: Sequence[str] = ATTRIBUTES) ->
         new.select(*fields, F.lit(True).alias("is_new"))
     )
     values = as_field_values(sides, {name: F.col(name) for name in fields}, ["is_new"])
-    counts = stash(
-        values.groupBy("field", "value").agg(F.count_if(~F.col("is_new")).alias("old"), F.count_if("is_new").alias("new"))
-    )
+    per_side = (F.count_if(~F.col("is_new")).alias("old"), F.count_if("is_new").alias("new"))
+    counts = stash(values.groupBy("field", "value").agg(*per_side))
     # One row per field.
     sizes = F.broadcast(counts.groupBy("field").agg(total("old").alias("old_rows"), total("new").alias("new_rows")))
     every_field = label_rows(old.sparkSession, "field", fields)

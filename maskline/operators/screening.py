@@ -6,12 +6,13 @@ from functools import cache
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from maskline.functions.counts import total
 from maskline.operators.cleaning import standardize
 from maskline.operators.duplicates import first_copies, record_identity
 from maskline.operators.masking import attribute_policy, masked_columns
 from maskline.operators.ordering import number_rows
 from maskline.operators.skew import look_up
-from maskline.operators.validation import is_valid, judge
+from maskline.operators.validation import MALFORMED, VALID, is_valid, judge
 from maskline.sources.scratch import stash
 
 
@@ -19,23 +20,39 @@ def screen(decoded: DataFrame, year: int, keep: Sequence[str]) -> DataFrame:
     """Validate, clean and mask without a shuffle: one narrow row per record, with the columns `keep`.
 
     Every row has a `verdict`. A usable record has its `identity` and the four attributes. Any other has its
-    unmasked `record` text instead.
+    unmasked `record` instead.
     """
     return standardize(judge(decoded)).select(*keep, "verdict", *_screened_columns(year))
 
 
-def admit(screened: DataFrame, arrival: Sequence[str], first_id: int = 1) -> DataFrame:
-    """The earliest record of each identity, with its `copies` and an `id` in order of `arrival`, and all rejects.
+def fold_copies(screened: DataFrame, arrival: Sequence[str]) -> DataFrame:
+    """The earliest record of each identity by the columns `arrival`, with its number of `copies`, and every reject.
 
-    Rejects have a null id. They ride along behind the others so that both come out of one pass over the input.
+    The rejects ride along so that both come out of one pass over the input.
     """
     apart = screened.withColumn("_reject", F.when(~is_valid(), F.struct(*arrival)))
-    entries = first_copies(apart, arrival, key=["identity", "_reject"]).drop("identity")
-    entries = entries.withColumn("_reject", F.col("_reject").isNotNull())
+    return first_copies(apart, arrival, key=["identity", "_reject"]).drop("identity", "_reject")
+
+
+def admit(screened: DataFrame, arrival: Sequence[str], first_id: int = 1) -> DataFrame:
+    """`fold_copies`, checkpointed, with an `id` in order of arrival for all but the rejects."""
+    entries = fold_copies(screened, arrival).withColumn("_reject", ~is_valid())
     numbered = number_rows(entries, ["_reject", *arrival], "id", first_id)
     return numbered.withColumn("id", F.when(is_valid(), F.col("id"))).drop("_reject")
 
 
+def stage_counts(folded: DataFrame) -> DataFrame:
+    """One row with the number of records at each stage, from the result of `fold_copies` or `admit`."""
+    return folded.agg(
+        total("copies").alias("fetched"),
+        total("copies", F.col("verdict").isin(VALID, MALFORMED)).alias("valid"),
+        total("copies", is_valid()).alias("cleaned"),
+        total(F.col("copies") - 1, is_valid()).alias("duplicate"),
+        F.count_if(is_valid()).alias("unique"),
+        F.count("age_group").alias("anonymized"),
+    )
+
+
 def trace(screened: DataFrame, arrival: Sequence[str]) -> DataFrame:
     """Give every record its `fate` (a verdict, 'duplicate' or 'stored') and the `stored_id` that stands for it."""
     records = stash(screened.select(*arrival, "verdict", "identity"))

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from maskline.session import shuffle_width
+from maskline.operators.sizing import shuffle_width, will_be_broadcast
 
 # A hot key is cut into pieces this many times smaller than a task's fair share, since pieces can share a task.
 _PIECES_PER_TASK = 4
@@ -23,7 +23,7 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
 
     There are fewer such keys than tasks. This runs a job, so `rows` should be cheap to read again.
     """
-    tasks = shuffle_width(rows.sparkSession)
+    tasks = shuffle_width(rows)
     counts = rows.select(key_hash(keys).alias("key")).rollup("key").agg(F.count("*").alias("size"))
     largest = dict(counts.orderBy(F.desc("size")).limit(tasks + 1).collect())
     fair_share = largest.pop(None, 0) / tasks
@@ -46,10 +46,11 @@ def look_up(
 ) -> DataFrame:
     """Join `rows` with `facts`, which has one row or a few per key. Null keys match each other.
 
-    The rows of a hot key are salted by the columns `spread_by`, which should tell them apart, and its facts are
-    repeated for each piece. Adaptive execution cannot do this when `facts` was just aggregated by the same keys.
+    Unless `facts` is small enough for Spark to broadcast, the rows of a hot key are salted by the columns
+    `spread_by`, which should tell them apart, and its facts are repeated for each piece. Adaptive execution
+    cannot do this when `facts` was just aggregated by the same keys.
     """
-    hot = hot_keys(rows, keys)
+    hot = {} if will_be_broadcast(facts) else hot_keys(rows, keys)
     if not hot:
         return join_null_safe(rows, facts, keys, how)
     key = key_hash(keys)

@@ -18,18 +18,18 @@ MALFORMED = "malformed"
 
 
 def has_keys(present: str, wanted: Sequence[str]) -> Column:
-    """Whether the key list in column `present` exists and holds all `wanted` keys."""
-    return reduce(and_, (F.array_contains(present, key) for key in wanted), F.col(present).isNotNull())
+    """Whether the struct `present`, which is 'has' or 'address_has', affirms all `wanted` keys."""
+    return reduce(and_, (F.col(f"{present}.{key}") for key in wanted))
 
 
 def validation_failures() -> dict[str, Column]:
     """The reasons to reject a record, in the order in which they are given."""
     return {
-        NOT_OBJECT: F.col("keys").isNull(),
-        "missing_field": ~has_keys("keys", REQUIRED_KEYS),
+        NOT_OBJECT: ~F.col("is_object"),
+        "missing_field": ~has_keys("has", REQUIRED_KEYS),
         "bad_email": ~is_email(F.col("email")),
         "bad_birthday": ~is_birthday(F.col("birthday")),
-        "bad_address": ~has_keys("address_keys", REQUIRED_ADDRESS_KEYS),
+        "bad_address": ~has_keys("address_has", REQUIRED_ADDRESS_KEYS),
     }
 
 
@@ -37,7 +37,7 @@ def cleaning_failures() -> dict[str, Column]:
     """The reasons why a valid record cannot be cleaned: a value that must be text is not."""
     return {
         "bad_name": F.col("firstname").isNull() | F.col("lastname").isNull(),
-        "bad_phone": has_keys("keys", ["phone"]) & F.col("phone").isNull(),
+        "bad_phone": F.col("has.phone") & F.col("phone").isNull(),
     }
 
 

@@ -9,14 +9,13 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from maskline.functions.counts import total
 from maskline.operators import pages
-from maskline.operators.decoding import decode_json, decode_typed
+from maskline.operators.decoding import decode_elements, decode_json, decode_typed
 from maskline.operators.masking import as_person_rows
 from maskline.operators.profiling import profile, profile_document
-from maskline.operators.reshaping import row_count
-from maskline.operators.screening import admit, screen
-from maskline.operators.validation import MALFORMED, NOT_OBJECT, VALID, is_valid
+from maskline.operators.screening import admit, screen, stage_counts
+from maskline.operators.skew import join_null_safe
+from maskline.operators.validation import NOT_OBJECT, VALID, is_valid
 from maskline.session import run_together
 from maskline.sources.json_lines import LINE_ORDER, read_lines
 from maskline.sources.rest import RetryPolicy
@@ -47,7 +46,7 @@ def load_responses(
     responses: DataFrame, settings: LoadSettings, load_id: str | None = None, retry: RetryPolicy = RetryPolicy()
 ) -> Store:
     """Load the records of all pages that a response log delivers."""
-    return load(decode_json(pages.unwrap(responses, retry)), pages.ARRIVAL, settings, load_id)
+    return load(decode_elements(pages.unwrap(responses, retry)), pages.ARRIVAL, settings, load_id)
 
 
 def load_json_records(raw: DataFrame, settings: LoadSettings, load_id: str | None = None) -> Store:
@@ -75,7 +74,7 @@ def load(
 ) -> Store:
     """Replace the persons table and the quarantine with the outcome of `decoded` records.
 
-    The returned store holds the tables `persons` and `stage_counts` and the document `profile`, committed
+    The returned store holds the table `persons` and the documents `profile` and `stage_counts`, committed
     together, and one table for each of `accounts`, a function of what `admit` made of the records.
 
     Ids follow the columns `arrival` and carry on from the greatest that the table has ever held. Repeating the
@@ -89,23 +88,25 @@ def load(
     entries = admit(screen(decoded, settings.year, arrival), arrival, last_id(store) + 1)
     persons = as_person_rows(entries.where(is_valid()), ["id"])
 
-    def store_and_count() -> dict[str, int]:
+    def store_persons() -> int:
         store.replace("persons", persons, maxRecordsPerFile=settings.rows_per_file)
-        store.replace("stage_counts", _stage_counts(entries, store.read("persons")))
-        return dict(store.read("stage_counts").collect())
+        return store.read("persons").count()
 
     def write_account(name: str) -> None:
         store.replace(name, accounts[name](entries))
 
-    counts, *_ = run_together(
+    stored, counts, *_ = run_together(
         spark,
-        store_and_count,
+        store_persons,
+        lambda: stage_counts(entries).first().asDict(),
         lambda: quarantine.replace("rejects", entries.where(~is_valid()).select(*arrival, "verdict", "record")),
         lambda: store.replace_document("profile", profile_document(profile(persons))),
         *(partial(write_account, name) for name in accounts),
     )
+    counts["stored"] = stored
+    store.replace_document("stage_counts", counts)
     quarantine.commit()
-    store.commit(last_id=last_id(store) + counts["stored"], load_id=load_id)
+    store.commit(last_id=last_id(store) + stored, load_id=load_id)
     logger.info("Loaded %s, removing %d duplicates: %s", settings.table, counts["duplicate"], counts)
     return store
 
@@ -128,23 +129,17 @@ def read_persons(spark: SparkSession, location: str) -> DataFrame:
     return spark.read.parquet(location)
 
 
+def read_stage_counts(store: Store) -> DataFrame:
+    """How many records each `stage` of the stored load saw."""
+    counts = store.spark.read.json(store.folders("stage_counts"), multiLine=True)
+    return counts.unpivot([], None, "stage", "record_count")
+
+
 def last_id(store: Store) -> int:
     """The greatest id that the store's table has ever held, or 0."""
     return store.facts.get("last_id", 0)
 
 
-def _stage_counts(entries: DataFrame, stored: DataFrame) -> DataFrame:
-    counts = entries.agg(
-        total("copies").alias("fetched"),
-        total("copies", F.col("verdict").isin(VALID, MALFORMED)).alias("valid"),
-        total("copies", is_valid()).alias("cleaned"),
-        total(F.col("copies") - 1, is_valid()).alias("duplicate"),
-        F.count_if(is_valid()).alias("unique"),
-        F.count("age_group").alias("anonymized"),
-    )
-    return counts.withColumn("stored", row_count(stored)).unpivot([], None, "stage", "record_count")
-
-
 def _daily_counts(lines: DataFrame, entries: DataFrame) -> DataFrame:
     verdict = F.col("verdict")
     fates = entries.groupBy("fetch_day").agg(
@@ -153,6 +148,6 @@ def _daily_counts(lines: DataFrame, entries: DataFrame) -> DataFrame:
         F.count_if(verdict == VALID).alias("stored_count"),
         F.count("*").alias("entry_count"),
     )
-    days = lines.groupBy("fetch_day").agg(F.count("*").alias("line_count")).join(fates, "fetch_day")
+    days = join_null_safe(lines.groupBy("fetch_day").agg(F.count("*").alias("line_count")), fates, ["fetch_day"])
     duplicates = (F.col("line_count") - F.col("entry_count")).alias("duplicate_count")
     return days.select("fetch_day", "line_count", "corrupt_count", "rejected_count", duplicates, "stored_count")

@@ -72,7 +72,8 @@ def backfill_daily_reports(
     if days:
         start, last = (datetime.combine(day, time(), timezone.utc) for day in (min(days), max(days)))
         # The range on the timestamp itself is what lets the scan skip files.
-        dated = dated.where(F.col("fetched_at").between(start, last + timedelta(days=1)) & F.col("fetch_day").isin(*days))
+        in_range = F.col("fetched_at").between(start, last + timedelta(days=1))
+        dated = dated.where(in_range & F.col("fetch_day").isin(*days))
     screened = screen(decode_json(dated), year, ["fetch_day"])
     # Rejects stand for no people, but they keep a day without usable records in the result.
     weighted = screened.withColumn("people", is_valid().cast("int"))

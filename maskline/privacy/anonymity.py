@@ -59,7 +59,7 @@ def publish_release(persons: DataFrame, location: str, min_size: int = MIN_GROUP
     levelled = stash(assign_release_levels(persons, min_size))
     released = levelled.where(F.col("release_level").isNotNull())
     # In the table's own order, a row's place in the files would give its id away.
-    anonymous = released.drop("id").sortWithinPartitions("release_level", *ATTRIBUTES)
+    anonymous = released.drop("id").sortWithinPartitions(F.xxhash64("release_level", *ATTRIBUTES))
     counts, _ = run_together(
         store.spark,
         lambda: dict(levelled.groupBy("release_level").count().collect()),

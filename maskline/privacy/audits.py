@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from maskline.functions.ages import is_decade_label
-from maskline.operators.masking import masked_email
+from maskline.operators.masking import masked_email, typed_attributes
 from maskline.operators.reshaping import as_field_values, row_count
 from maskline.operators.skew import look_up
 from maskline.schemas import ATTRIBUTES, MASK, SUPPRESSED_COLUMNS
@@ -55,15 +55,16 @@ def provider_diversity(persons: DataFrame) -> DataFrame:
     )
 
 
-def relink_candidates(known_people: DataFrame, persons: DataFrame) -> DataFrame:
-    """For each `seq` of people whose attributes an outsider knows: how many stored rows could be them.
+def relink_candidates(known_people: DataFrame, persons: DataFrame, year: int) -> DataFrame:
+    """For each typed record on an outsider's list: how many stored rows could be that person.
 
-    `sole_id` is set where that is exactly one row.
+    `sole_id` is set where that is exactly one row. Records without a valid email and birthday are left out.
     """
+    known = stash(typed_attributes(known_people, year, ["seq"])).dropna(subset=["age_group", "email_provider"])
     without_city = [name for name in ATTRIBUTES if name != "city"]
     exact = persons.groupBy(*ATTRIBUTES).agg(F.count("*").alias("candidates"), F.min("id").alias("id"))
     rough = persons.groupBy(*without_city).agg(F.count("*").alias("candidates_without_city"))
-    matched = look_up(stash(known_people), rough, without_city, spread_by=["seq"])
+    matched = look_up(known, rough, without_city, spread_by=["seq"])
     return look_up(matched, exact, ATTRIBUTES, spread_by=["seq"]).select(
         "seq",
         *(F.coalesce(name, F.lit(0)).alias(name) for name in ("candidates", "candidates_without_city")),

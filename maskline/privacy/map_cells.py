@@ -7,7 +7,7 @@ per pass. Once a cell is small enough for one task, that task makes all of its r
 
 import sys
 from collections.abc import Iterator
-from functools import partial, reduce
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -15,6 +15,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from maskline.operators.skew import look_up
 from maskline.sources.scratch import stash
 
 # This module's code travels with the tasks, so executors need not have the package installed.
@@ -26,7 +27,7 @@ _CELL_SCHEMA = "cell string, point_count bigint, " + ", ".join(f"{name} double"
 
 _MAX_TASK_POINTS = 2_000_000
 _MAX_BROADCAST_CELLS = 500_000
-_SKETCH_ACCURACY = 10_000
+_BINS = 2_048
 
 
 def cut_map(points: DataFrame, min_points: int = 50, task_points: int | None = None) -> DataFrame:
@@ -39,7 +40,6 @@ def cut_map(points: DataFrame, min_points: int = 50, task_points: int | None = N
     size = on_map.count()
     cores = points.sparkSession.sparkContext.defaultParallelism
     task_points = task_points or min(_MAX_TASK_POINTS, max(3 * size // cores, 2 * min_points))
-    few_cells = size / task_points <= _MAX_BROADCAST_CELLS
 
     # Adding 0.0 turns -0.0 into 0.0.
     points = on_map.select(*((F.col(axis) + 0.0).alias(axis) for axis in _AXES)).withColumns(
@@ -48,42 +48,53 @@ def cut_map(points: DataFrame, min_points: int = 50, task_points: int | None = N
     is_large = (F.col("size") > task_points) & ~F.col("is_final")
     settled = [points.where(~is_large)]
     while not points.where(is_large).isEmpty():
-        axis = _AXES[(len(settled) - 1) % 2]
-        points = stash(_cut_once(points.where(is_large), axis, min_points, few_cells))
+        depth = len(settled) - 1
+        most_cells = min(2**depth, size // task_points)
+        points = stash(_cut_once(points.where(is_large), _AXES[depth % 2], min_points, task_points, most_cells))
         settled.append(points.where(~is_large))
 
     points = reduce(DataFrame.unionByName, settled)
     bounds = (end(axis) for axis in _AXES for end in (F.min, F.max))
     final = points.where("is_final").groupBy("cell").agg(F.count("*"), *bounds)
     small = points.where(~F.col("is_final")).select("cell", *_AXES).groupBy("cell")
-    finish = partial(_finish_cell, min_points=min_points)
-    cells = small.applyInPandas(lambda cell_points: finish(cell_points), _CELL_SCHEMA).union(final)
+    cells = small.applyInPandas(lambda cell: _finish_cell(cell, min_points), _CELL_SCHEMA).union(final)
     return cells.where(F.col("point_count") >= min_points)
 
 
-def _cut_once(points: DataFrame, axis: str, min_points: int, few_cells: bool) -> DataFrame:
+def _cut_once(points: DataFrame, axis: str, min_points: int, task_points: int, most_cells: int) -> DataFrame:
     """Move each point to its half of its cell, or mark it as final if the cell cannot be cut."""
-    value, size, lower = F.col(axis), F.col("size"), F.col("lower")
-
-    def with_cell_facts(facts: DataFrame) -> DataFrame:
-        return points.join(F.broadcast(facts) if few_cells else stash(facts), "cell")
-
-    # A sketch brackets the median. Values are clamped to the bracket, which keeps the median and its rank, so
-    # only the few distinct values inside are sorted.
-    slack = 2 / _SKETCH_ACCURACY
-    sketch = F.percentile_approx(axis, [0.5 - slack, 0.5 + slack], _SKETCH_ACCURACY)
-    bracketed = with_cell_facts(points.groupBy("cell").agg(sketch.alias("bracket")))
-    low, high = F.col("bracket")[0], F.col("bracket")[1]
-    histogram = bracketed.where(value <= high).groupBy("cell", "size", F.greatest(value, low).alias("median")).count()
-    running = histogram.withColumn("lower", F.sum("count").over(Window.partitionBy("cell").orderBy("median")))
-    cuts = running.where(2 * lower >= size).groupBy("cell")
-    cuts = cuts.agg(F.min("median").alias("median"), F.min("lower").alias("lower"))
-
-    is_final, is_lower = F.least(lower, size - lower) < min_points, value <= F.col("median")
-    return with_cell_facts(cuts).select(
+    value, size, low, high, at_most = (F.col(name) for name in (axis, "size", "low", "high", "at_most"))
+
+    def with_brackets(brackets: DataFrame) -> DataFrame:
+        if most_cells <= _MAX_BROADCAST_CELLS:
+            return points.join(F.broadcast(brackets), "cell")
+        return look_up(points, brackets, ["cell"], spread_by=_AXES)
+
+    # A bracket around each cell's median is narrowed to one bin of a histogram per pass, so no cell is sorted.
+    # Once few points are left inside, each value is its own bin.
+    bracketed = points.withColumns({"low": F.lit(-180.0), "high": F.lit(180.0), "inside": size, "at_most": size})
+    binned = F.floor(F.try_divide(value - low, high - low) * _BINS)
+    while True:
+        bins = bracketed.where(value.between(low, high)).groupBy(
+            "cell",
+            "size",
+            (at_most - F.col("inside")).alias("below"),
+            F.when(F.col("inside") <= task_points, value).otherwise(binned),
+        )
+        histogram = bins.agg(F.min(axis).alias("low"), F.max(axis).alias("high"), F.count("*").alias("inside"))
+        so_far = F.col("below") + F.sum("inside").over(Window.partitionBy("cell").orderBy("low"))
+        has_median = (2 * at_most >= size) & (2 * (at_most - F.col("inside")) < size)
+        brackets = histogram.withColumn("at_most", so_far).where(has_median)
+        brackets = stash(brackets.select("cell", "low", "high", "inside", "at_most"))
+        bracketed = with_brackets(brackets)
+        if brackets.where(low < high).isEmpty():
+            break
+
+    is_final, is_lower = F.least(at_most, size - at_most) < min_points, value <= high
+    return bracketed.select(
         *_AXES,
         F.concat("cell", F.when(is_final, "").when(is_lower, "0").otherwise("1")).alias("cell"),
-        F.when(is_final, size).when(is_lower, lower).otherwise(size - lower).alias("size"),
+        F.when(is_final, size).when(is_lower, at_most).otherwise(size - at_most).alias("size"),
         is_final.alias("is_final"),
     )
 

@@ -3,13 +3,12 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from maskline.functions import json_values as J
 from maskline.functions.counts import total
 from maskline.functions.evaluation import once
 from maskline.functions.times import utc_hour
 from maskline.operators import pages
 from maskline.operators.cleaning import standardize
-from maskline.operators.decoding import decode_json
+from maskline.operators.decoding import decode_elements
 from maskline.operators.duplicates import record_identity
 from maskline.operators.validation import is_valid, judge
 from maskline.sources.rest import RetryPolicy
@@ -43,12 +42,12 @@ def hourly_health(responses: DataFrame, retry: RetryPolicy = RetryPolicy()) -> D
 
 
 def reconcile_runs(runs: DataFrame, responses: DataFrame, retry: RetryPolicy = RetryPolicy()) -> DataFrame:
-    """For each run: pages planned and lost, records delivered, usable and unique, and the `shortfall` to fetch again."""
-    planned = pages.final_answers(responses, retry).join(pages.plan_requests(runs), list(pages.REQUEST), "semi")
+    """For each run: pages planned and lost, records delivered, usable and unique, and the `shortfall` left."""
+    planned = pages.only_planned(pages.final_answers(responses, retry), runs)
     delivered = planned.withColumn("elements", once(pages.delivered_elements())).where(F.col("elements").isNotNull())
     # An empty page keeps one row, with a null position, so that it still counts as delivered.
     elements = delivered.select("run_id", F.posexplode_outer("elements").alias("position", "element"))
-    records = standardize(judge(decode_json(elements.withColumn("record", J.json_text(F.col("element"))))))
+    records = standardize(judge(decode_elements(elements)))
 
     identities = records.groupBy("run_id", F.when(is_valid(), record_identity()).alias("identity")).agg(
         F.count("position").alias("records"), F.count_if(F.coalesce("position", F.lit(0)) == 0).alias("pages")

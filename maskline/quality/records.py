@@ -101,10 +101,8 @@ def repeat_cohorts(decoded: DataFrame) -> DataFrame:
 def reject_sample(decoded: DataFrame, per_stratum: int = 5) -> DataFrame:
     """A repeatable sample of dropped records for each UTC day and reason. The weights add up to all dropped."""
     stratum = ["fetch_day", "reason"]
-    dropped = judge(decoded).where(~is_valid())
-    rejects = stash(
-        dropped.select("seq", utc_day(F.col("fetched_at")).alias("fetch_day"), F.col("verdict").alias("reason"), "record")
-    )
+    dropped = judge(decoded).where(~is_valid()).withColumnRenamed("verdict", "reason")
+    rejects = stash(dropped.select("seq", utc_day(F.col("fetched_at")).alias("fetch_day"), "reason", "record"))
     drawn = top_rows(rejects, stratum, [sha256_hex(F.col("seq").cast("string"))], per_stratum, "draw")
     sizes = rejects.groupBy(*stratum).agg(F.count("*").alias("stratum_rows"))
     weight = F.col("stratum_rows") / F.least("stratum_rows", F.lit(per_stratum))

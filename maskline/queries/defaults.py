@@ -29,6 +29,11 @@ def new_load_settings(spark: SparkSession, rows_per_file: int = 0) -> LoadSettin
     return LoadSettings(new_folder(spark, "persons"), new_folder(spark, "quarantine"), YEAR, rows_per_file)
 
 
+def secret(spark: SparkSession) -> str:
+    """The secret behind tokens and noise, from the session setting `spark.maskline.secret`."""
+    return spark.conf.get("spark.maskline.secret", DEMO_SECRET)
+
+
 def decoded_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The folder's JSON records, decoded."""
     return decode_json(read_records(spark, data_dir, "raw_records"))

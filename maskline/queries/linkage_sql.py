@@ -32,7 +32,8 @@ WITH entries AS (
 pairs AS (
     SELECT a.seq AS seq_a, b.seq AS seq_b, a.name AS name_a, b.name AS name_b,
         list_distinct(string_split(a.name || b.name, '')) AS letters
-    FROM entries a JOIN entries b USING (born, country) WHERE a.seq < b.seq AND abs(length(a.name) - length(b.name)) <= 2
+    FROM entries a JOIN entries b USING (born, country)
+    WHERE a.seq < b.seq AND abs(length(a.name) - length(b.name)) <= 2
 ),
 -- DuckDB counts edits in bytes, so each pair's letters are first replaced by one byte each.
 recoded AS (

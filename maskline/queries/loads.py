@@ -21,18 +21,18 @@ def fetch_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_persons(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the API responses into a new masked persons table, and read it back."""
-    return load.load_responses(read_table(spark, data_dir, "api_responses"), new_load_settings(spark)).read("persons")
+    return load.load_responses(read_records(spark, data_dir, "api_responses"), new_load_settings(spark)).read("persons")
 
 
 def ingest_stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the API responses, and tell how many records each stage of that load saw."""
-    store = load.load_responses(read_table(spark, data_dir, "api_responses"), new_load_settings(spark))
-    return store.read("stage_counts")
+    store = load.load_responses(read_records(spark, data_dir, "api_responses"), new_load_settings(spark))
+    return load.read_stage_counts(store)
 
 
 def ingest_then_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the API responses, then answer and save the usage report from the stored table."""
-    store = load.load_responses(read_table(spark, data_dir, "api_responses"), new_load_settings(spark))
+    store = load.load_responses(read_records(spark, data_dir, "api_responses"), new_load_settings(spark))
     saved = reporting.run_report(spark, store.location, new_folder(spark, "reports"), QUESTIONS)
     return saved.read("summary").select(*REPORT_COLUMNS)
 
@@ -52,7 +52,8 @@ def refresh_persons_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def incremental_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the JSON records in three intervals, each appending only the people not stored before."""
-    raw, fetched_at, table = read_records(spark, data_dir, "raw_records"), F.col("fetched_at"), new_folder(spark, "persons")
+    raw, table = read_records(spark, data_dir, "raw_records"), new_folder(spark, "persons")
+    fetched_at = F.col("fetched_at")
     intervals = (fetched_at < MID_MONTH, (fetched_at >= MID_MONTH) & (fetched_at < LAST_WEEK), fetched_at >= LAST_WEEK)
     for load_no, interval in enumerate(intervals, start=1):
         store = incremental.append_new_people(raw.where(interval), table, YEAR, load_no)
@@ -70,7 +71,8 @@ def upsert_latest_by_email(spark: SparkSession, data_dir: str) -> DataFrame:
 def refresh_by_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh a stored copy of the persons table with the fewest deletes and inserts, and list the changed groups."""
     stored = load.adopt_persons(read_table(spark, data_dir, "persons"), new_folder(spark, "persons"))
-    return incremental.merge_refresh(read_records(spark, data_dir, "raw_records"), stored.location, YEAR).read("changes")
+    raw = read_records(spark, data_dir, "raw_records")
+    return incremental.merge_refresh(raw, stored.location, YEAR).read("changes")
 
 
 def export_by_country(spark: SparkSession, data_dir: str) -> DataFrame:

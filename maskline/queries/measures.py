@@ -52,6 +52,11 @@ def commonest_values(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.top_values(profiling.value_counts(_persons(spark, data_dir), ["country", "email_provider"]))
 
 
+def profile_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole profile, as rows."""
+    return profiling.profile(_persons(spark, data_dir))
+
+
 def local_user_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of the provider's users in the report's country."""
     local_users = _persons(spark, data_dir).where(QUESTIONS.is_user() & QUESTIONS.is_local())

@@ -17,7 +17,8 @@ def learn_duplicate_matcher(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def learn_match_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn, without labels, how strongly agreement in each field speaks for two records being one person."""
-    return match_weights.fit_match_weights(match_weights.agreement_patterns(read_table(spark, data_dir, "typed_records")))
+    patterns = match_weights.agreement_patterns(read_table(spark, data_dir, "typed_records"))
+    return match_weights.fit_match_weights(patterns)
 
 
 def impute_country(spark: SparkSession, data_dir: str) -> DataFrame:

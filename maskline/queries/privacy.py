@@ -1,26 +1,24 @@
 """Audits of the masking, and safer releases."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 
-from maskline.operators.masking import Policy, Rule, apply_policy, typed_attributes
+from maskline.operators.masking import Policy, Rule, apply_policy
 from maskline.privacy import anonymity, audits, map_cells, noise
-from maskline.queries.defaults import DEMO_SECRET, QUESTIONS, YEAR
+from maskline.queries.defaults import QUESTIONS, YEAR, secret
 from maskline.sources.scratch import new_folder
 from maskline.sources.tables import read_records, read_table
 
-JOINABLE_POLICY = Policy(
-    {
-        "firstname": Rule("suppress"),
-        "lastname": Rule("suppress"),
-        "email_token": Rule("email_token", "email"),
-        "phone_token": Rule("phone_token", "phone"),
-        "age_group": Rule("age_band", "birthday", 5),
-        "zip_area": Rule("prefix", "address.zipcode", 2),
-        "country": Rule("keep", "address.country"),
-    },
-    YEAR,
-    DEMO_SECRET,
-)
+JOINABLE_COLUMNS = {
+    "firstname": Rule("suppress"),
+    "lastname": Rule("suppress"),
+    "email_token": Rule("email_token", "email"),
+    "phone_token": Rule("phone_token", "phone"),
+    "age_group": Rule("age_band", "birthday", 5),
+    "zip_area": Rule("prefix", "address.zipcode", 2),
+    "country": Rule("keep", "address.country"),
+}
 
 
 def mask_leak_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,9 +38,8 @@ def provider_diversity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def relink_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each typed record, taken as someone whom an outsider knows: how many stored rows could be that person."""
-    known = typed_attributes(read_table(spark, data_dir, "typed_records"), YEAR, ["seq"])
-    known = known.dropna(subset=["age_group", "email_provider"])
-    return audits.relink_candidates(known, read_table(spark, data_dir, "persons"))
+    typed, persons = (read_table(spark, data_dir, name) for name in ("typed_records", "persons"))
+    return audits.relink_candidates(typed, persons, YEAR)
 
 
 def k_anonymous_release(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,11 +58,11 @@ def location_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     return map_cells.cut_map(points)
 
 
-def mask_with_policy(spark: SparkSession, data_dir: str, policy: Policy = JOINABLE_POLICY) -> DataFrame:
+def mask_with_policy(spark: SparkSession, data_dir: str, rules: Mapping[str, Rule] = JOINABLE_COLUMNS) -> DataFrame:
     """Mask the typed records under a policy: by default with joinable tokens, five-year bands and postal areas."""
-    return apply_policy(read_records(spark, data_dir, "typed_records"), policy, ["seq"])
+    return apply_policy(read_records(spark, data_dir, "typed_records"), Policy(rules, YEAR, secret(spark)), ["seq"])
 
 
-def noisy_segment_counts(spark: SparkSession, data_dir: str, secret: str = DEMO_SECRET) -> DataFrame:
+def noisy_segment_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The provider's users per country and age band, with noise that hides any one person."""
-    return noise.noisy_user_counts(read_table(spark, data_dir, "persons"), QUESTIONS, secret)
+    return noise.noisy_user_counts(read_table(spark, data_dir, "persons"), QUESTIONS, secret(spark))

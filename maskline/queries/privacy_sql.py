@@ -68,7 +68,10 @@ level_3 AS (
     SELECT * REPLACE ('****' AS age_group, count(*) OVER (PARTITION BY country) >= 5 AS is_safe)
     FROM level_2 WHERE NOT level_2.is_safe
 ),
-level_4 AS (SELECT * REPLACE ('****' AS country, count(*) OVER () >= 5 AS is_safe) FROM level_3 WHERE NOT level_3.is_safe)
+level_4 AS (
+    SELECT * REPLACE ('****' AS country, count(*) OVER () >= 5 AS is_safe)
+    FROM level_3 WHERE NOT level_3.is_safe
+)
 {" UNION ALL ".join(f"SELECT id, {n} AS release_level, {ATTRIBUTES} FROM level_{n} WHERE is_safe" for n in range(5))}
 """
 
@@ -89,9 +92,8 @@ scores AS (
         exposed_rows * 20 <= coalesce(sum(size), 0) AS qualifies
     FROM policies LEFT JOIN groups USING (n) GROUP BY place_level, age_level, provider_level
 )
-SELECT * EXCLUDE (qualifies), qualifies
-    AND row_number() OVER (ORDER BY qualifies DESC, safe_groups DESC, place_level, age_level, provider_level) = 1 AS chosen
-FROM scores
+SELECT * EXCLUDE (qualifies), qualifies AND row_number() OVER best_first = 1 AS chosen
+FROM scores WINDOW best_first AS (ORDER BY qualifies DESC, safe_groups DESC, place_level, age_level, provider_level)
 """
 
 TOKENIZED_RECORDS = f"""

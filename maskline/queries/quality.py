@@ -10,7 +10,8 @@ from maskline.sources.tables import read_records, read_table
 
 def run_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each fetch run: the records asked for, delivered, usable and unique, and how many are still missing."""
-    return fetches.reconcile_runs(read_table(spark, data_dir, "fetch_runs"), read_table(spark, data_dir, "api_responses"))
+    responses = read_records(spark, data_dir, "api_responses")
+    return fetches.reconcile_runs(read_table(spark, data_dir, "fetch_runs"), responses)
 
 
 def fetch_health(spark: SparkSession, data_dir: str) -> DataFrame:

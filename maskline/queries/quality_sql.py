@@ -88,7 +88,8 @@ FROM dated JOIN sizes USING (first_day) GROUP BY first_day, days_later, size
 
 REJECT_SAMPLE = f"""
 WITH {RAW}
-SELECT *, count(*) OVER (PARTITION BY fetch_day, reason) AS stratum_rows, stratum_rows / least(stratum_rows, 5) AS weight
+SELECT *, count(*) OVER (PARTITION BY fetch_day, reason) AS stratum_rows,
+    stratum_rows / least(stratum_rows, 5) AS weight
 FROM (SELECT seq, {FETCH_DAY} AS fetch_day, verdict AS reason, record FROM judged WHERE verdict <> 'valid')
 QUALIFY row_number() OVER (PARTITION BY fetch_day, reason ORDER BY sha256(seq::VARCHAR)) <= 5
 """

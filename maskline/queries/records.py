@@ -3,19 +3,21 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from maskline.functions import json_values as J
+from maskline.functions.evaluation import bind
 from maskline.operators import cleaning, duplicates, masking, pages, screening
-from maskline.operators.decoding import TEXT_FIELDS, decode_json, flatten_json
-from maskline.operators.validation import is_valid, validate
+from maskline.operators.decoding import TEXT_FIELDS, decode_elements, flatten_json
+from maskline.plans.triage import split_by_verdict
 from maskline.queries.defaults import YEAR, decoded_records
 from maskline.sources.scratch import new_folder
-from maskline.sources.store import Store
-from maskline.sources.tables import read_records, read_table
+from maskline.sources.tables import read_records
 
 
 def unwrap_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per element of each delivered page, numbered in order of arrival."""
-    records = decode_json(pages.unwrap_numbered(read_table(spark, data_dir, "api_responses")))
-    return records.select(*pages.REQUEST, "record_pos", "received_at", "arrival_no", "json_type", "email", "record")
+    records = pages.unwrap_numbered(read_records(spark, data_dir, "api_responses"))
+    email = bind(J.member(J.object_value(F.col("element")), "email"), J.string_value).alias("email")
+    return records.select(*pages.REQUEST, "record_pos", "received_at", "arrival_no", "json_type", email, "record")
 
 
 def decode_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,11 +27,7 @@ def decode_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validate_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write valid and rejected JSON records to separate folders, and give every record's verdict."""
-    verdicts = validate(decoded_records(spark, data_dir))
-    outcome = F.when(is_valid(), "valid").otherwise("rejected").alias("outcome")
-    store = Store(spark, new_folder(spark, "validated"))
-    store.replace("records", verdicts.select("seq", "fetched_at", "record", "verdict", outcome), partition_by=["outcome"])
-    store.commit()
+    store = split_by_verdict(decoded_records(spark, data_dir), ["seq", "fetched_at"], new_folder(spark, "validated"))
     return store.read("records").select("seq", "verdict")
 
 
@@ -58,7 +56,7 @@ def anonymize_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def record_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every fetched record with its fate in the load and the id of the stored row that stands for it."""
-    records = decode_json(pages.unwrap(read_table(spark, data_dir, "api_responses")))
+    records = decode_elements(pages.unwrap(read_records(spark, data_dir, "api_responses")))
     traced = screening.trace(screening.screen(records, YEAR, pages.ARRIVAL), pages.ARRIVAL)
     return traced.select(*pages.REQUEST, "record_pos", "fate", "stored_id")
 

@@ -13,7 +13,7 @@ AGE_START = """
     CASE WHEN age_group IS NOT NULL
     THEN coalesce(try_cast(regexp_extract(substr(age_group, 2, 2), '^-?[0-9]+') AS INT), 0) END"""
 BAND_START = r"try_cast(regexp_extract(age_group, '^\[(-?[0-9]{1,9})-', 1) AS INT)"
-PLANNED_PAGES = "CASE WHEN least(total_quantity, chunk_size) >= 1 THEN (total_quantity - 1) // chunk_size + 1 ELSE 0 END"
+PLANNED_PAGES = "if(least(total_quantity, chunk_size) >= 1, (total_quantity - 1) // chunk_size + 1, 0)"
 
 _MASKED_VALUES = {"email": "'****@' || email_provider", **dict.fromkeys(SUPPRESSED_COLUMNS, "'****'")}
 PERSON_ROW = ", ".join(f"{_MASKED_VALUES.get(name, name)} AS {name}" for name in PERSON_COLUMNS)
@@ -199,7 +199,8 @@ FETCHED = f"{ELEMENTS}, {screened('elements')}"
 
 REQUESTS = f"""
     requests AS (
-        SELECT run_id, page_no::INT AS page_no, least(chunk_size, total_quantity - page_no * chunk_size)::INT AS quantity
+        SELECT run_id, page_no::INT AS page_no,
+            least(chunk_size, total_quantity - page_no * chunk_size)::INT AS quantity
         FROM (SELECT *, unnest(range({PLANNED_PAGES})) AS page_no FROM fetch_runs)
     )"""
 
@@ -208,7 +209,8 @@ OUTCOMES = f"""{REQUESTS},
     outcomes AS (
         SELECT run_id, page_no, quantity,
             CASE WHEN last_attempt IS NULL THEN 'unanswered' WHEN attempt IS NULL THEN 'exhausted'
-                WHEN http_status >= 400 THEN 'refused' WHEN data IS NULL THEN 'bad_body' ELSE 'delivered' END AS outcome,
+                WHEN http_status >= 400 THEN 'refused' WHEN data IS NULL THEN 'bad_body'
+                ELSE 'delivered' END AS outcome,
             coalesce(attempt, last_attempt, 0) AS attempts,
             coalesce(json_array_length(data), 0)::BIGINT AS record_count,
             coalesce(received_at, fourth_at) AS settled_at
@@ -229,9 +231,12 @@ TYPED_ATTRIBUTES = f"""
     )"""
 
 TYPED_FIRSTS = f"""{TYPED_ATTRIBUTES},
-    typed_firsts AS (
+    typed_usable AS (
         SELECT * FROM typed
         WHERE (firstname || lastname || address.street || city || country || mailbox || age_group) IS NOT NULL
+    ),
+    typed_firsts AS (
+        SELECT * FROM typed_usable
         QUALIFY row_number() OVER (
             PARTITION BY {capitalize("firstname")}, {capitalize("lastname")}, mailbox, {digits("phone")},
                 birthday, gender, address, website, image

@@ -9,6 +9,7 @@ from maskline.operators.decoding import decode_typed
 from maskline.operators.duplicates import with_identity
 from maskline.operators.masking import Policy, Rule, apply_policy
 from maskline.operators.ordering import number_rows
+from maskline.operators.screening import fold_copies, screen, stage_counts
 from maskline.operators.validation import cleaning_failures, validation_failures
 from maskline.plans import reporting
 from maskline.plans.load import adopt_persons
@@ -136,6 +137,11 @@ def identity_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     return identities.agg(F.count("*").alias("copies")).groupBy("copies").agg(F.count("*").alias("identity_count"))
 
 
+def typed_stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A dry run: one row with the records that each stage of a load of the typed records would see."""
+    return stage_counts(fold_copies(screen(decode_typed(_typed(spark, data_dir)), YEAR, ["seq"]), ["seq"]))
+
+
 def _typed(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "typed_records")
 

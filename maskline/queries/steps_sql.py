@@ -1,6 +1,17 @@
 """What the queries in `steps` return, in DuckDB SQL."""
 
-from maskline.queries.shared_sql import ANSWERS, ELEMENTS, OUTCOMES, RAW, REQUESTS, age_group, capitalize, digits, lower
+from maskline.queries.shared_sql import (
+    ANSWERS,
+    ELEMENTS,
+    OUTCOMES,
+    RAW,
+    REQUESTS,
+    TYPED_FIRSTS,
+    age_group,
+    capitalize,
+    digits,
+    lower,
+)
 from maskline.schemas import SUPPRESSED_COLUMNS
 
 _PROVIDER = "string_split(email, '@')[2]"
@@ -48,5 +59,15 @@ AGE_GROUPS = f"SELECT seq, {age_group('birthday')} AS age_group FROM typed_recor
 
 IDENTITY_SIZES = f"""
 WITH {RAW}
-SELECT copies, count(*) AS identity_count FROM (SELECT count(*) AS copies FROM cleaned GROUP BY identity) GROUP BY copies
+SELECT copies, count(*) AS identity_count
+FROM (SELECT count(*) AS copies FROM cleaned GROUP BY identity) GROUP BY copies
+"""
+
+TYPED_STAGE_COUNTS = f"""
+WITH {TYPED_FIRSTS}
+SELECT fetched, usable AS valid, usable AS cleaned, usable - kept AS duplicate, kept AS "unique", kept AS anonymized
+FROM (
+    SELECT (SELECT count(*) FROM typed_records) AS fetched, (SELECT count(*) FROM typed_usable) AS usable,
+        (SELECT count(*) FROM typed_firsts) AS kept
+)
 """

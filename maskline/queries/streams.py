@@ -12,14 +12,14 @@ from maskline.sources.scratch import new_folder
 from maskline.sources.store import Store
 from maskline.sources.tables import read_table
 from maskline.streaming import ingest, masked_rows, monitors
-from maskline.streaming.feeds import replay
-from maskline.streaming.plumbing import drain
+from maskline.streaming.feeds import run_on_history
 
 
 def stream_ingest_persons(spark: SparkSession, data_dir: str) -> DataFrame:
     """The persons table that the continuous load makes of the JSON records."""
     settings = new_load_settings(spark)
-    drain(ingest.start_load(replay(read_table(spark, data_dir, "raw_records")), settings, new_folder(spark, "progress")))
+    raw = read_table(spark, data_dir, "raw_records")
+    run_on_history(raw, lambda stream: ingest.start_load(stream, settings, new_folder(spark, "progress")))
     return Store(spark, settings.table).read("persons")
 
 
@@ -61,5 +61,5 @@ def stream_resend_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
 def _drained(start_job: Callable[..., list[StreamingQuery]], table: DataFrame, *arguments) -> Store:
     spark = table.sparkSession
     location = new_folder(spark, "live")
-    drain(start_job(replay(table), *arguments, location, new_folder(spark, "progress")))
+    run_on_history(table, lambda stream: start_job(stream, *arguments, location, new_folder(spark, "progress")))
     return Store(spark, location)

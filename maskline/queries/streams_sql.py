@@ -19,7 +19,8 @@ FROM fetch_runs LEFT JOIN outcomes USING (run_id) GROUP BY run_id
 """
 
 FAILING_HOURS = """
-SELECT window_start, count(*) AS attempt_count, count(*) FILTER (http_status IS NULL OR http_status >= 400) AS failed_count
+SELECT window_start, count(*) AS attempt_count,
+    count(*) FILTER (http_status IS NULL OR http_status >= 400) AS failed_count
 FROM (
     SELECT http_status, to_timestamp((floor(epoch(received_at) / 900) - unnest(range(4))) * 900) AS window_start
     FROM (SELECT DISTINCT * FROM api_responses)
@@ -33,7 +34,9 @@ gaps AS (
     SELECT *, epoch_us(fetched_at) - lag(epoch_us(fetched_at)) OVER (PARTITION BY email ORDER BY fetched_at) AS gap
     FROM sightings
 ),
-numbered AS (SELECT *, count(*) FILTER (gap > 1800000000) OVER (PARTITION BY email ORDER BY fetched_at) AS burst FROM gaps)
+numbered AS (
+    SELECT *, count(*) FILTER (gap > 1800000000) OVER (PARTITION BY email ORDER BY fetched_at) AS burst FROM gaps
+)
 SELECT email, min(fetched_at) AS first_at, max(fetched_at) AS last_at, count(*) AS record_count
 FROM numbered GROUP BY email, burst HAVING count(*) >= 3
 """

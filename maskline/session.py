@@ -12,6 +12,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Checkpoints can hold unmasked fields, so Spark should drop them once they are out of use.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A job runs more than the default hundred generated classes, and a stream runs them again for every batch.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every expression triples the time it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -45,11 +47,6 @@ def is_local(spark: SparkSession) -> bool:
     return master == "local" or master.startswith("local[")
 
 
-def shuffle_width(spark: SparkSession) -> int:
-    """The number of tasks over which a shuffle should spread its rows."""
-    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
-
-
 def run_together(spark: SparkSession, *actions: Callable[[], object]) -> list:
     """Submit independent Spark actions at once, so that the tail of one does not leave the cluster idle."""
     with ThreadPoolExecutor(len(actions)) as pool:

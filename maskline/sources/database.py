@@ -6,6 +6,7 @@ import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass, field
+from urllib.parse import urlparse
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 
 from maskline.schemas import PERSON_COLUMNS
 from maskline.session import is_local
+from maskline.sources.scratch import new_folder
 
 logger = logging.getLogger(__name__)
 
@@ -38,10 +40,13 @@ class Database:
 
 
 def embedded_database(spark: SparkSession) -> Database:
-    """A new in-memory Derby database. Only this process sees it, so it serves local sessions alone."""
-    if not is_local(spark):
-        raise RuntimeError("Executors cannot reach an embedded database; give the JDBC URL of a shared one.")
-    return Database(f"jdbc:derby:memory:{uuid.uuid4().hex};create=true", connections=2)
+    """A new Derby database in the shared folder. Only this process can open it, so it serves local sessions alone."""
+    folder = urlparse(new_folder(spark, "database"))
+    if not is_local(spark) or folder.scheme != "file":
+        raise RuntimeError("An embedded database needs a local session; give the JDBC URL of a shared one.")
+    # Derby would otherwise log to the working directory.
+    spark._jvm.java.lang.System.getProperties().putIfAbsent("derby.stream.error.file", f"{folder.path}.log")
+    return Database(f"jdbc:derby:{folder.path};create=true", connections=2)
 
 
 def replace_rows(persons: DataFrame, database: Database) -> int:
@@ -60,7 +65,7 @@ def replace_rows(persons: DataFrame, database: Database) -> int:
         execute(f'CREATE TABLE {staging} ("id" BIGINT NOT NULL, {text_columns}, "sent_at" BIGINT NOT NULL)')
     try:
         _write_staging(persons, database, staging)
-        stored = _swap_rows(spark, database, staging)
+        stored = _swap_rows(spark, database, staging, persons.count())
     finally:
         with _transaction(spark, database) as execute:
             execute(f"DROP TABLE {staging}")
@@ -83,10 +88,10 @@ def _write_staging(persons: DataFrame, database: Database, staging: str) -> None
     writer.jdbc(database.url, staging, mode="append")
 
 
-def _swap_rows(spark: SparkSession, database: Database, staging: str) -> int:
+def _swap_rows(spark: SparkSession, database: Database, staging: str, expected_rows: int) -> int:
     with _transaction(spark, database) as execute:
         source = staging
-        if execute(f'SELECT COUNT(*) - COUNT(DISTINCT "id") FROM {staging}'):
+        if execute(f"SELECT COUNT(*) FROM {staging}") > expected_rows:
             last_copies = f'SELECT "id" AS copy_id, MAX("sent_at") AS copy_at FROM {staging} GROUP BY "id"'
             source += f' JOIN ({last_copies}) last_copies ON "id" = copy_id AND "sent_at" = copy_at'
         execute(f"DELETE FROM {database.table}")

@@ -1,6 +1,7 @@
 """Small files and folder listings on any file system that Spark can reach."""
 
 import uuid
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -17,8 +18,14 @@ class SharedPath:
         return self._fs.exists(self._path)
 
     def size(self) -> int:
-        """The bytes in this file, or in all files below this folder."""
-        return self._fs.getContentSummary(self._path).getLength()
+        return self._fs.getFileStatus(self._path).getLen()
+
+    def row_group_count(self) -> int:
+        """The row groups of this Parquet file, which is the most tasks that can share reading it."""
+        parquet = self._spark._jvm.org.apache.parquet.hadoop
+        reader = parquet.ParquetFileReader.open(parquet.util.HadoopInputFile.fromPath(self._path, self._fs.getConf()))
+        with closing(reader):
+            return reader.getRowGroups().size()
 
     def child_names(self) -> list[str]:
         """The sorted names in this folder; none if it does not exist."""
@@ -27,19 +34,13 @@ class SharedPath:
         return sorted(status.getPath().getName() for status in self._fs.listStatus(self._path))
 
     def read_text(self) -> str:
-        stream = self._fs.open(self._path)
-        try:
+        with closing(self._fs.open(self._path)) as stream:
             return bytes(stream.readAllBytes()).decode()
-        finally:
-            stream.close()
 
     def create_text(self, text: str) -> None:
         """Create this file so that readers see all of it or nothing. An existing file is an error."""
         draft = self._path.suffix(f".{uuid.uuid4().hex}.draft")
-        stream = self._fs.create(draft, False)
-        try:
+        with closing(self._fs.create(draft, False)) as stream:
             stream.write(text.encode())
-        finally:
-            stream.close()
         if self.exists() or not self._fs.rename(draft, self._path):
             raise FileExistsError(self._path.toString())

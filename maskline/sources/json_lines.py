@@ -8,14 +8,15 @@ LINE_ORDER = ("fetch_day", "file", "block_start", "line_order")
 
 
 def read_lines(spark: SparkSession, landing: str) -> DataFrame:
-    """Every line that is not blank, as `record`, with the `LINE_ORDER` columns.
+    """Every line that is not blank, as `record`, with the `LINE_ORDER` columns. Without subfolders, the day is null.
 
     Lines are read as text and checked against the record schema when they are decoded. Spark's JSON reader would
     drop unknown keys, turn numbers into strings and treat an absent key as null.
     """
-    lines = spark.read.schema("value string, fetch_day date").option("lineSep", "\n").text(landing)
+    lines = spark.read.text(landing, lineSep="\n")
+    day = F.col("fetch_day") if "fetch_day" in lines.columns else F.lit(None)
     return lines.where(F.btrim("value", F.lit(" \t\r")) != "").select(
-        "fetch_day",
+        day.cast("date").alias("fetch_day"),
         F.col("_metadata.file_path").alias("file"),
         F.col("_metadata.file_block_start").alias("block_start"),
         F.monotonically_increasing_id().alias("line_order"),

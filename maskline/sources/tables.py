@@ -5,8 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from maskline import schemas
 from maskline.sources.files import SharedPath
 
-# Spark does not cut a Parquet row group, and row groups are usually at most this large.
-_ROW_GROUP_BYTES = 128 * 1024 * 1024
+# By default Spark gives a task at least this much of a file.
+_LEAST_SPLIT_BYTES = 4 * 1024 * 1024
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -20,13 +20,15 @@ def read_table(spark: SparkSession, data_dir: str, name: str, declared: bool = T
 
 
 def read_records(spark: SparkSession, data_dir: str, name: str, declared: bool = True) -> DataFrame:
-    """A table of records keyed by `seq`, spread over the cores for work that costs more than reading it.
+    """A table of records or response pages, spread over the cores for work that costs more than reading it.
 
-    A table of a few row groups would leave most cores idle. Larger tables are not shuffled.
+    Only a table that is too small, or has too few row groups, to keep half of the cores busy is shuffled.
     """
     records = read_table(spark, data_dir, name, declared)
     cores = spark.sparkContext.defaultParallelism
-    few_files = len(records.inputFiles()) < cores / 2
-    if few_files and SharedPath(spark, table_path(data_dir, name)).size() < _ROW_GROUP_BYTES * cores / 2:
-        return records.repartition(cores, "seq")
-    return records
+    locations = records.inputFiles()
+    files = (SharedPath(spark, location) for location in locations)
+    tasks = (min(file.row_group_count(), file.size() // _LEAST_SPLIT_BYTES + 1) for file in files)
+    if 2 * len(locations) > cores or 2 * sum(tasks) > cores:
+        return records
+    return records.repartition(cores, *(["run_id", "page_no"] if name == "api_responses" else ["seq"]))

@@ -1,11 +1,16 @@
 """Streams to feed the continuous jobs with."""
 
 import math
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from maskline.operators.sizing import shuffle_width
+from maskline.session import session_settings
 from maskline.sources.scratch import new_folder
+from maskline.streaming.plumbing import drain
 
 
 def watch_folder(
@@ -25,3 +30,12 @@ def replay(table: DataFrame, batches: int = 3) -> DataFrame:
     (table if len(table.inputFiles()) >= least_files else table.repartition(least_files)).write.parquet(folder)
     files = len(spark.read.schema(table.schema).parquet(folder).inputFiles())
     return watch_folder(spark, folder, table.schema, math.ceil(files / batches))
+
+
+def run_on_history(table: DataFrame, start_job: Callable[[DataFrame], Sequence[StreamingQuery]]) -> None:
+    """Replay `table` through a continuous job until it is drained."""
+    stream = replay(table)
+    # Every state partition writes files in every batch, and adaptive execution cannot merge them.
+    with session_settings(table.sparkSession, {"spark.sql.shuffle.partitions": str(shuffle_width(table))}):
+        queries = start_job(stream)
+    drain(queries)

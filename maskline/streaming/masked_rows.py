@@ -15,7 +15,9 @@ from maskline.sources.store import Store
 from maskline.streaming.plumbing import start_into_store
 
 
-def start_usage_report(persons: DataFrame, questions: Questions, location: str, checkpoint: str) -> list[StreamingQuery]:
+def start_usage_report(
+    persons: DataFrame, questions: Questions, location: str, checkpoint: str
+) -> list[StreamingQuery]:
     """Save a fresh usage report after each batch. The only state is a count per country and age band."""
     segments = usage_segments(persons, questions)
     counts = segments.groupBy(*segments.columns).agg(F.count("*").alias("people"))

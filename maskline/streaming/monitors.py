@@ -46,7 +46,7 @@ def start_run_progress(
 def run_progress(runs: DataFrame, attempts: DataFrame, retry: RetryPolicy) -> DataFrame:
     """Each run's planned, settled and delivered pages. A request is settled by a final answer or its last retry."""
     settling = attempts.where(~pages.is_retryable(retry) | (F.col("attempt") == retry.attempts))
-    settled = pages.governing_attempts(settling, retry).join(pages.plan_requests(runs), list(pages.REQUEST), "semi")
+    settled = pages.only_planned(pages.governing_attempts(settling, retry), runs)
     plans = runs.select("run_id", pages.planned_pages().alias("planned_pages"))
     planned, done = total("planned_pages"), F.count("page_no")
     return (
@@ -100,4 +100,8 @@ def start_resend_bursts(
         F.min("fetched_at").alias("first_at"), F.max("fetched_at").alias("last_at"), F.count("*").alias("record_count")
     )
     bursts = sessions.where(F.col("record_count") >= min_records).drop("session_window")
-    return [start_into_store(bursts, "complete", location, checkpoint, lambda rows, store: store.replace("bursts", rows))]
+
+    def save_bursts(all_bursts: DataFrame, store: Store) -> None:
+        store.replace("bursts", all_bursts)
+
+    return [start_into_store(bursts, "complete", location, checkpoint, save_bursts)]

@@ -1,4 +1,4 @@
-"""Small tables full of odd values, ties and hot keys. Every value, and all the damaged JSON, is made up for the tests."""
+"""Small tables full of odd values, ties and hot keys. All values and all damaged JSON are made up for the tests."""
 
 import json
 from random import Random
@@ -105,7 +105,8 @@ def _stored_row(random: Random, row_id: int) -> dict:
         return masked_row(row_id)
     choices = {"city": _CITIES, "country": _COUNTRIES, "age_group": _LABELS, "email_provider": _PROVIDERS}
     # Earlier choices are likelier, which gives groups of many sizes.
-    row = masked_row(row_id, **{name: values[int(len(values) * random.random() ** 3)] for name, values in choices.items()})
+    chosen = {name: values[int(len(values) * random.random() ** 3)] for name, values in choices.items()}
+    row = masked_row(row_id, **chosen)
     if random.random() < 0.1:
         row[random.choice(["firstname", "email", "image"])] = random.choice([None, "", "it's\n ", "**** "])
     return row

@@ -51,7 +51,8 @@ def response(page_no: int, attempt: int = 1, status: int | None = 200, data=(),
 
 def arrow_table(rows: Iterable[dict | tuple], schema: str) -> pa.Table:
     fields = to_arrow_schema(StructType.fromDDL(schema))
-    return pa.Table.from_pylist([row if isinstance(row, dict) else dict(zip(fields.names, row)) for row in rows], fields)
+    named = [row if isinstance(row, dict) else dict(zip(fields.names, row)) for row in rows]
+    return pa.Table.from_pylist(named, fields)
 
 
 def frame(spark: SparkSession, rows: Iterable[dict | tuple], schema: str) -> DataFrame:

@@ -26,13 +26,14 @@ def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
 def assert_matches_sql(frame: DataFrame, sql: str, data_dir: str) -> None:
     actual, expected = frame.toArrow(), duckdb_result(sql, data_dir)
     assert _column_types(actual) == _column_types(expected)
-    assert actual.num_rows == expected.num_rows
+    assert actual.num_rows == expected.num_rows, f"{actual.num_rows} rows, not {expected.num_rows}, for {data_dir}"
     for got, wanted in zip(_sorted_rows(actual), _sorted_rows(expected)):
-        assert all(map(_is_same, got, wanted)), f"{got} differs from {wanted}"
+        assert all(map(_is_same, got, wanted)), f"{got} differs from {wanted}, for {data_dir}"
 
 
 def _column_types(table: pa.Table) -> list[tuple[str, str]]:
-    return [(field.name, "timestamp" if pa.types.is_timestamp(field.type) else str(field.type)) for field in table.schema]
+    """Names and types, without the time zone in which a timestamp is shown."""
+    return [(field.name, str(field.type).split(", tz=")[0]) for field in table.schema]
 
 
 def _sorted_rows(table: pa.Table) -> list[tuple]:

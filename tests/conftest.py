@@ -16,6 +16,8 @@ def spark():
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
+        # On inputs this small, the optimizing compiler costs more than it saves.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         "spark.ui.showConsoleProgress": "false",
         # Days and hours must come out in UTC even in a zone that is off by a fraction of an hour.
         "spark.sql.session.timeZone": "Asia/Kathmandu",

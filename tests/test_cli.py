@@ -22,12 +22,14 @@ def test_one_command_fetches_loads_and_reports(spark, command, tmp_path, capsys)
     (tmp_path / "people?_quantity=2").write_text(json.dumps({"data": [person(email="a@gmail.example"), person()]}))
     (tmp_path / "people?_quantity=1").write_text(json.dumps({"data": [person(birthday="soon")]}))
     asking = "--table @persons --reports @reports --provider gmail.example"
-    command(f"run --url file://@people --total 5 --chunk-size 2 --landing @pages --quarantine @bad --year 2025 {asking}")
+    fetching = "--url file://@people --total 5 --chunk-size 2 --landing @pages"
+    command(f"run {fetching} --quarantine @bad --year 2025 {asking}")
     assert '"total_records": 2' in capsys.readouterr().out
     command(f"report {asking}")
 
     runs = reporting.saved_runs(spark, f"{tmp_path}/reports")
-    summaries = [rows_of(reporting.saved_report(spark, f"{tmp_path}/reports", run_at).read("summary")) for run_at in runs]
+    reports = (reporting.saved_report(spark, f"{tmp_path}/reports", run_at) for run_at in runs)
+    summaries = [rows_of(report.read("summary")) for report in reports]
     assert summaries == [[(2, 50.0, "Germany:1", 0, "[30-39]:1", 50.0)]] * 2
 
 
@@ -46,7 +48,11 @@ def test_one_command_fetches_loads_and_reports(spark, command, tmp_path, capsys)
 )
 def test_a_command_writes_its_table(spark, command, tmp_path, line, table, size):
     people = [person(), person(), person(firstname="Bo")]
-    inputs = {"raw": raw_frame(spark, people), "typed": typed_frame(spark, people), "masked": persons_frame(spark, [{}] * 3)}
+    inputs = {
+        "raw": raw_frame(spark, people),
+        "typed": typed_frame(spark, people),
+        "masked": persons_frame(spark, [{}] * 3),
+    }
     (name,) = (name for name in inputs if f"@{name}" in line)
     inputs[name].write.parquet(str(tmp_path / name))
     command(line)

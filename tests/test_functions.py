@@ -41,7 +41,8 @@ def test_a_birthday_is_a_real_date_with_optional_padding(applied):
 
 
 def test_names_are_capitalized_by_full_unicode_rules(applied):
-    names = ["mary ANN", "anne-MARIE", " bob", "éLISE", "ßeta", "ǆO", "İRİS", "ΟΔΟΣ", "ΑΣ", "Σ", "ﬁX", "𐐨𐐀", "o'NEIL", ""]
+    names = ["mary ANN", "anne-MARIE", " bob", "o'NEIL", ""]
+    names += ["éLISE", "ßeta", "ǆO", "İRİS", "ΟΔΟΣ", "ΑΣ", "Σ", "ﬁX", "𐐨𐐀"]
     assert applied(text.capitalize, [*names, None]) == {name: name.capitalize() for name in names} | {None: None}
 
 

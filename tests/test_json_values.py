@@ -17,7 +17,8 @@ IN_BULK = settings(max_examples=8, deadline=None, derandomize=True, suppress_hea
 
 
 def over(spark, texts, function) -> list:
-    return frame(spark, [(text,) for text in texts], "text string").select(function(F.col("text"))).toArrow()[0].to_pylist()
+    rows = frame(spark, [(text,) for text in texts], "text string")
+    return rows.select(function(F.col("text"))).toArrow()[0].to_pylist()
 
 
 def parsed_objects(spark, texts) -> list:

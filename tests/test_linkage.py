@@ -43,7 +43,8 @@ def misspellings(seed: int) -> list[str]:
 @pytest.mark.parametrize("segments", [3, 4, 6, 9])
 def test_no_close_pair_is_missed_with_any_number_of_segments(spark, segments):
     names = misspellings(segments)
-    entries = frame(spark, [(1, segments, *entry) for entry in enumerate(names)], "block int, segments int, seq int, name string")
+    rows = [(1, segments, seq, name) for seq, name in enumerate(names)]
+    entries = frame(spark, rows, "block int, segments int, seq int, name string")
     assert rows_of(similar_names(entries)) == close_pairs(names)
 
 

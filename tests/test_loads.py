@@ -26,9 +26,10 @@ def test_a_load_stores_rows_profile_counts_and_rejects(spark, settings):
     log = [response(0, data=first_page), response(1, data=[person(phone=5), resident("A")]), response(2, status=404)]
     store = load.load_responses(frame(spark, log, schemas.API_RESPONSES), settings)
 
-    assert stored(spark, settings, "id", "city", "email") == [(1, "B", "****@mail.example"), (2, "A", "****@mail.example")]
+    email = "****@mail.example"
+    assert stored(spark, settings, "id", "city", "email") == [(1, "B", email), (2, "A", email)]
     counts = {"fetched": 6, "valid": 4, "cleaned": 3, "duplicate": 1, "unique": 2, "anonymized": 2, "stored": 2}
-    assert dict(rows_of(store.read("stage_counts"))) == counts
+    assert dict(rows_of(load.read_stage_counts(store))) == counts
     assert store.read_document("profile") == {
         "total_records": 2,
         "unique_values": {"city": 2, "country": 1, "age_group": 1, "email_provider": 1},
@@ -100,7 +101,8 @@ def test_lines_are_accounted_for_on_their_own_day(spark, settings, tmp_path):
 
 
 def test_appending_adds_each_identity_once_whatever_is_repeated(spark, settings):
-    first, second = raw_frame(spark, [resident("A"), resident("A")], 10), raw_frame(spark, [resident("A"), resident("B")])
+    first = raw_frame(spark, [resident("A"), resident("A")], first_seq=10)
+    second = raw_frame(spark, [resident("A"), resident("B")])
     incremental.append_new_people(first, settings.table, 2025, 1)
     with stop_at_commit(settings.table):
         incremental.append_new_people(second, settings.table, 2025, 2)
@@ -118,7 +120,8 @@ def test_appending_to_rows_of_unknown_identity_is_refused(spark, settings):
 
 
 def test_a_late_record_or_a_repeated_batch_overwrites_nothing(spark, settings):
-    newer = typed_frame(spark, [resident("New", seq=1, fetched_at=at(days=5)), person(email="other@mail.example", seq=2)])
+    untouched = person(email="other@mail.example", seq=2)
+    newer = typed_frame(spark, [resident("New", seq=1, fetched_at=at(days=5)), untouched])
     late = typed_frame(spark, [resident("Old", email="ADA@mail.example", seq=3, fetched_at=at(days=1))])
     incremental.upsert_by_email(newer, settings.table, 2025, "first")
     with stop_at_commit(settings.table):
@@ -150,6 +153,7 @@ def test_an_export_keeps_awkward_countries_apart_and_replaces_the_last(spark, tm
     published = export.export_by_country(persons, str(tmp_path))
 
     assert rows_of(published.read("persons").drop("country_folder")) == rows_of(persons)
-    assert len({folder.lower() for (folder,) in rows_of(published.read("manifest"), "country_folder")}) == len(countries)
+    folders = rows_of(published.read("manifest"), "country_folder")
+    assert len({folder.lower() for (folder,) in folders}) == len(countries)
     for row_id, country in enumerate(countries[:4], 1):
         assert rows_of(export.read_country(published, country), "id") == [(row_id,)]

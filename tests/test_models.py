@@ -1,7 +1,7 @@
 """Models against held-out labels, brute force and their optimality conditions. All people are made up for the tests."""
 
 import math
-from collections import Counter, defaultdict
+from collections import Counter
 from random import Random
 
 import pytest
@@ -75,7 +75,8 @@ def test_match_weights_equal_a_fit_over_the_single_pairs(spark, any_data_dir):
         weights = [value / (1 + value) for value in odds]
         share, match, other = clamp(sum(weights) / len(pairs)), agreeing(weights), agreeing([1 - w for w in weights])
 
-    expected = [(name, len(pairs), sum(pair[name] for pair in pairs), match[name], other[name], share) for name in fields]
+    agree_counts = {name: sum(pair[name] for pair in pairs) for name in fields}
+    expected = [(name, len(pairs), agree_counts[name], match[name], other[name], share) for name in fields]
     rows = rows_of(models.learn_match_weights(spark, any_data_dir))
     assert [row[:3] for row in rows] == [row[:3] for row in expected if pairs]
     assert [row[3:] for row in rows] == [pytest.approx(row[3:], rel=1e-8) for row in expected if pairs]
@@ -84,7 +85,8 @@ def test_match_weights_equal_a_fit_over_the_single_pairs(spark, any_data_dir):
 def test_countries_are_predicted_for_held_out_records(spark, medium_dir, tmp_path):
     predicted = country_imputer.train_and_test(read_table(spark, medium_dir, "typed_records"), LAST_WEEK, str(tmp_path))
     hits = [given == guess for _, given, guess, _ in rows_of(predicted) if given]
-    assert Store(spark, str(tmp_path)).read_document("quality") == {"tested": len(hits), "accuracy": sum(hits) / len(hits)}
+    quality = Store(spark, str(tmp_path)).read_document("quality")
+    assert quality == {"tested": len(hits), "accuracy": sum(hits) / len(hits)}
     assert sum(hits) / len(hits) >= 0.95
 
 
@@ -103,20 +105,18 @@ def test_without_training_countries_nothing_is_predicted(spark, tmp_path):
     assert rows_of(country_imputer.train_and_test(typed, LAST_WEEK, str(tmp_path))) == [(0, "", None, 0.0)]
 
 
-def assert_fit_is_optimal(segments, location: str) -> None:
+def assert_fit_is_optimal(segments, location: str, tolerance: float = 1e-7) -> None:
     """The loss is strictly convex, so a point at which its gradient vanishes is its one minimum."""
     saved = propensity.fit(segments, location)
-    model, countries = saved.read_document("model"), dict(rows_of(saved.read("country_effects")))
-    gradient = defaultdict(float, {("country", name): effect for name, effect in countries.items()})
-    gradient.update({("band", name): effect for name, effect in model["band_effects"].items()})
-    everyone = 0
+    effects = dict(rows_of(saved.read("effects")))
+    gradient, everyone = effects | {"intercept": 0.0}, 0
     for country, band, people, users, probability in rows_of(propensity.predict(segments, saved)):
-        log_odds = model["intercept"] + countries[country] + model["band_effects"][band]
-        assert probability == pytest.approx(1 / (1 + math.exp(-log_odds)))
+        terms = ("intercept", f"country={country}", f"age_group={band}")
+        assert probability == pytest.approx(1 / (1 + math.exp(-sum(effects[term] for term in terms))))
         everyone += people
-        for parameter in ("intercept", ("country", country), ("band", band)):
-            gradient[parameter] += people * probability - users
-    assert max(map(abs, gradient.values())) < 1e-7 + 1e-12 * everyone
+        for term in terms:
+            gradient[term] += people * probability - users
+    assert max(map(abs, gradient.values())) < tolerance + 1e-12 * everyone
 
 
 def test_the_propensity_fit_is_the_penalized_optimum(spark, medium_dir, tmp_path):
@@ -124,14 +124,22 @@ def test_the_propensity_fit_is_the_penalized_optimum(spark, medium_dir, tmp_path
 
 
 def test_the_propensity_fit_copes_with_huge_and_one_sided_segments(spark, tmp_path):
-    rows = [("A", "x", 10**9, 10**9), ("A", "y", 3, 0), ("B", "y", 10**9, 5), ("C", "z", 1, 1), ("B", "x", 10**6, 10**5)]
+    huge = [("A", "x", 10**9, 10**9), ("B", "y", 10**9, 5), ("B", "x", 10**6, 10**5)]
+    rows = [*huge, ("A", "y", 3, 0), ("C", "z", 1, 1)]
     assert_fit_is_optimal(frame(spark, rows, SEGMENTS), str(tmp_path))
 
 
+def test_the_fit_for_very_many_bands_reaches_the_same_optimum(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(propensity, "_MAX_NEWTON_BANDS", 2)
+    rows = [("A", "x", 40, 30), ("A", "y", 3, 0), ("B", "y", 90, 5), ("C", "z", 1, 1)]
+    assert_fit_is_optimal(frame(spark, rows, SEGMENTS), str(tmp_path), tolerance=1e-5)
+
+
 @pytest.mark.parametrize("label", [0, 1])
 def test_equal_labels_give_that_label(spark, tmp_path, label):
     segments = frame(spark, [("A", "x", 2, 2 * label), ("B", "y", 1, label)], SEGMENTS)
-    assert rows_of(propensity.predict(segments, propensity.fit(segments, str(tmp_path))), "probability") == [(label,)] * 2
+    saved = propensity.fit(segments, str(tmp_path))
+    assert rows_of(propensity.predict(segments, saved), "probability") == [(label,)] * 2
 
 
 def test_propensity_covers_the_segments_that_occur(spark, any_data_dir):

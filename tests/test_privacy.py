@@ -6,7 +6,7 @@ from statistics import fmean
 
 import pytest
 
-from maskline.privacy import anonymity, noise
+from maskline.privacy import anonymity, map_cells, noise
 from maskline.privacy.map_cells import cut_map
 from maskline.queries import privacy
 from maskline.queries.defaults import QUESTIONS
@@ -52,13 +52,21 @@ def test_map_cells_do_not_depend_on_where_they_are_cut(spark, task_points):
     assert rows_of(cells) == brute_force_cells(points, 20)
 
 
-def test_medians_stay_exact_beyond_the_accuracy_of_the_sketch(spark):
+def test_medians_stay_exact_among_many_distinct_values(spark):
     random = Random(4)
-    points = [(random.uniform(-90, 90), round(random.gauss(0, 9), 2)) for _ in range(120_001)]
+    points = [(random.uniform(-90, 90), int(random.gauss(0, 900)) / 100) for _ in range(120_001)]
     cells = cut_map(frame(spark, points, "latitude double, longitude double"), 25_000, 40_000)
     assert rows_of(cells) == brute_force_cells(points, 25_000)
 
 
+def test_tightly_packed_points_are_cut_exactly_without_a_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(map_cells, "_MAX_BROADCAST_CELLS", 0)
+    random = Random(6)
+    points = [(random.random() ** 30, 7 + random.random() * 1e-9) for _ in range(400)]
+    cells = cut_map(frame(spark, points, "latitude double, longitude double"), 20, 150)
+    assert rows_of(cells) == brute_force_cells(points, 20)
+
+
 def test_location_cells_match_brute_force(spark, any_data_dir):
     points = rows_of(read_table(spark, any_data_dir, "typed_records"), "address.latitude", "address.longitude")
     assert rows_of(privacy.location_cells(spark, any_data_dir)) == brute_force_cells(points, 50)

@@ -1,5 +1,7 @@
 """Every ready-made query that SQL can state returns what DuckDB computes, on ordinary, awkward and empty tables."""
 
+from functools import partial
+
 import pytest
 
 from maskline.queries import (
@@ -22,6 +24,7 @@ from maskline.queries import (
     streams,
     streams_sql,
 )
+from maskline.session import run_together
 from tests.comparison import assert_matches_sql
 
 STATEMENTS = {
@@ -104,6 +107,7 @@ STATEMENTS = {
     steps.email_providers: steps_sql.EMAIL_PROVIDERS,
     steps.age_groups: steps_sql.AGE_GROUPS,
     steps.identity_sizes: steps_sql.IDENTITY_SIZES,
+    steps.typed_stage_counts: steps_sql.TYPED_STAGE_COUNTS,
     measures.report_inputs: measures_sql.REPORT_INPUTS,
     measures.provider_users: measures_sql.PROVIDER_USERS,
     measures.people_with_total: measures_sql.PEOPLE_WITH_TOTAL,
@@ -112,6 +116,7 @@ STATEMENTS = {
     measures.attribute_variety: measures_sql.ATTRIBUTE_VARIETY,
     measures.people_per_band: measures_sql.PEOPLE_PER_BAND,
     measures.commonest_values: measures_sql.COMMONEST_VALUES,
+    measures.profile_rows: reports_sql.PROFILE_ROWS,
     measures.local_user_count: measures_sql.LOCAL_USER_COUNT,
     measures.local_user_share: measures_sql.LOCAL_USER_SHARE,
     measures.senior_user_count: measures_sql.SENIOR_USER_COUNT,
@@ -126,8 +131,11 @@ STATEMENTS = {
 
 
 @pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
-def test_query_matches_its_sql(spark, any_data_dir, query):
-    assert_matches_sql(query(spark, any_data_dir), STATEMENTS[query], any_data_dir)
+def test_query_matches_its_sql(spark, medium_dir, awkward_dir, empty_dir, query):
+    def compare(data_dir: str) -> None:
+        assert_matches_sql(query(spark.newSession(), data_dir), STATEMENTS[query], data_dir)
+
+    run_together(spark, *(partial(compare, data_dir) for data_dir in (medium_dir, awkward_dir, empty_dir)))
 
 
 def test_unwrapped_pages_match_their_sql(spark, any_data_dir):

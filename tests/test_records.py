@@ -100,7 +100,8 @@ def test_identity_ignores_only_the_source_id_and_what_cleaning_removes(spark):
     records = [*same, *different, person(address=place(id=7))]
     identified = with_identity(clean(decode_json(raw_frame(spark, records)))).select("identity", "seq")
     assert rows_of(first_copies(identified, ["seq"]), "seq", "copies") == [(0, 4), *((seq, 1) for seq in range(4, 12))]
-    assert rows_of(later_copies(identified, ["seq"]), "seq", "first.seq", "occurrence") == [(1, 0, 2), (2, 0, 3), (3, 0, 4)]
+    repeats = rows_of(later_copies(identified, ["seq"]), "seq", "first.seq", "occurrence")
+    assert repeats == [(1, 0, 2), (2, 0, 3), (3, 0, 4)]
 
 
 def test_rows_of_any_schema_can_be_de_duplicated(spark):
@@ -110,7 +111,8 @@ def test_rows_of_any_schema_can_be_de_duplicated(spark):
         (3, "other@example.com", {"city": None, "height": None}),
         (4, "other@example.com", None),
     ]
-    identified = with_row_identity(frame(spark, rows, "id int, email string, address struct<city:string, height:double>"))
+    schema = "id int, email string, address struct<city: string, height: double>"
+    identified = with_row_identity(frame(spark, rows, schema))
     assert rows_of(first_copies(identified, ["id"]), "id", "address.city") == [(1, "Lowford"), (3, None), (4, None)]
     assert rows_of(later_copies(identified, ["id"]), "id") == [(2,)]
 
@@ -136,10 +138,12 @@ def test_masking_alone_drops_only_what_it_cannot_mask(spark):
 
 
 def test_a_policy_makes_joinable_tokens_and_drops_unlisted_columns(spark):
-    typed = typed_frame(spark, [person(phone="+1 23"), person(email="ADA@mail.example", phone="123"), person(email="x")])
+    spellings = [person(phone="+1 23"), person(email="ADA@mail.example", phone="123")]
+    typed = typed_frame(spark, [*spellings, person(email="nobody")])
     policy = Policy({"email": Rule("email_token"), "phone": Rule("phone_token")}, secret="made up for the test")
     masked = apply_policy(typed, policy)
-    email, phone = (hashlib.sha256(f"{policy.secret}:{value}".encode()).hexdigest() for value in ("ada@mail.example", 123))
+    salted = (f"{policy.secret}:{value}" for value in ("ada@mail.example", "123"))
+    email, phone = (hashlib.sha256(text.encode()).hexdigest() for text in salted)
     assert rows_of(masked) == [(None, None), (email, phone), (email, phone)]
     assert policy.secret not in repr(policy)
 

@@ -42,19 +42,24 @@ def raw_rows(first_seq, records, fetched_at=START):
 
 
 def test_the_load_remembers_identities_across_restarts(spark, settings, tmp_path):
-    feed = Feed(spark, tmp_path, schemas.RAW_RECORDS, lambda raw, _, progress: ingest.start_load(raw, settings, progress))
+    def start(raw, _location, checkpoint):
+        return ingest.start_load(raw, settings, checkpoint)
+
+    feed = Feed(spark, tmp_path, schemas.RAW_RECORDS, start)
     assert feed.send(raw_rows(0, [person(), person(id=2), {}])).read("persons").count() == 1
     later = [person(email="ADA@mail.example"), person(firstname="Bo"), person(address=place(city=None)), []]
     store = feed.send(raw_rows(10, later, at(days=-400)), with_stops=True)
     assert rows_of(store.read("persons"), "city") == [(None,), ("Lowford",), ("Lowford",)]
-    assert rows_of(ingest.read_load_rejects(spark, settings), "seq", "verdict") == [(2, "missing_field"), (13, "not_object")]
+    rejects = rows_of(ingest.read_load_rejects(spark, settings), "seq", "verdict")
+    assert rejects == [(2, "missing_field"), (13, "not_object")]
 
 
 def test_late_records_count_once_in_their_own_hour(spark, tmp_path):
     feed = Feed(spark, tmp_path, schemas.RAW_RECORDS, ingest.start_validation_counts)
     feed.send(raw_rows(0, [person()]) + raw_rows(1, [person(phone=5)], at(days=9)))
     store = feed.send(raw_rows(2, [person(), 5], at(minutes=59)), with_stops=True)
-    assert rows_of(store.read("counts")) == [(START, "not_object", 1), (START, "valid", 2), (at(days=9), "malformed", 1)]
+    counts = rows_of(store.read("counts"))
+    assert counts == [(START, "not_object", 1), (START, "valid", 2), (at(days=9), "malformed", 1)]
     assert rows_of(store.read("rejects"), "seq") == [(1,), (3,)]
 
 
@@ -82,7 +87,11 @@ def test_the_gate_holds_rows_across_restarts_and_releases_each_once(spark, tmp_p
 
 def test_a_late_lower_attempt_changes_a_runs_progress(spark, tmp_path):
     runs = frame(spark, [(1, START, 4, 2), (2, START, 1, 1)], schemas.FETCH_RUNS)
-    feed = Feed(spark, tmp_path, schemas.API_RESPONSES, lambda log, *rest: monitors.start_run_progress(log, runs, *rest))
+
+    def start(log, *folders):
+        return monitors.start_run_progress(log, runs, *folders)
+
+    feed = Feed(spark, tmp_path, schemas.API_RESPONSES, start)
     delivered = response(0, 2, data=[1, 2], received_at=at(hours=9))
     idle = (2, 1, 0, 0, 0, None)
     assert rows_of(feed.send([delivered, response(1, 3, 503)]).read("progress")) == [(1, 2, 1, 1, 2, None), idle]
