@@ -1,83 +1,87 @@
 """Pairs of people with the same birthday and country whose names are one or two edits apart.
 
 Comparing everyone who shares a birthday would be quadratic, and a default birthday is shared by very many. So a
-name is cut into segments. Two edits touch at most two of them, which leaves the text before, between and after
-those two intact in the other name. Names are joined on that text for each choice of two segments, and only
-such candidates are compared. No pair is missed.
+crowded bucket of names is split. Cut a name into three segments: two edits leave one of them intact, and without
+it the two names are still within two edits. Each name therefore moves to one smaller bucket per segment, with
+that segment taken out, until no bucket is crowded. No pair is lost on the way.
 """
 
-from pyspark.sql import Column, DataFrame
+from functools import reduce
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from maskline.functions.ages import birth_date
 from maskline.functions.counts import whole_quotient
 from maskline.operators.skew import look_up
-from maskline.sources.scratch import stash
+from maskline.sources.scratch import stash, stash_as_table
 
-MAX_EDITS = 2
+_MAX_EDITS = 2
+_SEGMENTS = 3
 
-# More segments give fewer false candidates but more join keys. A block gets one more per this factor of its size.
-_GROWTH_PER_SEGMENT = 32.0
+# Where a segment can lie in the other name. If the first and last both hold an edit, the middle has moved by at
+# most one place. The last is measured from the end.
+_SEGMENT_SHIFTS = ((0, 0), (1, -1), (1, 0), (1, 1), (2, 0))
 
 
 def near_duplicate_pairs(typed: DataFrame) -> DataFrame:
     """`seq_a`, `seq_b` and `distance`. Records with equal name, birthday and country go by their least `seq`."""
     name = F.lower(F.concat("firstname", F.lit(" "), "lastname"))
-    records = typed.select("seq", name.alias("name"), birth_date(F.col("birthday")).alias("born"), "address.country")
-    entries = stash(records.dropna().groupBy("born", "country", "name").agg(F.min("seq").alias("seq")))
-
-    segments = MAX_EDITS + 1 + F.floor(F.log(_GROWTH_PER_SEGMENT, "size")).cast("int")
-    blocks = entries.groupBy("born", "country").agg(F.min("seq").alias("block"), F.count("*").alias("size"))
-    blocks = blocks.where(F.col("size") > 1).withColumn("segments", segments)
-    entries = look_up(entries, blocks, ["born", "country"], spread_by=["seq"], how="inner")
-    return similar_names(stash(entries.select("block", "segments", "seq", "name")))
-
-
-def similar_names(entries: DataFrame) -> DataFrame:
-    """The pairs within each `block` of distinct `name`s, each cut into the block's number of `segments`."""
-    # A name is found under its own length, by names that are as long or up to two characters longer.
-    shorter = _signatures(entries, growths=[(0, 0)])
-    # Between names of equal length, a growth of (-1, 1) is one of (1, -1) seen from the other side.
-    longer = _signatures(entries, growths=[(0, 0), (1, -1), (0, 1), (1, 0), (1, 1)])
-    longer = longer.withColumnsRenamed({name: f"other_{name}" for name in ("block", "seq", "name")})
-
-    distance = F.levenshtein("name", "other_name", MAX_EDITS)
-    # Spark would take an equality of the blocks for a second join key, and sorts one key much faster than two.
-    same_block = F.col("block").bitwiseXOR(F.col("other_block")) == 0
-    candidates = shorter.hint("merge").join(longer, "signature")
-    pairs = candidates.where(same_block & (F.col("seq") != F.col("other_seq")) & (distance > 0))
-    return pairs.select(
-        F.least("seq", "other_seq").alias("seq_a"),
-        F.greatest("seq", "other_seq").alias("seq_b"),
-        distance.alias("distance"),
-    ).distinct()
-
-
-def _signatures(entries: DataFrame, growths: list[tuple[int, int]]) -> DataFrame:
-    """A join key for each choice of two segments and each guess at how many characters each of the two has gained."""
-    name, segments, left, right = (F.col(column) for column in ("name", "segments", "left", "right"))
-    guesses = F.array(*(F.struct(F.lit(a).alias("left_growth"), F.lit(a + b).alias("growth")) for a, b in growths))
-    choices = (
-        entries.withColumn("left", F.explode(F.sequence(F.lit(0), segments - 2)))
-        .withColumn("right", F.explode(F.sequence(left + 1, segments - 1)))
-        .select("*", F.inline(guesses))
-    )
-    left_growth, growth = F.col("left_growth"), F.col("growth")
-    length = F.length(name) - growth
-
-    def intact(first: Column, end: Column, shift: Column) -> Column:
-        start, stop = (whole_quotient(segment * length, segments).cast("int") for segment in (first, end))
-        return F.substr(name, start + shift + 1, stop - start)
-
-    signature = F.xxhash64(
-        "block",
-        length,
-        left,
-        right,
-        intact(F.lit(0), left, F.lit(0)),
-        intact(left + 1, right, left_growth),
-        intact(right + 1, segments, growth),
+    block = F.concat(birth_date(F.col("birthday")).cast("string"), "address.country")
+    entries = typed.groupBy(block.alias("block"), name.alias("name")).agg(F.min("seq").alias("seq"))
+    return similar_names(stash(entries).dropna())
+
+
+def similar_names(entries: DataFrame, crowd: int = 48) -> DataFrame:
+    """The close pairs among the distinct `name`s of each `block`.
+
+    A bucket holds the names of one length as its *residents*, and as visitors the names that may match them. It
+    is split while it has more than `crowd` residents, which changes the cost but not the result.
+    """
+    growth = F.col("growth")
+    rows = entries.withColumn("growth", F.explode(F.lit(list(range(_MAX_EDITS + 1))))).withColumns(
+        {"bucket": F.xxhash64("block", F.length("name") - growth), "rest": F.col("name"), "is_resident": growth == 0}
     )
-    # With nothing between the two segments, only their combined growth matters.
-    is_needed = (right > left + 1) | (left_growth == whole_quotient(growth, 2))
-    return choices.where(is_needed & (length >= 0)).select(signature.alias("signature"), "block", "seq", "name")
+    settled = []
+    while not (crowded := _crowded_buckets(rows, crowd)).isEmpty():
+        marked = look_up(rows, crowded, ["bucket"], spread_by=["seq"])
+        settled.append(marked.where(F.col("residents").isNull()).drop("residents"))
+        rows = _split(stash_as_table(marked.where(F.col("residents").isNotNull()).drop("residents").distinct()))
+    return _close_pairs(reduce(DataFrame.unionByName, settled, rows))
+
+
+def _crowded_buckets(rows: DataFrame, crowd: int) -> DataFrame:
+    """Residents with fewer characters left than segments are all pairs of the result, so they are not split."""
+    splittable = rows.where(F.col("is_resident") & (F.length("rest") >= _SEGMENTS))
+    sizes = splittable.groupBy("bucket").agg(F.count("*").alias("residents"))
+    return stash_as_table(sizes.where(F.col("residents") > crowd))
+
+
+def _split(rows: DataFrame) -> DataFrame:
+    """Move each row to the buckets of its segments. Its `rest` is `growth` characters longer than a resident's."""
+    rest, growth, segment, shift = (F.col(name) for name in ("rest", "growth", "segment", "shift"))
+    choices = F.array(*(F.struct(F.lit(a).alias("segment"), F.lit(b).alias("shift")) for a, b in _SEGMENT_SHIFTS))
+    moves = rows.select("*", F.inline(choices)).where((segment != 1) | (growth - shift <= 1))
+
+    begin, end = (whole_quotient(n * (F.length(rest) - growth), _SEGMENTS).cast("int") for n in (segment, segment + 1))
+    start, size = begin + F.when(segment == _SEGMENTS - 1, growth).otherwise(shift) + 1, end - begin
+    changes = {
+        "bucket": F.xxhash64("bucket", segment, F.substr(rest, start, size)),
+        "rest": F.overlay(rest, F.lit(""), start, size),
+        "is_resident": F.col("is_resident") & (shift == 0),
+    }
+    return moves.withColumns(changes).drop("segment", "shift")
+
+
+def _close_pairs(rows: DataFrame) -> DataFrame:
+    """Compare each row with its bucket's residents."""
+    residents = rows.where("is_resident").select("bucket", F.struct("block", "seq", "name").alias("other"))
+    # Spark's size estimate knows nothing of the splitting, so it must not choose a broadcast.
+    candidates = rows.join(residents.hint("merge"), "bucket")
+    seq, other_seq = F.col("seq"), F.col("other.seq")
+    distance = F.levenshtein("name", "other.name", _MAX_EDITS)
+    # Names of equal length meet from both sides, and one is enough. Buckets are hashes, so the block is checked too.
+    is_needed = ((F.col("growth") > 0) | (seq < other_seq)) & (F.col("block") == F.col("other.block"))
+    is_close = F.when(is_needed, distance) > 0
+    pair = (F.least(seq, other_seq).alias("seq_a"), F.greatest(seq, other_seq).alias("seq_b"))
+    return candidates.where(is_close).select(*pair, distance.alias("distance")).distinct()

@@ -47,8 +47,8 @@ def walk_groups(rows: DataFrame, group: Sequence[str], order: Sequence[str], car
     """
     entry = F.struct(*order, *carry)
     hot = hot_keys(rows, group)
-    sliced = _with_slices(rows, group, order, carry, hot) if hot else rows.withColumn(_SLICE, F.lit(0))
-    in_order = Window.partitionBy(*group, _SLICE).orderBy(*order)
+    sliced, unit = (_with_slices(rows, group, order, carry, hot), [*group, _SLICE]) if hot else (rows, group)
+    in_order = Window.partitionBy(*unit).orderBy(*order)
     whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     added = {
         "position": F.row_number().over(in_order).cast("long"),

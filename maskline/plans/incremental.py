@@ -27,7 +27,9 @@ def append_new_people(raw: DataFrame, table: str, year: int, load_no: int) -> St
     store = Store(raw.sparkSession, table)
     new = _unique_people(raw, year)
     if "identities" in store:
-        new = new.join(store.read("identities"), "identity", "anti")
+        # Narrowing the history to this load first lets Spark broadcast a small load instead of shuffling the history.
+        new = stash(new)
+        new = new.join(store.read("identities").join(new, "identity", "semi"), "identity", "anti")
     elif "persons" in store:
         raise ValueError(f"{table} was not loaded in intervals, so the identities of its rows are unknown")
     new = number_rows(new, ["seq"], "id", last_id(store) + 1).withColumn("load_no", F.lit(load_no))
@@ -45,7 +47,7 @@ def upsert_by_email(typed: DataFrame, table: str, year: int, batch_name: str) ->
     """Merge typed records into the table `current`, which has one masked row per email address.
 
     The row fetched last wins, so a late record never overwrites a newer one and batches may come in any order.
-    A `batch_name` that was merged before is skipped.
+    Only the emails of the batch are written. A `batch_name` that was merged before is skipped.
     """
     store = Store(typed.sparkSession, table)
     merged_batches = store.facts.get("batches", [])
@@ -58,11 +60,9 @@ def upsert_by_email(typed: DataFrame, table: str, year: int, batch_name: str) ->
     )
     current = _newest_per_email(rows)
     if "current" in store:
-        # Only the emails of the batch are regrouped. With a small batch, the other rows are copied unshuffled.
-        batch, stored = stash(current), store.read("current")
-        touched = _newest_per_email(stored.join(batch, "email_key", "semi").unionByName(batch))
-        current = touched.unionByName(stored.join(batch, "email_key", "anti"))
-    store.replace("current", current)
+        batch = stash(current)
+        current = _newest_per_email(store.read("current").join(batch, "email_key", "semi").unionByName(batch))
+    store.upsert("current", current, key=["email_key"])
     store.commit(batches=[*merged_batches, batch_name])
     return store
 

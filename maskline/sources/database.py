@@ -42,7 +42,7 @@ class Database:
 def embedded_database(spark: SparkSession) -> Database:
     """A new Derby database in the shared folder. Only this process can open it, so it serves local sessions alone."""
     folder = urlparse(new_folder(spark, "database"))
-    if not is_local(spark) or folder.scheme != "file":
+    if not is_local(spark) or folder.scheme not in ("", "file"):
         raise RuntimeError("An embedded database needs a local session; give the JDBC URL of a shared one.")
     # Derby would otherwise log to the working directory.
     spark._jvm.java.lang.System.getProperties().putIfAbsent("derby.stream.error.file", f"{folder.path}.log")

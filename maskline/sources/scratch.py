@@ -9,19 +9,19 @@ from maskline.session import is_local
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """This application's checkpoint folder. Only a local session may leave it unset."""
+    """The folder for intermediate results. Only a local session may leave it unset, and then gets a temporary one."""
     context = spark.sparkContext
+    configured = spark.conf.get("spark.checkpoint.dir", None)
     if context.getCheckpointDir() is None:
-        configured = spark.conf.get("spark.checkpoint.dir", None)
         if configured is None and not is_local(spark):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
         context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="maskline-"))
-    return context.getCheckpointDir()
+    return (configured or context.getCheckpointDir()).rstrip("/")
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
-    """An unused location in the shared folder."""
-    return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+    """An unused location in this application's part of the shared folder."""
+    return f"{shared_folder(spark)}/{spark.sparkContext.applicationId}/{purpose}-{uuid.uuid4().hex}"
 
 
 def stash(rows: DataFrame) -> DataFrame:

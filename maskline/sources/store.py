@@ -1,6 +1,6 @@
 """A folder of Parquet tables that change together or not at all.
 
-    <location>/<table>/version=<commit>-<random>/*.parquet
+    <location>/<table>/store_version=<commit>-<random>/*.parquet
     <location>/_commits/<commit>.json
 
 New rows go to a new version folder. A small commit file, written last, lists the folders that make up each
@@ -20,7 +20,7 @@ from pyspark.sql.types import StructType
 from maskline.operators.ranking import first_rows
 from maskline.sources.files import SharedPath
 
-_VERSION = "version"
+_VERSION = "store_version"
 
 # An upserted table is rewritten as one version once it has this many, which keeps reading it cheap.
 _MAX_VERSIONS = 32

@@ -40,12 +40,11 @@ def misspellings(seed: int) -> list[str]:
     return sorted(names)
 
 
-@pytest.mark.parametrize("segments", [3, 4, 6, 9])
-def test_no_close_pair_is_missed_with_any_number_of_segments(spark, segments):
-    names = misspellings(segments)
-    rows = [(1, segments, seq, name) for seq, name in enumerate(names)]
-    entries = frame(spark, rows, "block int, segments int, seq int, name string")
-    assert rows_of(similar_names(entries)) == close_pairs(names)
+@pytest.mark.parametrize("seed, crowd", [(3, 1), (4, 4), (6, 12), (9, 1_000)])
+def test_no_close_pair_is_missed_however_often_buckets_are_split(spark, seed, crowd):
+    names = misspellings(seed)
+    entries = frame(spark, [(1, seq, name) for seq, name in enumerate(names)], "block int, seq int, name string")
+    assert rows_of(similar_names(entries, crowd)) == close_pairs(names)
 
 
 def test_every_pair_on_a_crowded_birthday_is_found(spark):
