@@ -3,8 +3,8 @@
 import logging
 from datetime import datetime
 
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -65,9 +65,9 @@ def train(compared: DataFrame, location: str) -> Store:
     intercept, weights = 0.0, [0.0] * len(names)
     if not examples.isEmpty():
         vectors = VectorAssembler(inputCols=names, outputCol="features").transform(examples)
-        fit = LogisticRegression(family="binomial", regParam=0.002, maxIter=40, tol=1e-4).fit(vectors)
-        # If all verdicts are equal, the fitted intercept is infinite.
-        intercept, weights = min(max(fit.intercept, -50.0), 50.0), fit.coefficients.toArray().tolist()
+        # This solver takes Newton steps, so it needs a few passes over the pairs where a gradient method needs dozens.
+        fit = GeneralizedLinearRegression(family="binomial", regParam=0.01, maxIter=10, tol=0.01).fit(vectors)
+        intercept, weights = fit.intercept, fit.coefficients.toArray().tolist()
     store = Store(compared.sparkSession, location)
     store.replace_document("model", {"intercept": intercept, "weights": dict(zip(names, weights))})
     store.commit()

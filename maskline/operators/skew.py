@@ -1,4 +1,4 @@
-"""Joins that stay balanced when one key, such as a placeholder email, holds a large share of the rows."""
+"""Joins and writes that stay balanced when one key, such as a placeholder email, holds a large share of the rows."""
 
 import math
 from collections.abc import Sequence
@@ -53,9 +53,21 @@ def look_up(
     hot = {} if will_be_broadcast(facts) else hot_keys(rows, keys)
     if not hot:
         return join_null_safe(rows, facts, keys, how)
-    key = key_hash(keys)
-    pieces_by_key = F.create_map(*(F.lit(number).cast("long") for pair in hot.items() for number in pair))
-    pieces = F.when(key.isin(list(hot)), pieces_by_key[key]).otherwise(1)
+    pieces = _piece_count(hot, keys)
     salted = rows.withColumn(_PIECE, F.pmod(F.xxhash64(*spread_by), pieces))
     repeated = facts.withColumn(_PIECE, F.explode(F.sequence(F.lit(0), pieces - 1)))
     return join_null_safe(salted, repeated, [*keys, _PIECE], how).drop(_PIECE)
+
+
+def gather_by(rows: DataFrame, keys: Sequence[str], spread_by: Sequence[str]) -> DataFrame:
+    """Repartition for a write by `keys`: one task, and so one file, per ordinary key, and many for a hot one."""
+    piece = F.pmod(F.xxhash64(*spread_by), _piece_count(hot_keys(rows, keys), keys))
+    return rows.repartition(shuffle_width(rows), *keys, piece)
+
+
+def _piece_count(hot: dict[int, int], keys: Sequence[str]) -> Column:
+    if not hot:
+        return F.lit(1)
+    key = key_hash(keys)
+    pieces_by_key = F.create_map(*(F.lit(number).cast("long") for pair in hot.items() for number in pair))
+    return F.when(key.isin(list(hot)), pieces_by_key[key]).otherwise(1)

@@ -41,21 +41,17 @@ def cleaning_failures() -> dict[str, Column]:
     }
 
 
-def validate(decoded: DataFrame) -> DataFrame:
-    """Add `verdict`: the first validation rule that the record fails, or 'valid'."""
-    return _with_verdict(decoded, validation_failures())
+def validate(decoded: DataFrame, failures: Mapping[str, Column] | None = None) -> DataFrame:
+    """Add `verdict`: the first of `failures`, by default `validation_failures`, that applies, or else 'valid'."""
+    reasons = (F.when(failed, reason) for reason, failed in (failures or validation_failures()).items())
+    return decoded.withColumn("verdict", once(F.coalesce(*reasons, F.lit(VALID))))
 
 
 def judge(decoded: DataFrame) -> DataFrame:
     """Like `validate`, but a valid record that cannot be cleaned gets the verdict 'malformed'."""
     malformed = reduce(or_, cleaning_failures().values())
-    return _with_verdict(decoded, {**validation_failures(), MALFORMED: malformed})
+    return validate(decoded, {**validation_failures(), MALFORMED: malformed})
 
 
 def is_valid() -> Column:
     return F.col("verdict") == VALID
-
-
-def _with_verdict(decoded: DataFrame, failures: Mapping[str, Column]) -> DataFrame:
-    verdict = F.coalesce(*(F.when(failed, reason) for reason, failed in failures.items()), F.lit(VALID))
-    return decoded.withColumn("verdict", once(verdict))

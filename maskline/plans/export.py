@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from maskline.functions.text import sha256_hex
-from maskline.operators.sizing import shuffle_width
+from maskline.operators.skew import gather_by
 from maskline.sources.store import Store
 
 
@@ -24,10 +24,9 @@ def export_by_country(persons: DataFrame, location: str) -> Store:
     The manifest is counted from the files as written.
     """
     store = Store(persons.sparkSession, location)
-    filed = persons.withColumn("country_folder", country_folder(F.col("country")))
-    # With ranges, a large country is written by many tasks and a small one to a single file.
-    ranges = filed.repartitionByRange(shuffle_width(persons), "country_folder", "id")
-    store.replace("persons", ranges, partition_by=["country_folder"])
+    gathered = gather_by(persons, ["country"], spread_by=["id"])
+    filed = gathered.withColumn("country_folder", country_folder(F.col("country")))
+    store.replace("persons", filed, partition_by=["country_folder"])
     countries = store.read("persons").groupBy("country", "country_folder")
     manifest = countries.agg(
         F.count("*").alias("row_count"),

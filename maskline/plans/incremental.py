@@ -54,11 +54,11 @@ def upsert_by_email(typed: DataFrame, table: str, year: int, batch_name: str) ->
     if batch_name in merged_batches:
         return store
     records = typed.where(is_email(F.col("email")) & is_birthday(F.col("birthday")))
-    records = records.withColumn("email_key", sha256_hex(F.lower("email")))
+    records = records.withColumn("email_key", F.lower("email"))
     rows = typed_attributes(records, year, ["email_key", "seq", "fetched_at"]).withColumns(
         {"first_fetched_at": F.col("fetched_at"), "record_count": F.lit(1)}
     )
-    current = _newest_per_email(rows)
+    current = _newest_per_email(rows).withColumn("email_key", sha256_hex(F.col("email_key")))
     if "current" in store:
         batch = stash(current)
         current = _newest_per_email(store.read("current").join(batch, "email_key", "semi").unionByName(batch))

@@ -1,5 +1,7 @@
 """Input tables: one Parquet file or folder per table, side by side in a data folder."""
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 
 from maskline import schemas
@@ -8,6 +10,14 @@ from maskline.sources.files import SharedPath
 # By default Spark gives a task at least this much of a file.
 _LEAST_SPLIT_BYTES = 4 * 1024 * 1024
 
+# The key to spread a table by, and the pieces per core up to which that pays. Parsing a JSON record costs twenty
+# times as much as shuffling it. Response pages are shuffled by their key in any case.
+_SPREADING = {
+    "raw_records": (["seq"], 4),
+    "typed_records": (["seq"], 0.5),
+    "api_responses": (["run_id", "page_no"], 0.5),
+}
+
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
@@ -22,13 +32,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str, declared: bool = T
 def read_records(spark: SparkSession, data_dir: str, name: str, declared: bool = True) -> DataFrame:
     """A table of records or response pages, spread over the cores for work that costs more than reading it.
 
-    Only a table that is too small, or has too few row groups, to keep half of the cores busy is shuffled.
+    A table is shuffled for this only if it is too small, or has too few row groups, for Spark to split it evenly.
     """
     records = read_table(spark, data_dir, name, declared)
+    key, pieces_per_core = _SPREADING[name]
     cores = spark.sparkContext.defaultParallelism
     locations = records.inputFiles()
-    files = (SharedPath(spark, location) for location in locations)
-    tasks = (min(file.row_group_count(), file.size() // _LEAST_SPLIT_BYTES + 1) for file in files)
-    if 2 * len(locations) > cores or 2 * sum(tasks) > cores:
+    files = (SharedPath(spark, unquote(location)) for location in locations)
+    pieces = (min(file.row_group_count(), file.size() // _LEAST_SPLIT_BYTES + 1) for file in files)
+    if len(locations) > cores / 2 or sum(pieces) > cores * pieces_per_core:
         return records
-    return records.repartition(cores, *(["run_id", "page_no"] if name == "api_responses" else ["seq"]))
+    return records.repartition(cores, *key)

@@ -1,5 +1,6 @@
 """The operators that split hot keys give the answers of plain sorting and joining, and do split them."""
 
+from collections import Counter
 from random import Random
 
 import pytest
@@ -7,7 +8,7 @@ from pyspark.sql import functions as F
 
 from maskline.operators.ordering import number_rows, running_total, walk_groups
 from maskline.operators.ranking import rank_groups, top_with_ties
-from maskline.operators.skew import hot_keys, look_up
+from maskline.operators.skew import gather_by, hot_keys, look_up
 from maskline.session import session_settings
 from tests.builders import frame
 from tests.comparison import rows_of
@@ -73,6 +74,13 @@ def test_a_look_up_matches_null_keys_and_spreads_the_hot_ones(spark):
     assert len({partition for key, partition in placed if key == "hot"}) >= 4
 
 
+def test_gathering_keeps_ordinary_keys_together_and_spreads_the_hot_ones(spark):
+    gathered = gather_by(frame(spark, SKEWED, SCHEMA), ["key"], ["seq"])
+    tasks_per_key = Counter(key for key, _ in set(rows_of(gathered.select("key", F.spark_partition_id()))))
+    assert min(tasks_per_key.pop("hot"), tasks_per_key.pop(None)) >= 4
+    assert set(tasks_per_key.values()) == {1}
+
+
 @pytest.mark.parametrize("sizes, ranks", [([5, 4, 3, 3, 1], [1, 2, 3, 3, 5]), ([5, 5, 5, 4], [1, 1, 1, 4])])
 def test_ties_share_a_rank_and_leave_gaps(spark, sizes, ranks):
     groups = frame(spark, enumerate(sizes), "name int, size bigint")

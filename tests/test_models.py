@@ -44,6 +44,16 @@ def test_the_matcher_scores_every_later_pair_of_known_records(spark, request, fo
     assert all(0 <= score <= 1 and is_match == (score >= 0.5) for *_, score, is_match in rows)
 
 
+@pytest.mark.parametrize("verdicts", [[True], [False, False], [True, False], [None]])
+def test_the_matcher_copes_with_one_sided_or_tiny_training_sets(spark, tmp_path, verdicts):
+    typed = typed_frame(spark, [person(), person(), {}])
+    rows = [(0, seq, verdict) for seq, verdict in enumerate(verdicts, 1)]
+    compared = duplicate_matcher.compare_pairs(frame(spark, rows, "seq_a long, seq_b long, same_person boolean"), typed)
+    scored = duplicate_matcher.score(compared, duplicate_matcher.train(compared, str(tmp_path)))
+    for verdict, score in rows_of(scored, "same_person", "match_score"):
+        assert score == 0.5 if verdict is None else abs(score - verdict) < 0.5
+
+
 def test_match_weights_equal_a_fit_over_the_single_pairs(spark, any_data_dir):
     fields = {
         "birthday": "birthday",

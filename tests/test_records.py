@@ -9,7 +9,7 @@ from maskline.operators.cleaning import clean
 from maskline.operators.decoding import SchemaError, decode_json, decode_typed, flatten_json
 from maskline.operators.duplicates import first_copies, later_copies, with_identity, with_row_identity
 from maskline.operators.masking import Policy, Rule, anonymize, apply_policy
-from maskline.operators.validation import judge, validate
+from maskline.operators.validation import has_keys, judge, validate, validation_failures
 from maskline.schemas import MASK, PERSON_COLUMNS, SUPPRESSED_COLUMNS
 from tests.builders import ABSENT, frame, person, place, raw_frame, typed_frame
 from tests.comparison import rows_of
@@ -44,6 +44,12 @@ def test_a_record_gets_the_first_verdict_that_applies(spark):
     assert rows_of(validate(decoded), "seq", "verdict") == list(enumerate(before_cleaning))
 
 
+def test_rules_of_your_own_can_be_added(spark):
+    rules = {**validation_failures(), "no_phone": ~has_keys("has", ["phone"])}
+    decoded = decode_json(raw_frame(spark, [person(), person(phone="1"), person(email="nobody")]))
+    assert rows_of(validate(decoded, rules), "seq", "verdict") == [(0, "no_phone"), (1, "valid"), (2, "bad_email")]
+
+
 def test_in_typed_records_null_means_absent(spark):
     records = [person(phone=None), person(firstname=None), person(address=None), person(address=place(city=None))]
     verdicts = rows_of(judge(decode_typed(typed_frame(spark, records))), "seq", "verdict")

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from maskline.sources import database, scratch, store
 from maskline.sources.store import Store
+from maskline.sources.tables import read_records, read_table
 from tests.builders import frame, persons_frame
 from tests.comparison import rows_of
 
@@ -59,11 +60,26 @@ def test_upserts_keep_the_newest_row_and_are_compacted(spark, tmp_path, monkeypa
     assert table.unused_folders() and not set(table.unused_folders()) & set(table.folders("rows"))
 
 
+def test_rows_with_other_columns_cannot_be_appended(spark, tmp_path):
+    table = Store(spark, str(tmp_path))
+    table.append("numbers", spark.range(3))
+    with pytest.raises(ValueError, match="columns"):
+        table.append("numbers", spark.range(3).toDF("other"))
+
+
 def test_a_missing_table_is_named(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="persons"):
         Store(spark, str(tmp_path)).read("persons")
 
 
+def test_only_a_table_that_spark_cannot_split_is_shuffled_on_reading(spark, tmp_path):
+    for files, is_shuffled in ((1, True), (spark.sparkContext.defaultParallelism, False)):
+        folder = tmp_path / f"{files} files"
+        spark.range(0, 999, 1, files).toDF("seq").write.parquet(str(folder / "raw_records.parquet"))
+        records = read_records(spark, str(folder), "raw_records")
+        assert records.sameSemantics(read_table(spark, str(folder), "raw_records")) != is_shuffled
+
+
 def test_a_cluster_must_name_its_checkpoint_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
