@@ -10,14 +10,17 @@ from maskline.session import build_session
 from tests.awkward_tables import awkward_rows
 from tests.builders import write_tables
 
+# On inputs this small, the optimizing compiler and a growing heap cost more than they save.
+JAVA_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -XX:MetaspaceSize=512m -Xms2g"
+
 
 @pytest.fixture(scope="session")
 def spark():
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
-        # On inputs this small, the optimizing compiler costs more than it saves.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+        "spark.driver.extraJavaOptions": JAVA_OPTIONS,
+        "spark.sql.ui.explainMode": "simple",
         "spark.ui.showConsoleProgress": "false",
         # Days and hours must come out in UTC even in a zone that is off by a fraction of an hour.
         "spark.sql.session.timeZone": "Asia/Kathmandu",

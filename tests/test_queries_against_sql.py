@@ -1,6 +1,6 @@
 """Every ready-made query that SQL can state returns what DuckDB computes, on ordinary, awkward and empty tables."""
 
-from functools import partial
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -24,7 +24,6 @@ from maskline.queries import (
     streams,
     streams_sql,
 )
-from maskline.session import run_together
 from tests.comparison import assert_matches_sql
 
 STATEMENTS = {
@@ -130,12 +129,24 @@ STATEMENTS = {
 }
 
 
-@pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
-def test_query_matches_its_sql(spark, medium_dir, awkward_dir, empty_dir, query):
-    def compare(data_dir: str) -> None:
+@pytest.fixture(scope="module")
+def comparisons(request, spark, medium_dir, awkward_dir, empty_dir):
+    """The comparisons of all selected queries, run side by side because each leaves most cores idle."""
+
+    def compare(query, data_dir: str) -> None:
         assert_matches_sql(query(spark.newSession(), data_dir), STATEMENTS[query], data_dir)
 
-    run_together(spark, *(partial(compare, data_dir) for data_dir in (medium_dir, awkward_dir, empty_dir)))
+    selected = [item.callspec.params["query"] for item in request.session.items if "comparisons" in item.fixturenames]
+    folders = (medium_dir, awkward_dir, empty_dir)
+    pool = ThreadPoolExecutor(8)
+    yield {query: [pool.submit(compare, query, folder) for folder in folders] for query in selected}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
+def test_query_matches_its_sql(comparisons, query):
+    for comparison in comparisons[query]:
+        comparison.result()
 
 
 def test_unwrapped_pages_match_their_sql(spark, any_data_dir):
