@@ -12,7 +12,7 @@ from maskline.operators.ordering import number_rows, walk_groups
 from maskline.operators.screening import screen
 from maskline.operators.validation import is_valid
 from maskline.plans.load import last_id
-from maskline.schemas import ATTRIBUTES
+from maskline.schemas import ATTRIBUTES, PERSON_COLUMNS
 from maskline.session import run_together
 from maskline.sources.scratch import stash
 from maskline.sources.store import Store
@@ -75,7 +75,7 @@ def merge_refresh(raw: DataFrame, table: str, year: int) -> Store:
     that changed, and `changed_rows`, with the ids deleted and inserted, for downstream copies.
     """
     store = Store(raw.sparkSession, table)
-    old = store.read("persons")
+    old = store.read("persons").select("id", *PERSON_COLUMNS)
     store.start_over()
     new = stash(_unique_people(raw, year).drop("identity"))
 

@@ -1,6 +1,6 @@
 """A folder of Parquet tables that change together or not at all.
 
-    <location>/<table>/store_version=<commit>-<random>/*.parquet
+    <location>/<table>/store_version=<commit>-<suffix>/*.parquet
     <location>/_commits/<commit>.json
 
 New rows go to a new version folder. A small commit file, written last, lists the folders that make up each
@@ -117,7 +117,7 @@ class Store:
     ) -> None:
         if earlier and rows.columns != StructType.fromJson(self._entry(name)["schema"]).names:
             raise ValueError(f"The table {name!r} at {self.location} does not have the columns {rows.columns}")
-        version = self._new_version()
+        version = self._new_version(len(earlier))
         rows.write.options(**options).parquet(self._folder(name, version), partitionBy=list(partition_by))
         self._entries[name] = {"versions": [*earlier, version], "key": list(key), "schema": rows.schema.jsonValue()}
 
@@ -129,8 +129,9 @@ class Store:
     def _versions(self, name: str) -> list[str]:
         return self._entries[name]["versions"] if name in self else []
 
-    def _new_version(self) -> str:
-        return f"{self.commit_no + 1:010d}-{uuid.uuid4().hex[:12]}"
+    def _new_version(self, earlier_versions: int = 0) -> str:
+        """A name that no other writer has, and that sorts after the table's earlier versions."""
+        return f"{self.commit_no + 1:010d}-{earlier_versions:03d}-{uuid.uuid4().hex[:12]}"
 
     def _folder(self, name: str, version: str) -> str:
         return f"{self.location}/{name}/{_VERSION}={version}"

@@ -146,6 +146,12 @@ def test_a_merge_keeps_the_lowest_ids_and_settles_after_one_pass(spark, settings
     assert stored(spark, settings, "id", "city") == merged
 
 
+def test_a_table_loaded_in_intervals_can_be_merged(spark, settings):
+    incremental.append_new_people(raw_frame(spark, [resident("A")]), settings.table, 2025, 1)
+    incremental.merge_refresh(raw_frame(spark, [resident("B"), resident("A")]), settings.table, 2025)
+    assert stored(spark, settings, "id", "city") == [(1, "A"), (2, "B")]
+
+
 def test_an_export_keeps_awkward_countries_apart_and_replaces_the_last(spark, tmp_path):
     countries = [None, "", "unknown", "Chad", "chad", "Chad ", "a/b:c; d", "__HIVE_DEFAULT_PARTITION__", "é" * 500]
     persons = persons_frame(spark, [{"country": country} for country in countries])

@@ -60,6 +60,13 @@ def test_upserts_keep_the_newest_row_and_are_compacted(spark, tmp_path, monkeypa
     assert table.unused_folders() and not set(table.unused_folders()) & set(table.folders("rows"))
 
 
+def test_the_last_of_several_upserts_in_one_commit_wins(spark, tmp_path):
+    table = Store(spark, str(tmp_path))
+    for number in range(6):
+        table.upsert("rows", frame(spark, [(key, number) for key in range(number, 6)], "key int, value int"), ["key"])
+    assert rows_of(table.read("rows")) == [(key, key) for key in range(6)]
+
+
 def test_rows_with_other_columns_cannot_be_appended(spark, tmp_path):
     table = Store(spark, str(tmp_path))
     table.append("numbers", spark.range(3))
