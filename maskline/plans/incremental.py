@@ -54,6 +54,7 @@ def upsert_by_email(typed: DataFrame, table: str, year: int, batch_name: str) ->
     if batch_name in merged_batches:
         return store
     records = typed.where(is_email(F.col("email")) & is_birthday(F.col("birthday")))
+    # Emails are hashed after the shuffle, since they are shorter than their digests.
     records = records.withColumn("email_key", F.lower("email"))
     rows = typed_attributes(records, year, ["email_key", "seq", "fetched_at"]).withColumns(
         {"first_fetched_at": F.col("fetched_at"), "record_count": F.lit(1)}

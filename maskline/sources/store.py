@@ -22,8 +22,9 @@ from maskline.sources.files import SharedPath
 
 _VERSION = "store_version"
 
-# An upserted table is rewritten as one version once it has this many, which keeps reading it cheap.
-_MAX_VERSIONS = 32
+# This many additions to a table are merged into one version, this many of those into one, and so on. A stream's
+# table then stays at a few dozen folders, and a row is rewritten only a logarithmic number of times.
+_VERSIONS_PER_MERGE = 32
 
 
 class Store:
@@ -45,13 +46,7 @@ class Store:
 
     def read(self, name: str) -> DataFrame:
         """The current rows of a table."""
-        entry = self._entry(name)
-        schema = StructType.fromJson(entry["schema"])
-        reader = self.spark.read.schema(schema).option("basePath", f"{self.location}/{name}")
-        rows = reader.parquet(*self.folders(name))
-        if entry["key"] and len(entry["versions"]) > 1:
-            rows = first_rows(rows, entry["key"], [F.desc(_VERSION)])
-        return rows.select(*schema.names)
+        return self._read(name, self._entry(name)["versions"])
 
     def read_document(self, name: str) -> dict:
         return json.loads(SharedPath(self.spark, f"{self.folders(name)[0]}/{name}.json").read_text())
@@ -62,13 +57,11 @@ class Store:
 
     def append(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
         """Add `rows` to a table, creating it if missing."""
-        self._write(name, rows, self._versions(name), (), partition_by, {})
+        self._add(name, rows, (), partition_by)
 
     def upsert(self, name: str, rows: DataFrame, key: Sequence[str], partition_by: Sequence[str] = ()) -> None:
         """Add `rows`, which must be unique in `key`, in place of any stored rows with the same key."""
-        self._write(name, rows, self._versions(name), key, partition_by, {})
-        if len(self._versions(name)) >= _MAX_VERSIONS:
-            self._write(name, self.read(name), [], key, partition_by, {})
+        self._add(name, rows, key, partition_by)
 
     def replace_document(self, name: str, document: dict) -> None:
         """Keep a JSON document beside the tables."""
@@ -106,6 +99,25 @@ class Store:
         )
         return [folder for folder in present if folder not in used]
 
+    def _read(self, name: str, versions: list[str]) -> DataFrame:
+        entry = self._entry(name)
+        schema = StructType.fromJson(entry["schema"])
+        reader = self.spark.read.schema(schema).option("basePath", f"{self.location}/{name}")
+        rows = reader.parquet(*(self._folder(name, version) for version in versions))
+        if entry["key"] and len(versions) > 1:
+            rows = first_rows(rows, entry["key"], [F.desc(_VERSION)])
+        return rows.select(*schema.names)
+
+    def _add(self, name: str, rows: DataFrame, key: Sequence[str], partition_by: Sequence[str]) -> None:
+        additions = unmerged = self._entries.get(name, {}).get("additions", 0) + 1
+        self._write(name, rows, self._versions(name), key, partition_by, {})
+        while unmerged % _VERSIONS_PER_MERGE == 0:
+            versions = self._versions(name)
+            older, newest = versions[:-_VERSIONS_PER_MERGE], versions[-_VERSIONS_PER_MERGE:]
+            self._write(name, self._read(name, newest), older, key, partition_by, {})
+            unmerged //= _VERSIONS_PER_MERGE
+        self._entries[name]["additions"] = additions
+
     def _write(
         self,
         name: str,

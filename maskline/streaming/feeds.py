@@ -17,7 +17,8 @@ def watch_folder(
     spark: SparkSession, folder: str, schema: StructType | str, files_per_batch: int | None = None
 ) -> DataFrame:
     """The Parquet files in `folder`, present and future, as a stream with a declared schema."""
-    reader = spark.readStream.schema(schema)
+    # By default Spark skips a file that is a week older than the newest it has seen.
+    reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
     return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(folder)
 
 

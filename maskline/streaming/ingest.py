@@ -23,11 +23,8 @@ def start_load(raw: DataFrame, settings: LoadSettings, checkpoint: str) -> list[
     The first query parses each record once and files it in the quarantine folder: a reject with its text, a usable
     record as identity and attributes. The second de-duplicates the usable ones across all batches.
     """
+    _create_table_if_missing(raw.sparkSession, settings.table)
     screened = screen(decode_json(raw), settings.year, ["seq", "fetched_at"]).withColumn("usable", is_valid())
-    table = Store(raw.sparkSession, settings.table)
-    if "persons" not in table:
-        table.replace("persons", raw.sparkSession.createDataFrame([], PERSONS).limit(0).drop("id"))
-        table.commit()
     screening = start_into_files(screened, settings.quarantine, f"{checkpoint}/screening", ["usable"])
 
     usable = watch_folder(raw.sparkSession, settings.quarantine, screened.schema).where(is_valid())
@@ -63,3 +60,11 @@ def start_validation_counts(raw: DataFrame, location: str, checkpoint: str) -> l
         )
 
     return [start_into_store(verdicts, "append", location, checkpoint, count_batch)]
+
+
+def _create_table_if_missing(spark: SparkSession, location: str) -> None:
+    """Readers find an empty table, not an error, until the first usable record arrives."""
+    store = Store(spark, location)
+    if "persons" not in store:
+        store.replace("persons", spark.createDataFrame([], PERSONS).limit(0).drop("id"))
+        store.commit()

@@ -49,14 +49,18 @@ def test_the_last_commit_is_found_whatever_their_number(spark, tmp_path):
         opened.commit()
 
 
-def test_upserts_keep_the_newest_row_and_are_compacted(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(store, "_MAX_VERSIONS", 3)
-    table = Store(spark, str(tmp_path))
-    for number in range(4):
+def test_additions_are_merged_in_tiers_without_changing_the_rows(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(store, "_VERSIONS_PER_MERGE", 3)
+    folder_counts = []
+    for number in range(10):
+        table = Store(spark, str(tmp_path))
         table.upsert("rows", frame(spark, [(0, number), (number + 1, number)], "key int, value int"), ["key"])
+        table.append("log", frame(spark, [(number // 2,)], "value int"))
         table.commit()
-    assert rows_of(table.read("rows")) == [(0, 3), (1, 0), (2, 1), (3, 2), (4, 3)]
-    assert len(table.folders("rows")) < 4
+        assert rows_of(table.read("rows")) == [(0, number), *((n + 1, n) for n in range(number + 1))]
+        folder_counts.append(len(table.folders("rows")))
+    assert folder_counts == [1, 2, 1, 2, 3, 2, 3, 4, 1, 2]
+    assert rows_of(table.read("log")) == [(number // 2,) for number in range(10)]
     assert table.unused_folders() and not set(table.unused_folders()) & set(table.folders("rows"))
 
 

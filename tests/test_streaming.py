@@ -1,6 +1,7 @@
 """Continuous jobs across batches, stops and restarts. All people here are made up for the tests."""
 
 import json
+import os
 
 import pyarrow.parquet as pq
 import pytest
@@ -63,6 +64,15 @@ def test_late_records_count_once_in_their_own_hour(spark, tmp_path):
     assert rows_of(store.read("rejects"), "seq") == [(1,), (3,)]
 
 
+def test_a_file_that_turns_up_long_after_it_was_written_is_read(spark, tmp_path):
+    feed = Feed(spark, tmp_path, schemas.RAW_RECORDS, ingest.start_validation_counts)
+    feed.send(raw_rows(0, [person()]))
+    old_file = feed.inbox / "old.parquet"
+    pq.write_table(arrow_table(raw_rows(1, [person()]), schemas.RAW_RECORDS), old_file)
+    os.utime(old_file, (START.timestamp(),) * 2)
+    assert rows_of(feed.send([]).read("counts")) == [(START, "valid", 2)]
+
+
 def test_an_early_leader_can_drop_out_of_the_report(spark, tmp_path):
     def start(persons, *folders):
         return masked_rows.start_usage_report(persons, QUESTIONS, *folders)
