@@ -6,6 +6,7 @@ import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass, field
+from pathlib import Path
 from urllib.parse import urlparse
 
 from py4j.protocol import Py4JJavaError
@@ -44,8 +45,16 @@ def embedded_database(spark: SparkSession) -> Database:
     folder = urlparse(new_folder(spark, "database"))
     if not is_local(spark) or folder.scheme not in ("", "file"):
         raise RuntimeError("An embedded database needs a local session; give the JDBC URL of a shared one.")
-    # Derby would otherwise log to the working directory.
-    spark._jvm.java.lang.System.getProperties().putIfAbsent("derby.stream.error.file", f"{folder.path}.log")
+    Path(folder.path).parent.mkdir(parents=True, exist_ok=True)
+    # Derby would otherwise write its messages to the working directory, and sync its log after every megabyte.
+    settings = {
+        "derby.stream.error.file": f"{folder.path}.log",
+        "derby.storage.logBufferSize": str(2**20),
+        "derby.storage.logSwitchInterval": str(2**26),
+        "derby.storage.checkpointInterval": str(2**27),
+    }
+    for name, value in settings.items():
+        spark._jvm.java.lang.System.getProperties().putIfAbsent(name, value)
     return Database(f"jdbc:derby:{folder.path};create=true", connections=2)
 
 
