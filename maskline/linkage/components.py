@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from maskline.operators.skew import look_up
-from maskline.sources.scratch import stash_as_table
+from maskline.sources.scratch import stash_and_count, stash_as_table
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -16,31 +15,34 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     edges = stash_as_table(_descending(edges))
     roots = None
-    while roots is None or not edges.isEmpty():
+    while True:
         trees = _flatten(edges.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("root")))
-        roots = trees if roots is None else stash_as_table(_follow(roots, "root", trees).unionByName(trees))
-        edges = stash_as_table(_descending(_follow(_follow(edges, "a", trees), "b", trees)))
-    return roots
+        roots = trees if roots is None else _follow(roots, "root", trees).unionByName(trees)
+        between_trees = _descending(_follow(_follow(edges, "a", trees), "b", trees)).distinct()
+        edges, remaining = stash_and_count(between_trees, F.lit(True))
+        if not remaining:
+            return roots
 
 
 def _descending(edges: DataFrame) -> DataFrame:
-    """Each edge once, from its greater end `a` to its lesser end `b`, without loops."""
+    """Each edge from its greater end `a` to its lesser end `b`, without loops."""
     links = edges.where(F.col("a") != F.col("b"))
-    return links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+    return links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
 
 
 def _flatten(parents: DataFrame) -> DataFrame:
     """Point every node at its tree's root. Each step makes the pointers reach three times as far."""
-    parents = stash_as_table(parents)
-    while True:
+    parents, moved = stash_as_table(parents), True
+    while moved:
         halfway = _follow(parents.select("node", "root"), "root", parents).withColumn("halfway", F.col("root"))
-        parents = stash_as_table(_follow(halfway, "root", parents))
-        if parents.where(F.col("root") != F.col("halfway")).isEmpty():
-            return parents.select("node", "root")
+        parents, moved = stash_and_count(_follow(halfway, "root", parents), F.col("root") != F.col("halfway"))
+    return parents.select("node", "root")
 
 
 def _follow(rows: DataFrame, column: str, pointers: DataFrame) -> DataFrame:
-    """Replace the nodes in `column` by what they point at, if anything."""
+    """Replace the nodes in `column` by what they point at, if anything.
+
+    The pointers are a stored table, so both sides are freshly shuffled, and adaptive execution splits a hot node.
+    """
     targets = pointers.select(F.col("node").alias(column), F.col("root").alias("_target"))
-    followed = look_up(rows, targets, [column], spread_by=rows.columns)
-    return followed.withColumn(column, F.coalesce("_target", column)).drop("_target")
+    return rows.join(targets, column, "left").withColumn(column, F.coalesce("_target", column)).drop("_target")

@@ -11,6 +11,9 @@ from maskline.operators.sizing import shuffle_width, will_be_broadcast
 # A hot key is cut into pieces this many times smaller than a task's fair share, since pieces can share a task.
 _PIECES_PER_TASK = 4
 _PIECE = "_piece"
+# With this many counters per task, the sketch is off by less than a tenth of a task's share.
+_TRACKED_PER_TASK = 32
+_MOST_TRACKED = 1_000_000
 
 
 def key_hash(keys: Sequence[str]) -> Column:
@@ -21,17 +24,14 @@ def key_hash(keys: Sequence[str]) -> Column:
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     """For each key with more than one task's share of the rows: its hash, and the pieces to cut it into.
 
-    There are fewer such keys than tasks. This runs a job, so `rows` should be cheap to read again.
+    There are fewer such keys than tasks. A frequent-items sketch finds them in one scan of the key columns, which
+    shuffles no rows. Still, `rows` should be cheap to read again.
     """
-    tasks = shuffle_width(rows)
-    counts = rows.select(key_hash(keys).alias("key")).rollup("key").agg(F.count("*").alias("size"))
-    largest = dict(counts.orderBy(F.desc("size")).limit(tasks + 1).collect())
-    fair_share = largest.pop(None, 0) / tasks
-    return {
-        key: math.ceil(_PIECES_PER_TASK * size / fair_share)
-        for key, size in largest.items()
-        if size > max(fair_share, 1)
-    }
+    tasks = min(shuffle_width(rows), _MOST_TRACKED // _TRACKED_PER_TASK)
+    largest = F.call_function("approx_top_k", key_hash(keys), F.lit(tasks), F.lit(tasks * _TRACKED_PER_TASK))
+    total, sizes = rows.agg(F.count("*"), largest).first()
+    fair_share = total / tasks
+    return {key: math.ceil(_PIECES_PER_TASK * size / fair_share) for key, size in sizes if size > max(fair_share, 1)}
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -53,7 +53,7 @@ def look_up(
     hot = {} if will_be_broadcast(facts) else hot_keys(rows, keys)
     if not hot:
         return join_null_safe(rows, facts, keys, how)
-    pieces = _piece_count(hot, keys)
+    pieces = piece_count(hot, keys)
     salted = rows.withColumn(_PIECE, F.pmod(F.xxhash64(*spread_by), pieces))
     repeated = facts.withColumn(_PIECE, F.explode(F.sequence(F.lit(0), pieces - 1)))
     return join_null_safe(salted, repeated, [*keys, _PIECE], how).drop(_PIECE)
@@ -61,11 +61,12 @@ def look_up(
 
 def gather_by(rows: DataFrame, keys: Sequence[str], spread_by: Sequence[str]) -> DataFrame:
     """Repartition for a write by `keys`: one task, and so one file, per ordinary key, and many for a hot one."""
-    piece = F.pmod(F.xxhash64(*spread_by), _piece_count(hot_keys(rows, keys), keys))
+    piece = F.pmod(F.xxhash64(*spread_by), piece_count(hot_keys(rows, keys), keys))
     return rows.repartition(shuffle_width(rows), *keys, piece)
 
 
-def _piece_count(hot: dict[int, int], keys: Sequence[str]) -> Column:
+def piece_count(hot: dict[int, int], keys: Sequence[str]) -> Column:
+    """The pieces that `hot_keys` wants each row's key cut into; 1 for an ordinary key."""
     if not hot:
         return F.lit(1)
     key = key_hash(keys)

@@ -33,14 +33,20 @@ class SharedPath:
             return []
         return sorted(status.getPath().getName() for status in self._fs.listStatus(self._path))
 
-    def read_text(self) -> str:
+    def read_bytes(self) -> bytes:
         with closing(self._fs.open(self._path)) as stream:
-            return bytes(stream.readAllBytes()).decode()
+            return bytes(stream.readAllBytes())
+
+    def read_text(self) -> str:
+        return self.read_bytes().decode()
 
     def create_text(self, text: str) -> None:
+        self.create_bytes(text.encode())
+
+    def create_bytes(self, content: bytes) -> None:
         """Create this file so that readers see all of it or nothing. An existing file is an error."""
         draft = self._path.suffix(f".{uuid.uuid4().hex}.draft")
         with closing(self._fs.create(draft, False)) as stream:
-            stream.write(text.encode())
+            stream.write(content)
         if self.exists() or not self._fs.rename(draft, self._path):
             raise FileExistsError(self._path.toString())

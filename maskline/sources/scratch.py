@@ -3,10 +3,14 @@
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from maskline.session import is_local
 
+# Writers and readers hold a whole row group in memory.
+_ROW_GROUP_BYTES = 16 * 1024 * 1024
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder for intermediate results. Only a local session may leave it unset, and then gets a temporary one."""
@@ -30,12 +34,19 @@ def stash(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def stash_as_table(rows: DataFrame) -> DataFrame:
+def stash_as_table(rows: DataFrame, compression: str = "snappy") -> DataFrame:
     """Like `stash`, but as Parquet: readers can skip columns, and Spark learns the true size.
 
     Loops that join a result with itself need this. A checkpoint keeps the size estimate of its plan, which
     would be squared in every pass.
     """
     location = new_folder(rows.sparkSession, "stash")
-    rows.write.parquet(location)
+    rows.write.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(location, compression=compression)
     return rows.sparkSession.read.schema(rows.schema).parquet(location)
+
+
+def stash_and_count(rows: DataFrame, condition: Column) -> tuple[DataFrame, int]:
+    """`stash_as_table`, and how many of the rows meet `condition`, counted while they are written."""
+    seen = Observation()
+    table = stash_as_table(rows.observe(seen, F.count_if(condition).alias("rows")))
+    return table, seen.get["rows"]
