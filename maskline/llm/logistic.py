@@ -42,8 +42,3 @@ def fit_logistic(features: np.ndarray, labels: np.ndarray, prior: float, penalty
 
 def predict_log_odds(features: np.ndarray, weights: np.ndarray) -> np.ndarray:
     return features @ weights[:-1] + weights[-1]
-
-
-def share_of_ones(counts: dict[int, int]) -> float:
-    """The share of label 1, smoothed so that it is never 0 or 1."""
-    return (counts.get(1, 0) + 1) / (sum(counts.values()) + 2)

@@ -60,9 +60,8 @@ def assemble_sequences(pieces: DataFrame) -> DataFrame:
     in_order = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("parts")
     sequences = pieces.groupBy("sequence_id").agg(F.sum("length").alias("length"), in_order)
     ids = F.aggregate("parts.ids", F.lit(b""), lambda so_far, more: F.concat(so_far, more))
-    return sequences.withColumns({"ids": ids, "doc_ids": F.col("parts.doc_id"), "offsets": F.col("parts.offset")}).drop(
-        "parts"
-    )
+    doc_ids, offsets = F.col("parts.doc_id").alias("doc_ids"), F.col("parts.offset").alias("offsets")
+    return sequences.select("sequence_id", "length", ids.alias("ids"), doc_ids, offsets)
 
 
 def plan_sequences(stock: Mapping[int, int], capacity: int) -> Iterator[tuple[Counter, int]]:

@@ -10,8 +10,13 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from maskline.llm.decontamination import find_contamination
+from maskline.llm.jaccard_join import near_duplicate_groups
+from maskline.llm.language_id import identify_languages, train_language_id
+from maskline.llm.language_model import score_documents, train_language_model
 from maskline.llm.line_dedup import apply_bitmaps, keep_bitmaps
 from maskline.llm.packing import pack_documents
+from maskline.llm.quality import score_quality, train_quality
 from maskline.llm.token_ids import Vocabulary
 from maskline.llm.token_store import read_token_store, write_token_store
 from maskline.llm.top_k import quantize, search_top_k
@@ -40,11 +45,16 @@ def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return kept.select("doc_id", "n_lines", "n_dropped", F.sha2(text, 256).alias("kept_sha256"))
 
 
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document holds a benchmark item, and which."""
+    return find_contamination(corpus_table(spark, data_dir), corpus_table(spark, data_dir, "benchmark"))
+
+
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each document is toxic, learned from the labels of four fifths of the documents."""
     docs, held_out = corpus_table(spark, data_dir), _in_fold(0, of=5)
     model = train_toxicity(docs, corpus_table(spark, data_dir, "labels").where(~held_out))
-    return score_toxicity(docs, model).select("doc_id", held_out.alias("held_out"), "score", "predicted")
+    return _marked(score_toxicity(docs, model), held_out)
 
 
 def stored_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,6 +71,31 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log probability under a model of six sevenths of the documents, beside the unigram model's."""
+    docs, held_out = corpus_table(spark, data_dir), _in_fold(2, of=7)
+    return _marked(score_documents(docs, train_language_model(docs.where(~held_out))), held_out)
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is good. Documents have no URL: the source is their host, the language their path."""
+    docs, held_out = corpus_table(spark, data_dir), _in_fold(0, of=5)
+    weights = train_quality(docs, corpus_table(spark, data_dir, "labels").where(~held_out))
+    return _marked(score_quality(docs, weights, host=F.col("source"), path=F.col("lang")), held_out)
+
+
+def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near duplicates: five-word shingles, and a Jaccard similarity of 0.75 or more."""
+    return near_duplicate_groups(corpus_table(spark, data_dir))
+
+
+def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's language, learned from two thirds of the documents, and how many runs of one language it has."""
+    docs, held_out = corpus_table(spark, data_dir), _in_fold(1, of=3)
+    labelled = identify_languages(docs, train_language_id(docs.where(~held_out)))
+    return _marked(labelled.withColumn("n_spans", F.size("spans")).drop("spans"), held_out)
+
+
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every hundredth embedding, the ten others with the highest inner product."""
     vectors = quantize(corpus_table(spark, data_dir, "embeddings"))
@@ -69,3 +104,7 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _in_fold(fold: int, of: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % of == fold
+
+
+def _marked(results: DataFrame, held_out: Column) -> DataFrame:
+    return results.select("doc_id", held_out.alias("held_out"), *results.drop("doc_id").columns)

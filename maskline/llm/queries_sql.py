@@ -30,7 +30,9 @@ shingles AS (
 ),
 sizes AS (SELECT doc_id, count(shingle) AS size FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY doc_id),
 shared AS (
-    SELECT x.doc_id AS a, y.doc_id AS b, count(*) AS overlap FROM shingles x JOIN shingles y USING (shingle) GROUP BY ALL
+    SELECT x.doc_id AS a, y.doc_id AS b, count(*) AS overlap
+    FROM shingles x JOIN shingles y USING (shingle)
+    GROUP BY ALL
 ),
 links AS (
     SELECT a, b FROM shared JOIN sizes x ON x.doc_id = a JOIN sizes y ON y.doc_id = b
