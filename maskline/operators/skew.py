@@ -21,13 +21,13 @@ def key_hash(keys: Sequence[str]) -> Column:
     return F.xxhash64(*keys)
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
+def hot_keys(rows: DataFrame, keys: Sequence[str], tasks: int | None = None) -> dict[int, int]:
     """For each key with more than one task's share of the rows: its hash, and the pieces to cut it into.
 
     There are fewer such keys than tasks. A frequent-items sketch finds them in one scan of the key columns, which
     shuffles no rows. Still, `rows` should be cheap to read again.
     """
-    tasks = min(shuffle_width(rows), _MOST_TRACKED // _TRACKED_PER_TASK)
+    tasks = min(tasks or shuffle_width(rows), _MOST_TRACKED // _TRACKED_PER_TASK)
     largest = F.call_function("approx_top_k", key_hash(keys), F.lit(tasks), F.lit(tasks * _TRACKED_PER_TASK))
     total, sizes = rows.agg(F.count("*"), largest).first()
     fair_share = total / tasks
