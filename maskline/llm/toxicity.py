@@ -16,7 +16,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from maskline.llm.arrays import mix, offsets_of, owners, row_sums, run_starts, spans, window_hashes
+from maskline.llm.arrays import mix, offsets_of, owners, run_starts, spans, window_hashes
 from maskline.llm.documents import Batches, draw_sample, label_counts, map_batches, texts_of
 from maskline.llm.logistic import fit_logistic, predict_log_odds, probability
 from maskline.llm.words import hash_strings, split_at_signs
@@ -74,9 +74,9 @@ def train_toxicity(
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """For each row: `doc_id`, the probability `score` that it is toxic, and `predicted`, which is 1 from 0.5 up.
 
-    Every window of the text is compressed with both dictionaries. The score weighs what the toxic one saves over
-    the whole text and in its worst passage, so a long text cannot dilute a toxic part. A text without words gets
-    the score of a text without evidence. Repeated rows get the same score, once each.
+    Every window of the text is compressed with both dictionaries. The score follows what the toxic one saves in the
+    worst passage of 256 words, so a long text cannot dilute a toxic part. A text without words gets the score of a
+    text without evidence. Repeated rows get the same score, once each.
     """
 
     def task(batches: Batches) -> Batches:
@@ -92,7 +92,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
 def _fit(texts: _CodedTexts, labels: np.ndarray, prior: float) -> ToxicityModel:
     folds = np.arange(len(labels)) % _FOLDS
-    evidence = np.zeros((len(_THRESHOLDS), len(labels), 3))
+    evidence = np.zeros((len(_THRESHOLDS), len(labels), 1))
     fresh = _first_uses(texts)
     for fold in range(_FOLDS):
         compressors = map(_compressor, _train_dictionaries(fresh.take(folds != fold), labels[folds != fold]))
@@ -166,12 +166,9 @@ def _savings(texts: _CodedTexts, compressors: Iterable[zstandard.ZstdCompressor]
 
 
 def _evidence(savings: np.ndarray, offsets: np.ndarray, threshold: int) -> np.ndarray:
-    """For each text: its savings beyond the threshold per window and in its worst passage, and its length."""
-    excess = (savings - threshold).clip(min=0)
-    windows, owner, so_far = np.diff(offsets), owners(offsets), offsets_of(excess)
-    passage_ends = np.minimum(np.arange(len(excess)) + _WINDOWS_PER_PASSAGE, offsets[owner + 1])
-    worst = np.zeros(len(windows))
+    """For each text, as one column: the root of the savings beyond the threshold in its worst passage."""
+    owner, so_far = owners(offsets), offsets_of((savings - threshold).clip(min=0))
+    passage_ends = np.minimum(np.arange(len(savings)) + _WINDOWS_PER_PASSAGE, offsets[owner + 1])
+    worst = np.zeros(len(offsets) - 1, np.int64)
     np.maximum.at(worst, owner, so_far[passage_ends] - so_far[:-1])
-    overall = _WINDOWS_PER_PASSAGE * row_sums(excess, offsets) / (windows + 2)
-    # The more passages a text has, the worse its worst is by chance.
-    return np.column_stack([np.sqrt(overall), np.sqrt(worst), np.log1p(windows / _WINDOWS_PER_PASSAGE)])
+    return np.sqrt(worst)[:, None]
