@@ -31,14 +31,14 @@ class Matching:
 
     Windows have `window` tokens. A shorter item is one window, and with fewer than `min_words` tokens it is too
     common a phrase to look for. A window with fewer than `min_words` ordinary words must match with its values.
-    A passage must cover `min_tokens` of the item's tokens, or four fifths of a short item, and at least the share
-    `min_consistency` of its slots must be consistent.
+    A passage must cover `min_tokens` of the item's tokens, or four fifths of a short item. Of its slots that are
+    tied to others by a repeated value, at least the share `min_consistency` must be consistent.
     """
 
     window: int = 8
     min_words: int = 4
     min_tokens: int = 13
-    min_consistency: float = 0.75
+    min_consistency: float = 0.5
 
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
@@ -154,11 +154,12 @@ def _verdicts(tokens: DataFrame, matching: Matching) -> DataFrame:
         F.count("*").over(Window.partitionBy("case", "item", "passage", "kind", *columns))
         for columns in (["value", "found"], ["value"], ["found"])
     )
-    judged = tokens.withColumn("consistent", (both == same_value) & ((F.col("kind") != NAME) | (both == same_found)))
     is_slot = F.col("kind") != WORD
+    tied_to = F.when(F.col("kind") == NAME, F.greatest(same_value, same_found)).otherwise(same_value)
+    judged = tokens.withColumn("consistent", F.when(is_slot & (tied_to > 1), both == tied_to))
     passages = judged.groupBy("case", "item", "passage", "item_id", "item_tokens").agg(
         F.count("*").alias("matched_tokens"),
-        (F.count_if(is_slot & F.col("consistent")) >= matching.min_consistency * F.count_if(is_slot)).alias("holds"),
+        (F.count_if("consistent") >= matching.min_consistency * F.count("consistent")).alias("holds"),
         F.bool_or(is_slot & (F.col("found") != F.col("value"))).alias("reparameterised"),
     )
     needed = F.least(F.lit(matching.min_tokens), _SHARE_OF_SHORT_ITEM * F.col("item_tokens"))
