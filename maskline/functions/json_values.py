@@ -6,6 +6,9 @@ quote that is plain white space; after an opening one it becomes the string's fi
 map, keys and string values therefore start with a space, and no other value does. Such values are called
 *marked* here, and the functions below read them.
 
+The parser would also pass fractions through a double, which changes their text and can make two numbers one. So
+they are then put in quotes without a mark, and come out as they were written, less any trailing zeros.
+
 The variant type is no substitute: it turns 7.0 into 7, refuses repeated keys and accepts trailing text.
 """
 
@@ -19,6 +22,12 @@ from maskline.functions.evaluation import bind
 _MARK = " "
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+# The text up to the next number that is not a plain integer, then its whole part, trimmed fraction and exponent.
+_UP_TO_FRACTION = (
+    r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"\d-]++|(?:-?[1-9]\d*+|0)(?![.eE\d]))*+)'
+    r"(-?(?:[1-9]\d*+|0))(?:(\.\d(?:0*+[1-9])*+)0*+)?([eE][+-]?\d++)?(?=\s*+[,\]}])"
+)
+
 
 def parse_object(text: Column) -> Column:
     """The marked members of `text`; null unless it is one valid JSON object. A repeated key has its last value."""
@@ -73,19 +82,18 @@ def string_value(value: Column) -> Column:
 
 def number_value(value: Column) -> Column:
     """A marked value as a double; null unless it is a number."""
-    # The parser writes a number beyond the range of a double as "Infinity", with the quotes.
-    return F.when(json_type(value) == "number", F.btrim(value, F.lit('"')).try_cast("double"))
+    return F.when(json_type(value) == "number", value.try_cast("double"))
 
 
 def text_value(value: Column) -> Column:
     """A marked value as text: a string as it is, null as null, anything else as compact JSON."""
-    return F.coalesce(string_value(value), _unmarked(value))
+    return F.coalesce(string_value(value), _plain_json(value))
 
 
 def json_text(value: Column) -> Column:
     """A marked value as JSON text that parses to it."""
     quoted = F.btrim(F.to_json(F.array(_unmarked_string(value))), F.lit("[]"))
-    return F.when(value.isNull(), "null").when(value.startswith(_MARK), quoted).otherwise(_unmarked(value))
+    return F.when(value.isNull(), "null").when(value.startswith(_MARK), quoted).otherwise(_plain_json(value))
 
 
 def json_type(value: Column) -> Column:
@@ -103,14 +111,14 @@ def json_type(value: Column) -> Column:
 def canonical_text(members: Column, leave_out: Sequence[str] = ()) -> Column:
     """Text that is equal for two objects exactly if they have the same keys with equal values.
 
-    Key order, spacing and escapes do not matter. Scalars compare as text, so 7 equals "7" but not 7.0.
-    Nested arrays and objects compare by content, in written order.
+    Key order, spacing and escapes do not matter. Scalars compare as text, so 7 equals "7" but not 7.0, though
+    the numbers 7.5 and 7.50 are equal. Nested arrays and objects compare by content, in written order.
     """
     if leave_out:
         members = F.map_filter(members, lambda key, _: ~key.isin([_MARK + name for name in leave_out]))
     entries = F.sort_array(F.map_entries(members))
-    # In marked text only the mark or one of ,:]} follows a quote, so the signs made here need no escaping.
-    listed = F.array_join(F.concat(entries["key"], entries["value"]), '";', null_replacement='"0')
+    # In marked text only the mark, a number or one of ,:]} follows a quote, so the signs made here need no escaping.
+    listed = F.array_join(F.concat(entries["key"], entries["value"]), '";', null_replacement='"n')
     # Arrays and objects get signs of their own. Then strings lose their mark, to equal numbers and booleans.
     for start, sign in (("[", '"['), ("{", '"{'), (_MARK, '";')):
         listed = F.replace(listed, F.lit('";' + start), F.lit(sign))
@@ -125,7 +133,13 @@ def _framed(text: Column) -> Column:
     """
     plain_quotes = F.regexp_replace(text, r"(?<!\\)((?:\\\\)*+)\\u0022", r'$1\\"')
     uniform = F.when(text.contains(r"\u0022"), plain_quotes).otherwise(text)
-    return F.concat(F.lit("["), F.replace(uniform, F.lit('"'), F.lit('"' + _MARK)), F.lit(',{"end":1}]'))
+    marked = F.regexp_replace(F.replace(uniform, F.lit('"'), F.lit('"' + _MARK)), _UP_TO_FRACTION, '$1"$2$3$4"')
+    return F.concat(F.lit("["), marked, F.lit(',{"end":1}]'))
+
+
+def _plain_json(text: Column) -> Column:
+    """Marked JSON text without the marks, and without the quotes around its numbers."""
+    return _unmarked(F.regexp_replace(text, r'"(-?\d[^"]*+)"', "$1"))
 
 
 def _unmarked(text: Column) -> Column:
