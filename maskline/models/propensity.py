@@ -8,8 +8,6 @@ import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,9 +20,6 @@ from maskline.sources.store import Store
 
 FACTORS = ("country", "age_group")
 
-# Newton's method solves a dense system with one unknown per band. Four-digit birth years allow about a thousand.
-_MAX_NEWTON_BANDS = 1_024
-
 # With only users, or none, the best intercept is infinite. This one gives a chance of exactly 1 or 0.
 _CERTAINTY = 1_000.0
 
@@ -37,14 +32,11 @@ def count_segments(persons: DataFrame, questions: Questions) -> DataFrame:
 
 def fit(segments: DataFrame, location: str) -> Store:
     """Save the model as the table `effects`, with one `term` such as 'intercept' or 'country=Germany' per row."""
-    sizes = segments.agg(total("person_count"), total("gmail_count"), F.count_distinct("age_group"))
-    people, users, bands = sizes.first()
+    people, users = segments.agg(total("person_count"), total("gmail_count")).first()
     if users in (0, people):
         effects = _effect_table(segments.sparkSession, ["intercept"], [_CERTAINTY if users else -_CERTAINTY])
-    elif bands <= _MAX_NEWTON_BANDS:
-        effects = _fit_by_newton(segments, math.log(users / (people - users)))
     else:
-        effects = _fit_by_gradients(segments, people)
+        effects = _best_effects(segments, math.log(users / (people - users)))
     store = Store(segments.sparkSession, location)
     store.replace("effects", effects)
     store.commit()
@@ -63,32 +55,21 @@ def predict(rows: DataFrame, saved: Store) -> DataFrame:
     return scored.select(*rows.columns, logistic(log_odds).alias("probability"))
 
 
-def _fit_by_newton(segments: DataFrame, first_intercept: float) -> DataFrame:
-    """Exact to nine places after a handful of passes."""
-    bands = sorted(term for (term,) in segments.select(_term("age_group")).distinct().collect())
-    cell = F.struct(F.array_position(F.lit(bands), _term("age_group")) - 1, "person_count", "gmail_count")
-    countries = stash(segments.groupBy(_term("country").alias("term")).agg(F.collect_list(cell).alias("cells")))
-    shared = two_way_logit.fit_shared_effects(countries, np.array([first_intercept] + [0.0] * len(bands)))
-    shared_table = _effect_table(segments.sparkSession, ["intercept", *bands], shared)
-    return two_way_logit.row_effects(countries, shared).union(shared_table)
-
-
-def _fit_by_gradients(segments: DataFrame, people: int) -> DataFrame:
-    """For any number of bands, at the price of hundreds of passes and a few places of precision."""
-    users, terms = F.col("gmail_count"), F.array(*map(_term, FACTORS)).alias("terms")
-    outcomes = F.posexplode(F.array(F.col("person_count") - users, users)).alias("label", "weight")
-    examples = segments.select(terms, outcomes).where(F.col("weight") > 0)
-    encoder = CountVectorizer(inputCol="terms", outputCol="features", vocabSize=2**31 - 1).fit(examples)
-    # Spark averages the loss over the weights, so the penalty is divided by them too.
-    learner = LogisticRegression(weightCol="weight", regParam=1 / people, standardization=False)
-    model = learner.setMaxIter(2_000).setTol(1e-12).fit(encoder.transform(examples))
-    effects = [model.intercept, *model.coefficients.toArray()]
-    return _effect_table(segments.sparkSession, ["intercept", *encoder.vocabulary], effects)
+def _best_effects(segments: DataFrame, first_intercept: float) -> DataFrame:
+    """Exact to about nine places, for any number of countries and bands. A fit that does not converge raises."""
+    spark, named = segments.sparkSession, segments.withColumn("band", _term("age_group"))
+    bands = named.select("band").distinct().toArrow().sort_by("band")
+    numbers = spark.createDataFrame(bands.append_column("number", [np.arange(len(bands))]))
+    cells = look_up(named, numbers, ["band"], spread_by=["country"]).groupBy(_term("country").alias("term"))
+    countries = stash(cells.agg(F.collect_list(F.struct("number", "person_count", "gmail_count")).alias("cells")))
+    levels = two_way_logit.fit_column_levels(countries, np.full(len(bands), first_intercept))
+    shared = _effect_table(spark, ["intercept", *bands["band"].to_pylist()], [levels.mean(), *levels - levels.mean()])
+    return two_way_logit.row_effects(countries, levels).union(shared)
 
 
 def _term(factor: str) -> Column:
     return F.concat(F.lit(f"{factor}="), factor)
 
 
-def _effect_table(spark: SparkSession, terms: list[str], effects: list[float] | np.ndarray) -> DataFrame:
+def _effect_table(spark: SparkSession, terms: list[str], effects: list[float]) -> DataFrame:
     return spark.createDataFrame(pa.table({"term": terms, "effect": effects}))

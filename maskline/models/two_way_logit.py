@@ -1,13 +1,14 @@
-"""Ridge logistic regression on a two-way table of counts, with many rows and few columns.
+"""Ridge logistic regression on a sparse two-way table of counts.
 
 The table is a DataFrame with one `term` per row and its `cells`, an array of (column number, trials, successes).
-Once the *shared* effects are given, the intercept followed by one per column, each row's effect can be found on
-its own. So tasks solve their rows and return only the gradient and curvature in the shared effects, from which
-Newton's method takes its next step.
+A column's *level* is the intercept plus its effect; at the optimum, the intercept is the mean level. Once the levels
+are given, each row's effect can be found on its own. So tasks solve their rows and return a few sums per column,
+from which Newton's method takes its next step. Conjugate gradients find that step, so no matrix is ever formed.
 """
 
 import sys
 from collections.abc import Iterable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -18,83 +19,116 @@ from pyspark.sql import functions as F
 # This module's code travels with the tasks, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_MAX_PASSES = 200
+_MAX_STEPS = 200
+_MAX_DIRECTIONS = 100
 
-# A Newton step leaves an error of about its own square.
-_LAST_STEP = 1e-5
+# A step is solved to this share of its length, and the fit ends with one that is shorter than the second figure.
+_STEP_ERROR, _LAST_STEP = 0.01, 1e-8
+# Further than this, the curvature says little about the loss.
+_LONGEST_STEP = 4.0
 
+_SUMS = ("slope", "own", "together", "along")
 
-def fit_shared_effects(table: DataFrame, shared: np.ndarray) -> np.ndarray:
-    """The best shared effects, starting from `shared`. A step that makes the gradient longer is halved."""
-    gradient, curvature = _derivatives(table, shared)
-    damping = 1.0
-    for _ in range(_MAX_PASSES):
-        step = np.linalg.solve(curvature, gradient)
+
+def fit_column_levels(table: DataFrame, levels: np.ndarray) -> np.ndarray:
+    """The best levels, starting from `levels`. A step that goes far beyond the lowest loss on its line is halved."""
+    sums = _derivatives(table, levels)
+    for _ in range(_MAX_STEPS):
+        step = _newton_step(table, levels, sums)
         if np.abs(step).max() < _LAST_STEP:
-            return shared - step
-        trial = shared - damping * step
-        trial_gradient, trial_curvature = _derivatives(table, trial)
-        if np.linalg.norm(trial_gradient) < np.linalg.norm(gradient):
-            shared, gradient, curvature, damping = trial, trial_gradient, trial_curvature, 1.0
-        else:
-            damping /= 2
-    raise ArithmeticError(f"The fit did not converge in {_MAX_PASSES} passes")
+            return levels - step
+        step *= min(1, _LONGEST_STEP / np.abs(step).max())
+        while (there := _derivatives(table, levels - step))["slope"] @ step < -0.5 * sums["slope"] @ step:
+            step /= 2
+        levels, sums = levels - step, there
+    raise ArithmeticError(f"The fit did not converge in {_MAX_STEPS} steps")
 
 
-def row_effects(table: DataFrame, shared: np.ndarray) -> DataFrame:
+def row_effects(table: DataFrame, levels: np.ndarray) -> DataFrame:
     """Each row's `term` with its best `effect`."""
 
     def solve(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            effects = _best_effects(*_count_matrices(batch, len(shared) - 1), shared)
-            yield pa.record_batch({"term": batch["term"], "effect": effects})
+            yield pa.record_batch({"term": batch["term"], "effect": _best_effects(*_cells(batch), levels)})
 
     return table.mapInArrow(solve, "term string, effect double")
 
 
-def _derivatives(table: DataFrame, shared: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The penalized loss's gradient and curvature, from one pass over the table."""
-    parts = table.mapInArrow(lambda batches: _task_derivatives(batches, shared), "index long, value double")
-    sums = parts.groupBy("index").agg(F.sum("value").alias("value")).toArrow().sort_by("index")
-    matrix = sums["value"].to_numpy().reshape(len(shared) + 1, len(shared))
-    is_penalized = np.arange(len(shared)) > 0
-    return matrix[0] + shared * is_penalized, matrix[1:] + np.diag(is_penalized)
+def _newton_step(table: DataFrame, levels: np.ndarray, sums: dict[str, np.ndarray]) -> np.ndarray:
+    """Solve curvature × step = slope by conjugate gradients, with one pass over the table for each direction."""
+
+    def guess(slope: np.ndarray) -> np.ndarray:
+        # The rows' effects can undo most of a shift of all levels together, so that direction is scaled apart.
+        return slope / sums["own"] + slope.sum() / max(sums["together"].sum(), 1e-12)
+
+    step, remaining = np.zeros(len(levels)), sums["slope"]
+    direction = guess(remaining)
+    size = first_size = remaining @ direction
+    for _ in range(_MAX_DIRECTIONS):
+        if size <= _STEP_ERROR**2 * first_size:
+            break
+        change = _derivatives(table, levels, direction)["along"]
+        distance = size / (direction @ change)
+        step, remaining = step + distance * direction, remaining - distance * change
+        earlier_size, size = size, remaining @ guess(remaining)
+        direction = guess(remaining) + size / earlier_size * direction
+    return step
+
 
+def _derivatives(table: DataFrame, levels: np.ndarray, direction: np.ndarray | None = None) -> dict[str, np.ndarray]:
+    """The penalized loss's `slope` in each level, from one pass over the table, with the rows' effects following.
 
-def _task_derivatives(batches: Iterable[pa.RecordBatch], shared: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """One task's share of the loss's gradient and curvature, with each row's effect following along."""
-    columns = len(shared) - 1
-    gradient, curvature = np.zeros(columns), np.zeros((columns, columns))
+    Also how fast that slope changes with the column's `own` level, with all levels `together`, and `along` a direction.
+    """
+    direction = np.zeros(len(levels)) if direction is None else direction
+    schema = ", ".join(["column bigint", *(f"{name} double" for name in _SUMS)])
+    parts = table.mapInArrow(partial(_task_derivatives, levels=levels, direction=direction), schema)
+    totals = parts.groupBy("column").agg(*(F.sum(name).alias(name) for name in _SUMS)).toArrow().sort_by("column")
+    penalty = levels - levels.mean(), 1, 0, direction - direction.mean()
+    return {name: totals[name].to_numpy() + part for name, part in zip(_SUMS, penalty)}
+
+
+def _task_derivatives(
+    batches: Iterable[pa.RecordBatch], levels: np.ndarray, direction: np.ndarray
+) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        trials, successes = _count_matrices(batch, columns)
-        chance = _chances(_best_effects(trials, successes, shared), shared)
-        weight = trials * chance * (1 - chance)
-        gradient += (trials * chance - successes).sum(axis=0)
-        curvature += np.diag(weight.sum(axis=0)) - weight.T @ (weight / (1 + weight.sum(axis=1, keepdims=True)))
-    # The intercept acts on all columns at once.
-    design = np.hstack([np.ones((columns, 1)), np.eye(columns)])
-    values = np.vstack([gradient @ design, design.T @ curvature @ design]).ravel()
-    yield pa.record_batch({"index": np.arange(len(values)), "value": values})
-
-
-def _count_matrices(batch: pa.RecordBatch, columns: int) -> np.ndarray:
-    """The batch's trials and successes, as two dense matrices."""
-    column_no, *counts = (field.to_numpy() for field in batch["cells"].flatten().flatten())
-    matrices = np.zeros((2, batch.num_rows, columns))
-    matrices[:, batch["cells"].value_parent_indices().to_numpy(), column_no] = counts
-    return matrices
-
-
-def _best_effects(trials: np.ndarray, successes: np.ndarray, shared: np.ndarray) -> np.ndarray:
+        rows, columns, trials, successes = cells = _cells(batch)
+        log_odds = levels[columns] + _best_effects(*cells, levels)[rows]
+        weights = trials * _chances(log_odds) * _chances(-log_odds)
+        stiffness, moved = (1 + np.bincount(rows, weights))[rows], direction[columns]
+        per_cell = (
+            _surplus(trials, successes, log_odds),
+            weights * (1 - weights / stiffness),
+            weights / stiffness,
+            weights * (moved - np.bincount(rows, weights * moved)[rows] / stiffness),
+        )
+        present, places = np.unique(columns, return_inverse=True)
+        yield pa.record_batch([present, *(np.bincount(places, values) for values in per_cell)], ["column", *_SUMS])
+
+
+def _cells(batch: pa.RecordBatch) -> tuple[np.ndarray, ...]:
+    """The row, column, trials and successes of each cell."""
+    fields = batch["cells"].value_parent_indices(), *batch["cells"].flatten().flatten()
+    return tuple(field.to_numpy() for field in fields)
+
+
+def _best_effects(
+    rows: np.ndarray, columns: np.ndarray, trials: np.ndarray, successes: np.ndarray, levels: np.ndarray
+) -> np.ndarray:
     """Each row's effect, by bisection: the loss's slope rises, and is zero within the row's number of trials of 0."""
-    high = trials.sum(axis=1)
+    high = np.bincount(rows, trials)
     low = -high
     for _ in range(96):
         effects = (low + high) / 2
-        is_too_high = (trials * _chances(effects, shared) - successes).sum(axis=1) + effects > 0
+        is_too_high = np.bincount(rows, _surplus(trials, successes, levels[columns] + effects[rows])) + effects > 0
         low, high = np.where(is_too_high, low, effects), np.where(is_too_high, effects, high)
     return (low + high) / 2
 
 
-def _chances(effects: np.ndarray, shared: np.ndarray) -> np.ndarray:
-    return np.exp(-np.logaddexp(0, -(shared[0] + shared[1:] + effects[:, None])))
+def _surplus(trials: np.ndarray, successes: np.ndarray, log_odds: np.ndarray) -> np.ndarray:
+    """Expected less actual successes, without losing digits to a chance near 1."""
+    return (trials - successes) * _chances(log_odds) - successes * _chances(-log_odds)
+
+
+def _chances(log_odds: np.ndarray) -> np.ndarray:
+    return np.exp(-np.logaddexp(0, -log_odds))
