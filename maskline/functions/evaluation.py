@@ -1,8 +1,9 @@
-"""Ways to keep Catalyst from evaluating an expensive expression several times per row."""
+"""Ways to keep Catalyst from evaluating an expensive expression several times per row, or from showing a secret."""
 
 from collections.abc import Callable
 
-from pyspark.sql import Column
+import pyarrow as pa
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -19,3 +20,8 @@ def once(value: Column) -> Column:
     array. Use it as the whole expression of a `withColumn`.
     """
     return F.explode(F.array(value))
+
+
+def concealed(secret: str) -> Column:
+    """`secret` as data. A literal would be printed with every plan, and so reach the event logs."""
+    return SparkSession.active().createDataFrame(pa.table({"concealed": [secret]})).scalar()

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from maskline.functions.ages import age_group, is_birthday
+from maskline.functions.evaluation import concealed
 from maskline.functions.text import digits, email_provider, sha256_hex, usable_email
 from maskline.operators.validation import has_keys
 from maskline.schemas import ATTRIBUTES, MASK, PERSON_COLUMNS
@@ -58,7 +59,7 @@ def masked_email(provider: Column) -> Column:
 
 def _token(value: Column, policy: Policy) -> Column:
     """Equal values get equal tokens under one secret, so masked tables can still be joined."""
-    return sha256_hex(F.concat(F.lit(f"{policy.secret}:"), value))
+    return sha256_hex(F.concat(concealed(f"{policy.secret}:"), value))
 
 
 _ACTIONS: dict[str, Callable[[Column, Rule, Policy], Column]] = {

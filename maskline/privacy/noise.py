@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from maskline.functions.evaluation import concealed
 from maskline.functions.text import sha256_hex
 from maskline.operators.report import Questions
 from maskline.operators.segments import users_by
@@ -17,7 +18,7 @@ def laplace_noise(secret: str, cell: Column, scale: float) -> Column:
 
     Asking again, or losing an executor, gives the same draw, so the noise cannot be averaged away.
     """
-    bits = F.conv(F.substring(sha256_hex(F.concat(F.lit(f"{secret}:noise:"), cell)), 1, 13), 16, 10).cast("long")
+    bits = F.conv(F.substring(sha256_hex(F.concat(concealed(f"{secret}:noise:"), cell)), 1, 13), 16, 10).cast("long")
     centred = (bits + 0.5) / float(16**13) - 0.5
     return -scale * F.signum(centred) * F.log1p(-2 * F.abs(centred))
 
