@@ -17,15 +17,9 @@ class SharedPath:
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
-    def size(self) -> int:
-        return self._fs.getFileStatus(self._path).getLen()
-
-    def row_group_count(self) -> int:
-        """The row groups of this Parquet file, which is the most tasks that can share reading it."""
-        parquet = self._spark._jvm.org.apache.parquet.hadoop
-        reader = parquet.ParquetFileReader.open(parquet.util.HadoopInputFile.fromPath(self._path, self._fs.getConf()))
-        with closing(reader):
-            return reader.getRowGroups().size()
+    def full_name(self) -> str:
+        """The location with its file system, and from the root."""
+        return self._fs.makeQualified(self._path).toString()
 
     def child_names(self) -> list[str]:
         """The sorted names in this folder; none if it does not exist."""
@@ -50,3 +44,18 @@ class SharedPath:
             stream.write(content)
         if self.exists() or not self._fs.rename(draft, self._path):
             raise FileExistsError(self._path.toString())
+
+    def make_folder(self) -> None:
+        """Create this folder and those above it, as far as they are missing."""
+        self._fs.mkdirs(self._path)
+
+    def move_to(self, location: str) -> None:
+        """Give this file or folder a new place, which must be free."""
+        target = SharedPath(self._spark, location)
+        self._fs.mkdirs(target._path.getParent())
+        if target.exists() or not self._fs.rename(self._path, target._path):
+            raise OSError(f"Could not move {self._path.toString()} to {location}")
+
+    def remove(self) -> None:
+        """Delete this folder. Jobs go through `scratch.discard`, which refuses all that this run has not made."""
+        self._fs.delete(self._path, True)

@@ -1,16 +1,41 @@
-"""Intermediate results, kept in the shared folder named by `spark.checkpoint.dir` so that they outlive executors."""
+"""Intermediate results, kept in the shared folder named by `spark.checkpoint.dir` so that they outlive executors.
 
+Folders that the library makes end in a random name, which it remembers. Nothing else is ever deleted.
+"""
+
+import atexit
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager, suppress
 
+from py4j.protocol import Py4JError
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from maskline.session import is_local
+from maskline.sources.files import SharedPath
 
 # Writers and readers hold a whole row group in memory.
 _ROW_GROUP_BYTES = 16 * 1024 * 1024
 
+_own_names: set[str] = set()
+
+
+def own_name(purpose: str) -> str:
+    """A name for a new folder, by which `discard` will know that this run has made it."""
+    name = f"{purpose}-{uuid.uuid4().hex}"
+    _own_names.add(name)
+    return name
+
+
+def discard(spark: SparkSession, folder: str) -> bool:
+    """Delete `folder` if this run has made it, and tell whether it has."""
+    is_own = folder.rpartition("/")[2] in _own_names
+    if is_own:
+        SharedPath(spark, folder).remove()
+    return is_own
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder for intermediate results. Only a local session may leave it unset, and then gets a temporary one."""
@@ -25,7 +50,17 @@ def shared_folder(spark: SparkSession) -> str:
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """An unused location in this application's part of the shared folder."""
-    return f"{shared_folder(spark)}/{spark.sparkContext.applicationId}/{purpose}-{uuid.uuid4().hex}"
+    return f"{shared_folder(spark)}/{spark.sparkContext.applicationId}/{own_name(purpose)}"
+
+
+@contextmanager
+def passing_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """A `new_folder` that is deleted when the block ends."""
+    folder = new_folder(spark, purpose)
+    try:
+        yield folder
+    finally:
+        discard(spark, folder)
 
 
 def stash(rows: DataFrame) -> DataFrame:
@@ -38,11 +73,18 @@ def stash_as_table(rows: DataFrame, compression: str = "snappy") -> DataFrame:
     """Like `stash`, but as Parquet: readers can skip columns, and Spark learns the true size.
 
     Loops that join a result with itself need this. A checkpoint keeps the size estimate of its plan, which
-    would be squared in every pass.
+    would be squared in every pass. The table is deleted when the program ends.
     """
-    location = new_folder(rows.sparkSession, "stash")
-    rows.write.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(location, compression=compression)
-    return rows.sparkSession.read.schema(rows.schema).parquet(location)
+    folder = new_folder(rows.sparkSession, "stash")
+    atexit.register(_remove_if_reachable, SharedPath(rows.sparkSession, folder))
+    return _written(rows, folder, compression)
+
+
+@contextmanager
+def passing_table(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like `stash_as_table`, for the length of a block."""
+    with passing_folder(rows.sparkSession, "stash") as folder:
+        yield _written(rows, folder, "snappy")
 
 
 def stash_and_count(rows: DataFrame, condition: Column) -> tuple[DataFrame, int]:
@@ -50,3 +92,14 @@ def stash_and_count(rows: DataFrame, condition: Column) -> tuple[DataFrame, int]
     seen = Observation()
     table = stash_as_table(rows.observe(seen, F.count_if(condition).alias("rows")))
     return table, seen.get["rows"]
+
+
+def _written(rows: DataFrame, folder: str, compression: str) -> DataFrame:
+    rows.write.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(folder, compression=compression)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
+def _remove_if_reachable(stashed: SharedPath) -> None:
+    """At the program's end, the JVM may already have gone."""
+    with suppress(Py4JError, OSError):
+        stashed.remove()

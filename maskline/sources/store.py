@@ -3,15 +3,19 @@
     <location>/<table>/store_version=<commit>-<suffix>/*.parquet
     <location>/_commits/<commit>.json
 
-New rows go to a new version folder. A small commit file, written last, lists the folders that make up each
-table, so a job that stops midway changes nothing for readers. Spark's own overwrite mode cannot promise that:
-it deletes before it writes. Nothing is ever deleted here; `unused_folders` tells a retention job what may go.
-A store takes one writer at a time.
+New rows go to a new version folder, which waits in `_staged` until the commit. A small commit file lists the
+folders that make up each table, so a job that stops midway changes nothing for readers. Spark's own overwrite mode
+cannot promise that: it deletes before it writes.
+
+After a commit, a table's folder holds its current versions only, so other tools can read it as it is. Replaced
+versions are deleted if this run has written them. Those of earlier runs are kept, in `_replaced`, and
+`unused_folders` lists them. A store takes one writer at a time.
 """
 
 import json
-import uuid
 from collections.abc import Sequence
+from functools import reduce
+from itertools import groupby
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,8 +23,10 @@ from pyspark.sql.types import StructType
 
 from maskline.operators.ranking import first_rows
 from maskline.sources.files import SharedPath
+from maskline.sources.scratch import discard, own_name
 
 _VERSION = "store_version"
+_STAGED, _REPLACED = "_staged", "_replaced"
 
 # This many additions to a table are merged into one version, this many of those into one, and so on. A stream's
 # table then stays at a few dozen folders, and a row is rewritten only a logarithmic number of times.
@@ -40,6 +46,7 @@ class Store:
         state = json.loads(self._commit_file(self.commit_no).read_text()) if self.commit_no else {}
         self.facts: dict = state.get("facts", {})
         self._entries: dict[str, dict] = state.get("entries", {})
+        self._staged: set[tuple[str, str]] = set()
 
     def __contains__(self, name: str) -> bool:
         return name in self._entries
@@ -65,7 +72,7 @@ class Store:
 
     def replace_document(self, name: str, document: dict) -> None:
         """Keep a JSON document beside the tables."""
-        version = self._new_version()
+        version = self._new_version(name)
         text = json.dumps(document, indent=2, ensure_ascii=False)
         SharedPath(self.spark, f"{self._folder(name, version)}/{name}.json").create_text(text)
         self._entries[name] = {"versions": [version]}
@@ -76,10 +83,22 @@ class Store:
 
     def commit(self, **facts) -> None:
         """Publish all changes at once. Fails if another writer has committed since this store was opened."""
+        commit_file = self._commit_file(self.commit_no + 1)
+        if commit_file.exists():
+            raise FileExistsError(f"Another writer has committed to {self.location}")
+        for name, version in list(self._staged):
+            staged = self._folder(name, version)
+            self._staged.remove((name, version))
+            if version in self._versions(name):
+                SharedPath(self.spark, staged).move_to(self._folder(name, version))
+            else:
+                discard(self.spark, staged)
         self.facts.update(facts)
-        state = json.dumps({"facts": self.facts, "entries": self._entries})
-        self._commit_file(self.commit_no + 1).create_text(state)
+        commit_file.create_text(json.dumps({"facts": self.facts, "entries": self._entries}))
         self.commit_no += 1
+        for folder in self._unused_in(self.location):
+            if not discard(self.spark, folder):
+                SharedPath(self.spark, folder).move_to(f"{self.location}/{_REPLACED}{folder[len(self.location) :]}")
 
     def folders(self, name: str) -> list[str]:
         """The folders that hold a table or document, for tools that read the files themselves."""
@@ -87,23 +106,30 @@ class Store:
 
     def has_folder(self, name: str) -> bool:
         """Whether anything was ever written under `name`, committed or not."""
-        return SharedPath(self.spark, f"{self.location}/{name}").exists()
+        return any(SharedPath(self.spark, f"{self.location}/{place}").exists() for place in (name, f"{_STAGED}/{name}"))
 
     def unused_folders(self) -> list[str]:
-        """Version folders that were replaced or never committed. Ask while no job is writing."""
+        """Version folders that were replaced, dropped or never committed. Ask while no job is writing."""
+        places = self.location, f"{self.location}/{_STAGED}", f"{self.location}/{_REPLACED}"
+        return [folder for place in places for folder in self._unused_in(place)]
+
+    def _unused_in(self, place: str) -> list[str]:
         used = {folder for name in self._entries for folder in self.folders(name)}
         present = (
-            f"{self.location}/{name}/{child}"
-            for name in self._entries
-            for child in SharedPath(self.spark, f"{self.location}/{name}").child_names()
+            f"{place}/{name}/{child}"
+            for name in SharedPath(self.spark, place).child_names()
+            if not name.startswith("_")
+            for child in SharedPath(self.spark, f"{place}/{name}").child_names()
+            if child.startswith(f"{_VERSION}=")
         )
         return [folder for folder in present if folder not in used]
 
     def _read(self, name: str, versions: list[str]) -> DataFrame:
         entry = self._entry(name)
         schema = StructType.fromJson(entry["schema"])
-        reader = self.spark.read.schema(schema).option("basePath", f"{self.location}/{name}")
-        rows = reader.parquet(*(self._folder(name, version) for version in versions))
+        by_parent = groupby((self._folder(name, version) for version in versions), lambda path: path.rpartition("/")[0])
+        parts = (self.spark.read.schema(schema).option("basePath", base).parquet(*some) for base, some in by_parent)
+        rows = reduce(DataFrame.unionByName, parts)
         if entry["key"] and len(versions) > 1:
             rows = first_rows(rows, entry["key"], [F.desc(_VERSION)])
         return rows.select(*schema.names)
@@ -129,7 +155,7 @@ class Store:
     ) -> None:
         if earlier and rows.columns != StructType.fromJson(self._entry(name)["schema"]).names:
             raise ValueError(f"The table {name!r} at {self.location} does not have the columns {rows.columns}")
-        version = self._new_version(len(earlier))
+        version = self._new_version(name, len(earlier))
         rows.write.options(**options).parquet(self._folder(name, version), partitionBy=list(partition_by))
         self._entries[name] = {"versions": [*earlier, version], "key": list(key), "schema": rows.schema.jsonValue()}
 
@@ -141,12 +167,15 @@ class Store:
     def _versions(self, name: str) -> list[str]:
         return self._entries[name]["versions"] if name in self else []
 
-    def _new_version(self, earlier_versions: int = 0) -> str:
-        """A name that no other writer has, and that sorts after the table's earlier versions."""
-        return f"{self.commit_no + 1:010d}-{earlier_versions:03d}-{uuid.uuid4().hex[:12]}"
+    def _new_version(self, name: str, earlier_versions: int = 0) -> str:
+        """Stage a version whose name no other writer has, and which sorts after the table's earlier versions."""
+        version = own_name(f"{_VERSION}={self.commit_no + 1:010d}-{earlier_versions:03d}").removeprefix(f"{_VERSION}=")
+        self._staged.add((name, version))
+        return version
 
     def _folder(self, name: str, version: str) -> str:
-        return f"{self.location}/{name}/{_VERSION}={version}"
+        place = f"{self.location}/{_STAGED}" if (name, version) in self._staged else self.location
+        return f"{place}/{name}/{_VERSION}={version}"
 
     def _commit_file(self, number: int) -> SharedPath:
         return SharedPath(self.spark, f"{self.location}/_commits/{number:010d}.json")

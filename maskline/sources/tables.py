@@ -1,22 +1,13 @@
 """Input tables: one Parquet file or folder per table, side by side in a data folder."""
 
-from urllib.parse import unquote
-
 from pyspark.sql import DataFrame, SparkSession
 
 from maskline import schemas
-from maskline.sources.files import SharedPath
 
-# By default Spark gives a task at least this much of a file.
-_LEAST_SPLIT_BYTES = 4 * 1024 * 1024
+INPUT_PARTITIONS = "spark.maskline.inputPartitions"
 
-# The key to spread a table by, and the pieces per core up to which that pays. Parsing a JSON record costs twenty
-# times as much as shuffling it. Response pages are shuffled by their key in any case.
-_SPREADING = {
-    "raw_records": (["seq"], 4),
-    "typed_records": (["seq"], 0.5),
-    "api_responses": (["run_id", "page_no"], 0.5),
-}
+# Response pages are shuffled by this key in any case.
+_SPREAD_BY = {"raw_records": ["seq"], "typed_records": ["seq"], "api_responses": ["run_id", "page_no"]}
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -30,16 +21,10 @@ def read_table(spark: SparkSession, data_dir: str, name: str, declared: bool = T
 
 
 def read_records(spark: SparkSession, data_dir: str, name: str, declared: bool = True) -> DataFrame:
-    """A table of records or response pages, spread over the cores for work that costs more than reading it.
+    """A table of records or response pages, for work that costs far more than reading it.
 
-    A table is shuffled for this only if it is too small, or has too few row groups, for Spark to split it evenly.
+    Spark cannot share a single row group between tasks. For such input, the session setting
+    `spark.maskline.inputPartitions` names a number of tasks to spread the rows over first.
     """
-    records = read_table(spark, data_dir, name, declared)
-    key, pieces_per_core = _SPREADING[name]
-    cores = spark.sparkContext.defaultParallelism
-    locations = records.inputFiles()
-    files = (SharedPath(spark, unquote(location)) for location in locations)
-    pieces = (min(file.row_group_count(), file.size() // _LEAST_SPLIT_BYTES + 1) for file in files)
-    if len(locations) > cores / 2 or sum(pieces) > cores * pieces_per_core:
-        return records
-    return records.repartition(cores, *key)
+    records, partitions = read_table(spark, data_dir, name, declared), spark.conf.get(INPUT_PARTITIONS, None)
+    return records.repartition(int(partitions), *_SPREAD_BY[name]) if partitions else records
