@@ -13,6 +13,7 @@ from maskline.operators.masking import attribute_policy, masked_columns
 from maskline.operators.ordering import number_rows
 from maskline.operators.skew import look_up
 from maskline.operators.validation import MALFORMED, VALID, is_valid, judge
+from maskline.schemas import ATTRIBUTES
 from maskline.sources.scratch import stash
 
 
@@ -25,31 +26,26 @@ def screen(decoded: DataFrame, year: int, keep: Sequence[str]) -> DataFrame:
     return standardize(judge(decoded)).select(*keep, "verdict", *_screened_columns(year))
 
 
-def fold_copies(screened: DataFrame, arrival: Sequence[str]) -> DataFrame:
-    """The earliest record of each identity by the columns `arrival`, with its number of `copies`, and every reject.
-
-    The rejects ride along so that both come out of one pass over the input.
-    """
-    apart = screened.withColumn("_reject", F.when(~is_valid(), F.struct(*arrival)))
-    return first_copies(apart, arrival, key=["identity", "_reject"]).drop("identity", "_reject")
+def unique_people(screened: DataFrame, arrival: Sequence[str]) -> DataFrame:
+    """The `identity`, attributes and earliest `arrival` of each person. Rejects are left behind before the shuffle."""
+    usable = screened.where(is_valid()).select("identity", *ATTRIBUTES, *arrival)
+    # The attributes follow from the identity, so grouping by them too changes nothing but spares a sort.
+    return first_copies(usable, arrival, key=["identity", *ATTRIBUTES]).drop("copies")
 
 
-def admit(screened: DataFrame, arrival: Sequence[str], first_id: int = 1) -> DataFrame:
-    """`fold_copies`, checkpointed, with an `id` in order of arrival for all but the rejects."""
-    entries = fold_copies(screened, arrival).withColumn("_reject", ~is_valid())
-    numbered = number_rows(entries, ["_reject", *arrival], "id", first_id)
-    return numbered.withColumn("id", F.when(is_valid(), F.col("id"))).drop("_reject")
+def screening_counts(copies: Column | None = None) -> list[Column]:
+    """Aggregates over screened rows, each standing for one record or for `copies`: `fetched`, `valid`, `cleaned`."""
+    stages = {"fetched": None, "valid": F.col("verdict").isin(VALID, MALFORMED), "cleaned": is_valid()}
+    return [total(F.lit(1) if copies is None else copies, passes).alias(name) for name, passes in stages.items()]
 
 
-def stage_counts(folded: DataFrame) -> DataFrame:
-    """One row with the number of records at each stage, from the result of `fold_copies` or `admit`."""
-    return folded.agg(
-        total("copies").alias("fetched"),
-        total("copies", F.col("verdict").isin(VALID, MALFORMED)).alias("valid"),
-        total("copies", is_valid()).alias("cleaned"),
+def stage_counts(screened: DataFrame) -> DataFrame:
+    """One row with the number of records that each stage of a load would see."""
+    groups = screened.groupBy("verdict", "identity").agg(F.count("*").alias("copies"))
+    return groups.agg(
+        *screening_counts(F.col("copies")),
         total(F.col("copies") - 1, is_valid()).alias("duplicate"),
-        F.count_if(is_valid()).alias("unique"),
-        F.count("age_group").alias("anonymized"),
+        *(F.count("identity").alias(stage) for stage in ("unique", "anonymized")),
     )
 
 

@@ -6,26 +6,38 @@ from pyspark.sql import functions as F
 from maskline.functions.ages import is_birthday
 from maskline.functions.text import is_email, sha256_hex
 from maskline.operators.decoding import decode_json
-from maskline.operators.duplicates import first_copies
 from maskline.operators.masking import as_person_rows, typed_attributes
 from maskline.operators.ordering import number_rows, walk_groups
-from maskline.operators.screening import screen
+from maskline.operators.screening import screen, unique_people
 from maskline.operators.validation import is_valid
 from maskline.plans.load import last_id
 from maskline.schemas import ATTRIBUTES, PERSON_COLUMNS
 from maskline.session import run_together
-from maskline.sources.scratch import stash
+from maskline.sources.scratch import passing_table, stash
 from maskline.sources.store import Store
 
 
-def append_new_people(raw: DataFrame, table: str, year: int, load_no: int) -> Store:
+def append_new_people(raw: DataFrame, table: str, year: int, load_no: int, quarantine: str | None = None) -> Store:
     """Append to the table `persons` each identity among the JSON records that no earlier load has stored.
 
-    Stored identities are remembered as digests in the table `identities`, committed together with the rows. So a
-    load needs no earlier records, and repeating it adds nothing.
+    Stored identities are remembered as digests, with their `id`, in the table `identities`, committed together with
+    the rows. So a load needs no earlier records, and repeating it adds nothing. Given a `quarantine`, the rejected
+    records are added to its table `rejects`.
     """
-    store = Store(raw.sparkSession, table)
-    new = _unique_people(raw, year)
+    screened = screen(decode_json(raw), year, ["seq"])
+    if quarantine is None:
+        return append_screened(screened, table, load_no)
+    with passing_table(screened) as parsed_once:
+        rejects = Store(raw.sparkSession, quarantine)
+        rejects.upsert("rejects", parsed_once.where(~is_valid()).select("seq", "verdict", "record"), key=["seq"])
+        rejects.commit()
+        return append_screened(parsed_once, table, load_no)
+
+
+def append_screened(screened: DataFrame, table: str, load_no: int) -> Store:
+    """`append_new_people` for records that are already screened."""
+    store = Store(screened.sparkSession, table)
+    new = unique_people(screened, ["seq"])
     if "identities" in store:
         # Narrowing the history to this load first lets Spark broadcast a small load instead of shuffling the history.
         new = stash(new)
@@ -37,7 +49,7 @@ def append_new_people(raw: DataFrame, table: str, year: int, load_no: int) -> St
         store.spark,
         new.count,
         lambda: store.append("persons", as_person_rows(new, ["id", "load_no", "seq"])),
-        lambda: store.append("identities", new.select("identity")),
+        lambda: store.append("identities", new.select("identity", "id")),
     )
     store.commit(last_id=last_id(store) + added)
     return store
@@ -78,7 +90,7 @@ def merge_refresh(raw: DataFrame, table: str, year: int) -> Store:
     store = Store(raw.sparkSession, table)
     old = store.read("persons").select("id", *PERSON_COLUMNS)
     store.start_over()
-    new = stash(_unique_people(raw, year).drop("identity"))
+    new = stash(unique_people(screen(decode_json(raw), year, ["seq"]), ["seq"]).drop("identity"))
 
     # The nth old row of a group is paired with its nth new row. A row left without a partner is a change.
     def placed(rows: DataFrame, order: str) -> DataFrame:
@@ -109,11 +121,6 @@ def merge_refresh(raw: DataFrame, table: str, year: int) -> Store:
     return store
 
 
-def _unique_people(raw: DataFrame, year: int) -> DataFrame:
-    kept = screen(decode_json(raw), year, ["seq"]).where(is_valid()).select("identity", "seq", *ATTRIBUTES)
-    return first_copies(kept, ["seq"], key=["identity", *ATTRIBUTES]).drop("copies")
-
-
 def _newest_per_email(rows: DataFrame) -> DataFrame:
     emails = rows.groupBy("email_key").agg(
         F.max(F.struct("fetched_at", "seq", *ATTRIBUTES)).alias("newest"),

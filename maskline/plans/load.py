@@ -6,19 +6,21 @@ from dataclasses import dataclass, field
 from datetime import datetime, timezone
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from maskline.operators import pages
 from maskline.operators.decoding import decode_elements, decode_json, decode_typed
 from maskline.operators.masking import as_person_rows
+from maskline.operators.ordering import number_rows
 from maskline.operators.profiling import profile, profile_document
-from maskline.operators.screening import admit, screen, stage_counts
+from maskline.operators.screening import screen, screening_counts, unique_people
 from maskline.operators.skew import join_null_safe
 from maskline.operators.validation import NOT_OBJECT, VALID, is_valid
 from maskline.session import run_together
 from maskline.sources.json_lines import LINE_ORDER, read_lines
 from maskline.sources.rest import RetryPolicy
+from maskline.sources.scratch import passing_table, stash
 from maskline.sources.store import Store
 
 logger = logging.getLogger(__name__)
@@ -61,8 +63,7 @@ def load_typed_records(typed: DataFrame, settings: LoadSettings, load_id: str |
 
 def load_json_files(spark: SparkSession, landing: str, settings: LoadSettings, load_id: str | None = None) -> Store:
     """Load a landing folder of JSON-lines files. The further table `daily_counts` accounts for each day's lines."""
-    lines = read_lines(spark, landing)
-    return load(decode_json(lines), LINE_ORDER, settings, load_id, daily_counts=partial(_daily_counts, lines))
+    return load(decode_json(read_lines(spark, landing)), LINE_ORDER, settings, load_id, daily_counts=_daily_counts)
 
 
 def load(
@@ -70,12 +71,12 @@ def load(
     arrival: Sequence[str],
     settings: LoadSettings,
     load_id: str | None = None,
-    **accounts: Callable[[DataFrame], DataFrame],
+    **accounts: Callable[[DataFrame, DataFrame], DataFrame],
 ) -> Store:
     """Replace the persons table and the quarantine with the outcome of `decoded` records.
 
     The returned store holds the table `persons` and the documents `profile` and `stage_counts`, committed
-    together, and one table for each of `accounts`, a function of what `admit` made of the records.
+    together, and one table for each of `accounts`, a function of the screened records and the unique people.
 
     Ids follow the columns `arrival` and carry on from the greatest that the table has ever held. Repeating the
     last load's `load_id` changes nothing, which makes a scheduler's retry safe.
@@ -85,25 +86,30 @@ def load(
     if load_id is not None and store.facts.get("load_id") == load_id:
         return store
     store.start_over()
-    entries = admit(screen(decoded, settings.year, arrival), arrival, last_id(store) + 1)
-    persons = as_person_rows(entries.where(is_valid()), ["id"])
-
-    def store_persons() -> int:
-        store.replace("persons", persons, maxRecordsPerFile=settings.rows_per_file)
-        return store.read("persons").count()
-
-    def write_account(name: str) -> None:
-        store.replace(name, accounts[name](entries))
-
-    stored, counts, *_ = run_together(
-        spark,
-        store_persons,
-        lambda: stage_counts(entries).first().asDict(),
-        lambda: quarantine.replace("rejects", entries.where(~is_valid()).select(*arrival, "verdict", "record")),
-        lambda: store.replace_document("profile", profile_document(profile(persons))),
-        *(partial(write_account, name) for name in accounts),
-    )
-    counts["stored"] = stored
+    screening, written = Observation(), Observation()
+
+    def store_persons(people: DataFrame) -> None:
+        numbered = number_rows(people, arrival, "id", last_id(store) + 1)
+        counted = numbered.observe(written, F.count("age_group").alias("anonymized"), F.count("*").alias("stored"))
+        store.replace("persons", as_person_rows(counted, ["id"]), maxRecordsPerFile=settings.rows_per_file)
+
+    def store_usable(screened: DataFrame) -> None:
+        people = stash(unique_people(screened, arrival).drop("identity"))
+        run_together(
+            spark,
+            lambda: store_persons(people),
+            lambda: store.replace_document("profile", profile_document(profile(people))),
+            lambda: [store.replace(name, account(screened, people)) for name, account in accounts.items()],
+        )
+
+    def store_rejects(screened: DataFrame) -> None:
+        quarantine.replace("rejects", screened.where(~is_valid()).select(*arrival, "verdict", "record"))
+
+    # Each record is parsed once, into a table from which the two kinds go their own ways.
+    with passing_table(screen(decoded, settings.year, arrival).observe(screening, *screening_counts())) as screened:
+        run_together(spark, partial(store_usable, screened), partial(store_rejects, screened))
+    stored, cleaned = written.get["stored"], screening.get["cleaned"]
+    counts = {**screening.get, "duplicate": cleaned - stored, "unique": stored, **written.get}
     store.replace_document("stage_counts", counts)
     quarantine.commit()
     store.commit(last_id=last_id(store) + stored, load_id=load_id)
@@ -140,14 +146,15 @@ def last_id(store: Store) -> int:
     return store.facts.get("last_id", 0)
 
 
-def _daily_counts(lines: DataFrame, entries: DataFrame) -> DataFrame:
+def _daily_counts(screened: DataFrame, people: DataFrame) -> DataFrame:
     verdict = F.col("verdict")
-    fates = entries.groupBy("fetch_day").agg(
+    lines = screened.groupBy("fetch_day").agg(
+        F.count("*").alias("line_count"),
         F.count_if(verdict == NOT_OBJECT).alias("corrupt_count"),
         F.count_if(~verdict.isin(NOT_OBJECT, VALID)).alias("rejected_count"),
-        F.count_if(verdict == VALID).alias("stored_count"),
-        F.count("*").alias("entry_count"),
+        F.count_if(verdict == VALID).alias("usable_count"),
     )
-    days = join_null_safe(lines.groupBy("fetch_day").agg(F.count("*").alias("line_count")), fates, ["fetch_day"])
-    duplicates = (F.col("line_count") - F.col("entry_count")).alias("duplicate_count")
-    return days.select("fetch_day", "line_count", "corrupt_count", "rejected_count", duplicates, "stored_count")
+    days = join_null_safe(lines, people.groupBy("fetch_day").count(), ["fetch_day"])
+    stored = F.coalesce("count", F.lit(0))
+    fates = {"duplicate_count": F.col("usable_count") - stored, "stored_count": stored}
+    return days.withColumns(fates).drop("usable_count", "count")

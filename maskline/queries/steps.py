@@ -9,11 +9,11 @@ from maskline.operators.decoding import decode_typed
 from maskline.operators.duplicates import with_identity
 from maskline.operators.masking import Policy, Rule, apply_policy
 from maskline.operators.ordering import number_rows
-from maskline.operators.screening import fold_copies, screen, stage_counts
+from maskline.operators.screening import screen, stage_counts
 from maskline.operators.validation import cleaning_failures, validation_failures
 from maskline.plans import reporting
-from maskline.plans.load import adopt_persons
-from maskline.queries.defaults import QUESTIONS, YEAR, decoded_records
+from maskline.plans.load import adopt_persons, load_typed_records
+from maskline.queries.defaults import QUESTIONS, YEAR, decoded_records, new_load_settings
 from maskline.schemas import SUPPRESSED_COLUMNS
 from maskline.sources.scratch import new_folder
 from maskline.sources.store import Store
@@ -38,10 +38,9 @@ def records_per_page(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def replaced_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The persons table stored twice in one place and read back: the second copy replaces the first."""
-    persons, location = read_table(spark, data_dir, "persons"), new_folder(spark, "persons")
-    adopt_persons(persons, location)
-    return adopt_persons(persons, location).read("persons")
+    """The persons table, stored in place of an earlier load of the typed records, and read back."""
+    earlier = load_typed_records(_typed(spark, data_dir), new_load_settings(spark))
+    return adopt_persons(read_table(spark, data_dir, "persons"), earlier.location).read("persons")
 
 
 def table_written_in_batches(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -139,7 +138,7 @@ def identity_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def typed_stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """A dry run: one row with the records that each stage of a load of the typed records would see."""
-    return stage_counts(fold_copies(screen(decode_typed(_typed(spark, data_dir)), YEAR, ["seq"]), ["seq"]))
+    return stage_counts(screen(decode_typed(_typed(spark, data_dir)), YEAR, []))
 
 
 def _typed(spark: SparkSession, data_dir: str) -> DataFrame:
