@@ -11,7 +11,7 @@ from maskline.schemas import ATTRIBUTES
 from maskline.sources.scratch import new_folder
 from maskline.sources.store import Store
 from maskline.sources.tables import read_table
-from maskline.streaming import ingest, masked_rows, monitors
+from maskline.streaming import bursts, ingest, masked_rows, monitors
 from maskline.streaming.feeds import run_on_history
 
 
@@ -55,7 +55,7 @@ def stream_error_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_resend_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The spells in which the source sent one email address again and again."""
     typed = read_table(spark, data_dir, "typed_records").select("email", "fetched_at")
-    return _drained(monitors.start_resend_bursts, typed).read("bursts")
+    return bursts.read_bursts(_drained(bursts.start_resend_bursts, typed))
 
 
 def _drained(start_job: Callable[..., list[StreamingQuery]], table: DataFrame, *arguments) -> Store:

@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from maskline.operators.sizing import shuffle_width
 from maskline.session import session_settings
-from maskline.sources.scratch import new_folder
+from maskline.sources.scratch import passing_folder
 from maskline.streaming.plumbing import drain
 
 
@@ -22,10 +22,9 @@ def watch_folder(
     return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(folder)
 
 
-def replay(table: DataFrame, batches: int = 3) -> DataFrame:
-    """A table at rest as a stream of several batches, to start a continuous job from history."""
+def replay(table: DataFrame, folder: str, batches: int = 3) -> DataFrame:
+    """A table at rest as a stream of several batches, through a copy in the new `folder`."""
     spark = table.sparkSession
-    folder = new_folder(spark, "replay")
     # Each batch should have files for several tasks. A table that already has enough is not shuffled.
     least_files = batches * math.ceil(spark.sparkContext.defaultParallelism / 2)
     (table if len(table.inputFiles()) >= least_files else table.repartition(least_files)).write.parquet(folder)
@@ -34,9 +33,10 @@ def replay(table: DataFrame, batches: int = 3) -> DataFrame:
 
 
 def run_on_history(table: DataFrame, start_job: Callable[[DataFrame], Sequence[StreamingQuery]]) -> None:
-    """Replay `table` through a continuous job until it is drained."""
-    stream = replay(table)
-    # Every state partition writes files in every batch, and adaptive execution cannot merge them.
-    with session_settings(table.sparkSession, {"spark.sql.shuffle.partitions": str(shuffle_width(table))}):
-        queries = start_job(stream)
-    drain(queries)
+    """Replay `table` through a continuous job until it is drained. The copy that this takes is deleted afterwards."""
+    with passing_folder(table.sparkSession, "replay") as folder:
+        stream = replay(table, folder)
+        # Every state partition writes files in every batch, and adaptive execution cannot merge them.
+        with session_settings(table.sparkSession, {"spark.sql.shuffle.partitions": str(shuffle_width(table))}):
+            queries = start_job(stream)
+        drain(queries)

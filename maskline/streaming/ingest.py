@@ -12,23 +12,34 @@ from maskline.operators.validation import is_valid, judge
 from maskline.plans.load import LoadSettings
 from maskline.schemas import ATTRIBUTES, PERSONS
 from maskline.session import run_together
+from maskline.sources.files import SharedPath
 from maskline.sources.store import Store
 from maskline.streaming.feeds import watch_folder
-from maskline.streaming.plumbing import first_arrivals, start_into_files, start_into_store
+from maskline.streaming.plumbing import first_arrivals, start_into_store
 
 
 def start_load(raw: DataFrame, settings: LoadSettings, checkpoint: str) -> list[StreamingQuery]:
     """Append one masked row per identity to the table `persons`, however far apart its copies arrive.
 
-    The first query parses each record once and files it in the quarantine folder: a reject with its text, a usable
-    record as identity and attributes. The second de-duplicates the usable ones across all batches.
+    The first query parses each record once. It adds the rejects to the quarantine, and queues the identities and
+    attributes of all others in the `checkpoint` folder. The second de-duplicates those across all batches.
     """
-    _create_table_if_missing(raw.sparkSession, settings.table)
-    screened = screen(decode_json(raw), settings.year, ["seq", "fetched_at"]).withColumn("usable", is_valid())
-    screening = start_into_files(screened, settings.quarantine, f"{checkpoint}/screening", ["usable"])
+    spark, queue = raw.sparkSession, f"{checkpoint}/usable"
+    _create_table_if_missing(spark, settings.table)
+    screened = screen(decode_json(raw), settings.year, ["seq", "fetched_at"])
+    queued = screened.select("identity", *ATTRIBUTES).schema
 
-    usable = watch_folder(raw.sparkSession, settings.quarantine, screened.schema).where(is_valid())
-    people = first_arrivals(usable.select("identity", *ATTRIBUTES)).drop("identity")
+    def split_batch(batch: DataFrame, quarantine: Store) -> None:
+        # A batch that is repeated after a stop is queued twice, which the second query does not mind.
+        run_together(
+            quarantine.spark,
+            lambda: batch.where(is_valid()).select(*queued.names).write.parquet(queue, mode="append"),
+            lambda: quarantine.append("rejects", batch.where(~is_valid()).drop(*queued.names)),
+        )
+
+    SharedPath(spark, queue).make_folder()
+    screening = start_into_store(screened, "append", settings.quarantine, f"{checkpoint}/screening", split_batch)
+    people = first_arrivals(watch_folder(spark, queue, queued)).drop("identity")
 
     def append_people(batch: DataFrame, store: Store) -> None:
         store.append("persons", as_person_rows(batch))
@@ -38,8 +49,7 @@ def start_load(raw: DataFrame, settings: LoadSettings, checkpoint: str) -> list[
 
 def read_load_rejects(spark: SparkSession, settings: LoadSettings) -> DataFrame:
     """The records that `start_load` has rejected so far, with their `verdict`."""
-    schema = "seq bigint, fetched_at timestamp, verdict string, record string, usable boolean"
-    return spark.read.schema(schema).parquet(settings.quarantine).where(~F.col("usable")).drop("usable")
+    return Store(spark, settings.quarantine).read("rejects")
 
 
 def start_validation_counts(raw: DataFrame, location: str, checkpoint: str) -> list[StreamingQuery]:

@@ -1,16 +1,14 @@
 """Continuous jobs over a stream of masked person rows."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.internal import InternalFunction
 from pyspark.sql.streaming import StreamingQuery
 
 from maskline.operators.report import Questions, answer_from_counts, usage_segments
-from maskline.operators.skew import join_null_safe
 from maskline.plans.reporting import write_answers
-from maskline.privacy.anonymity import MIN_GROUP_SIZE, witnesses
+from maskline.privacy.anonymity import MIN_GROUP_SIZE
 from maskline.schemas import ATTRIBUTES
-from maskline.session import run_together
-from maskline.sources.scratch import stash
 from maskline.sources.store import Store
 from maskline.streaming.plumbing import start_into_store
 
@@ -33,25 +31,22 @@ def start_release_gate(
 ) -> list[StreamingQuery]:
     """Append each row to the table `released` as soon as `min_size` rows with its attributes have arrived.
 
-    The table `witnesses` keeps the first `min_size` rows of every group. While a group has fewer, they are the
-    rows held back; once it is full, they prove that later rows may pass.
+    The stream's state keeps the first `min_size` ids of every group. While a group has fewer, they are the rows held
+    back; once it is full, they prove that later rows may pass. A batch touches the state of its own groups only.
     """
+    rows = persons.select("id", *ATTRIBUTES)
+    # Unlike `collect_list`, PySpark's top-k aggregate stays small in every map task, however large a group is.
+    first_few = InternalFunction.collect_top_k(F.struct("batch_time", "id"), min_size, reverse=True)
+    stamped = rows.withColumn("batch_time", F.current_timestamp()).groupBy(*ATTRIBUTES)
+    groups = stamped.agg(first_few.alias("first_few"), F.max("batch_time").alias("now"))
+    grown = groups.where(F.array_max("first_few.batch_time") == F.col("now")).select("*", F.inline("first_few"))
+    # The new rows of a group that is still short are held, and the earlier rows of one that has just filled are freed.
+    is_held = F.size("first_few") < min_size
+    exceptions = grown.where(is_held == (F.col("batch_time") == F.col("now"))).select(*rows.columns, is_held)
+    news = rows.withColumn("is_held", F.lit(False)).union(exceptions)
 
     def release_batch(batch: DataFrame, store: Store) -> None:
-        candidates = batch.withColumn("is_new", F.lit(True))
-        if "witnesses" in store:
-            earlier = join_null_safe(store.read("witnesses"), batch.select(*ATTRIBUTES).distinct(), ATTRIBUTES, "semi")
-            candidates = candidates.unionByName(earlier.withColumn("is_new", F.lit(False)))
-        first_few = witnesses(candidates, ATTRIBUTES, ["is_new", "id"], min_size)
-        first_few = stash(first_few.withColumn("grew", F.max("is_new").over(Window.partitionBy(*ATTRIBUTES))))
-
-        is_full, is_new = F.col("witnesses") == min_size, F.col("is_new")
-        passing = batch.join(first_few.where(~is_full & is_new), "id", "anti")
-        freed = first_few.where(is_full & F.col("grew") & ~is_new).select(*batch.columns)
-        run_together(
-            store.spark,
-            lambda: store.append("released", passing.unionByName(freed)),
-            lambda: store.append("witnesses", first_few.where(is_new).select(*batch.columns)),
-        )
-
-    return [start_into_store(persons.select("id", *ATTRIBUTES), "append", location, checkpoint, release_batch)]
+        passing = batch.where(~F.col("is_held")).join(batch.where("is_held"), "id", "anti")
+        store.append("released", passing.drop("is_held"))
+
+    return [start_into_store(news, "update", location, checkpoint, release_batch)]

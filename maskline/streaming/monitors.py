@@ -1,4 +1,4 @@
-"""Continuous watches on the source: the progress of fetch runs, spells of failure, and bursts of resends."""
+"""Continuous watches on the source: the progress of fetch runs, and spells of failure."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -86,22 +86,3 @@ def start_error_alerts(
         store.replace("alerts", store.read("windows").where((made >= min_attempts) & (2 * lost >= made)))
 
     return [start_into_store(attempts, "update", location, checkpoint, update_windows)]
-
-
-def start_resend_bursts(
-    typed: DataFrame, location: str, checkpoint: str, gap: str = "30 minutes", min_records: int = 3
-) -> list[StreamingQuery]:
-    """Keep the table `bursts` of records with one email that follow each other within `gap`.
-
-    A late record can join two bursts into one. Emails are readable in this table.
-    """
-    sightings = typed.where(F.col("email").isNotNull()).select(F.lower("email").alias("email"), "fetched_at")
-    sessions = sightings.groupBy("email", F.session_window("fetched_at", gap)).agg(
-        F.min("fetched_at").alias("first_at"), F.max("fetched_at").alias("last_at"), F.count("*").alias("record_count")
-    )
-    bursts = sessions.where(F.col("record_count") >= min_records).drop("session_window")
-
-    def save_bursts(all_bursts: DataFrame, store: Store) -> None:
-        store.replace("bursts", all_bursts)
-
-    return [start_into_store(bursts, "complete", location, checkpoint, save_bursts)]

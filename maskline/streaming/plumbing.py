@@ -10,15 +10,13 @@ from maskline.session import session_settings
 from maskline.sources.scratch import stash
 from maskline.sources.store import Store
 
-# Without watermarks state grows with the data, so it is kept on disk instead of the heap. Merging sessions
-# before the shuffle keeps a hot key's rows out of any single task.
+# Without watermarks state grows with the data, so it is kept on disk instead of the heap.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
 
 
@@ -46,12 +44,6 @@ def start_into_store(
     return _start(rows.sparkSession, rows.writeStream.outputMode(mode).foreachBatch(commit_batch), checkpoint)
 
 
-def start_into_files(rows: DataFrame, location: str, checkpoint: str, partition_by: Sequence[str]) -> StreamingQuery:
-    """Append `rows` to a Parquet folder exactly once. The folder can be read as a stream in turn."""
-    writer = rows.writeStream.format("parquet").partitionBy(*partition_by).option("path", location)
-    return _start(rows.sparkSession, writer, checkpoint)
-
-
 def first_arrivals(rows: DataFrame) -> DataFrame:
     """Each distinct row once, in the batch in which it first comes. Needs the output mode 'update'.
 
