@@ -11,7 +11,7 @@ from maskline.functions.text import is_email, sha256_hex
 from maskline.operators.cleaning import standardize
 from maskline.operators.ordering import walk_groups
 from maskline.operators.reshaping import as_field_values
-from maskline.sources.scratch import stash
+from maskline.sources.scratch import stash, stash_as_table
 
 _COMPARED = {
     "firstnames": "firstname",
@@ -46,7 +46,7 @@ def residence_periods(typed: DataFrame) -> DataFrame:
     sightings = sightings.select(F.lower("email").alias("email"), *order, "address.city", "address.country").dropna()
 
     stayed = (F.col("previous.city") == F.col("city")) & (F.col("previous.country") == F.col("country"))
-    walked = walk_groups(sightings, ["email"], order, carry=place)
+    walked = walk_groups(stash_as_table(sightings), ["email"], order, carry=place)
     moves = walked.where(F.col("previous").isNull() | ~stayed).select(
         *sightings.columns, F.col("position").alias("start"), (F.col("group_size") + 1).alias("end")
     )

@@ -45,7 +45,8 @@ def predict(typed: DataFrame, saved: Store) -> DataFrame:
     """Each `seq` with its `given_country`, the saved model's `predicted_country`, and a `confidence` from 0 to 1."""
     record = ["seq", "given_country"]
     offered = _clues(typed, "seq", F.col("address.country").alias("given_country"))
-    ballots = look_up(offered, saved.read("clues"), ["clue"], spread_by=["seq"]).repartition("seq")
+    some_clues = _clues(typed.sample(0.01, seed=0))
+    ballots = look_up(offered, saved.read("clues"), ["clue"], spread_by=["seq"], like=some_clues).repartition("seq")
     votes = ballots.groupBy(*record, "country").agg(
         F.sum(F.pow("reliability", _VOTE_SHARPNESS)).alias("votes"), F.max("reliability").alias("reliability")
     )

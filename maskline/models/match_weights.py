@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from maskline.functions.text import digits
 from maskline.operators.ordering import walk_groups
+from maskline.sources.scratch import stash_as_table
 
 _CHANCE_LIMITS = (0.000001, 0.999999)
 
@@ -26,7 +27,7 @@ def agreement_patterns(typed: DataFrame) -> DataFrame:
     }
     block = {"lastname": F.lower("lastname"), "country": F.col("address.country")}
     records = typed.select("seq", *(value.alias(name) for name, value in {**block, **fields}.items()))
-    walked = walk_groups(records.dropna(subset=list(block)), list(block), ["seq"], carry=list(fields))
+    walked = walk_groups(stash_as_table(records.dropna(subset=list(block))), list(block), ["seq"], carry=list(fields))
     agreements = (F.coalesce(F.col(name) == F.col("previous")[name], F.lit(False)).alias(name) for name in fields)
     return walked.where(F.col("previous").isNotNull()).groupBy(*agreements).count()
 

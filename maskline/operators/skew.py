@@ -42,15 +42,21 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
 
 
 def look_up(
-    rows: DataFrame, facts: DataFrame, keys: Sequence[str], spread_by: Sequence[str], how: str = "left"
+    rows: DataFrame,
+    facts: DataFrame,
+    keys: Sequence[str],
+    spread_by: Sequence[str],
+    how: str = "left",
+    like: DataFrame | None = None,
 ) -> DataFrame:
     """Join `rows` with `facts`, which has one row or a few per key. Null keys match each other.
 
     Unless `facts` is small enough for Spark to broadcast, the rows of a hot key are salted by the columns
     `spread_by`, which should tell them apart, and its facts are repeated for each piece. Adaptive execution
-    cannot do this when `facts` was just aggregated by the same keys.
+    cannot do this when `facts` was just aggregated by the same keys. If `rows` are costly to compute, hot keys are
+    looked for in `like`, whose keys should be about as common. That choice never changes the result.
     """
-    hot = {} if will_be_broadcast(facts) else hot_keys(rows, keys)
+    hot = {} if will_be_broadcast(facts) else hot_keys(rows if like is None else like, keys)
     if not hot:
         return join_null_safe(rows, facts, keys, how)
     pieces = piece_count(hot, keys)

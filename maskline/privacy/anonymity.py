@@ -11,9 +11,10 @@ from maskline.functions.ages import band_start
 from maskline.functions.counts import total
 from maskline.operators.ranking import top_rows
 from maskline.operators.report import Questions
+from maskline.operators.skew import look_up
 from maskline.schemas import ATTRIBUTES, MASK
 from maskline.session import run_together
-from maskline.sources.scratch import stash
+from maskline.sources.scratch import stash, stash_as_table
 from maskline.sources.store import Store
 
 logger = logging.getLogger(__name__)
@@ -24,29 +25,23 @@ MIN_GROUP_SIZE = 5
 HIDING_ORDER = ("city", "email_provider", "age_group", "country")
 
 
-def witnesses(rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], size: int) -> DataFrame:
-    """The first `size` rows of each group, with their number as `witnesses`.
-
-    That is enough to tell whether a group is small, and shuffles only a few rows of a large one.
-    """
-    few = top_rows(rows, group, order, size, "_position").drop("_position")
-    return few.withColumn("witnesses", F.count("*").over(Window.partitionBy(*group)))
-
-
 def assign_release_levels(persons: DataFrame, min_size: int = MIN_GROUP_SIZE) -> DataFrame:
     """Each row at the first `release_level` at which `min_size` unreleased rows look alike, its other fields hidden.
 
     A row that no level can release gets a null level.
     """
     rows = persons.select("id", *ATTRIBUTES)
-    left_over = [rows]
-    for level in range(len(HIDING_ORDER) + 1):
-        counted = witnesses(left_over[-1], HIDING_ORDER[level:], ["id"], min_size)
-        left_over.append(counted.where(F.col("witnesses") < min_size))
-    # A row's level is the number of levels that left it over.
-    misses = reduce(DataFrame.union, (left.select("id") for left in left_over[1:])).groupBy("id").count()
+    groups = rows.groupBy(*ATTRIBUTES).agg(F.count("*").alias("size"))
+    left_over = [stash_as_table(groups.where(F.col("size") < min_size))]
+    for level in range(1, len(HIDING_ORDER) + 1):
+        # Any `min_size` groups hold enough rows, so no more than that need to meet.
+        few = top_rows(left_over[-1], HIDING_ORDER[level:], ["size"], min_size, "_position")
+        alike = few.withColumn("alike", F.sum("size").over(Window.partitionBy(*HIDING_ORDER[level:])))
+        left_over.append(stash(alike.where(F.col("alike") < min_size).select(*groups.columns)))
+    # A group's level is the number of levels that left it over.
+    misses = reduce(DataFrame.union, left_over).groupBy(*ATTRIBUTES).count()
     level = F.coalesce("count", F.lit(0)).cast("int")
-    return rows.join(misses, "id", "left").select(
+    return look_up(rows, misses, ATTRIBUTES, spread_by=["id"]).select(
         "id",
         F.when(level <= len(HIDING_ORDER), level).alias("release_level"),
         *(F.when(level > HIDING_ORDER.index(name), MASK).otherwise(F.col(name)).alias(name) for name in ATTRIBUTES),

@@ -43,8 +43,8 @@ def provider_diversity(persons: DataFrame) -> DataFrame:
     cells = stash(known.groupBy(*ATTRIBUTES).count())
     groups = cells.groupBy(*group).agg(F.sum("count").alias("row_count"))
     providers = cells.groupBy("email_provider").agg(F.sum("count").alias("provider_rows"))
-    cells = look_up(cells, providers, ["email_provider"], spread_by=group)
-    cells = look_up(cells, groups, group, spread_by=["email_provider"])
+    with_providers = look_up(cells, providers, ["email_provider"], spread_by=group)
+    cells = look_up(with_providers, groups, group, spread_by=["email_provider"], like=cells)
 
     share = F.col("count") / F.col("row_count")
     # Shares add up to 1 on both sides, so the excesses alone make half of all differences. Providers that a
@@ -65,7 +65,7 @@ def relink_candidates(known_people: DataFrame, persons: DataFrame, year: int) ->
     exact = persons.groupBy(*ATTRIBUTES).agg(F.count("*").alias("candidates"), F.min("id").alias("id"))
     rough = persons.groupBy(*without_city).agg(F.count("*").alias("candidates_without_city"))
     matched = look_up(known, rough, without_city, spread_by=["seq"])
-    return look_up(matched, exact, ATTRIBUTES, spread_by=["seq"]).select(
+    return look_up(matched, exact, ATTRIBUTES, spread_by=["seq"], like=known).select(
         "seq",
         *(F.coalesce(name, F.lit(0)).alias(name) for name in ("candidates", "candidates_without_city")),
         F.when(F.col("candidates") == 1, F.col("id")).alias("sole_id"),

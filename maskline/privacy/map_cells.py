@@ -38,7 +38,9 @@ def cut_map(points: DataFrame, min_points: int = 50, task_points: int | None = N
     """
     on_map = points.where(F.col("latitude").between(-90, 90) & F.col("longitude").between(-180, 180))
     size = on_map.count()
-    task_points = task_points or min(_MAX_TASK_POINTS, max(size // 3, 2 * min_points))
+    # Halving stops at between a half and the whole of this, which leaves about a cell for each core.
+    fair_share = 3 * size // (2 * points.sparkSession.sparkContext.defaultParallelism)
+    task_points = task_points or min(_MAX_TASK_POINTS, max(fair_share, 2 * min_points))
 
     # Adding 0.0 turns -0.0 into 0.0.
     points = on_map.select(*((F.col(axis) + 0.0).alias(axis) for axis in _AXES)).withColumns(
