@@ -1,57 +1,87 @@
 """Fetching: plan the requests of some runs, send them, and land the pages that arrive."""
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import AbstractContextManager, nullcontext
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from maskline.operators.pages import REQUEST, plan_requests, request_outcomes
+from maskline.functions.counts import total
+from maskline.operators.ordering import number_rows
+from maskline.operators.pages import REQUEST, plan_requests, planned_pages, request_outcomes
 from maskline.sources.rest import RetryPolicy, Transport, send_requests
+from maskline.sources.scratch import passing_table
 from maskline.sources.store import Store
 
 logger = logging.getLogger(__name__)
 
 OUTCOME_COLUMNS = ("run_id", "page_no", "quantity", "outcome", "attempts", "record_count")
 
-# Turns planned requests into a response log. Attempts of other requests in the log are ignored.
-Source = Callable[[DataFrame], DataFrame]
+
+@dataclass(frozen=True)
+class Wave:
+    """Requests that are landed together. All belong to the runs from `first_run` to `last_run`."""
+
+    requests: DataFrame
+    first_run: int | None
+    last_run: int | None
+
+
+@dataclass(frozen=True)
+class Source:
+    """Where the response log of a wave comes from, and how many requests a wave may have."""
+
+    log_of: Callable[[Wave], AbstractContextManager[DataFrame]]
+    wave_size: int
 
 
 class NothingDelivered(RuntimeError):
     """Every page was lost, so a load would only empty the table."""
 
 
-def live_source(transport: Transport, retry: RetryPolicy = RetryPolicy(), concurrency: int = 5) -> Source:
-    """A source that sends the requests, `concurrency` at a time."""
-    return lambda requests: send_requests(requests, transport, retry, concurrency)
+def live_source(
+    transport: Transport, retry: RetryPolicy = RetryPolicy(), concurrency: int = 5, wave_size: int | None = None
+) -> Source:
+    """A source that sends the requests, `concurrency` at a time, in waves of twice as many unless told otherwise.
+
+    The answers cannot be had again, so each task writes its own down before anything is shuffled.
+    """
 
+    def log_of(wave: Wave) -> AbstractContextManager[DataFrame]:
+        return passing_table(send_requests(wave.requests, transport, retry, concurrency))
 
-def logged_source(responses: DataFrame) -> Source:
-    """A source whose attempts were already made and logged elsewhere."""
-    return lambda requests: responses
+    return Source(log_of, wave_size or 2 * concurrency)
 
 
-def fetch(runs: DataFrame, source: Source, landing: str, retry: RetryPolicy = RetryPolicy(), waves: int = 1) -> Store:
+def logged_source(responses: DataFrame, wave_size: int = 1_000_000) -> Source:
+    """A source whose attempts were already made and logged elsewhere. A wave reads only the log of its own runs."""
+
+    def log_of(wave: Wave) -> AbstractContextManager[DataFrame]:
+        return nullcontext(responses.where(F.col("run_id").between(wave.first_run, wave.last_run)))
+
+    return Source(log_of, wave_size)
+
+
+def fetch(runs: DataFrame, source: Source, landing: str, retry: RetryPolicy = RetryPolicy()) -> Store:
     """Fetch every page of `runs` that is not yet in the folder `landing`. A lost page does not stop the others.
 
-    The requests are sent in `waves`, each landed before the next begins, so a stop costs one wave at most.
-    Fetching again repeats only the requests that have delivered nothing.
+    The requests are sent in waves of bounded size, each landed before the next begins, so a stop costs one wave at
+    most. Fetching again repeats only the requests that have delivered nothing.
     """
     store = Store(runs.sparkSession, landing)
     pending = plan_requests(runs)
     if "requests" in store:
         pending = pending.join(landed_pages(store), list(REQUEST), "anti")
-    for wave in range(waves):
-        requests = pending.where(F.pmod(F.xxhash64(*REQUEST), waves) == wave) if waves > 1 else pending
-        outcomes = request_outcomes(requests, source(requests), retry)
+    for wave in _waves(runs, pending, source.wave_size):
         is_landed = F.col("outcome") == "delivered"
-        outcomes = outcomes.withColumns(
-            {"landed": is_landed, "body": F.when(is_landed, F.col("body")), "wave_no": F.lit(store.commit_no + 1)}
-        )
-        store.append("requests", outcomes, partition_by=["landed"])
-        store.commit()
-        logger.info("Landed wave %d of %d in %s", wave + 1, waves, landing)
+        marks = {"landed": is_landed, "body": F.when(is_landed, F.col("body")), "wave_no": F.lit(store.commit_no + 1)}
+        with source.log_of(wave) as log:
+            outcomes = request_outcomes(wave.requests, log, retry).withColumns(marks)
+            store.append("requests", outcomes, partition_by=["landed"])
+            store.commit()
+        logger.info("Landed wave %d in %s", store.commit_no, landing)
     return store
 
 
@@ -77,3 +107,16 @@ def require_pages(landing: Store) -> DataFrame:
     if pages.isEmpty() and not landing.read("requests").isEmpty():
         raise NothingDelivered(f"No page was delivered; the outcomes are in {landing.location}")
     return pages
+
+
+def _waves(runs: DataFrame, pending: DataFrame, size: int) -> Iterator[Wave]:
+    """The pending requests in order, `size` at a time. There is always a wave, if only an empty one."""
+    run_range = F.min("run_id"), F.max("run_id")
+    planned, *all_runs = runs.agg(total(planned_pages()), *run_range).first()
+    if planned <= size:
+        yield Wave(pending, *all_runs)
+        return
+    with passing_table(number_rows(pending, REQUEST, "place", start=0)) as queue:
+        for first in range(0, max(queue.count(), 1), size):
+            requests = queue.where(F.col("place").between(first, first + size - 1)).drop("place")
+            yield Wave(requests, *requests.agg(*run_range).first())

@@ -9,7 +9,9 @@ import time
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from datetime import datetime, timezone
+from email.utils import mktime_tz, parsedate_tz
 from http.client import HTTPException
+from typing import NamedTuple
 from urllib.error import HTTPError
 from urllib.parse import urlencode
 from urllib.request import urlopen
@@ -25,8 +27,17 @@ from maskline import schemas
 # This module's code travels with the tasks, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# Takes a request's row and the attempt's number. Returns status and body, or raises OSError without an answer.
-Transport = Callable[[dict, int], tuple[int, str | None]]
+
+class Answer(NamedTuple):
+    """What the source said, and how many seconds it asked to be left alone."""
+
+    status: int
+    body: str | None
+    retry_after: float = 0.0
+
+
+# Takes a request's row and the attempt's number. Raises OSError if there is no answer.
+Transport = Callable[[dict, int], Answer]
 
 
 @dataclass(frozen=True)
@@ -36,13 +47,16 @@ class RetryPolicy:
     retries: int = 3
     backoff_seconds: float = 0.3
     statuses: tuple[int, ...] = (500, 502, 503, 504)
+    longest_wait_seconds: float = 300.0
 
     @property
     def attempts(self) -> int:
         return self.retries + 1
 
-    def pause_before(self, attempt: int) -> float:
-        """The first retry follows at once; from then on the pause doubles."""
+    def pause_before(self, attempt: int, asked_for: float = 0.0) -> float:
+        """What the source asked for, within reason. Otherwise the first retry follows at once, then pauses double."""
+        if asked_for > 0:
+            return min(asked_for, self.longest_wait_seconds)
         return self.backoff_seconds * 2 ** (attempt - 2) if attempt > 2 else 0.0
 
 
@@ -55,7 +69,7 @@ class HttpTransport:
     quantity_parameter: str = "_quantity"
     page_parameter: str | None = None
 
-    def __call__(self, request: dict, attempt: int) -> tuple[int, str]:
+    def __call__(self, request: dict, attempt: int) -> Answer:
         parameters = {self.quantity_parameter: request["quantity"]}
         if self.page_parameter:
             parameters[self.page_parameter] = request["page_no"]
@@ -65,20 +79,30 @@ class HttpTransport:
         except HTTPError as refusal:
             answer = refusal
         with answer:
+            body = answer.read().decode("utf-8-sig", errors="replace")
             # A file: URL, which serves saved pages, has no status.
-            return answer.status or 200, answer.read().decode("utf-8-sig", errors="replace")
+            return Answer(answer.status or 200, body, _seconds_to_wait(answer.headers.get("Retry-After", "")))
+
+
+def _seconds_to_wait(retry_after: str) -> float:
+    """The header gives seconds or a date. Anything else asks for nothing."""
+    if retry_after.strip().isdecimal():
+        return float(retry_after)
+    date = parsedate_tz(retry_after)
+    return max(mktime_tz(date) - time.time(), 0.0) if date else 0.0
 
 
 def attempt_request(request: dict, transport: Transport, retry: RetryPolicy) -> Iterator[dict]:
     """Send one request until it has a final answer or no retries are left, yielding a log row per attempt."""
+    asked_for = 0.0
     for attempt in range(1, retry.attempts + 1):
-        time.sleep(retry.pause_before(attempt))
+        time.sleep(retry.pause_before(attempt, asked_for))
         started = time.monotonic()
         try:
-            status, body = transport(request, attempt)
+            status, body, asked_for = transport(request, attempt)
             result = {"http_status": status, "body": body, "elapsed_ms": int(1000 * (time.monotonic() - started))}
         except (OSError, HTTPException) as failure:
-            status, result = None, {"error_text": f"{type(failure).__name__}: {failure}"}
+            status, asked_for, result = None, 0.0, {"error_text": f"{type(failure).__name__}: {failure}"}
         yield {
             "run_id": request["run_id"],
             "page_no": request["page_no"],
