@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from maskline import queries, schemas
 from maskline.operators.masking import Policy, Rule, apply_policy
 from maskline.operators.report import Questions
-from maskline.plans import export, fetch, incremental, load, reporting
+from maskline.plans import catalog, erasure, export, fetch, gate, incremental, load, repair, reporting
 from maskline.privacy import anonymity
 from maskline.session import build_session
 from maskline.sources import database
@@ -46,8 +46,8 @@ def _fetch(spark: SparkSession, arguments: Arguments) -> Store:
     )
     retry = RetryPolicy(retries=arguments.retries)
     transport = HttpTransport(arguments.url, arguments.timeout, page_parameter=arguments.page_parameter)
-    source = fetch.live_source(transport, retry, arguments.concurrency)
-    landing = fetch.fetch(run, source, f"{arguments.landing}/run-{arguments.run_id}", retry, arguments.waves)
+    source = fetch.live_source(transport, retry, arguments.concurrency, arguments.wave_size)
+    landing = fetch.fetch(run, source, f"{arguments.landing}/run-{arguments.run_id}", retry)
     fetch.fetch_outcomes(landing).groupBy("run_id", "outcome").agg(
         F.count("*").alias("pages"), F.sum("record_count").alias("records")
     ).show()
@@ -75,8 +75,14 @@ def _load(spark: SparkSession, arguments: Arguments) -> None:
 
 
 def _report(spark: SparkSession, arguments: Arguments) -> None:
-    """Answer the usage questions from the persons table and save the report."""
-    saved = reporting.run_report(spark, arguments.table, arguments.reports, _questions(arguments))
+    """Answer the usage questions from the persons table, in a store, catalog or database, and save the report."""
+    if arguments.table:
+        persons = load.read_persons(spark, arguments.table)
+    elif arguments.catalog_table:
+        persons = spark.table(arguments.catalog_table)
+    else:
+        persons = database.read_rows(spark, database.Database(arguments.jdbc_url, arguments.jdbc_table))
+    saved = reporting.save_report(persons, arguments.reports, _questions(arguments))
     saved.read("summary").show(truncate=False, vertical=True)
     print(f"Saved in {saved.location}")
 
@@ -90,7 +96,33 @@ def _run(spark: SparkSession, arguments: Arguments) -> None:
 def _append(spark: SparkSession, arguments: Arguments) -> None:
     """Append the people whom no earlier interval has stored."""
     raw = spark.read.parquet(arguments.records)
-    incremental.append_new_people(raw, arguments.table, arguments.year, arguments.load_no)
+    incremental.append_new_people(raw, arguments.table, arguments.year, arguments.load_no, arguments.rejects_to)
+
+
+def _replay(spark: SparkSession, arguments: Arguments) -> None:
+    """Repair the records that `append` has rejected, and append the people that this wins back."""
+    listed = json.loads(arguments.repairs.read_text()) if arguments.repairs else None
+    repairs = [repair.DOTTED_BIRTHDAY] if listed is None else [repair.Repair(**entry) for entry in listed]
+    quarantine = repair.replay_quarantine(spark, _load_settings(arguments), repairs, arguments.load_no)
+    quarantine.read("fates").groupBy("old_reason", "fate").count().show()
+
+
+def _gate(spark: SparkSession, arguments: Arguments) -> None:
+    """Audit each new day's records as a full load, and replace the persons table by the last that passes."""
+    limits = gate.Limits(arguments.max_dropped_percent, arguments.min_size_percent)
+    gate.gated_refresh(spark.read.parquet(arguments.records), arguments.table, arguments.year, limits)
+
+
+def _land(spark: SparkSession, arguments: Arguments) -> None:
+    """Add JSON records to a landed copy from which people can later be erased."""
+    erasure.land_records(spark.read.parquet(arguments.records), arguments.landed)
+
+
+def _erase(spark: SparkSession, arguments: Arguments) -> None:
+    """Erase the requested people from the landed records and from a table that `append` has loaded."""
+    requests = spark.read.parquet(arguments.requests)
+    receipts = erasure.erase(requests, arguments.landed, arguments.table, arguments.output)
+    receipts.read("receipt").groupBy("status").count().show()
 
 
 def _merge(spark: SparkSession, arguments: Arguments) -> None:
@@ -125,6 +157,11 @@ def _export(spark: SparkSession, arguments: Arguments) -> None:
     export.export_by_country(load.read_persons(spark, arguments.table), arguments.output)
 
 
+def _publish(spark: SparkSession, arguments: Arguments) -> None:
+    """Publish the persons table under a name in the session's catalog, in place of the rows there."""
+    catalog.publish_table(load.read_persons(spark, arguments.table), arguments.catalog_table, arguments.output)
+
+
 def _release(spark: SparkSession, arguments: Arguments) -> None:
     """Publish the persons table so that every row looks like several others."""
     anonymity.publish_release(load.read_persons(spark, arguments.table), arguments.output, arguments.group_size)
@@ -132,7 +169,7 @@ def _release(spark: SparkSession, arguments: Arguments) -> None:
 
 def _database(spark: SparkSession, arguments: Arguments) -> None:
     """Copy the persons table into a relational database, in place of the rows there."""
-    target = database.Database(arguments.jdbc_url, text_type=arguments.text_type)
+    target = database.Database(arguments.jdbc_url, arguments.jdbc_table, arguments.text_type)
     database.replace_rows(load.read_persons(spark, arguments.table), target)
 
 
@@ -190,12 +227,18 @@ def _options() -> dict[str, dict]:
         "retries": {"type": int, "default": RetryPolicy.retries, "help": "retries per request"},
         "timeout": {"type": float, "default": HttpTransport.timeout_seconds, "help": "seconds to wait for an answer"},
         "page-parameter": {"default": None, "help": "the query parameter for the page number, if there is one"},
-        "waves": {"type": int, "default": 1, "help": "parts in which the pages are fetched and landed"},
+        "wave-size": {"type": int, "default": None, "help": "requests landed together; twice the concurrency if unset"},
         "table": {"help": "the location of the masked table"},
         "quarantine": {"help": "the location for rejected records, which are not masked"},
         "year": {"type": int, "default": now.year, "help": "the year in which ages are taken"},
         "load-id": {"default": None, "help": "a name for this load; repeating the last one changes nothing"},
         "load-no": {"type": int, "help": "the number of this interval"},
+        "rejects-to": {"default": None, "help": "a quarantine for the rejected records, which are not masked"},
+        "repairs": {"type": Path, "default": None, "help": "a JSON list of objects with field, pattern, replacement"},
+        "max-dropped-percent": {"type": int, "default": gate.Limits.max_dropped_percent, "help": "of a load's records"},
+        "min-size-percent": {"type": int, "default": gate.Limits.min_size_percent, "help": "of the table's rows"},
+        "landed": {"help": "the location of the landed JSON records, which are not masked"},
+        "requests": {"help": "the people to erase, as Parquet with the column email"},
         "batch-name": {"help": "a name for this batch; one that was merged before is skipped"},
         "reports": {"help": "the folder for saved reports"},
         "provider": {"default": Questions.provider, "help": "the email provider that the report is about"},
@@ -207,7 +250,9 @@ def _options() -> dict[str, dict]:
         "output": {"help": "the location to write to"},
         "group-size": {"type": int, "default": anonymity.MIN_GROUP_SIZE, "help": "rows that must look alike"},
         "jdbc-url": {"help": "the database"},
-        "text-type": {"default": database.Database.text_type, "help": "its type for text of any length"},
+        "jdbc-table": {"default": database.Database.table, "help": "the table's name there"},
+        "catalog-table": {"help": "the table's name in the catalog"},
+        "text-type": {"default": database.Database.text_type, "help": "the database's type for text of any length"},
         "policy": {"type": Path, "help": 'a JSON file like {"email": {"action": "email_token"}}'},
         "secret-file": {"type": Path, "default": None, "help": "a file with the secret behind tokens"},
         "name": {"choices": ready_made_queries(), "metavar": "NAME", "help": "one of: %(choices)s"},
@@ -218,7 +263,7 @@ def _options() -> dict[str, dict]:
 
 def _parser() -> argparse.ArgumentParser:
     sources = ("url", "responses", "records", "typed", "json-lines")
-    fetching = "landing run-id total chunk-size concurrency retries timeout page-parameter waves".split()
+    fetching = "landing run-id total chunk-size concurrency retries timeout page-parameter wave-size".split()
     loading = [sources, "table", "quarantine", "year", "load-id", *fetching]
     asking = ["reports", "provider", "country", "count-centenarians"]
     # Of the options in a tuple, exactly one must be given.
@@ -226,15 +271,20 @@ def _parser() -> argparse.ArgumentParser:
         "run": (_run, [*loading, *asking]),
         "fetch": (_fetch, ["url", *fetching]),
         "load": (_load, loading),
-        "report": (_report, ["table", *asking]),
-        "append": (_append, ["records", "table", "year", "load-no"]),
+        "report": (_report, [("table", "catalog-table", "jdbc-url"), "jdbc-table", *asking]),
+        "append": (_append, ["records", "table", "year", "load-no", "rejects-to"]),
+        "replay": (_replay, ["table", "quarantine", "year", "load-no", "repairs"]),
+        "gate": (_gate, ["records", "table", "year", "max-dropped-percent", "min-size-percent"]),
+        "land": (_land, ["records", "landed"]),
+        "erase": (_erase, ["requests", "landed", "table", "output"]),
         "merge": (_merge, ["records", "table", "year"]),
         "upsert": (_upsert, ["typed", "table", "year", "batch-name"]),
         "backfill": (_backfill, ["records", "year", "day", *asking]),
         "stream": (_stream, ["records", "table", "quarantine", "year", "checkpoint", "until-drained"]),
         "export": (_export, ["table", "output"]),
+        "publish": (_publish, ["table", "catalog-table", "output"]),
         "release": (_release, ["table", "output", "group-size"]),
-        "database": (_database, ["table", "jdbc-url", "text-type"]),
+        "database": (_database, ["table", "jdbc-url", "jdbc-table", "text-type"]),
         "mask": (_mask, ["typed", "policy", "secret-file", "year", "output"]),
         "query": (_query, ["name", "data", "save"]),
     }

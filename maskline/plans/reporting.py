@@ -26,12 +26,19 @@ _RUN_FOLDER = "run-%Y%m%dT%H%M%S.%fZ"
 def run_report(
     spark: SparkSession, table: str, output: str, questions: Questions = Questions(), run_at: datetime | None = None
 ) -> Store:
-    """Answer the questions from the stored table and save them in `output` under the run's UTC time.
+    """`save_report` for the table that a load stored at `table`."""
+    return save_report(read_persons(spark, table), output, questions, run_at)
+
+
+def save_report(
+    persons: DataFrame, output: str, questions: Questions = Questions(), run_at: datetime | None = None
+) -> Store:
+    """Answer the questions from masked rows, wherever they are kept, and save them in `output` under the UTC time.
 
     Earlier reports stay. Giving the `run_at` of an earlier run replaces that report alone.
     """
-    store = saved_report(spark, output, run_at or datetime.now(timezone.utc))
-    write_answers(store, report.answer(read_persons(spark, table), questions))
+    store = saved_report(persons.sparkSession, output, run_at or datetime.now(timezone.utc))
+    write_answers(store, report.answer(persons, questions))
     store.commit()
     return store
 

@@ -1,5 +1,6 @@
 """The settings that the ready-made queries run with."""
 
+from dataclasses import replace
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from maskline.operators.decoding import decode_json
 from maskline.operators.report import Questions
 from maskline.plans.load import LoadSettings
+from maskline.sources.database import Database, embedded_database
 from maskline.sources.scratch import new_folder
 from maskline.sources.tables import read_records
 
@@ -29,9 +31,24 @@ def new_load_settings(spark: SparkSession, rows_per_file: int = 0) -> LoadSettin
     return LoadSettings(new_folder(spark, "persons"), new_folder(spark, "quarantine"), YEAR, rows_per_file)
 
 
+def setting(spark: SparkSession, name: str, default: str | None = None) -> str | None:
+    """The session setting `spark.maskline.<name>`."""
+    return spark.conf.get(f"spark.maskline.{name}", default)
+
+
+def chosen_database(spark: SparkSession) -> Database:
+    """The table that the settings `database.url`, `.table` and `.textType` name; embedded if there is no URL."""
+    url = setting(spark, "database.url")
+    return replace(
+        Database(url) if url else embedded_database(spark),
+        table=setting(spark, "database.table", Database.table),
+        text_type=setting(spark, "database.textType", Database.text_type),
+    )
+
+
 def secret(spark: SparkSession) -> str:
     """The secret behind tokens and noise, from the session setting `spark.maskline.secret`."""
-    return spark.conf.get("spark.maskline.secret", DEMO_SECRET)
+    return setting(spark, "secret", DEMO_SECRET)
 
 
 def decoded_records(spark: SparkSession, data_dir: str) -> DataFrame:

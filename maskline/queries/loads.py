@@ -1,14 +1,17 @@
 """Fetching records and storing them, in full and in increments."""
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from maskline.operators.report import REPORT_COLUMNS
-from maskline.plans import export, fetch, incremental, load, reporting
-from maskline.queries.defaults import LAST_WEEK, MID_MONTH, QUESTIONS, YEAR, new_load_settings
+from maskline.plans import catalog, export, fetch, gate, incremental, load, repair, reporting
+from maskline.queries.defaults import LAST_WEEK, MID_MONTH, QUESTIONS, YEAR, chosen_database, new_load_settings, setting
 from maskline.schemas import ATTRIBUTES
 from maskline.sources import database
-from maskline.sources.scratch import new_folder
+from maskline.sources.rest import HttpTransport
+from maskline.sources.scratch import new_folder, stash
 from maskline.sources.tables import read_records, read_table
 
 
@@ -19,6 +22,15 @@ def fetch_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return fetch.fetch_outcomes(landing)
 
 
+def fetch_live_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fetch each run from the endpoint in the setting `source.url`, land the pages, and give the outcomes."""
+    if not (url := setting(spark, "source.url")):
+        raise ValueError("Set spark.maskline.source.url to the endpoint to fetch from.")
+    folder = setting(spark, "source.landing") or new_folder(spark, "landing")
+    landing = fetch.fetch(read_table(spark, data_dir, "fetch_runs"), fetch.live_source(HttpTransport(url)), folder)
+    return fetch.fetch_outcomes(landing)
+
+
 def ingest_persons(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the API responses into a new masked persons table, and read it back."""
     return load.load_responses(read_records(spark, data_dir, "api_responses"), new_load_settings(spark)).read("persons")
@@ -75,6 +87,34 @@ def refresh_by_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     return incremental.merge_refresh(raw, stored.location, YEAR).read("changes")
 
 
+def gated_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Audit each day's JSON records as a full load, keep the last that passes, and give the decision on every day."""
+    raw = read_records(spark, data_dir, "raw_records")
+    return gate.gated_refresh(raw, new_folder(spark, "persons"), YEAR).read("decisions")
+
+
+def replay_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the JSON records, repair the rejected birthdays written as DD.MM.YYYY, and give each reject's fate."""
+    raw, settings = read_records(spark, data_dir, "raw_records"), new_load_settings(spark)
+    incremental.append_new_people(raw, settings.table, YEAR, 1, settings.quarantine)
+    return repair.replay_quarantine(spark, settings, [repair.DOTTED_BIRTHDAY], load_no=2).read("fates")
+
+
+def publish_catalog_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the persons table in the catalog, replace it by a load of the typed records, and describe both editions.
+
+    The settings `catalog.table` and `catalog.location` name the table and its folder. By default both are new.
+    """
+    name = setting(spark, "catalog.table", f"persons_{uuid.uuid4().hex[:12]}")
+    location = setting(spark, "catalog.location") or new_folder(spark, "catalog")
+
+    def publish(edition: int, persons: DataFrame) -> DataFrame:
+        catalog.publish_table(persons, name, location)
+        return stash(catalog.describe_columns(spark.table(name)).select(F.lit(edition).alias("edition"), "*"))
+
+    return publish(1, read_table(spark, data_dir, "persons")).union(publish(2, ingest_typed_records(spark, data_dir)))
+
+
 def export_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the persons table with one folder per country, and give the manifest."""
     published = export.export_by_country(read_table(spark, data_dir, "persons"), new_folder(spark, "export"))
@@ -82,13 +122,16 @@ def export_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def store_in_database(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the persons table in a database, refresh it there, and read it back.
-
-    The session setting `spark.maskline.database.url` names the database. Without it an embedded one is used.
-    """
-    url = spark.conf.get("spark.maskline.database.url", None)
-    target = database.Database(url) if url else database.embedded_database(spark)
-    persons = read_table(spark, data_dir, "persons")
+    """Store the persons table in the `chosen_database`, refresh it there, and read it back."""
+    persons, target = read_table(spark, data_dir, "persons"), chosen_database(spark)
     database.replace_rows(persons, target)
     database.replace_rows(persons, target)
     return database.read_rows(spark, target)
+
+
+def report_from_database(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the persons table in the `chosen_database`, then answer and save the usage report from there alone."""
+    target, output = chosen_database(spark), setting(spark, "reports") or new_folder(spark, "reports")
+    database.replace_rows(read_table(spark, data_dir, "persons"), target)
+    saved = reporting.save_report(database.read_rows(spark, target), output, QUESTIONS)
+    return saved.read("summary").select(*REPORT_COLUMNS)

@@ -3,6 +3,7 @@
 from maskline.queries.shared_sql import (
     ANSWERS,
     ATTRIBUTES,
+    FETCH_DAY,
     FETCHED,
     OUTCOMES,
     PERSON_ROW,
@@ -10,7 +11,9 @@ from maskline.queries.shared_sql import (
     TYPED_ATTRIBUTES,
     TYPED_FIRSTS,
     one_report,
+    screened,
 )
+from maskline.schemas import PERSON_COLUMNS
 
 REQUEST_OUTCOMES = f"WITH {ANSWERS}, {OUTCOMES} SELECT * EXCLUDE (settled_at) FROM outcomes"
 
@@ -72,3 +75,55 @@ FROM persons GROUP BY country
 """
 
 ALL_PERSONS = "SELECT * FROM persons"
+
+DAILY_DECISIONS = f"""
+WITH RECURSIVE {RAW},
+days AS (
+    SELECT {FETCH_DAY} AS fetch_day, count(*) AS fetched_count, count(*) - count(identity) AS dropped_count,
+        count(DISTINCT identity) AS load_rows, row_number() OVER (ORDER BY {FETCH_DAY}) AS day_no
+    FROM raw_records LEFT JOIN (SELECT seq, identity FROM cleaned) USING (seq) GROUP BY 1
+),
+states(day_no, decision, live_day, live_rows) AS (
+    SELECT 0::BIGINT, '', NULL::DATE, 0::BIGINT
+    UNION ALL
+    SELECT day_no, verdict, if(verdict = 'published', fetch_day, live_day),
+        if(verdict = 'published', load_rows, live_rows)
+    FROM (
+        SELECT days.*, live_day, live_rows, CASE WHEN 100 * dropped_count > 15 * fetched_count THEN 'too_dirty'
+            WHEN 2 * load_rows < live_rows THEN 'too_small' ELSE 'published' END AS verdict
+        FROM states JOIN days ON days.day_no = states.day_no + 1
+    )
+)
+SELECT * EXCLUDE (day_no) FROM days JOIN states USING (day_no)
+"""
+
+REPLAYED_REJECTS = rf"""
+WITH first_load AS (WITH {RAW} SELECT seq, record, birthday, verdict AS old_reason FROM judged),
+repaired AS (
+    SELECT seq, old_reason, CASE WHEN regexp_full_match(birthday, '[0-9]{{2}}\.[0-9]{{2}}\.[0-9]{{4}}')
+        THEN regexp_replace(record, '\}}\s*$', '') || ',"birthday":"'
+            || concat_ws('-', birthday[7:], birthday[4:5], birthday[:2]) || '"}}'
+        ELSE record END AS record
+    FROM first_load
+),
+{screened("repaired")},
+stored AS (
+    SELECT identity, seq AS stored_seq, age_group, row_number() OVER (ORDER BY old_reason <> 'valid', seq) AS stored_id
+    FROM (FROM cleaned QUALIFY row_number() OVER (PARTITION BY identity ORDER BY old_reason <> 'valid', seq) = 1)
+)
+SELECT seq, old_reason,
+    CASE WHEN verdict <> 'valid' THEN verdict WHEN seq = stored_seq THEN 'recovered' ELSE 'duplicate' END AS fate,
+    stored_id, age_group
+FROM judged LEFT JOIN (SELECT seq, identity FROM cleaned) USING (seq) LEFT JOIN stored USING (identity)
+WHERE old_reason <> 'valid'
+"""
+
+_DESCRIPTIONS = " UNION ALL ".join(
+    f"""SELECT {edition} AS edition, '{name}' AS column_name, {position} AS column_position,
+        '{"bigint" if name == "id" else "string"}' AS data_type, count(*) AS row_count,
+        count(*) - count({name}) AS null_count, count(*) FILTER ({name}::VARCHAR = '****') AS masked_count,
+        count(DISTINCT {name}) AS distinct_count FROM {table}"""
+    for edition, table in enumerate(("persons", "refreshed"), 1)
+    for position, name in enumerate(("id", *PERSON_COLUMNS), 1)
+)
+DESCRIBED_EDITIONS = f"WITH refreshed AS MATERIALIZED ({PERSONS_FROM_TYPED_RECORDS}) {_DESCRIPTIONS}"

@@ -83,10 +83,11 @@ def replace_rows(persons: DataFrame, database: Database) -> int:
 
 
 def read_rows(spark: SparkSession, database: Database) -> DataFrame:
-    """The table, read in ranges of its primary key."""
+    """The table, read in ranges of its primary key. Spark applies all filters, since databases compare text loosely."""
     with _transaction(spark, database) as execute:
         least, greatest = (execute(f'SELECT {end}("id") FROM {database.table}') for end in ("MIN", "MAX"))
-    return spark.read.jdbc(database.url, database.table, "id", least, greatest, database.connections)
+    reader = spark.read.options(pushDownPredicate=False, fetchsize=database.batch_size)
+    return reader.jdbc(database.url, database.table, "id", least, greatest, database.connections)
 
 
 def _write_staging(persons: DataFrame, database: Database, staging: str) -> None:
