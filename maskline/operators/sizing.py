@@ -10,7 +10,12 @@ def shuffle_width(rows: DataFrame) -> int:
     """The tasks to spread `rows` over: one per core, and up to the session's shuffle partitions for large input."""
     spark = rows.sparkSession
     needed = _estimated_bytes(rows) // _ESTIMATED_BYTES_PER_TASK
-    return max(spark.sparkContext.defaultParallelism, min(needed, int(spark.conf.get("spark.sql.shuffle.partitions"))))
+    return max(spark.sparkContext.defaultParallelism, min(needed, shuffle_partitions(rows)))
+
+
+def shuffle_partitions(rows: DataFrame) -> int:
+    """The most tasks that the session gives a shuffle."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
 def will_be_broadcast(rows: DataFrame) -> bool:

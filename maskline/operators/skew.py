@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from maskline.operators.sizing import shuffle_width, will_be_broadcast
+from maskline.operators.sizing import shuffle_partitions, shuffle_width, will_be_broadcast
 
 # A hot key is cut into pieces this many times smaller than a task's fair share, since pieces can share a task.
 _PIECES_PER_TASK = 4
@@ -56,7 +56,7 @@ def look_up(
     cannot do this when `facts` was just aggregated by the same keys. If `rows` are costly to compute, hot keys are
     looked for in `like`, whose keys should be about as common. That choice never changes the result.
     """
-    hot = {} if will_be_broadcast(facts) else hot_keys(rows if like is None else like, keys)
+    hot = {} if will_be_broadcast(facts) else hot_keys(rows if like is None else like, keys, shuffle_partitions(rows))
     if not hot:
         return join_null_safe(rows, facts, keys, how)
     pieces = piece_count(hot, keys)
