@@ -7,6 +7,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from maskline.operators.sizing import will_be_broadcast
+from maskline.sources.scratch import passing_table, stash_as_table
+
 Batches = Iterator[pa.RecordBatch]
 
 # The arrays that an operator derives from a batch of text are some thirty times as large as the batch.
@@ -27,10 +30,19 @@ def map_batches(rows: DataFrame, task: Callable[[Batches], Batches], schema: str
     return rows.mapInArrow(task, schema)
 
 
+def for_joining(verdicts: DataFrame) -> DataFrame:
+    """A few small columns per document, stored so that joining them with the texts costs as little as it can.
+
+    If they are within the session's broadcast threshold, no text is shuffled. Otherwise, at least none is sorted.
+    """
+    stored = stash_as_table(verdicts)
+    return stored if will_be_broadcast(stored) else stored.hint("shuffle_hash")
+
+
 def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     """The rows of `docs` that have an id, and not one that is in `rejected`. All columns stay as they are."""
     with_id = docs.where(F.col("doc_id").isNotNull()).select(F.struct("*").alias("row"))
-    ids = rejected.select("doc_id").hint("shuffle_hash")
+    ids = for_joining(rejected.select("doc_id"))
     return with_id.join(ids, F.col("row.doc_id") == F.col("doc_id"), "left_anti").select("row.*")
 
 
@@ -45,19 +57,18 @@ def label_counts(labels: DataFrame) -> dict:
 def draw_sample(texts: DataFrame, max_documents: int, max_bytes: int, labels: DataFrame | None = None) -> DataFrame:
     """A repeatable random sample of whole texts that keeps both bounds, with each text's `draw`, from 0.
 
-    With `labels` (`doc_id`, `label`), only labelled documents are drawn, about equally many for each label as far
-    as they last, and the sample has that column too. A text that would fill a tenth of the sample is not drawn.
+    With `labels` (`doc_id`, `label`), only labelled documents are drawn, about equally many for each `label` as far
+    as they last. Repeated rows count once, and a text that would fill a tenth of the sample is not drawn.
     """
     keyed = texts.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("key"))
     lots = keyed.select("doc_id", "key", F.octet_length("text").alias("size")).where(F.col("size") <= max_bytes // 10)
-    turn = F.shiftrightunsigned("key", 1).cast("double")
-    if labels is not None:
-        counts = label_counts(labels)
-        lots = lots.join(labels.dropna().distinct(), "doc_id")
-        if counts:
-            turn *= F.create_map(*(F.lit(part) for entry in counts.items() for part in entry))[F.col("label")]
-    lots = lots.drop("doc_id")
-    drawn = lots.orderBy(turn, *lots.columns).limit(max_documents).toArrow()
+    lots = lots.withColumn("label", F.lit(0)) if labels is None else lots.join(labels.dropna(), "doc_id")
+    with passing_table(lots.distinct().drop("doc_id")) as lots:
+        counts = label_counts(lots)
+        peers = F.create_map(*(F.lit(part) for entry in counts.items() for part in entry))[F.col("label")]
+        # About this many documents with the same label come before a lot, so most lots need not be sorted at all.
+        turn = F.shiftrightunsigned("key", 1) / 2.0**63 * (peers if counts else 0)
+        drawn = lots.where(turn < 2 * max_documents + 100).orderBy(turn, *lots.columns).limit(max_documents).toArrow()
     fitting = sum(total <= max_bytes for total in accumulate(drawn["size"].to_pylist()))
     drawn = drawn.slice(0, fitting).drop_columns("size").append_column("draw", pa.array(range(fitting), pa.int32()))
     chosen = texts.sparkSession.createDataFrame(drawn)
