@@ -52,8 +52,8 @@ def search_top_k(
     """
     if metric not in ("inner_product", "euclidean"):
         raise ValueError(f"Unknown metric: {metric}")
-    vectors, queries = (rows.groupBy("vec_id").agg(F.max("vector").alias("vector")) for rows in (vectors, queries))
-    vectors, queries = stash_as_table(vectors), stash_as_table(queries.withColumnRenamed("vec_id", "query_id"))
+    vectors, queries = vectors.select("vec_id", "vector"), queries.groupBy(F.col("vec_id").alias("query_id"))
+    queries = stash_as_table(queries.agg(F.max("vector").alias("vector")))
     (vector_count, vector_width), (query_count, query_width) = (
         rows.agg(F.count("*"), F.greatest(F.max(F.size("vector")), F.lit(1))).first() for rows in (vectors, queries)
     )
@@ -126,6 +126,7 @@ def _scores(points: np.ndarray, query: np.ndarray, metric: Metric) -> np.ndarray
 def _search_tile(shard: pa.Table, block: pa.Table, width: int, k: int, metric: Metric) -> pa.Table:
     found = []
     if len(shard) and len(block):
+        shard = _one_per_id(shard)
         points, queries = _matrix(shard["vector"], width), _matrix(block["vector"], width)
         if 4 * width * max(np.abs(side.astype(float)).max() for side in (points, queries)) ** 2 > _HIGHEST / 2:
             # Sums could overflow 64 bits on the way, which Python's integers do not.
@@ -136,6 +137,14 @@ def _search_tile(shard: pa.Table, block: pa.Table, width: int, k: int, metric: M
     return pa.table(dict(zip(("query_id", "vec_id", "score"), np.array(found, np.int64).reshape(-1, 3).T)))
 
 
+def _one_per_id(shard: pa.Table) -> pa.Table:
+    """Rows that share an id meet in one shard, so choosing among them takes no shuffle of its own."""
+    if len(shard["vec_id"].unique()) == len(shard):
+        return shard
+    ascending = sorted(zip(shard["vec_id"].to_pylist(), shard["vector"].to_pylist(), range(len(shard))))
+    return shard.take(list({vec_id: row for vec_id, _, row in ascending}.values()))
+
+
 def _matrix(vectors: pa.ChunkedArray, width: int) -> np.ndarray:
     vectors = vectors.combine_chunks()
     offsets = offsets_of(vectors.value_lengths().to_numpy())
