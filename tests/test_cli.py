@@ -40,6 +40,7 @@ def test_one_command_fetches_loads_and_reports(spark, command, tmp_path, capsys)
         ("load --typed @typed --table @out --quarantine @bad", "persons", 2),
         ("stream --records @raw --table @out --quarantine @bad --checkpoint @progress --until-drained", "persons", 2),
         ("append --records @raw --table @out --load-no 1", "persons", 2),
+        ("gate --records @raw --table @out --min-size-percent 80", "persons", 2),
         ("upsert --typed @typed --table @out --batch-name first", "current", 1),
         ("backfill --records @raw --reports @out --day 2025-03-01", "reports", 1),
         ("export --table @masked --output @out", "manifest", 1),
@@ -59,13 +60,28 @@ def test_a_command_writes_its_table(spark, command, tmp_path, line, table, size)
     assert Store(spark, str(tmp_path / "out")).read(table).count() == size
 
 
-def test_a_merged_table_can_be_copied_to_a_database(spark, command, tmp_path):
+def test_a_merged_table_can_be_reported_on_from_a_database_and_the_catalog(spark, command, tmp_path, capsys):
     load.adopt_persons(persons_frame(spark, [{}]), str(tmp_path / "persons"))
     raw_frame(spark, [person()]).write.parquet(str(tmp_path / "raw"))
     target = database.embedded_database(spark)
     command("merge --records @raw --table @persons")
     command(f"database --table @persons --jdbc-url {target.url}")
     assert rows_of(database.read_rows(spark, target), "id", "email_provider") == [(2, "mail.example")]
+    command("publish --table @persons --catalog-table merged_persons --output @catalog")
+    for source in (f"--jdbc-url {target.url}", "--catalog-table merged_persons"):
+        command(f"report {source} --reports @reports --provider mail.example")
+        assert "Germany:1" in capsys.readouterr().out
+
+
+def test_landed_records_can_be_appended_repaired_and_erased(spark, command, tmp_path):
+    raw_frame(spark, [person(), person(email="bo(at)mail.example")]).write.parquet(str(tmp_path / "raw"))
+    typed_frame(spark, [person()]).write.parquet(str(tmp_path / "requests"))
+    (tmp_path / "repairs.json").write_text(json.dumps([{"field": "email", "pattern": "[(]at[)]", "replacement": "@"}]))
+    command("land --records @raw --landed @landed")
+    command("append --records @landed/records --table @persons --load-no 1 --rejects-to @bad")
+    command("replay --table @persons --quarantine @bad --load-no 2 --repairs @repairs.json")
+    command("erase --requests @requests --landed @landed --table @persons --output @receipt")
+    assert rows_of(load.read_persons(spark, str(tmp_path / "persons")), "id", "seq") == [(2, 1)]
 
 
 def test_masking_takes_its_policy_and_secret_from_files(spark, command, tmp_path):

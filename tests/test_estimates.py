@@ -82,6 +82,13 @@ def test_daily_sketches_can_be_saved_a_day_at_a_time(spark, tmp_path):
     assert [row[1:] for row in rows_of(emails.emails_to_date(sketches))] == [(5, 5, 5, 5), (6, 6, 6, 9)]
 
 
+def test_saved_sketches_and_filters_hold_no_readable_email(spark, tmp_path):
+    typed = typed_frame(spark, [person(email="readable@mail.example")])
+    days = emails.save_daily_sketches(typed, str(tmp_path / "days")).read("days")
+    words = emails.save_email_filter(typed, str(tmp_path / "filter")).read("words")
+    assert all(rows and "readable" not in str(rows) for rows in (rows_of(days), rows_of(words)))
+
+
 def test_seen_before_never_forgets_and_rarely_errs(spark, any_data_dir, records):
     taken = [record for record in records if record["email"] is not None]
     history = {record["email"] for record in taken if record["fetched_at"] < MID_MONTH}

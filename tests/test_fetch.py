@@ -2,6 +2,9 @@
 
 import io
 import json
+import time
+from email.utils import formatdate
+from types import SimpleNamespace
 from urllib.error import HTTPError
 
 import pytest
@@ -9,11 +12,14 @@ import pytest
 from maskline import schemas
 from maskline.operators import pages
 from maskline.plans import fetch
+from maskline.queries import loads, loads_sql
 from maskline.queries.records import unwrap_pages
+from maskline.session import session_settings
 from maskline.sources import rest
-from maskline.sources.rest import HttpTransport, RetryPolicy
-from tests.builders import START, at, frame, response
-from tests.comparison import duckdb_result, rows_of
+from maskline.sources.rest import Answer, HttpTransport, RetryPolicy
+from maskline.sources.tables import read_table
+from tests.builders import START, at, frame, response, write_tables
+from tests.comparison import assert_matches_sql, duckdb_result, rows_of
 from tests.stops import stop_at_commit
 
 NO_PAUSE = RetryPolicy(backoff_seconds=0)
@@ -30,7 +36,7 @@ def scripted(statuses: dict[int, list], mark: str = "first"):
         status = statuses[request["page_no"]][attempt - 1]
         if status is None:
             raise TimeoutError("no answer")
-        return status, json.dumps({"data": [mark] * request["quantity"]} if status != 204 else {})
+        return Answer(status, json.dumps({"data": [mark] * request["quantity"]} if status != 204 else {}))
 
     return fetch.live_source(transport, NO_PAUSE)
 
@@ -74,12 +80,59 @@ def test_fetching_again_repeats_only_what_did_not_land(spark, tmp_path):
 def test_a_stop_keeps_the_waves_that_have_landed(spark, tmp_path):
     runs, all_fine = runs_frame(spark, (20, 1)), dict.fromkeys(range(20), [200])
     with stop_at_commit(str(tmp_path), after_committing=True):
-        fetch.fetch(runs, scripted(all_fine), str(tmp_path), waves=2)
-    landing = fetch.fetch(runs, scripted(all_fine, "second"), str(tmp_path), waves=2)
+        fetch.fetch(runs, scripted(all_fine), str(tmp_path))
+    landing = fetch.fetch(runs, scripted(all_fine, "second"), str(tmp_path))
     assert rows_of(fetch.landed_pages(landing), "page_no") == [(page_no,) for page_no in range(20)]
     assert set(rows_of(pages.unwrap(fetch.landed_pages(landing)), "record")) == {('"first"',), ('"second"',)}
 
 
+def test_by_default_a_stop_midway_repeats_at_most_ten_requests(spark, tmp_path):
+    calls, outage = tmp_path / "calls", tmp_path / "outage over"
+
+    def transport(request, attempt):
+        if request["page_no"] == 26 and not outage.exists():
+            raise RuntimeError("stopped by the test")
+        with calls.open("a") as log:
+            log.write(".")
+        return Answer(200, '{"data": [1]}')
+
+    arguments = runs_frame(spark, (30, 1)), fetch.live_source(transport), str(tmp_path / "landing")
+    with pytest.raises(Exception, match="stopped by the test"):
+        fetch.fetch(*arguments)
+    outage.touch()
+    assert fetch.landed_pages(fetch.fetch(*arguments)).count() == 30
+    assert 30 <= len(calls.read_text()) < 40
+
+
+def test_a_log_gives_the_same_outcomes_in_several_waves(spark, medium_dir, tmp_path):
+    source = fetch.logged_source(read_table(spark, medium_dir, "api_responses"), wave_size=80)
+    landing = fetch.fetch(read_table(spark, medium_dir, "fetch_runs"), source, str(tmp_path))
+    assert landing.commit_no > 1
+    assert_matches_sql(fetch.fetch_outcomes(landing), loads_sql.REQUEST_OUTCOMES, medium_dir)
+
+
+def test_the_live_query_fetches_from_the_address_in_its_setting(spark, tmp_path):
+    data_dir = write_tables(tmp_path, {"fetch_runs": [(7, START, 4, 2)]})
+    (tmp_path / "people?_quantity=2").write_text('{"data": [1, 2]}')
+    with session_settings(spark, {"spark.maskline.source.url": f"file://{tmp_path}/people"}):
+        assert rows_of(loads.fetch_live_pages(spark, data_dir)) == [(7, n, 2, "delivered", 1, 2) for n in (0, 1)]
+    with pytest.raises(ValueError, match="source.url"):
+        loads.fetch_live_pages(spark, data_dir)
+
+
+def test_a_busy_source_is_left_alone_for_as_long_as_it_asks(monkeypatch):
+    wishes, pauses = iter(["7", formatdate(time.time() + 60, usegmt=True), "86400", "soon", ""]), []
+
+    def refuse(address, timeout):
+        raise HTTPError(address, 503, "busy", {"Retry-After": next(wishes)}, io.BytesIO())
+
+    monkeypatch.setattr(rest, "urlopen", refuse)
+    monkeypatch.setattr(rest, "time", SimpleNamespace(sleep=pauses.append, time=time.time, monotonic=time.monotonic))
+    request = {"run_id": 1, "page_no": 0, "quantity": 1}
+    list(rest.attempt_request(request, HttpTransport("https://people.example"), RetryPolicy(retries=4)))
+    assert pauses == [0, 7, pytest.approx(60, abs=2), 300, 2.4]
+
+
 def test_losing_every_page_is_an_error_for_the_load(spark, tmp_path):
     with pytest.raises(fetch.NothingDelivered):
         fetch.require_pages(fetch.fetch(runs_frame(spark, (1, 1)), scripted({0: [403]}), str(tmp_path)))
@@ -92,7 +145,7 @@ def test_the_http_transport_sends_its_parameters_and_returns_refusals(monkeypatc
     monkeypatch.setattr(rest, "urlopen", refuse)
     transport = HttpTransport("https://people.example/api?locale=de", 2, page_parameter="page")
     answer = transport({"page_no": 3, "quantity": 50}, 1)
-    assert answer == (503, "https://people.example/api?locale=de&_quantity=50&page=3 2")
+    assert answer == (503, "https://people.example/api?locale=de&_quantity=50&page=3 2", 0)
 
 
 def test_records_are_numbered_by_arrival_of_the_deciding_attempt(spark):

@@ -95,7 +95,9 @@ def test_canonical_text_is_equal_for_equal_objects_only(spark):
     classes = [
         ['{"a":7,"b":"é"}', '{ "b" : ' + fully_escaped("é") + ', "a" : "7" }', '{"a":1,"b":"é","a":7}'],
         ['{"a":7.0,"b":"é"}', '{"a":"7.0","b":"é"}'],
-        ['{"a":7.5}', '{"a":7.50}', '{"a":75e-1}'],
+        ['{"a":7.5}', '{"a":7.50}', '{"a":"7.5"}'],
+        ['{"a":75e-1}', '{"a":"75e-1"}'],
+        *([text] for text in ['{"a":0}', '{"a":-0}', '{"a":[0.5]}', '{"a":["0.5"]}', '{"a":[null]}']),
         ['{"a":"7.50"}'],
         ['{"a":true}', '{"a":"true"}'],
         ['{"a":[1,{"x":"y"}]}', '{"a":[ 1, {"x" : "y"} ]}'],
@@ -116,3 +118,17 @@ def test_strings_that_look_like_other_values_stay_strings(spark):
     assert over(spark, texts, lambda text: J.json_type(J.member(J.parse_object(text), "a"))) == list(kinds.values())
     numbers = over(spark, texts[:3], lambda text: J.number_value(J.member(J.parse_object(text), "a")))
     assert numbers == [7.0, None, float("-inf")]
+
+
+def test_numbers_come_back_as_they_were_written_at_any_depth(spark):
+    numbers = {written: written for written in ("1e400", "-0", "0.0001", "12345678.5", "1E+2", "0." + "123" * 20)}
+    numbers |= {"7.500": "7.5", "7.00": "7.0", "100.0100e10": "100.01e10"}
+    texts = [f'{{"a": [{written} , {{"1.50 \\" 2.50": {written}}}]}}' for written in numbers]
+    arrays = over(spark, texts, lambda text: J.json_text(J.member(J.parse_object(text), "a")))
+    assert arrays == [f'[{kept},{{"1.50 \\" 2.50":{kept}}}]' for kept in numbers.values()]
+    assert parsed_objects(spark, ["{1.5:2}", '{"a":01.5}', '{"a":1.}', '{"a":1.5.5}', '{"a":-}']) == [None] * 5
+
+
+def test_a_very_long_text_does_not_exhaust_the_stack(spark):
+    value = {"a": [*range(100_000), "\\" * 100_000, *["x"] * 100_000, 0.5]}
+    assert parsed_objects(spark, [json.dumps(value)]) == [value]

@@ -6,7 +6,9 @@ from dataclasses import replace
 import pytest
 
 from maskline import schemas
-from maskline.plans import export, incremental, load
+from maskline.operators.decoding import decode_json
+from maskline.plans import export, incremental, load, triage
+from maskline.queries import steps
 from maskline.sources.store import Store
 from tests.builders import at, frame, masked_row, person, persons_frame, place, raw_frame, response, typed_frame
 from tests.comparison import rows_of
@@ -45,6 +47,37 @@ def test_a_load_stores_rows_profile_counts_and_rejects(spark, settings):
     ]
 
 
+def test_numbers_are_compared_as_written_in_records_and_in_pages(spark, settings):
+    pairs = {
+        "small": ("-0.000512", '"-0.000512"'),
+        "large": ("12345678.5", '"12345678.5"'),
+        "notation": ("0.0001", '"1.0E-4"'),
+        "precision": ("0.12345678901234567891", "0.12345678901234567892"),
+        "range": ("1e400", '"Infinity"'),
+    }
+    template = json.dumps(person(address=place(city="CITY", latitude="NUMBER")))
+    texts = [template.replace("CITY", city).replace('"NUMBER"', number) for city in pairs for number in pairs[city]]
+    expected = sorted([("small",), ("large",), *[("notation",), ("precision",), ("range",)] * 2])
+    load.load_json_records(raw_frame(spark, texts), settings)
+    assert stored(spark, settings, "city") == expected
+    page = response(0, body='{"data": [' + ", ".join(texts) + "]}")
+    load.load_responses(frame(spark, [page], schemas.API_RESPONSES), settings)
+    assert stored(spark, settings, "city") == expected
+
+
+def test_valid_and_rejected_records_are_written_apart(spark, tmp_path):
+    texts = [json.dumps(person()), json.dumps(person(email="nobody")), "[]"]
+    (folder,) = triage.split_by_verdict(decode_json(raw_frame(spark, texts)), ["seq"], str(tmp_path)).folders("records")
+    assert rows_of(spark.read.parquet(f"{folder}/outcome=valid")) == [(0, texts[0], "valid")]
+    rejected = rows_of(spark.read.parquet(f"{folder}/outcome=rejected"))
+    assert rejected == [(1, texts[1], "bad_email"), (2, "[]", "not_object")]
+
+
+def test_the_batched_table_has_no_file_of_over_a_thousand_rows(spark, medium_dir):
+    files = steps.table_written_in_batches(spark, medium_dir).groupBy("_metadata.file_path").count()
+    assert max(size for _, size in rows_of(files)) == 1_000
+
+
 def test_ids_are_never_reused_even_across_an_empty_load(spark, settings):
     load.adopt_persons(frame(spark, [masked_row(-5), masked_row(40)], schemas.PERSONS), settings.table)
     load.load_json_records(raw_frame(spark, [resident("A"), resident("B")]), settings)
@@ -109,7 +142,7 @@ def test_appending_adds_each_identity_once_whatever_is_repeated(spark, settings)
     for _ in range(2):
         store = incremental.append_new_people(second, settings.table, 2025, 2)
     assert stored(spark, settings, "id", "load_no", "seq", "city") == [(1, 1, 10, "A"), (2, 2, 1, "B")]
-    assert store.read("identities").dtypes == [("identity", "binary")]
+    assert store.read("identities").dtypes == [("identity", "binary"), ("id", "bigint")]
 
 
 def test_appending_to_rows_of_unknown_identity_is_refused(spark, settings):
@@ -163,3 +196,17 @@ def test_an_export_keeps_awkward_countries_apart_and_replaces_the_last(spark, tm
     assert len({folder.lower() for (folder,) in folders}) == len(countries)
     for row_id, country in enumerate(countries[:4], 1):
         assert rows_of(export.read_country(published, country), "id") == [(row_id,)]
+
+
+def test_other_tools_read_exactly_the_last_committed_export(spark, tmp_path):
+    first, second = (persons_frame(spark, [{"country": country}] * 2) for country in ("Earlier", "Later"))
+
+    def seen_by_others() -> list[tuple]:
+        return rows_of(spark.read.parquet(str(tmp_path / "persons")), *first.columns)
+
+    export.export_by_country(first, str(tmp_path))
+    with stop_at_commit(str(tmp_path)):
+        export.export_by_country(second, str(tmp_path))
+    assert seen_by_others() == rows_of(first)
+    export.export_by_country(second, str(tmp_path))
+    assert seen_by_others() == rows_of(second)

@@ -6,7 +6,7 @@ from random import Random
 
 import pytest
 
-from maskline.models import country_imputer, duplicate_matcher, plausibility, propensity
+from maskline.models import country_imputer, duplicate_matcher, plausibility, propensity, two_way_logit
 from maskline.queries import models, shared_sql
 from maskline.queries.defaults import HOLDOUT_START, LAST_WEEK, QUESTIONS
 from maskline.sources.store import Store
@@ -115,7 +115,7 @@ def test_without_training_countries_nothing_is_predicted(spark, tmp_path):
     assert rows_of(country_imputer.train_and_test(typed, LAST_WEEK, str(tmp_path))) == [(0, "", None, 0.0)]
 
 
-def assert_fit_is_optimal(segments, location: str, tolerance: float = 1e-7) -> None:
+def assert_fit_is_optimal(segments, location: str) -> None:
     """The loss is strictly convex, so a point at which its gradient vanishes is its one minimum."""
     saved = propensity.fit(segments, location)
     effects = dict(rows_of(saved.read("effects")))
@@ -126,7 +126,7 @@ def assert_fit_is_optimal(segments, location: str, tolerance: float = 1e-7) -> N
         everyone += people
         for term in terms:
             gradient[term] += people * probability - users
-    assert max(map(abs, gradient.values())) < tolerance + 1e-12 * everyone
+    assert max(map(abs, gradient.values())) < 1e-7 + 1e-12 * everyone
 
 
 def test_the_propensity_fit_is_the_penalized_optimum(spark, medium_dir, tmp_path):
@@ -139,10 +139,19 @@ def test_the_propensity_fit_copes_with_huge_and_one_sided_segments(spark, tmp_pa
     assert_fit_is_optimal(frame(spark, rows, SEGMENTS), str(tmp_path))
 
 
-def test_the_fit_for_very_many_bands_reaches_the_same_optimum(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(propensity, "_MAX_NEWTON_BANDS", 2)
-    rows = [("A", "x", 40, 30), ("A", "y", 3, 0), ("B", "y", 90, 5), ("C", "z", 1, 1)]
-    assert_fit_is_optimal(frame(spark, rows, SEGMENTS), str(tmp_path), tolerance=1e-5)
+@pytest.mark.parametrize("bands", [30, 2_000])
+def test_the_propensity_fit_is_as_exact_with_many_labels_as_with_few(spark, tmp_path, bands):
+    random = Random(bands)
+    sizes = {(f"C{random.randrange(40)}", f"B{n % bands}"): int(random.paretovariate(0.7)) for n in range(5 * bands)}
+    rows = [(*segment, people, random.randint(0, people)) for segment, people in sizes.items()]
+    assert_fit_is_optimal(frame(spark, rows, SEGMENTS), str(tmp_path))
+
+
+def test_a_propensity_fit_that_has_not_converged_is_not_saved(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(two_way_logit, "_MAX_STEPS", 1)
+    with pytest.raises(ArithmeticError):
+        propensity.fit(frame(spark, [("A", "x", 40, 30), ("B", "y", 90, 5)], SEGMENTS), str(tmp_path))
+    assert "effects" not in Store(spark, str(tmp_path))
 
 
 @pytest.mark.parametrize("label", [0, 1])

@@ -7,9 +7,10 @@ from pyspark.sql import DataFrame
 
 from maskline.operators import pages
 from maskline.operators.decoding import decode_json
-from maskline.operators.screening import fold_copies, screen
+from maskline.operators.screening import screen, unique_people
 from maskline.operators.validation import is_valid
 from maskline.queries import measures, privacy, quality, reports
+from maskline.session import session_settings
 from maskline.sources.tables import read_table
 
 
@@ -29,10 +30,11 @@ def test_screening_parses_a_record_and_its_address_once_each_and_stays_in_the_jv
     assert "GreaterThan(seq,5)" in plan
 
 
-def test_copies_are_merged_before_the_one_shuffle(spark, small_dir):
+def test_copies_are_merged_by_hashing_before_the_one_shuffle_which_carries_no_record(spark, small_dir):
     screened = screen(decode_json(read_table(spark, small_dir, "raw_records")), 2025, ["seq"])
-    plan = plan_of(fold_copies(screened, ["seq"]))
-    assert nodes(plan, "Exchange") == 1 and "partial_min_by" in plan
+    plan = plan_of(unique_people(screened, ["seq"]))
+    (shuffled,) = re.findall(r"\) Exchange\nInput.*", plan)
+    assert "partial_min(seq" in plan and nodes(plan, "Sort") == 0 and "record" not in shuffled
 
 
 def test_repeated_attempts_are_dropped_before_their_bodies_are_shuffled(spark, small_dir):
@@ -66,3 +68,12 @@ def test_planned_requests_are_never_taken_for_a_small_table(spark, small_dir):
 def test_totals_and_grids_need_no_cross_join(spark, small_dir, query):
     plan = plan_of(query(spark, small_dir))
     assert nodes(plan, "CartesianProduct") == nodes(plan, "NestedLoopJoin") == 0
+
+
+@pytest.mark.parametrize("query", [privacy.mask_with_policy, privacy.noisy_segment_counts])
+def test_no_plan_shows_the_secret(spark, small_dir, query):
+    # The secret is made up for the test.
+    with session_settings(spark, {"spark.maskline.secret": "hush-hush"}):
+        result = query(spark, small_dir)
+    result.collect()
+    assert "hush-hush" not in result._jdf.queryExecution().toString() + plan_of(result)

@@ -38,6 +38,10 @@ STATEMENTS = {
     loads.refresh_by_merge: loads_sql.CHANGED_GROUPS,
     loads.export_by_country: loads_sql.COUNTRY_MANIFEST,
     loads.store_in_database: loads_sql.ALL_PERSONS,
+    loads.report_from_database: reports_sql.USAGE_REPORT,
+    loads.publish_catalog_table: loads_sql.DESCRIBED_EDITIONS,
+    loads.replay_quarantine: loads_sql.REPLAYED_REJECTS,
+    loads.gated_refresh: loads_sql.DAILY_DECISIONS,
     records.decode_records: records_sql.FLAT_RECORDS,
     records.validate_records: records_sql.VERDICTS,
     records.clean_records: records_sql.CLEANED_RECORDS,

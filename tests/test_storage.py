@@ -8,9 +8,11 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from maskline.session import session_settings
 from maskline.sources import database, scratch, store
+from maskline.sources.files import SharedPath
 from maskline.sources.store import Store
-from maskline.sources.tables import read_records, read_table
+from maskline.sources.tables import INPUT_PARTITIONS, read_records, read_table
 from tests.builders import frame, persons_frame
 from tests.comparison import rows_of
 
@@ -61,7 +63,28 @@ def test_additions_are_merged_in_tiers_without_changing_the_rows(spark, tmp_path
         folder_counts.append(len(table.folders("rows")))
     assert folder_counts == [1, 2, 1, 2, 3, 2, 3, 4, 1, 2]
     assert rows_of(table.read("log")) == [(number // 2,) for number in range(10)]
-    assert table.unused_folders() and not set(table.unused_folders()) & set(table.folders("rows"))
+    assert table.unused_folders() == [] and len(list((tmp_path / "rows").iterdir())) == folder_counts[-1]
+
+
+def test_what_an_earlier_run_wrote_is_kept_aside_and_listed_also_for_a_dropped_table(spark, tmp_path, monkeypatch):
+    table = Store(spark, str(tmp_path))
+    for name in ("dropped", "kept"):
+        table.replace(name, spark.range(3))
+    table.commit()
+    monkeypatch.setattr(scratch, "_own_names", set())
+    table.start_over()
+    table.replace("kept", spark.range(1))
+    table.commit()
+    assert spark.read.parquet(str(tmp_path / "kept")).count() == 1
+    assert [spark.read.parquet(folder).count() for folder in table.unused_folders()] == [3, 3]
+
+
+def test_only_folders_that_this_run_has_made_are_deleted(spark, tmp_path):
+    assert not scratch.discard(spark, str(tmp_path)) and tmp_path.exists()
+    with scratch.passing_table(spark.range(3)) as numbers:
+        files = [SharedPath(spark, location) for location in numbers.inputFiles()]
+        assert files and all(file.exists() for file in files)
+    assert not any(file.exists() for file in files)
 
 
 def test_the_last_of_several_upserts_in_one_commit_wins(spark, tmp_path):
@@ -83,12 +106,10 @@ def test_a_missing_table_is_named(spark, tmp_path):
         Store(spark, str(tmp_path)).read("persons")
 
 
-def test_only_a_table_that_spark_cannot_split_is_shuffled_on_reading(spark, tmp_path):
-    for files, is_shuffled in ((1, True), (spark.sparkContext.defaultParallelism, False)):
-        folder = tmp_path / f"{files} files"
-        spark.range(0, 999, 1, files).toDF("seq").write.parquet(str(folder / "raw_records.parquet"))
-        records = read_records(spark, str(folder), "raw_records")
-        assert records.sameSemantics(read_table(spark, str(folder), "raw_records")) != is_shuffled
+def test_records_are_shuffled_on_reading_only_on_request(spark, small_dir):
+    assert read_records(spark, small_dir, "raw_records").sameSemantics(read_table(spark, small_dir, "raw_records"))
+    with session_settings(spark, {INPUT_PARTITIONS: "5"}):
+        assert read_records(spark, small_dir, "raw_records").select(F.spark_partition_id()).distinct().count() == 5
 
 
 def test_a_cluster_must_name_its_checkpoint_folder():

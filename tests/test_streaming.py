@@ -8,9 +8,11 @@ import pytest
 
 from maskline import schemas
 from maskline.queries.defaults import QUESTIONS
+from maskline.sources import scratch
+from maskline.sources.files import SharedPath
 from maskline.sources.store import Store
-from maskline.streaming import ingest, masked_rows, monitors
-from maskline.streaming.feeds import replay, watch_folder
+from maskline.streaming import bursts, ingest, masked_rows, monitors
+from maskline.streaming.feeds import run_on_history, watch_folder
 from maskline.streaming.plumbing import drain
 from tests.builders import START, arrow_table, at, frame, masked_row, person, persons_frame, place, response
 from tests.comparison import rows_of
@@ -35,7 +37,9 @@ class Feed:
         return Store(self.spark, self.location)
 
     def _run(self):
-        drain(self.start_job(watch_folder(self.spark, str(self.inbox), self.schema), self.location, self.checkpoint))
+        stream = watch_folder(self.spark, str(self.inbox), self.schema)
+        self.queries = self.start_job(stream, self.location, self.checkpoint)
+        drain(self.queries)
 
 
 def raw_rows(first_seq, records, fetched_at=START):
@@ -53,6 +57,7 @@ def test_the_load_remembers_identities_across_restarts(spark, settings, tmp_path
     assert rows_of(store.read("persons"), "city") == [(None,), ("Lowford",), ("Lowford",)]
     rejects = rows_of(ingest.read_load_rejects(spark, settings), "seq", "verdict")
     assert rejects == [(2, "missing_field"), (13, "not_object")]
+    assert spark.read.parquet(settings.quarantine, recursiveFileLookup=True).count() == len(rejects)
 
 
 def test_late_records_count_once_in_their_own_hour(spark, tmp_path):
@@ -119,22 +124,44 @@ def test_later_rows_can_withdraw_an_alert_but_repeats_cannot(spark, tmp_path):
     assert rows_of(feed.send([response(9, received_at=at(minutes=30))]).read("alerts")) == alerts[:2]
 
 
-def test_a_late_record_joins_two_bursts(spark, tmp_path):
-    def sightings(email, *minutes):
-        return [{"seq": 0, "email": email, "fetched_at": at(minutes=minute)} for minute in minutes]
+def sightings(email, *minutes):
+    return [{"seq": 0, "email": email, "fetched_at": at(minutes=minute)} for minute in minutes]
+
 
-    feed = Feed(spark, tmp_path, schemas.TYPED_RECORDS, monitors.start_resend_bursts)
-    first = feed.send(sightings("a", 0, 30, 60, 120, 120) + sightings("b", 0, 30, 60.0001))
-    assert rows_of(first.read("bursts")) == [("a", START, at(minutes=60), 3)]
-    assert rows_of(feed.send(sightings("A", 90), with_stops=True).read("bursts")) == [("a", START, at(minutes=120), 6)]
+def test_a_late_record_joins_two_bursts(spark, tmp_path):
+    feed = Feed(spark, tmp_path, schemas.TYPED_RECORDS, bursts.start_resend_bursts)
+    first = feed.send(sightings("a", 0, 30, 60, 120, 120, 120, 200) + sightings("b", 0, 30, 60.0001))
+    assert rows_of(bursts.read_bursts(first)) == [("a", START, at(minutes=60), 3), ("a", at(hours=2), at(hours=2), 3)]
+    joined = feed.send(sightings("A", 90, -1), with_stops=True)
+    assert rows_of(bursts.read_bursts(joined)) == [("a", at(minutes=-1), at(hours=2), 8)]
+
+
+@pytest.mark.parametrize(
+    "start_job, schema, table, row",
+    [
+        (bursts.start_resend_bursts, schemas.TYPED_RECORDS, "bursts", lambda n: sightings(str(n % 100), 0)[0]),
+        (masked_rows.start_release_gate, schemas.PERSONS, "released", lambda n: masked_row(n, city=str(n % 100))),
+    ],
+    ids=["bursts", "gate"],
+)
+def test_a_small_batch_leaves_the_history_alone(spark, tmp_path, monkeypatch, start_job, schema, table, row):
+    feed = Feed(spark, tmp_path, schema, start_job)
+    feed.send([row(n) for n in range(1_000)])
+    monkeypatch.setattr(Store, "_read", None)
+    _, newest = feed.send([row(1_000)]).folders(table)
+    (state,) = feed.queries[0].lastProgress.stateOperators
+    assert spark.read.parquet(newest).count() == state.numRowsUpdated == 1
 
 
 def test_a_replay_comes_in_several_batches_and_a_table_takes_one_stream_only(spark, tmp_path):
     def run(checkpoint):
-        stream = replay(persons_frame(spark, [{}] * 60))
-        drain(masked_rows.start_usage_report(stream, QUESTIONS, str(tmp_path / "report"), str(tmp_path / checkpoint)))
+        folders = str(tmp_path / "report"), str(tmp_path / checkpoint)
+        history = persons_frame(spark, [{}] * 60)
+        run_on_history(history, lambda stream: masked_rows.start_usage_report(stream, QUESTIONS, *folders))
 
     run("one")
     assert Store(spark, str(tmp_path / "report")).commit_no == 3
+    left_behind = SharedPath(spark, scratch.new_folder(spark, "any").rpartition("/")[0]).child_names()
+    assert not any(name.startswith("replay") for name in left_behind)
     with pytest.raises(Exception, match="another checkpoint"):
         run("other")
