@@ -1,6 +1,7 @@
 """Joins and writes that stay balanced when one key, such as a placeholder email, holds a large share of the rows."""
 
 import math
+from collections import Counter
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -14,6 +15,7 @@ _PIECE = "_piece"
 # With this many counters per task, the sketch is off by less than a tenth of a task's share.
 _TRACKED_PER_TASK = 32
 _MOST_TRACKED = 1_000_000
+_SKETCHES_PER_MERGE = 128
 
 
 def key_hash(keys: Sequence[str]) -> Column:
@@ -29,9 +31,15 @@ def hot_keys(rows: DataFrame, keys: Sequence[str], tasks: int | None = None) ->
     """
     tasks = min(tasks or shuffle_width(rows), _MOST_TRACKED // _TRACKED_PER_TASK)
     largest = F.call_function("approx_top_k", key_hash(keys), F.lit(tasks), F.lit(tasks * _TRACKED_PER_TASK))
-    total, sizes = rows.agg(F.count("*"), largest).first()
-    fair_share = total / tasks
-    return {key: math.ceil(_PIECES_PER_TASK * size / fair_share) for key, size in sizes if size > max(fair_share, 1)}
+    lanes = rows.withColumn(_PIECE, F.floor(F.spark_partition_id() / _SKETCHES_PER_MERGE)).groupBy(_PIECE)
+    sketched = lanes.agg(F.count("*").alias("size"), largest.alias("largest"))
+    common = F.filter("largest", lambda entry: 2 * tasks * entry["count"] > F.col("size"))
+    sizes, fair_share = Counter(), 0
+    for lane_size, entries in sketched.select("size", common).collect():
+        sizes.update(dict(entries))
+        fair_share += lane_size / tasks
+    hot = (key for key, size in sizes.items() if size > max(fair_share, 1))
+    return {key: math.ceil(_PIECES_PER_TASK * sizes[key] / fair_share) for key in hot}
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:

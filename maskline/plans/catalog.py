@@ -7,7 +7,7 @@ from maskline.functions.counts import total
 from maskline.operators.reshaping import as_field_values, label_rows
 from maskline.schemas import MASK, PERSON_COLUMNS, PERSONS
 from maskline.sources.files import SharedPath
-from maskline.sources.scratch import discard, own_name
+from maskline.sources.scratch import discard, own_folder
 
 
 def publish_table(persons: DataFrame, name: str, location: str) -> None:
@@ -17,7 +17,7 @@ def publish_table(persons: DataFrame, name: str, location: str) -> None:
     midway leaves the earlier rows readable. The earlier folder is deleted only if this run has written it.
     """
     spark = persons.sparkSession
-    edition = SharedPath(spark, f"{location}/{own_name('edition')}").full_name()
+    edition = own_folder(SharedPath(spark, location).full_name(), "edition")
     persons.select("id", *PERSON_COLUMNS).write.parquet(edition)
     arguments = {"name": name, "edition": edition}
     if not spark.catalog.tableExists(name):

@@ -1,6 +1,6 @@
 """Intermediate results, kept in the shared folder named by `spark.checkpoint.dir` so that they outlive executors.
 
-Folders that the library makes end in a random name, which it remembers. Nothing else is ever deleted.
+The library remembers the folders that it makes in this run, which end in a random name. It deletes nothing else.
 """
 
 import atexit
@@ -19,21 +19,29 @@ from maskline.sources.files import SharedPath
 # Writers and readers hold a whole row group in memory.
 _ROW_GROUP_BYTES = 16 * 1024 * 1024
 
-_own_names: set[str] = set()
+_own_folders: set[str] = set()
 
 
-def own_name(purpose: str) -> str:
-    """A name for a new folder, by which `discard` will know that this run has made it."""
-    name = f"{purpose}-{uuid.uuid4().hex}"
-    _own_names.add(name)
-    return name
+def own_folder(parent: str, purpose: str) -> str:
+    """An unused location below `parent`, for a folder that this run is about to make."""
+    folder = f"{parent}/{purpose}-{uuid.uuid4().hex}"
+    _own_folders.add(folder)
+    return folder
+
+
+def move_own(spark: SparkSession, folder: str, target: str) -> None:
+    """Move a folder that this run has made, and remember it at its new place."""
+    _own_folders.remove(folder)
+    SharedPath(spark, folder).move_to(target)
+    _own_folders.add(target)
 
 
 def discard(spark: SparkSession, folder: str) -> bool:
     """Delete `folder` if this run has made it, and tell whether it has."""
-    is_own = folder.rpartition("/")[2] in _own_names
+    is_own = folder in _own_folders
     if is_own:
         SharedPath(spark, folder).remove()
+        _own_folders.remove(folder)
     return is_own
 
 
@@ -50,7 +58,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """An unused location in this application's part of the shared folder."""
-    return f"{shared_folder(spark)}/{spark.sparkContext.applicationId}/{own_name(purpose)}"
+    return own_folder(f"{shared_folder(spark)}/{spark.sparkContext.applicationId}", purpose)
 
 
 @contextmanager

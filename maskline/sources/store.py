@@ -23,7 +23,7 @@ from pyspark.sql.types import StructType
 
 from maskline.operators.ranking import first_rows
 from maskline.sources.files import SharedPath
-from maskline.sources.scratch import discard, own_name
+from maskline.sources.scratch import discard, move_own, own_folder
 
 _VERSION = "store_version"
 _STAGED, _REPLACED = "_staged", "_replaced"
@@ -90,7 +90,7 @@ class Store:
             staged = self._folder(name, version)
             self._staged.remove((name, version))
             if version in self._versions(name):
-                SharedPath(self.spark, staged).move_to(self._folder(name, version))
+                move_own(self.spark, staged, self._folder(name, version))
             else:
                 discard(self.spark, staged)
         self.facts.update(facts)
@@ -169,7 +169,8 @@ class Store:
 
     def _new_version(self, name: str, earlier_versions: int = 0) -> str:
         """Stage a version whose name no other writer has, and which sorts after the table's earlier versions."""
-        version = own_name(f"{_VERSION}={self.commit_no + 1:010d}-{earlier_versions:03d}").removeprefix(f"{_VERSION}=")
+        prefix = f"{_VERSION}={self.commit_no + 1:010d}-{earlier_versions:03d}"
+        version = own_folder(f"{self.location}/{_STAGED}/{name}", prefix).rpartition("=")[2]
         self._staged.add((name, version))
         return version
 

@@ -71,7 +71,7 @@ def test_what_an_earlier_run_wrote_is_kept_aside_and_listed_also_for_a_dropped_t
     for name in ("dropped", "kept"):
         table.replace(name, spark.range(3))
     table.commit()
-    monkeypatch.setattr(scratch, "_own_names", set())
+    monkeypatch.setattr(scratch, "_own_folders", set())
     table.start_over()
     table.replace("kept", spark.range(1))
     table.commit()

@@ -20,8 +20,9 @@ from tests.stops import stop_at_commit
 def test_plain_sql_sees_one_whole_edition_even_after_a_failed_refresh(spark, tmp_path):
     first, second = (persons_frame(spark, [{"city": city}] * 2) for city in ("Old", "New"))
     catalog.publish_table(first, "editions", str(tmp_path))
+    failing = second.where(F.assert_true(F.col("id") < 2, "disk full").isNull())
     with pytest.raises(Exception, match="disk full"):
-        catalog.publish_table(second.where(F.assert_true(F.col("id") < 2, "disk full").isNull()), "editions", tmp_path)
+        catalog.publish_table(failing, "editions", str(tmp_path))
     assert rows_of(spark.sql("SELECT * FROM editions")) == rows_of(first)
     catalog.publish_table(second, "editions", str(tmp_path))
     assert rows_of(spark.newSession().sql("SELECT * FROM editions")) == rows_of(second)
@@ -102,6 +103,6 @@ def test_a_stopped_erasure_is_finished_and_leaves_no_trace_in_any_file(spark, er
 
 
 def test_an_erasure_names_the_files_of_earlier_runs_that_it_may_not_delete(spark, erasable, monkeypatch):
-    monkeypatch.setattr(scratch, "_own_names", set())
+    monkeypatch.setattr(scratch, "_own_folders", set())
     left = erasure.erase(*erasable).facts["left_to_delete"]
     assert [spark.read.parquet(folder).count() for folder in left] == [11, 8, 8]
