@@ -30,7 +30,8 @@ from maskline.sources.scratch import stash_and_count, stash_as_table
 _ANCHOR, _RESIDENT, _VISITOR = range(3)
 # A set costs a task about as much as this many more shingles.
 _SET_OVERHEAD = 64
-_FINDINGS = ("block", "a", "b", "overlap", "union_size")
+_LINK = ("a", "b", "overlap", "union_size")
+_STRAY = ("block", "doc_id", "size", "slices", "tile")
 
 
 @dataclass(frozen=True)
@@ -44,7 +45,7 @@ class Similarity:
 
     width: int = 5
     min_percent: int = 75
-    slice_shingles: int = 200_000
+    slice_shingles: int = 100_000
 
     def __post_init__(self):
         if self.width < 1 or not 0 < self.min_percent <= 100:
@@ -84,21 +85,22 @@ def _join(docs: DataFrame, similarity: Similarity, every_link: bool) -> tuple[Da
     profiles = stash_as_table(profile_documents(texts_of(docs), similarity.width, similarity.min_percent), "zstd")
     hopeful = profiles.where(F.col("digest").isNotNull())
     originals = hopeful.groupBy("digest").agg(F.min("doc_id").alias("a"))
-    copies = look_up(hopeful.select("digest", "doc_id", "size"), originals, ["digest"], ["doc_id"]).selectExpr(
-        "a", "doc_id AS b", "size AS overlap", "size AS union_size"
-    )
-    sets = stash_as_table(hopeful.join(originals, F.col("doc_id") == F.col("a"), "left_semi").drop("digest"), "zstd")
-
-    members = _block_members(sets, similarity)
-    search = partial(_search, sets=sets, similarity=similarity, every_link=every_link)
-    findings, strays = stash_and_count(search(_home_tiles(members)), F.col("b").isNull())
+    is_original = F.col("doc_id") == F.col("a")
+    bulk = {name: F.when(is_original, F.col(name)) for name in ("rarest", "text")}
+    sorted_out = stash_as_table(look_up(hopeful, originals, ["digest"], ["doc_id"]).drop("digest").withColumns(bulk))
+    copies = sorted_out.where(~is_original).select("a", "doc_id", "size", "size").toDF(*_LINK)
+
+    members = _block_members(sorted_out.where(is_original), similarity)
+    search = partial(_search, sets=sorted_out.where(is_original), similarity=similarity, every_link=every_link)
+    findings, strays = stash_and_count(search(_home_tiles(members, similarity)), F.col("a").isNull())
     if strays:
-        findings = findings.unionByName(search(_visited_tiles(members, findings, similarity)))
-    return profiles, copies.where(F.col("a") != F.col("b")), findings.dropna().drop("block")
+        visits = _visited_tiles(members, findings.where(F.col("a").isNull()), similarity)
+        findings = findings.unionByName(search(visits))
+    return profiles, copies, findings.select(*_LINK).dropna()
 
 
 def _block_members(sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each set in each of its blocks, with its `slice` of the block's `slices`, and the block's `anchor`."""
+    """Each set in each of its blocks."""
     postings = sets.select("doc_id", "size", "commonness", "shared", F.posexplode("rarest").alias("at", "shingle"))
     lists = postings.groupBy("shingle").agg(
         F.min("doc_id").alias("block"), F.min("size").alias("least_size"), F.count("*").alias("length")
@@ -107,15 +109,7 @@ def _block_members(sets: DataFrame, similarity: Similarity) -> DataFrame:
     # If this is the rarest shingle that two sets share, they overlap at most in it and the commoner ones.
     most_overlap, percent = F.col("shared") - F.col("at"), similarity.min_percent
     can_link = (100 + percent) * most_overlap >= percent * (F.col("size") + F.col("least_size"))
-    members = stash_as_table(listed.where(can_link).select("block", "doc_id", "size", "commonness").distinct())
-
-    blocks = members.groupBy("block").agg(
-        F.count("*").alias("length"),
-        _parts(similarity).alias("slices"),
-        F.max(F.struct("commonness", "doc_id"))["doc_id"].alias("anchor"),
-    )
-    sliced = look_up(members, blocks.where(F.col("length") > 1), ["block"], ["doc_id"], "inner")
-    return sliced.withColumn("slice", F.pmod(F.xxhash64("doc_id"), "slices"))
+    return stash_as_table(listed.where(can_link).select("block", "doc_id", "size", "commonness").distinct())
 
 
 def _parts(similarity: Similarity) -> Column:
@@ -127,31 +121,39 @@ def _each_of(count: str) -> Column:
     return F.sequence(F.lit(0).cast("long"), F.col(count) - 1)
 
 
-def _home_tiles(members: DataFrame) -> DataFrame:
-    """A tile for each slice: its members and the anchor."""
+def _home_slice() -> Column:
+    return F.pmod(F.xxhash64("doc_id"), "slices")
+
+
+def _home_tiles(members: DataFrame, similarity: Similarity) -> DataFrame:
+    """A tile for each of a block's `slices`: its members and the anchor."""
+    blocks = members.groupBy("block").agg(
+        F.count("*").alias("length"),
+        _parts(similarity).alias("slices"),
+        F.max(F.struct("commonness", "doc_id"))["doc_id"].alias("anchor"),
+    )
+    members = look_up(members, blocks.where(F.col("length") > 1), ["block"], ["doc_id"], "inner")
     is_anchor = F.col("doc_id") == F.col("anchor")
-    tiles = F.when(is_anchor, _each_of("slices")).otherwise(F.array("slice"))
+    tiles = F.when(is_anchor, _each_of("slices")).otherwise(F.array(_home_slice()))
     role = F.when(is_anchor, _ANCHOR).otherwise(_RESIDENT)
-    return members.select("block", "doc_id", "slices", role.alias("role"), F.explode(tiles).alias("tile"))
+    return members.select("block", "doc_id", "size", "slices", role.alias("role"), F.explode(tiles).alias("tile"))
 
 
-def _visited_tiles(members: DataFrame, findings: DataFrame, similarity: Similarity) -> DataFrame:
+def _visited_tiles(members: DataFrame, strays: DataFrame, similarity: Similarity) -> DataFrame:
     """A tile for each slice and each party of strays: the slice's members, and the strays that live elsewhere."""
-    unconnected = findings.where(F.col("b").isNull()).select("block", F.col("a").alias("doc_id"))
-    members = members.where((F.col("slices") > 1) & (F.col("doc_id") != F.col("anchor")))
-    members = stash_as_table(members.join(unconnected.withColumn("is_stray", F.lit(True)), ["block", "doc_id"], "left"))
-    parties = stash_as_table(members.where("is_stray").groupBy("block").agg(_parts(similarity).alias("parties")))
-    members = members.join(parties, "block")
-    residents = members.withColumn("party", F.explode(_each_of("parties"))).withColumn("role", F.lit(_RESIDENT))
-    strays = members.where("is_stray").withColumn("party", F.pmod(F.hash("doc_id"), "parties"))
-    visits = strays.withColumn("slice", F.explode(F.array_except(_each_of("slices"), F.array("slice"))))
-    tile = F.col("party") * F.col("slices") + F.col("slice")
-    both = residents.unionByName(visits.withColumn("role", F.lit(_VISITOR)))
-    return both.select("block", "doc_id", "slices", "role", tile.alias("tile"))
+    parties = stash_as_table(strays.groupBy("block", "slices").agg(_parts(similarity).alias("parties")))
+    residents = members.join(parties, "block").withColumn("party", F.explode(_each_of("parties")))
+    residents = residents.withColumns({"slice": _home_slice(), "role": F.lit(_RESIDENT)})
+    elsewhere = F.array_except(_each_of("slices"), F.array("tile"))
+    visitors = strays.join(parties.drop("slices"), "block").withColumn("slice", F.explode(elsewhere))
+    visitors = visitors.withColumns({"party": F.pmod(F.hash("doc_id"), "parties"), "role": F.lit(_VISITOR)})
+    columns = "block", "doc_id", "size", "slices", "role", F.expr("party * slices + slice AS tile")
+    return residents.select(*columns).union(visitors.select(*columns))
 
 
 def _search(tiles: DataFrame, sets: DataFrame, similarity: Similarity, every_link: bool) -> DataFrame:
-    """The links found in each tile, and each stray as a row with only `block` and `a`."""
+    """A row for each link found in a tile, and one for each stray. Either kind leaves the other's columns null."""
+    schema = pa.schema(dict.fromkeys((*_LINK, *_STRAY), pa.int64()))
 
     def members(batches: Batches) -> Iterator[dict]:
         for batch in batches:
@@ -163,14 +165,14 @@ def _search(tiles: DataFrame, sets: DataFrame, similarity: Similarity, every_lin
         by_tile = (list(tile) for _, tile in groupby(members(batches), itemgetter("block", "tile")))
         findings = (row for tile in by_tile for row in _search_tile(tile, similarity.min_percent, every_link))
         for rows in batched(findings, 10_000):
-            yield pa.record_batch([pa.array(column, pa.int64()) for column in zip(*rows)], names=_FINDINGS)
+            yield pa.RecordBatch.from_pylist(rows, schema)
 
     with_texts = tiles.join(sets.select("doc_id", "text"), "doc_id").repartition("block", "tile")
     in_order = with_texts.sortWithinPartitions("block", "tile", "role", "doc_id")
-    return map_batches(in_order, task, ", ".join(f"{name} bigint" for name in _FINDINGS))
+    return map_batches(in_order, task, ", ".join(f"{name} bigint" for name in schema.names))
 
 
-def _search_tile(tile: list[dict], min_percent: int, every_link: bool) -> Iterator[tuple]:
+def _search_tile(tile: list[dict], min_percent: int, every_link: bool) -> Iterator[dict]:
     residents = sum(member["role"] != _VISITOR for member in tile)
     is_home = tile[0]["role"] == _ANCHOR
     if not residents:
@@ -186,9 +188,8 @@ def _search_tile(tile: list[dict], min_percent: int, every_link: bool) -> Iterat
         for other, overlap in index.search(query, needed, eligible):
             if groups[other] != groups[asker]:
                 ends = sorted((tile[asker]["doc_id"], tile[other]["doc_id"]))
-                yield tile[0]["block"], *ends, overlap, len(query) + index.sizes[other] - overlap
+                yield dict(zip(_LINK, (*ends, overlap, len(query) + index.sizes[other] - overlap)))
                 if not every_link:
                     groups[groups == groups[other]] = groups[asker]
     if is_home and tile[0]["slices"] > 1:
-        for stray in np.flatnonzero(groups != groups[0]):
-            yield tile[0]["block"], tile[stray]["doc_id"], None, None, None
+        yield from ({name: tile[stray][name] for name in _STRAY} for stray in np.flatnonzero(groups != groups[0]))
