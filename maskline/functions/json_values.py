@@ -22,9 +22,11 @@ from maskline.functions.evaluation import bind
 _MARK = " "
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
-# The text up to the next number that is not a plain integer, then its whole part, trimmed fraction and exponent.
+# What holds no fraction: a simple string with the signs after it, any other sign, an integer, or any string.
+_NO_FRACTION = r'"[^"]*(?<!\\)"[ ,:]*|[^"\d-]|(?:-?[1-9]\d*+|0)(?![.eE\d])|"(?:[^"\\]++|\\.)*+"'
+# The text up to the next other number, then that number's whole part, trimmed fraction and exponent.
 _UP_TO_FRACTION = (
-    r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"\d-]++|(?:-?[1-9]\d*+|0)(?![.eE\d]))*+)'
+    rf"\G((?:{_NO_FRACTION})*+)"
     r"(-?(?:[1-9]\d*+|0))(?:(\.\d(?:0*+[1-9])*+)0*+)?([eE][+-]?\d++)?(?=\s*+[,\]}])"
 )
 

@@ -4,10 +4,10 @@ import json
 from collections.abc import Sequence
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
-from maskline.operators.sizing import shuffle_width
+from maskline.operators.sizing import shuffle_partitions, shuffle_width
 from maskline.operators.skew import hot_keys, join_null_safe, key_hash
 from maskline.sources.scratch import stash
 
@@ -21,19 +21,23 @@ def number_rows(rows: DataFrame, order: Sequence[str], name: str, start: int = 1
     an executor is lost, and each is then shifted by the sizes of those before it: one number per task.
     """
     place_in_slice = F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("long"), 33)
+    slices, seen = shuffle_partitions(rows), Observation()
+    # With room to spare for every slice, the sketch counts exactly, which saves a pass over the checkpoint.
+    sizes = F.call_function("approx_top_k", F.col(_SLICE), F.lit(slices), F.lit(2 * slices + 8)).alias("sizes")
     sliced = stash(
         rows.repartitionByRange(*order)
         .sortWithinPartitions(*order)
         .withColumns({_SLICE: F.spark_partition_id(), name: place_in_slice})
+        .observe(seen, sizes)
     )
-    return _shifted(sliced, F.count("*"), name, F.col(name) + start)
+    return _shifted(sliced, dict(seen.get["sizes"]), name, F.col(name) + start)
 
 
 def running_total(rows: DataFrame, order: Sequence[str], amount: str, name: str) -> DataFrame:
     """Give each row the sum of `amount` over all rows before it, range by range as in `number_rows`."""
     sliced = stash(rows.repartitionByRange(*order).withColumn(_SLICE, F.spark_partition_id()))
     before_in_slice = F.sum(amount).over(Window.partitionBy(_SLICE).orderBy(*order)) - F.col(amount)
-    return _shifted(sliced, F.sum(amount), name, before_in_slice)
+    return _shifted(sliced, dict(sliced.groupBy(_SLICE).sum(amount).collect()), name, before_in_slice)
 
 
 def walk_groups(rows: DataFrame, group: Sequence[str], order: Sequence[str], carry: Sequence[str] = ()) -> DataFrame:
@@ -69,9 +73,8 @@ def walk_groups(rows: DataFrame, group: Sequence[str], order: Sequence[str], car
     return sliced.withColumns(added).drop(_SLICE, "_beyond")
 
 
-def _shifted(sliced: DataFrame, slice_size: Column, name: str, in_slice: Column) -> DataFrame:
+def _shifted(sliced: DataFrame, sizes: dict[int, int], name: str, in_slice: Column) -> DataFrame:
     """Set column `name` to `in_slice` plus the sizes of all earlier slices."""
-    sizes = dict(sliced.groupBy(_SLICE).agg(slice_size).collect())
     offsets = accumulate((sizes.get(number, 0) for number in range(max(sizes, default=0))), initial=0)
     offset = F.from_json(F.lit(json.dumps(list(offsets))), "array<bigint>")[F.col(_SLICE)]
     return sliced.withColumn(name, in_slice + offset).drop(_SLICE)

@@ -1,7 +1,7 @@
 """The rules that a decoded record must pass. Each rule is true or false, never null."""
 
 from collections.abc import Mapping, Sequence
-from functools import reduce
+from functools import cache, reduce
 from operator import and_, or_
 
 from pyspark.sql import Column, DataFrame
@@ -43,15 +43,22 @@ def cleaning_failures() -> dict[str, Column]:
 
 def validate(decoded: DataFrame, failures: Mapping[str, Column] | None = None) -> DataFrame:
     """Add `verdict`: the first of `failures`, by default `validation_failures`, that applies, or else 'valid'."""
-    reasons = (F.when(failed, reason) for reason, failed in (failures or validation_failures()).items())
-    return decoded.withColumn("verdict", once(F.coalesce(*reasons, F.lit(VALID))))
+    return decoded.withColumn("verdict", _verdict(failures or validation_failures()))
 
 
 def judge(decoded: DataFrame) -> DataFrame:
     """Like `validate`, but a valid record that cannot be cleaned gets the verdict 'malformed'."""
-    malformed = reduce(or_, cleaning_failures().values())
-    return validate(decoded, {**validation_failures(), MALFORMED: malformed})
+    return decoded.withColumn("verdict", _load_verdict())
 
 
 def is_valid() -> Column:
     return F.col("verdict") == VALID
+
+
+def _verdict(failures: Mapping[str, Column]) -> Column:
+    return once(F.coalesce(*(F.when(failed, reason) for reason, failed in failures.items()), F.lit(VALID)))
+
+
+@cache
+def _load_verdict() -> Column:
+    return _verdict({**validation_failures(), MALFORMED: reduce(or_, cleaning_failures().values())})

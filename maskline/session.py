@@ -14,6 +14,8 @@ DEFAULT_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # A job runs more than the default hundred generated classes, and a stream runs them again for every batch.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Every job, and every adaptive step of it, would otherwise print its whole plan for a web page that is off.
+    "spark.sql.ui.explainMode": "simple",
     # Recording the Python call site of every expression triples the time it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

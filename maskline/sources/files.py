@@ -2,17 +2,26 @@
 
 import uuid
 from contextlib import closing
+from functools import cache
 
+from pyspark import SparkContext
 from pyspark.sql import SparkSession
 
 
+@cache
+def _hadoop(context: SparkContext) -> tuple:
+    """The class of paths and the settings. Looking a class up takes a call to the JVM for each part of its name."""
+    return context._jvm.org.apache.hadoop.fs.Path, context._jsc.hadoopConfiguration()
+
+
 class SharedPath:
     """A file or folder on the cluster's storage, reached through the session's Hadoop settings."""
 
     def __init__(self, spark: SparkSession, location: str):
+        path_class, settings = _hadoop(spark.sparkContext)
         self._spark = spark
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(location)
-        self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._path = path_class(location)
+        self._fs = self._path.getFileSystem(settings)
 
     def exists(self) -> bool:
         return self._fs.exists(self._path)

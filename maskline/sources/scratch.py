@@ -19,6 +19,9 @@ from maskline.sources.files import SharedPath
 # Writers and readers hold a whole row group in memory.
 _ROW_GROUP_BYTES = 16 * 1024 * 1024
 
+# Nobody waits for a marker file in a folder that is only ever named once it is complete.
+NO_SUCCESS_FILE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+
 _own_folders: set[str] = set()
 
 
@@ -103,7 +106,8 @@ def stash_and_count(rows: DataFrame, condition: Column) -> tuple[DataFrame, int]
 
 
 def _written(rows: DataFrame, folder: str, compression: str) -> DataFrame:
-    rows.write.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(folder, compression=compression)
+    writer = rows.write.options(**NO_SUCCESS_FILE).option("parquet.block.size", _ROW_GROUP_BYTES)
+    writer.parquet(folder, compression=compression)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 

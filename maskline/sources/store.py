@@ -23,7 +23,7 @@ from pyspark.sql.types import StructType
 
 from maskline.operators.ranking import first_rows
 from maskline.sources.files import SharedPath
-from maskline.sources.scratch import discard, move_own, own_folder
+from maskline.sources.scratch import NO_SUCCESS_FILE, discard, move_own, own_folder
 
 _VERSION = "store_version"
 _STAGED, _REPLACED = "_staged", "_replaced"
@@ -156,7 +156,8 @@ class Store:
         if earlier and rows.columns != StructType.fromJson(self._entry(name)["schema"]).names:
             raise ValueError(f"The table {name!r} at {self.location} does not have the columns {rows.columns}")
         version = self._new_version(name, len(earlier))
-        rows.write.options(**options).parquet(self._folder(name, version), partitionBy=list(partition_by))
+        writer = rows.write.options(**NO_SUCCESS_FILE, **options)
+        writer.parquet(self._folder(name, version), partitionBy=list(partition_by))
         self._entries[name] = {"versions": [*earlier, version], "key": list(key), "schema": rows.schema.jsonValue()}
 
     def _entry(self, name: str) -> dict:

@@ -20,7 +20,6 @@ def spark():
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
         "spark.driver.extraJavaOptions": JAVA_OPTIONS,
-        "spark.sql.ui.explainMode": "simple",
         "spark.ui.showConsoleProgress": "false",
         # Days and hours must come out in UTC even in a zone that is off by a fraction of an hour.
         "spark.sql.session.timeZone": "Asia/Kathmandu",
