@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from maskline.llm.documents import texts_of
+from maskline.operators.sizing import shuffle_partitions
 from maskline.operators.skew import hot_keys, piece_count
 from maskline.sources.scratch import stash_as_table
 
@@ -92,7 +93,7 @@ def _with_slices(occurrences: DataFrame, min_documents: int) -> DataFrame:
     Every slice is given the key's first `min_documents` documents, as rows without a position. They are all that
     the decision depends on.
     """
-    hot = hot_keys(occurrences, _KEY)
+    hot = hot_keys(occurrences, _KEY, shuffle_partitions(occurrences))
     slices = piece_count(hot, _KEY)
     sliced = occurrences.withColumn("slice", F.pmod(F.xxhash64("doc_id", "position"), slices))
     if not hot:
