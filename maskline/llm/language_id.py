@@ -56,7 +56,8 @@ class _Features(NamedTuple):
 def train_language_id(docs: DataFrame, max_documents: int = 4_000, max_bytes: int = 6_000_000) -> LanguageTagger:
     """Learn from a sample of the documents whose `lang` is not null, about equally many for each language.
 
-    The sample holds at most `max_documents` whole texts and `max_bytes` bytes. Texts without a letter teach nothing.
+    The sample holds at most `max_documents` whole texts and `max_bytes` bytes. Texts without a letter teach nothing,
+    and more than 256 languages are an error.
     """
     labels = docs.select("doc_id", F.col("lang").cast("string").alias("label"))
     sample = draw_sample(texts_of(docs), max_documents, max_bytes, labels).toArrow().sort_by("draw")
