@@ -1,4 +1,7 @@
-"""People, as clusters of typed records that share emails and phones."""
+"""People, as clusters of typed records that share emails and phones.
+
+The small side of every join here is a stored table, which lets adaptive execution split a hot contact or cluster.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -6,8 +9,7 @@ from pyspark.sql import functions as F
 from maskline.functions.text import digits, usable_email
 from maskline.linkage.components import connected_components
 from maskline.operators.masking import typed_attributes
-from maskline.operators.skew import look_up
-from maskline.sources.scratch import stash
+from maskline.sources.scratch import stash, stash_as_table
 
 MIN_PHONE_DIGITS = 7
 
@@ -26,23 +28,23 @@ def assign_clusters(typed: DataFrame) -> DataFrame:
         F.min("seq").alias("anchor"), F.max("seq").alias("last"), F.count_distinct("birthday").alias("birthdays")
     )
     is_link = (F.col("birthdays") <= MAX_BIRTHDAYS_PER_CONTACT) & (F.col("anchor") < F.col("last"))
-    links = contacts.where(is_link).select("contact", "anchor")
+    links = stash_as_table(contacts.where(is_link).select("contact", "anchor"))
 
     # Records hang on the first record of each of their contacts. Only those with two different anchors make an
     # edge, so the graph is far smaller than the table.
-    anchored = look_up(uses, links, ["contact"], spread_by=["seq"], how="inner").select("seq", "anchor")
+    anchored = uses.join(links, "contact").select("seq", "anchor")
     records = anchored.unionByName(typed.select("seq"), allowMissingColumns=True).groupBy("seq")
     records = stash(records.agg(F.coalesce(F.min("anchor"), "seq").alias("node"), F.max("anchor").alias("other")))
     roots = connected_components(records.select(F.col("node").alias("a"), F.col("other").alias("b")))
-    rooted = look_up(records, roots, ["node"], spread_by=["seq"])
-    return rooted.select("seq", F.coalesce("root", "node").alias("cluster_id"))
+    return records.join(roots, "node", "left").select("seq", F.coalesce("root", "node").alias("cluster_id"))
 
 
 def with_cluster_sizes(clusters: DataFrame) -> DataFrame:
     """Add `cluster_size` to the result of `assign_clusters`."""
     clusters = stash(clusters)
     sizes = clusters.groupBy("cluster_id").agg(F.count("*").alias("cluster_size"))
-    return look_up(clusters, sizes, ["cluster_id"], spread_by=["seq"])
+    sized = clusters.join(stash_as_table(sizes.where(F.col("cluster_size") > 1)), "cluster_id", "left")
+    return sized.select(*clusters.columns, F.coalesce("cluster_size", F.lit(1)).alias("cluster_size"))
 
 
 def golden_records(typed: DataFrame, year: int) -> DataFrame:

@@ -11,17 +11,16 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     Each pass hangs every node under its least smaller neighbour and collapses the trees that this forms. The
     nodes at least halve every two passes, and a tree of depth d is flattened in log(d) steps, so a long chain
-    takes a few more steps, not one per link. No component is ever gathered in one task.
+    takes a few more steps, not one per link. No component is ever gathered in one task. `edges` are read twice.
     """
-    edges = stash_as_table(_descending(edges))
-    roots = None
+    edges, roots = _descending(edges), None
     while True:
         trees = _flatten(edges.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("root")))
         roots = trees if roots is None else _follow(roots, "root", trees).unionByName(trees)
         between_trees = _descending(_follow(_follow(edges, "a", trees), "b", trees)).distinct()
         edges, remaining = stash_and_count(between_trees, F.lit(True))
         if not remaining:
-            return roots
+            return roots.select("node", "root")
 
 
 def _descending(edges: DataFrame) -> DataFrame:

@@ -66,7 +66,7 @@ def train(compared: DataFrame, location: str) -> Store:
     if not examples.isEmpty():
         vectors = VectorAssembler(inputCols=names, outputCol="features").transform(examples)
         # This solver takes Newton steps, so it needs a few passes over the pairs where a gradient method needs dozens.
-        learner = GeneralizedLinearRegression(family="binomial", regParam=0.01, maxIter=100, tol=0.01)
+        learner = GeneralizedLinearRegression(family="binomial", regParam=0.01, maxIter=20, tol=0.01)
         fit = learner.fit(vectors)
         if fit.summary.numIterations >= learner.getMaxIter():
             logger.warning("The matcher has not converged in %d passes over the pairs", learner.getMaxIter())
