@@ -96,7 +96,7 @@ def _run(spark: SparkSession, arguments: Arguments) -> None:
 def _append(spark: SparkSession, arguments: Arguments) -> None:
     """Append the people whom no earlier interval has stored."""
     raw = spark.read.parquet(arguments.records)
-    incremental.append_new_people(raw, arguments.table, arguments.year, arguments.load_no, arguments.rejects_to)
+    incremental.append_new_people(raw, arguments.table, arguments.year, arguments.load_no, arguments.rejects)
 
 
 def _replay(spark: SparkSession, arguments: Arguments) -> None:
@@ -121,7 +121,7 @@ def _land(spark: SparkSession, arguments: Arguments) -> None:
 def _erase(spark: SparkSession, arguments: Arguments) -> None:
     """Erase the requested people from the landed records and from a table that `append` has loaded."""
     requests = spark.read.parquet(arguments.requests)
-    receipts = erasure.erase(requests, arguments.landed, arguments.table, arguments.output)
+    receipts = erasure.erase(requests, arguments.landed, arguments.table, arguments.output, arguments.rejects)
     receipts.read("receipt").groupBy("status").count().show()
 
 
@@ -233,7 +233,7 @@ def _options() -> dict[str, dict]:
         "year": {"type": int, "default": now.year, "help": "the year in which ages are taken"},
         "load-id": {"default": None, "help": "a name for this load; repeating the last one changes nothing"},
         "load-no": {"type": int, "help": "the number of this interval"},
-        "rejects-to": {"default": None, "help": "a quarantine for the rejected records, which are not masked"},
+        "rejects": {"default": None, "help": "a quarantine for the rejected records, which are not masked"},
         "repairs": {"type": Path, "default": None, "help": "a JSON list of objects with field, pattern, replacement"},
         "max-dropped-percent": {"type": int, "default": gate.Limits.max_dropped_percent, "help": "of a load's records"},
         "min-size-percent": {"type": int, "default": gate.Limits.min_size_percent, "help": "of the table's rows"},
@@ -272,11 +272,11 @@ def _parser() -> argparse.ArgumentParser:
         "fetch": (_fetch, ["url", *fetching]),
         "load": (_load, loading),
         "report": (_report, [("table", "catalog-table", "jdbc-url"), "jdbc-table", *asking]),
-        "append": (_append, ["records", "table", "year", "load-no", "rejects-to"]),
+        "append": (_append, ["records", "table", "year", "load-no", "rejects"]),
         "replay": (_replay, ["table", "quarantine", "year", "load-no", "repairs"]),
         "gate": (_gate, ["records", "table", "year", "max-dropped-percent", "min-size-percent"]),
         "land": (_land, ["records", "landed"]),
-        "erase": (_erase, ["requests", "landed", "table", "output"]),
+        "erase": (_erase, ["requests", "landed", "table", "output", "rejects"]),
         "merge": (_merge, ["records", "table", "year"]),
         "upsert": (_upsert, ["typed", "table", "year", "batch-name"]),
         "backfill": (_backfill, ["records", "year", "day", *asking]),

@@ -27,28 +27,29 @@ def land_records(raw: DataFrame, landing: str) -> Store:
     return store
 
 
-def erase(requests: DataFrame, landing: str, table: str, receipt: str) -> Store:
+def erase(requests: DataFrame, landing: str, table: str, receipt: str, quarantine: str | None = None) -> Store:
     """Erase each `email` in `requests` from the landed records, and from the table that was loaded from them.
 
     The table must be loaded in intervals, so that its rows know their `seq`. An email whose records have more than
     five birthdays is a placeholder that strangers share, and nothing of it goes. `receipt` is this erasure's own
     folder; its table `receipt` has a row per requested email, which it names by digest only.
 
-    Both tables are written anew. Their replaced files are deleted if this run has written them. Older ones are
-    listed in the receipt's fact `left_to_delete`, and the erasure is complete once their owner has deleted those.
+    The tables, and the loads' `quarantine` if they kept one, are written anew. Replaced files are deleted if this
+    run has written them. Older ones are listed in the receipt's fact `left_to_delete`, and the erasure is complete
+    once their owner has deleted those.
     """
     spark = requests.sparkSession
-    landed, stored, receipts = (Store(spark, location) for location in (landing, table, receipt))
+    receipts = Store(spark, receipt)
     if "plan" not in receipts:
-        _plan(requests, landed.read("records"), stored.read("persons"), receipts)
-    plan = receipts.read("plan")
-    for name in ("persons", "identities"):
-        stored.replace(name, _without(stored.read(name), plan, "id"))
-    stored.commit()
-    landed.replace("records", _without(landed.read("records"), plan, "seq"))
-    landed.commit()
-
-    left_to_delete = [*landed.unused_folders(), *stored.unused_folders()]
+        _plan(requests, Store(spark, landing).read("records"), Store(spark, table).read("persons"), receipts)
+    targets = [(table, ["persons", "identities"], "id"), (landing, ["records"], "seq")]
+    left_to_delete = []
+    for location, names, key in [*targets, (quarantine, ["rejects"], "seq")] if quarantine else targets:
+        store = Store(spark, location)
+        for name in names:
+            store.replace(name, _without(store.read(name), receipts.read("plan"), key))
+        store.commit()
+        left_to_delete += store.unused_folders()
     receipts.commit(left_to_delete=left_to_delete)
     if left_to_delete:
         logger.warning("These folders of earlier runs still hold erased people: %s", ", ".join(left_to_delete))

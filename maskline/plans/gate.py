@@ -48,11 +48,10 @@ def gated_refresh(raw: DataFrame, table: str, year: int, limits: Limits = Limits
     once, and only the last good day is written.
     """
     spark, store = raw.sparkSession, Store(raw.sparkSession, table)
-    if "identities" in store:
-        raise ValueError(f"{table} is loaded in intervals, and a refresh would leave its identities behind")
+    history = store.read("decisions") if "decisions" in store else spark.createDataFrame([], _DECISIONS).limit(0)
     dated, live_day = raw.withColumn("fetch_day", utc_day(F.col("fetched_at"))), None
     live_rows = store.read("persons").count() if "persons" in store else 0
-    if "decisions" in store and (latest := store.read("decisions").orderBy(F.desc("fetch_day")).first()):
+    if latest := history.orderBy(F.desc("fetch_day")).first():
         next_midnight = F.timestamp_seconds((F.unix_date(F.lit(latest.fetch_day)).cast("long") + 1) * 86_400)
         dated, live_day = dated.where(F.col("fetched_at") >= next_midnight), latest.live_day
 
@@ -72,7 +71,8 @@ def gated_refresh(raw: DataFrame, table: str, year: int, limits: Limits = Limits
         added = live_rows if live_day != earlier_day else 0
         if live_day != earlier_day or "persons" not in store:
             chosen = people.where((F.col("fetch_day") == live_day) & F.col("identity").isNotNull()).drop("identity")
+            store.start_over()
             store.replace("persons", as_person_rows(number_rows(chosen, ["seq"], "id", last_id(store) + 1), ["id"]))
-    store.append("decisions", spark.createDataFrame(decisions, _DECISIONS).repartition(1))
+    store.replace("decisions", history.union(spark.createDataFrame(decisions, _DECISIONS)).repartition(1))
     store.commit(last_id=last_id(store) + added, load_id=None)
     return store

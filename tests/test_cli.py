@@ -74,13 +74,14 @@ def test_a_merged_table_can_be_reported_on_from_a_database_and_the_catalog(spark
 
 
 def test_landed_records_can_be_appended_repaired_and_erased(spark, command, tmp_path):
-    raw_frame(spark, [person(), person(email="bo(at)mail.example")]).write.parquet(str(tmp_path / "raw"))
+    raw_frame(spark, [person(), person(email="bo(at)mail.example"), person(phone=5)]).write.parquet(f"{tmp_path}/raw")
     typed_frame(spark, [person()]).write.parquet(str(tmp_path / "requests"))
     (tmp_path / "repairs.json").write_text(json.dumps([{"field": "email", "pattern": "[(]at[)]", "replacement": "@"}]))
     command("land --records @raw --landed @landed")
-    command("append --records @landed/records --table @persons --load-no 1 --rejects-to @bad")
+    command("append --records @landed/records --table @persons --load-no 1 --rejects @bad")
     command("replay --table @persons --quarantine @bad --load-no 2 --repairs @repairs.json")
-    command("erase --requests @requests --landed @landed --table @persons --output @receipt")
+    command("erase --requests @requests --landed @landed --table @persons --output @receipt --rejects @bad")
+    assert Store(spark, str(tmp_path / "bad")).read("rejects").isEmpty()
     assert rows_of(load.read_persons(spark, str(tmp_path / "persons")), "id", "seq") == [(2, 1)]
 
 
