@@ -5,6 +5,8 @@ tables `labels` and `benchmark`. All but the last return the columns that they w
 go at once; a null text counts as empty; and where an id repeats, a verdict against one of its rows removes them all.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,9 +14,10 @@ from maskline.llm.decontamination import find_contamination
 from maskline.llm.documents import without
 from maskline.llm.jaccard_join import drop_near_duplicates
 from maskline.llm.line_dedup import apply_bitmaps, keep_bitmaps
-from maskline.llm.packing import pack_documents
+from maskline.llm.packing import assemble_sequences, pack_documents
 from maskline.llm.queries import corpus_table, default_vocabulary
 from maskline.llm.toxicity import score_toxicity, train_toxicity
+from maskline.session import build_session
 from maskline.sources.scratch import stash_as_table
 
 
@@ -62,3 +65,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = stash_as_table(stage(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="Turn a folder's documents into packed training sequences.")
+    parser.add_argument("data", help="the folder with documents, labels and benchmark")
+    parser.add_argument("output", help="a new folder for the sequences, as Parquet")
+    arguments = parser.parse_args()
+    assemble_sequences(run(build_session(), arguments.data)).write.parquet(arguments.output)

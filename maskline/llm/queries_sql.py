@@ -44,7 +44,7 @@ reached(doc_id, other) AS (
 SELECT doc_id, size AS n_shingles, min(other) AS component_id FROM sizes JOIN reached USING (doc_id) GROUP BY ALL
 """
 
-# All columns of `language_model_scores` but the trained model's own score.
+# All columns of `language_model_scores` but the trained model's own score. DuckDB must be given a `crc32` function.
 UNIGRAM_SCORES = f"""
 WITH tokens AS (
     SELECT doc_id, crc32(doc_id::VARCHAR) % 7 = 2 AS held_out, unnest(list_append({_WORDS}, ' ')) AS token
