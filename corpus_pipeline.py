@@ -3,6 +3,7 @@
 Each stage takes a session, the documents that the stage before it kept, and the data folder, which holds the side
 tables `labels` and `benchmark`. All but the last return the columns that they were given. Rows without a `doc_id`
 go at once; a null text counts as empty; and where an id repeats, a verdict against one of its rows removes them all.
+Texts of any length are read whole, other columns may hold nulls and have any name, and an empty table stays empty.
 """
 
 import argparse

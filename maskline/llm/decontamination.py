@@ -2,6 +2,9 @@
 
 Items and documents become templates, whose windows are joined by hash. Windows that line up form a passage. It counts
 as the item if it is long enough and its slots are filled consistently: what the item repeats, the passage repeats.
+
+Rows without an id are left out, a null text counts as empty, and texts of any length are read whole. Other columns
+may have any name, and an empty table gives an empty result.
 """
 
 from dataclasses import dataclass

@@ -3,6 +3,9 @@
 A word's evidence comes from its affixes, its byte n-grams, the word itself and the lexicons that list it. Learned
 transitions say how readily a text switches language, so an ambiguous word follows its neighbours while a foreign
 phrase is still recognized. Only documents carry labels, so training splices runs of their words into mixed text.
+
+Rows without an id are left out, a null text counts as empty, and texts of any length are read whole. Other columns
+may have any name, and an empty table gives an empty result.
 """
 
 from dataclasses import dataclass

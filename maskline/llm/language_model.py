@@ -4,6 +4,9 @@ A token is predicted in three steps: its class, its leaf in that class, and the
 tokens are leaves of their own; all others share leaves by their first letters and divide them by their add-one
 counts. The first two steps are softmaxes over hashed features of the tokens before: a bigram, a trigram of leaves
 and two skip-bigrams. They start out as the unigram model, and training learns what context adds.
+
+Rows without an id are left out, a null text counts as empty, and texts of any length are read whole. Other columns
+may have any name, and an empty table gives an empty result.
 """
 
 import math

@@ -1,6 +1,9 @@
 """Removal of lines that many documents repeat, such as menus and licences, with built-in functions only.
 
 `keep_bitmaps` decides which lines stay and moves only hashes. `apply_bitmaps` cuts the texts, whenever they are needed.
+
+Rows without an id are left out, a null text counts as empty, and texts of any length are read whole. Other columns
+may have any name, and an empty table gives an empty result.
 """
 
 from pyspark.sql import Column, DataFrame, Window

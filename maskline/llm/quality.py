@@ -3,6 +3,9 @@
 A classifier judges each text alone. The scores of the other documents on the same path and host then replace the
 classifier's global prior. How far paths and hosts really differ is estimated from the corpus, and decides how many
 documents a site needs before it moves a score.
+
+Rows without an id are left out, a null text counts as empty, and texts of any length are read whole. Other columns
+may have any name, and an empty table gives an empty result.
 """
 
 import string

@@ -7,6 +7,9 @@ A store is a folder with three parts:
   of little-endian ids per document, with their index (`doc_ids`, `byte_offsets`, `token_offsets`) and the hash of
   the dictionary. Token offsets count from the start of the row's `shard`.
 - `manifest.json`, written last: the id type, the end id, the dictionary's hash and the first token of each shard.
+
+Rows without an id are left out, a null text counts as empty, and texts of any length are read whole. Other columns
+may have any name, and an empty table gives an empty result.
 """
 
 import hashlib

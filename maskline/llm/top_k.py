@@ -2,6 +2,8 @@
 
 Vectors are dealt into shards and queries into blocks, and a task searches one shard for one block. The first shard
 is searched first. A query's kth score there is a floor for its answer, and prunes the trees of all other shards.
+
+Other columns than those named are ignored, and without vectors or without queries the result is empty.
 """
 
 import heapq

@@ -3,6 +3,9 @@
 Two things keep chance from drowning the few words that make a passage toxic. Text is compressed with each word
 spelled as two eight-byte codes, for its stem and for all of it, so a dictionary cannot match stray syllables. And each
 dictionary is trained on its class's text without the words that both classes use alike, which would otherwise fill it.
+
+Rows without an id are left out, a null text counts as empty, and texts of any length are read whole. Other columns
+may have any name, and an empty table gives an empty result.
 """
 
 from collections.abc import Iterable
