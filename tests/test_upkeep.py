@@ -105,4 +105,4 @@ def test_a_stopped_erasure_is_finished_and_leaves_no_trace_in_any_file(spark, er
 def test_an_erasure_names_the_files_of_earlier_runs_that_it_may_not_delete(spark, erasable, monkeypatch):
     monkeypatch.setattr(scratch, "_own_folders", set())
     left = erasure.erase(*erasable).facts["left_to_delete"]
-    assert [spark.read.parquet(folder).count() for folder in left] == [11, 8, 8]
+    assert [spark.read.parquet(folder).count() for folder in left] == [8, 8, 11]
