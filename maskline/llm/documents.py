@@ -30,19 +30,14 @@ def map_batches(rows: DataFrame, task: Callable[[Batches], Batches], schema: str
     return rows.mapInArrow(task, schema)
 
 
-def for_joining(verdicts: DataFrame) -> DataFrame:
-    """A few small columns per document, stored so that joining them with the texts costs as little as it can.
+def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
+    """The rows of `docs` that have an id, and not one that is in `rejected`. All columns stay as they are.
 
-    If they are within the session's broadcast threshold, no text is shuffled. Otherwise, at least none is sorted.
+    If the rejected ids are within the session's broadcast threshold, no text is shuffled. Otherwise none is sorted.
     """
-    stored = stash_as_table(verdicts)
-    return stored if will_be_broadcast(stored) else stored.hint("shuffle_hash")
-
-
-def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """The rows of `docs` that have an id, and not one that is in `rejected`. All columns stay as they are."""
     with_id = docs.where(F.col("doc_id").isNotNull()).select(F.struct("*").alias("row"))
-    ids = for_joining(rejected.select("doc_id"))
+    ids = stash_as_table(rejected.select("doc_id"))
+    ids = ids if will_be_broadcast(ids) else ids.hint("shuffle_hash")
     return with_id.join(ids, F.col("row.doc_id") == F.col("doc_id"), "left_anti").select("row.*")
 
 

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from maskline.linkage.components import connected_components
 from maskline.llm.divide_skip import InvertedIndex
-from maskline.llm.documents import Batches, map_batches, texts_of
+from maskline.llm.documents import Batches, map_batches, texts_of, without
 from maskline.llm.shingles import profile_documents, shingle_sets
 from maskline.operators.skew import look_up
 from maskline.sources.scratch import stash_and_count, stash_as_table
@@ -55,7 +55,7 @@ class Similarity:
 def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """A row per `doc_id`: `n_shingles`, and as `component_id` the least id that links lead to, or its own."""
     profiles, copies, links = _join(docs, similarity, every_link=False)
-    roots = connected_components(copies.unionByName(links).select("a", "b"))
+    roots = connected_components(stash_as_table(copies.unionByName(links).select("a", "b")))
     labelled = profiles.select("doc_id", "size").join(roots, F.col("doc_id") == F.col("node"), "left")
     component = F.coalesce("root", "doc_id").alias("component_id")
     return labelled.select("doc_id", F.col("size").alias("n_shingles"), component)
@@ -74,10 +74,13 @@ def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> Dat
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """One row of `docs` for each group: that of its least id, and the one with the greatest text if the id repeats."""
     groups = near_duplicate_groups(docs, similarity)
-    staying = groups.where(F.col("doc_id") == F.col("component_id")).select("doc_id").hint("shuffle_hash")
-    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.struct("*").alias("row"))
-    kept = rows.join(staying, "doc_id", "left_semi").groupBy("doc_id")
-    return kept.agg(F.max_by("row", F.coalesce("row.text", F.lit(""))).alias("row")).select("row.*")
+    kept = without(docs, groups.where(F.col("doc_id") != F.col("component_id")))
+    repeated, count = stash_and_count(docs.groupBy("doc_id").count().dropna().where(F.col("count") > 1), F.lit(True))
+    if not count:
+        return kept
+    rivals = kept.select("doc_id", F.struct("*").alias("row")).join(repeated, "doc_id", "left_semi").groupBy("doc_id")
+    chosen = rivals.agg(F.max_by("row", F.coalesce("row.text", F.lit(""))).alias("row")).select("row.*")
+    return without(kept, repeated).union(chosen)
 
 
 def _join(docs: DataFrame, similarity: Similarity, every_link: bool) -> tuple[DataFrame, DataFrame, DataFrame]:
