@@ -45,7 +45,7 @@ class Similarity:
 
     width: int = 5
     min_percent: int = 75
-    slice_shingles: int = 100_000
+    slice_shingles: int = 25_000
 
     def __post_init__(self):
         if self.width < 1 or not 0 < self.min_percent <= 100:
