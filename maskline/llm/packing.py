@@ -18,8 +18,8 @@ from maskline.llm.documents import Batches, map_batches, texts_of
 from maskline.llm.token_ids import Encoder, Vocabulary
 from maskline.sources.scratch import stash_as_table
 
-# The pieces of one length are numbered in lanes of about this many tokens, so a common length is no hot key.
-_LANE_TOKENS = 2**18
+# The pieces of one length are numbered in lanes of about this many, so a common length is no hot key.
+_LANE_PIECES = 128
 _MOST_LANES = 2**20
 _SLOT_COLUMNS = ("length", "first_rank", "last_rank", "copies", "first_sequence", "first_offset")
 
@@ -132,7 +132,7 @@ def _cut(texts: DataFrame, vocabulary: Vocabulary, capacity: int) -> DataFrame:
 def _ranked(pieces: DataFrame, stock: Mapping[int, int]) -> DataFrame:
     """Give each piece its `rank`, from 0, among the pieces of its length."""
     lengths = range(max(stock, default=0) + 1)
-    lanes = [min(stock.get(length, 0) * length // _LANE_TOKENS + 1, _MOST_LANES) for length in lengths]
+    lanes = [min(stock.get(length, 0) // _LANE_PIECES + 1, _MOST_LANES) for length in lengths]
     lane_count = F.from_json(F.lit(json.dumps(lanes)), "array<bigint>")[F.col("length").cast("int")]
     laned = pieces.withColumn("lane", F.pmod(F.xxhash64("doc_id", "start"), lane_count))
     sizes = laned.groupBy("length", "lane").agg(F.count("*").alias("size"))

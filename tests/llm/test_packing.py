@@ -8,7 +8,7 @@ import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from maskline.llm import packing, queries
+from maskline.llm import queries
 from maskline.llm.packing import assemble_sequences, pack_documents, plan_sequences
 from tests.comparison import rows_of
 from tests.llm.corpora import ODD_ROWS, column_by_id, documents, prose, records, with_ids
@@ -43,8 +43,7 @@ def test_the_plan_stays_small_for_a_huge_stock():
     assert len(list(plan_sequences(stock, 256))) < 3 * 256
 
 
-def test_the_sequences_hold_every_id_of_every_row_once(spark, as_on_a_cluster, vocabulary, ids_of, monkeypatch):
-    monkeypatch.setattr(packing, "_LANE_TOKENS", 500)
+def test_the_sequences_hold_every_id_of_every_row_once(spark, as_on_a_cluster, vocabulary, ids_of):
     rows = [*((n, prose(n, n % 70)) for n in range(300)), *((n, "a common copy") for n in range(300, 900)), *ODD_ROWS]
     packed = pack_documents(documents(spark, rows), vocabulary, capacity=100)
     pieces, sequences = records(packed), records(assemble_sequences(packed))
