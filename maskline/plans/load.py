@@ -119,11 +119,10 @@ def load(
 
 def adopt_persons(persons: DataFrame, table: str) -> Store:
     """Start a stored table from masked rows that exist elsewhere, keeping their ids."""
-    store = Store(persons.sparkSession, table)
+    store, written = Store(persons.sparkSession, table), Observation()
     store.start_over()
-    store.replace("persons", persons)
-    greatest = store.read("persons").agg(F.max("id")).first()[0]
-    store.commit(last_id=max(greatest or 0, last_id(store)), load_id=None)
+    store.replace("persons", persons.observe(written, F.max("id").alias("greatest")))
+    store.commit(last_id=max(written.get["greatest"] or 0, last_id(store)), load_id=None)
     return store
 
 
