@@ -1,13 +1,14 @@
 """Exact top-k search over integer vectors, with a KD-tree for each shard of the table.
 
-Vectors are dealt into shards and queries into blocks, and a task searches one shard for one block. The first shard
-is searched first. A query's kth score there is a floor for its answer, and prunes the trees of all other shards.
+Vectors are dealt into shards and queries into blocks, and a task searches one shard for one block. The shards are
+searched in waves that grow eightfold. A query's kth answer so far is a floor that prunes the trees of the next wave,
+so a wave yields about seven times k rows per query, however many shards it has.
 
 Other columns than those named are ignored, and without vectors or without queries the result is empty.
 """
 
-import heapq
 import math
+from collections.abc import Iterable
 from typing import Literal
 
 import numpy as np
@@ -15,13 +16,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from maskline.llm.arrays import offsets_of, owners, places
+from maskline.llm.arrays import find, offsets_of, owners, places, run_starts
 from maskline.sources.scratch import stash_as_table
 
 Metric = Literal["inner_product", "euclidean"]
 
-_LEAF_VECTORS = 128
+_LEAF_VECTORS = 256
+_WAVE_GROWTH = 8
+# Queries walk a tree together in parties that hold at most this many bounds and scores.
+_PARTY_VALUES = 2**20
 _LOWEST, _HIGHEST = -(2**63), 2**63 - 1
+_FOUND = pa.schema(dict.fromkeys(("query_id", "vec_id", "score"), pa.int64()))
 
 
 def quantize(embeddings: DataFrame, scale: int = 1024) -> DataFrame:
@@ -54,6 +59,8 @@ def search_top_k(
     """
     if metric not in ("inner_product", "euclidean"):
         raise ValueError(f"Unknown metric: {metric}")
+    if k < 1:
+        raise ValueError("A search must ask for one vector at least.")
     vectors, queries = vectors.select("vec_id", "vector"), queries.groupBy(F.col("vec_id").alias("query_id"))
     queries = stash_as_table(queries.agg(F.max("vector").alias("vector")))
     (vector_count, vector_width), (query_count, query_width) = (
@@ -72,71 +79,137 @@ def search_top_k(
         schema = "query_id bigint, vec_id bigint, score bigint"
         return tiles.applyInArrow(lambda shard, block: _search_tile(shard, block, width, k, metric), schema)
 
-    found = search(0, 0, queries.withColumn("floor", F.lit(None).cast("long")))
-    if shards > 1:
-        found = stash_as_table(found)
-        floors = found.groupBy("query_id").agg(F.when(F.count("*") == k, F.min("score")).alias("floor"))
-        found = found.unionByName(search(1, shards - 1, queries.join(floors, "query_id", "left")))
+    unknown = F.lit(None).cast("long")
+    best, searched = _best(search(0, 0, queries.withColumns({"floor": unknown, "floor_id": unknown})), k), 1
+    while searched < shards:
+        best, reach = stash_as_table(best), min(_WAVE_GROWTH * searched, shards)
+        kth = best.where(F.col("rank") == k).selectExpr("query_id", "score AS floor", "vec_id AS floor_id")
+        found = search(searched, reach - 1, queries.join(kth, "query_id", "left"))
+        best, searched = _best(best.drop("rank").unionByName(found), k), reach
+    return best
+
+
+def _best(found: DataFrame, k: int) -> DataFrame:
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
 
 class KDTree:
-    """A node with the tight box around its points. Inner nodes split at the median of their widest dimension."""
-
-    def __init__(self, ids: np.ndarray, points: np.ndarray, leaf_size: int = _LEAF_VECTORS):
-        self.low, self.high, self.least_id = points.min(axis=0), points.max(axis=0), int(ids.min())
-        if len(ids) <= leaf_size:
-            self.children, self.ids, self.points = (), ids, points
-        else:
-            half = len(ids) // 2
-            order = np.argpartition(points[:, np.argmax(self.high - self.low)], half)
-            self.children = tuple(KDTree(ids[side], points[side], leaf_size) for side in np.split(order, [half]))
+    """A balanced tree with a tight box per node. Inner nodes split at the median of their widest dimension.
 
-    def search(self, query: np.ndarray, own_id: int, k: int, metric: Metric, floor: int | None) -> list[tuple]:
-        """Up to `k` pairs of negated score and id, best first, none of which scores below `floor`.
+    Node n has the children 2n + 1 and 2n + 2. Points are known by their row, and a tie goes to the smaller row.
+    """
 
-        Nodes are visited by the best pair that their box could hold, until that is no better than the kth found.
+    def __init__(self, points: np.ndarray, leaf_size: int = _LEAF_VECTORS):
+        self.inner_nodes = 2 ** ((len(points) - 1) // leaf_size).bit_length() - 1
+        members = [np.arange(len(points))]
+        for node in range(self.inner_nodes):
+            own, half = points[members[node]], len(members[node]) // 2
+            order = np.argpartition(own[:, np.argmax(np.ptp(own, axis=0))], half)
+            members += np.split(members[node][order], [half])
+        self.low = np.array([points[rows].min(axis=0) for rows in members])
+        self.high = np.array([points[rows].max(axis=0) for rows in members])
+        self.least_rows = np.array([rows.min() for rows in members])
+        self.leaves = [(rows, points[rows]) for rows in members[self.inner_nodes :]]
+
+    def search(
+        self, queries: np.ndarray, own_rows: np.ndarray, scores: np.ndarray, rows: np.ndarray, metric: Metric
+    ) -> None:
+        """Improve each query's best `scores` and their `rows` in place. They are in order, the best first.
+
+        In a step, every query opens the waiting node whose box could hold its best score, unless that box cannot
+        beat its kth answer. Each follows an order of its own, and those that open the same leaf share one product.
         """
-        best, kth = [], (math.inf if floor is None else -floor, math.inf)
-        waiting = [(-self._bound(query, metric), self.least_id, self)]
-        while waiting and waiting[0][:2] < kth:
-            node = heapq.heappop(waiting)[2]
-            for child in node.children:
-                heapq.heappush(waiting, (-child._bound(query, metric), child.least_id, child))
-            if not node.children:
-                scores = _scores(node.points, query, metric)
-                if scores.max() >= -kth[0]:
-                    good = (scores >= -kth[0]) & (node.ids != own_id)
-                    pairs = zip(scores[good].tolist(), node.ids[good].tolist())
-                    best = sorted([*best, *((-score, vec_id) for score, vec_id in pairs)])[:k]
-                    kth = best[-1] if len(best) == k else kth
-        return best
-
-    def _bound(self, query: np.ndarray, metric: Metric) -> int:
-        """The score of the best point anywhere in the box."""
+        waiting = np.full((len(queries), len(self.low)), -math.inf, queries.dtype)
+        askers = np.arange(len(queries))
+        waiting[:, 0] = self._bounds(np.zeros_like(askers), queries, metric)
+        while len(askers):
+            nodes = waiting[askers].argmax(axis=1)
+            bounds, waiting[askers, nodes] = waiting[askers, nodes], -math.inf
+            goes_on = (bounds > -math.inf) & (bounds >= scores[askers, -1])
+            opens = goes_on & _beats(bounds, self.least_rows[nodes], scores[askers, -1], rows[askers, -1])
+            forks, ends = opens & (nodes < self.inner_nodes), opens & (nodes >= self.inner_nodes)
+            for children in (2 * nodes[forks] + 1, 2 * nodes[forks] + 2):
+                waiting[askers[forks], children] = self._bounds(children, queries[askers[forks]], metric)
+            if ends.any():
+                visits = _grouped(askers[ends], by=nodes[ends] - self.inner_nodes)
+                found = [self._scan(leaf, some, queries, own_rows, scores, metric) for leaf, some in visits]
+                _merge(scores, rows, *map(np.concatenate, zip(*found)))
+            askers = askers[goes_on]
+
+    def _bounds(self, nodes: np.ndarray, queries: np.ndarray, metric: Metric) -> np.ndarray:
+        """For each query, the score of the best point anywhere in its node's box."""
         if metric == "euclidean":
-            return int(_scores(np.clip(query, self.low, self.high)[None], query, metric)[0])
-        return int(_scores(np.where(query > 0, self.high, self.low)[None], query, metric)[0])
+            return _held(-((np.clip(queries, self.low[nodes], self.high[nodes]) - queries) ** 2).sum(axis=1))
+        return _held(np.maximum(self.low[nodes] * queries, self.high[nodes] * queries).sum(axis=1))
+
+    def _scan(
+        self, leaf: int, askers: np.ndarray, queries: np.ndarray, own_rows: np.ndarray, best: np.ndarray, metric: Metric
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The asker, score and row of each point of a leaf that may be among that asker's `best`."""
+        (rows, points), k = self.leaves[leaf], best.shape[1]
+        scores, least = _scores(queries[askers], points, metric), best[askers, -1]
+        # One more than k points are let through, since one of them may be the query's own.
+        crowded = np.count_nonzero(scores >= least[:, None], axis=1) > k + 1
+        if crowded.any():
+            least[crowded] = np.partition(scores[crowded], -k - 1, axis=1)[:, -k - 1]
+        who, at = np.nonzero(scores >= least[:, None])
+        is_other = rows[at] != own_rows[askers[who]]
+        return askers[who][is_other], scores[who, at][is_other], rows[at][is_other]
+
+
+def _scores(queries: np.ndarray, points: np.ndarray, metric: Metric) -> np.ndarray:
+    products = queries @ points.T
+    if metric == "euclidean":
+        return _held(2 * products - (queries**2).sum(axis=1)[:, None] - (points**2).sum(axis=1))
+    return _held(products)
+
+
+def _held(scores: np.ndarray) -> np.ndarray:
+    return scores.clip(_LOWEST, _HIGHEST) if scores.dtype == object else scores
 
 
-def _scores(points: np.ndarray, query: np.ndarray, metric: Metric) -> np.ndarray:
-    scores = -((points - query) ** 2).sum(axis=1) if metric == "euclidean" else points @ query
-    return scores.clip(_LOWEST, _HIGHEST) if scores.dtype == object else scores
+def _beats(scores: np.ndarray, rows: np.ndarray, other_scores: np.ndarray, other_rows: np.ndarray) -> np.ndarray:
+    return (scores > other_scores) | ((scores == other_scores) & (rows < other_rows))
+
+
+def _grouped(values: np.ndarray, by: np.ndarray) -> Iterable[tuple[int, np.ndarray]]:
+    order = np.argsort(by)
+    starts = np.flatnonzero(run_starts(by[order]))
+    return zip(by[order[starts]], np.split(values[order], starts[1:]))
+
+
+def _merge(scores: np.ndarray, rows: np.ndarray, askers: np.ndarray, new_scores: np.ndarray, new_rows: np.ndarray):
+    """Keep the best of each asker's old and new answers."""
+    changed, k = np.unique(askers), scores.shape[1]
+    askers = np.append(np.repeat(changed, k), askers)
+    all_scores, all_rows = np.append(scores[changed], new_scores), np.append(rows[changed], new_rows)
+    order = np.lexsort((all_rows, -all_scores, askers))
+    kept = order[np.flatnonzero(run_starts(askers[order]))[:, None] + np.arange(k)]
+    scores[changed], rows[changed] = all_scores[kept], all_rows[kept]
 
 
 def _search_tile(shard: pa.Table, block: pa.Table, width: int, k: int, metric: Metric) -> pa.Table:
-    found = []
-    if len(shard) and len(block):
-        shard = _one_per_id(shard)
-        points, queries = _matrix(shard["vector"], width), _matrix(block["vector"], width)
-        if 4 * width * max(np.abs(side.astype(float)).max() for side in (points, queries)) ** 2 > _HIGHEST / 2:
-            # Sums could overflow 64 bits on the way, which Python's integers do not.
-            points, queries = points.astype(object), queries.astype(object)
-        tree = KDTree(shard["vec_id"].to_numpy(), points)
-        for query_id, query, floor in zip(block["query_id"].to_pylist(), queries, block["floor"].to_pylist()):
-            found += [(query_id, vec_id, -cost) for cost, vec_id in tree.search(query, query_id, k, metric, floor)]
-    return pa.table(dict(zip(("query_id", "vec_id", "score"), np.array(found, np.int64).reshape(-1, 3).T)))
+    """For each query of the block, up to `k` vectors of the shard that beat its floor."""
+    if not len(shard) or not len(block):
+        return _FOUND.empty_table()
+    shard = _one_per_id(shard).sort_by("vec_id")
+    ids, query_ids = shard["vec_id"].to_numpy(), block["query_id"].to_numpy()
+    points, queries = _matrix(shard["vector"], width), _matrix(block["vector"], width)
+    # Doubles multiply fastest, and are exact while every sum stays below 2^53. Beyond that, Python's integers are.
+    largest = max(np.abs(side.astype(float)).max() for side in (points, queries))
+    number = float if 4 * width * largest**2 < 2**52 else object
+    tree, queries = KDTree(points.astype(number)), queries.astype(number)
+
+    floors = np.array([[-math.inf if floor is None else floor] for floor in block["floor"].to_pylist()], number)
+    floor_rows = np.searchsorted(ids, block["floor_id"].fill_null(_LOWEST).to_numpy())[:, None]
+    scores, rows = floors.repeat(k, axis=1), floor_rows.repeat(k, axis=1)
+    own_rows = find(ids, np.arange(len(ids)), query_ids, -1)
+    party_size = _PARTY_VALUES // (len(tree.low) + _LEAF_VECTORS) + 1
+    for party in (slice(start, start + party_size) for start in range(0, len(queries), party_size)):
+        tree.search(queries[party], own_rows[party], scores[party], rows[party], metric)
+    who, at = np.nonzero(_beats(scores, rows, floors, floor_rows))
+    return pa.table([query_ids[who], ids[rows[who, at]], scores[who, at].astype(np.int64)], schema=_FOUND)
 
 
 def _one_per_id(shard: pa.Table) -> pa.Table:

@@ -5,11 +5,12 @@ from itertools import zip_longest
 from random import Random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from maskline.llm import queries, queries_sql, top_k
-from maskline.llm.top_k import KDTree, quantize, search_top_k
+from maskline.llm.top_k import quantize, search_top_k
 from tests.comparison import rows_of
 from tests.llm.corpora import documents, sql_rows
 
@@ -31,6 +32,14 @@ def search(spark, rows: list[tuple], **options) -> list[tuple]:
     return rows_of(search_top_k(vectors, vectors.where(F.col("vec_id") % 20 == 0), **options))
 
 
+def search_tile(points: np.ndarray, asking: int, metric: str, floor=None, floor_id=None) -> list[tuple]:
+    """What one shard of `points` answers to the first few of them."""
+    floors = {"floor": pa.array([floor] * asking, pa.int64()), "floor_id": pa.array([floor_id] * asking, pa.int64())}
+    shard = pa.table({"vec_id": range(len(points)), "vector": points.tolist()})
+    block = pa.table({"query_id": range(asking), "vector": points[:asking].tolist(), **floors})
+    return list(zip(*top_k._search_tile(shard, block, points.shape[1], 10, metric).to_pydict().values()))
+
+
 @pytest.mark.parametrize("metric", TERMS)
 def test_shards_blocks_and_ties_change_no_answer(spark, as_on_a_cluster, metric):
     random = Random(0)
@@ -54,11 +63,31 @@ def test_huge_components_do_not_wrap_around(spark):
 @pytest.mark.parametrize("metric", TERMS)
 def test_boxes_and_a_floor_spare_most_of_a_tree(monkeypatch, metric):
     points, scored, score = np.random.default_rng(0).integers(-1000, 1000, (50_000, 3)), [], top_k._scores
-    monkeypatch.setattr(top_k, "_scores", lambda some, *rest: scored.append(len(some)) or score(some, *rest))
-    tree = KDTree(np.arange(len(points)), points)
-    assert len(tree.search(points[0], 0, 10, metric, floor=None)) == 10 and sum(scored) < len(points) / 20
+    monkeypatch.setattr(top_k, "_scores", lambda *given: scored.append(len(given[1])) or score(*given))
+    assert len(search_tile(points, 1, metric)) == 10 and sum(scored) < len(points) / 20
     scored.clear()
-    assert tree.search(points[0], 0, 10, metric, floor=10**9) == [] and scored == [1]
+    assert search_tile(points, 1, metric, floor=10**9, floor_id=0) == [] and scored == []
+
+
+@pytest.mark.parametrize("metric", TERMS)
+@pytest.mark.parametrize("width, spread", [(1, 3), (4, 2), (40, 1000), (3, 2**24), (3, 2**29)])
+def test_a_deep_tree_gives_what_scoring_every_point_gives(metric, width, spread):
+    points, expected = np.random.default_rng(width).integers(-spread, spread, (3_000, width)), []
+    for query_id, query in enumerate(points[:40]):
+        scores = TERMS[metric](points, query).sum(axis=1).tolist()
+        ranked = sorted((-score, vec_id) for vec_id, score in enumerate(scores) if vec_id != query_id)
+        expected += [(query_id, vec_id, -cost) for cost, vec_id in ranked[:10]]
+    assert search_tile(points, 40, metric) == expected
+
+
+def test_copies_that_tie_with_the_floor_count_only_if_their_id_is_smaller():
+    assert search_tile(np.ones((2_000, 2), int), 1, "inner_product", floor=2, floor_id=3) == [(0, 1, 2), (0, 2, 2)]
+
+
+def test_several_waves_of_shards_change_no_answer(spark):
+    random = Random(1)
+    rows = [(n, [random.randint(-9, 9) / 1024 for _ in range(2)]) for n in range(400)]
+    assert search(spark, rows, shard_values=12) == best_by_scoring_all(rows, "inner_product", 10)
 
 
 def test_the_query_matches_its_sql(spark, medium_dir):
