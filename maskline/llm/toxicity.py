@@ -1,7 +1,7 @@
 """Toxicity by compression distance: does a passage compress better with a toxic or with an ordinary dictionary?
 
 Two things keep chance from drowning the few words that make a passage toxic. Text is compressed with each word
-spelled as two eight-byte codes, for its stem and for all of it, so a dictionary cannot match stray syllables. And each
+spelled as eight-byte codes, for its stems and for all of it, so a dictionary cannot match stray syllables. And each
 dictionary is trained on its class's text without the words that both classes use alike, which would otherwise fill it.
 
 Rows without an id are left out, a null text counts as empty, and texts of any length are read whole. Other columns
@@ -24,7 +24,8 @@ from maskline.llm.documents import Batches, draw_sample, label_counts, map_batch
 from maskline.llm.logistic import fit_logistic, predict_log_odds, probability
 from maskline.llm.words import hash_strings, split_at_signs
 
-_STEM_LETTERS = 4
+# A short stem covers the forms of an insult; longer ones tell them from harmless words that begin alike.
+_STEM_LETTERS = (4, 5, 6)
 _WINDOW_WORDS = 16
 _WINDOWS_PER_PASSAGE = 16
 # Zeros after each window make it worth compressing; zstandard would otherwise store it as it is and hide small gains.
@@ -33,7 +34,7 @@ _DICTIONARY_BYTES = 128 * 1024
 # A word is typical of a class if it is this much likelier there, by a G-test statistic of at least this much.
 _TYPICAL_RATIO, _TYPICAL_EVIDENCE = 4, 15
 _FOLDS = 4
-_THRESHOLDS = (0, 2, 4, 6, 8)
+_THRESHOLDS = (0, 2, 4, 6, 8, 12, 16)
 
 
 @dataclass(frozen=True)
@@ -46,7 +47,7 @@ class ToxicityModel:
 
 
 class _CodedTexts(NamedTuple):
-    """Word i is spelled `symbols[words[i]]`: two codes. The words of text t start at `offsets[t]`."""
+    """Word i is spelled `symbols[words[i]]`: its stems' codes, then its own. Text t starts at `offsets[t]`."""
 
     symbols: np.ndarray
     words: np.ndarray
@@ -109,14 +110,14 @@ def _fit(texts: _CodedTexts, labels: np.ndarray, prior: float) -> ToxicityModel:
 def _coded(texts: pa.Array) -> _CodedTexts:
     words = split_at_signs(texts)
     spellings = pc.utf8_lower(words.spellings)
-    stems = pc.utf8_slice_codeunits(spellings, 0, _STEM_LETTERS).dictionary_encode()
-    symbols = np.column_stack([mix(hash_strings(stems.dictionary))[stems.indices.to_numpy()], hash_strings(spellings)])
-    return _CodedTexts(symbols, words.codes, words.offsets)
+    stems = (pc.utf8_slice_codeunits(spellings, 0, letters).dictionary_encode() for letters in _STEM_LETTERS)
+    codes = [mix(hash_strings(each.dictionary), seed)[each.indices.to_numpy()] for seed, each in enumerate(stems)]
+    return _CodedTexts(np.column_stack([*codes, hash_strings(spellings)]), words.codes, words.offsets)
 
 
 def _first_uses(texts: _CodedTexts) -> _CodedTexts:
     """Each text's different words, without those that only repeat three words of an earlier text."""
-    trigrams = window_hashes(np.pad(texts.symbols[texts.words, 1], 1), 3)
+    trigrams = window_hashes(np.pad(texts.symbols[texts.words, -1], 1), 3)
     order = np.argsort(trigrams, kind="stable")
     first = order[run_starts(trigrams[order])]
     uses = np.sort(owners(texts.offsets)[first] << 32 | texts.words[first])
@@ -161,9 +162,9 @@ def _savings(texts: _CodedTexts, compressors: Iterable[zstandard.ZstdCompressor]
     """By how many bytes each window is shorter with the toxic dictionary, and where each text's windows start."""
     sizes = np.diff(texts.offsets)
     offsets = offsets_of(-(-sizes // _WINDOW_WORDS))
-    windows = np.zeros((offsets[-1], _WINDOW_WORDS + _PADDING_WORDS, 2), np.uint64)
+    windows = np.zeros((offsets[-1], _WINDOW_WORDS + _PADDING_WORDS, texts.symbols.shape[1]), np.uint64)
     windows[np.divmod(spans(offsets[:-1] * _WINDOW_WORDS, sizes), _WINDOW_WORDS)] = texts.symbols[texts.words]
-    contents = windows.reshape(-1).view(f"V{16 * windows.shape[1]}").tolist()
+    contents = windows.reshape(-1).view(f"V{8 * windows.shape[1] * windows.shape[2]}").tolist()
     ordinary, toxic = (np.fromiter(map(len, map(each.compress, contents)), int) for each in compressors)
     return ordinary - toxic, offsets
 

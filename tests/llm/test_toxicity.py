@@ -34,6 +34,13 @@ def test_new_texts_are_told_apart(spark, model):
     assert rows_of(scored, "doc_id", "predicted") == [(doc_id, doc_id % 2) for doc_id, _ in rows]
 
 
+def test_an_unseen_form_of_an_insult_weighs_more_than_a_word_that_only_begins_alike(spark, model):
+    forms, lookalikes = (" ".join(f"{insult[:letters]}ish" for insult in INSULTS) for letters in (6, 4))
+    docs = documents(spark, [(0, f"{forms} {prose(0, 40)}"), (1, f"{lookalikes} {prose(0, 40)}")])
+    (_, of_forms, predicted), (_, of_lookalikes, _) = rows_of(score_toxicity(docs, model))
+    assert predicted == 1 and of_forms > of_lookalikes
+
+
 def test_a_very_long_text_does_not_dilute_a_toxic_passage_at_its_end(spark, model):
     rant = " ".join(insulting(seed, 10) for seed in range(15))
     scored = score_toxicity(documents(spark, [(0, VERY_LONG), (1, f"{VERY_LONG} {rant}")]), model)
