@@ -6,13 +6,14 @@
 
 A block that is too large for one task is cut into slices, each of which also gets the block's most typical set, its
 anchor. Sets that connect to the anchor need not meet one another, so a huge group of near copies costs linear time.
-The others, the strays, then visit every other slice. No link is ever lost to a limit.
+The others, the strays, then visit every other slice. An anchor that leaves most of its block astray, as an excerpt of
+a widely copied text would, is first replaced by a set that has proved to link. No link is ever lost to a limit.
 
 Rows without an id are left out, a null text counts as empty, and texts of any length are read whole. Other columns
 may have any name, and an empty table gives an empty result.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import batched, groupby
@@ -22,6 +23,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from maskline.linkage.components import connected_components
 from maskline.llm.divide_skip import InvertedIndex
@@ -34,7 +36,8 @@ _ANCHOR, _RESIDENT, _VISITOR = range(3)
 # A set costs a task about as much as this many more shingles.
 _SET_OVERHEAD = 64
 _LINK = ("a", "b", "overlap", "union_size")
-_STRAY = ("block", "doc_id", "size", "slices", "tile")
+_STRAY = ("block", "length", "slices", "doc_id", "size", "commonness", "tile")
+_FINDING = pa.schema(dict.fromkeys(_LINK + _STRAY, pa.int64()) | {"commonness": pa.float64(), "in_crowd": pa.bool_()})
 
 
 @dataclass(frozen=True)
@@ -98,11 +101,22 @@ def _join(docs: DataFrame, similarity: Similarity, every_link: bool) -> tuple[Da
 
     members = _block_members(sorted_out.where(is_original), similarity)
     search = partial(_search, sets=sorted_out.where(is_original), similarity=similarity, every_link=every_link)
-    findings, strays = stash_and_count(search(_home_tiles(members, similarity)), F.col("a").isNull())
-    if strays:
-        visits = _visited_tiles(members, findings.where(F.col("a").isNull()), similarity)
-        findings = findings.unionByName(search(visits))
-    return profiles, copies, findings.select(*_LINK).dropna()
+    return profiles, copies, _search_blocks(members, search, similarity).select(*_LINK).dropna()
+
+
+def _search_blocks(members: DataFrame, search: Callable[[DataFrame], DataFrame], similarity: Similarity) -> DataFrame:
+    """The findings of all slices, of a second search where the anchor was a poor one, and of the strays' visits."""
+    is_stray = F.col("a").isNull()
+    findings, stray_count = stash_and_count(search(_home_tiles(members, _blocks(members, similarity))), is_stray)
+    if not stray_count:
+        return findings
+    strays = findings.where(is_stray)
+    moved, moved_count = stash_and_count(_moved_anchors(strays), F.lit(True))
+    if moved_count:
+        again = stash_as_table(search(_home_tiles(members, moved)))
+        strays = strays.join(moved, "block", "left_anti").unionByName(again.where(is_stray))
+        findings = findings.unionByName(again)
+    return findings.unionByName(search(_visited_tiles(members, strays, similarity)))
 
 
 def _block_members(sets: DataFrame, similarity: Similarity) -> DataFrame:
@@ -131,18 +145,32 @@ def _home_slice() -> Column:
     return F.pmod(F.xxhash64("doc_id"), "slices")
 
 
-def _home_tiles(members: DataFrame, similarity: Similarity) -> DataFrame:
-    """A tile for each of a block's `slices`: its members and the anchor."""
+def _blocks(members: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each block of several sets: their number as `length`, its `slices`, and its most typical set as `anchor`."""
     blocks = members.groupBy("block").agg(
         F.count("*").alias("length"),
         _parts(similarity).alias("slices"),
         F.max(F.struct("commonness", "doc_id"))["doc_id"].alias("anchor"),
     )
-    members = look_up(members, blocks.where(F.col("length") > 1), ["block"], ["doc_id"], "inner")
+    return blocks.where(F.col("length") > 1)
+
+
+def _moved_anchors(strays: DataFrame) -> DataFrame:
+    """The blocks that are mostly astray, now anchored at the most typical stray in any slice's largest group."""
+    blocks = strays.groupBy("block", "length", "slices").agg(
+        F.count("*").alias("strays"),
+        F.max(F.when(F.col("in_crowd"), F.struct("commonness", "doc_id")))["doc_id"].alias("anchor"),
+    )
+    return blocks.where(2 * F.col("strays") > F.col("length")).drop("strays").dropna()
+
+
+def _home_tiles(members: DataFrame, blocks: DataFrame) -> DataFrame:
+    """A tile for each slice of the `blocks`: its members and the anchor."""
+    members = look_up(members, blocks, ["block"], ["doc_id"], "inner")
     is_anchor = F.col("doc_id") == F.col("anchor")
     tiles = F.when(is_anchor, _each_of("slices")).otherwise(F.array(_home_slice()))
     role = F.when(is_anchor, _ANCHOR).otherwise(_RESIDENT)
-    return members.select("block", "doc_id", "size", "slices", role.alias("role"), F.explode(tiles).alias("tile"))
+    return members.withColumn("tile", F.explode(tiles)).select(*_STRAY, role.alias("role"))
 
 
 def _visited_tiles(members: DataFrame, strays: DataFrame, similarity: Similarity) -> DataFrame:
@@ -159,7 +187,6 @@ def _visited_tiles(members: DataFrame, strays: DataFrame, similarity: Similarity
 
 def _search(tiles: DataFrame, sets: DataFrame, similarity: Similarity, every_link: bool) -> DataFrame:
     """A row for each link found in a tile, and one for each stray. Either kind leaves the other's columns null."""
-    schema = pa.schema(dict.fromkeys((*_LINK, *_STRAY), pa.int64()))
 
     def members(batches: Batches) -> Iterator[dict]:
         for batch in batches:
@@ -171,11 +198,11 @@ def _search(tiles: DataFrame, sets: DataFrame, similarity: Similarity, every_lin
         by_tile = (list(tile) for _, tile in groupby(members(batches), itemgetter("block", "tile")))
         findings = (row for tile in by_tile for row in _search_tile(tile, similarity.min_percent, every_link))
         for rows in batched(findings, 10_000):
-            yield pa.RecordBatch.from_pylist(rows, schema)
+            yield pa.RecordBatch.from_pylist(rows, _FINDING)
 
     with_texts = tiles.join(sets.select("doc_id", "text"), "doc_id").repartition("block", "tile")
     in_order = with_texts.sortWithinPartitions("block", "tile", "role", "doc_id")
-    return map_batches(in_order, task, ", ".join(f"{name} bigint" for name in schema.names))
+    return map_batches(in_order, task, from_arrow_schema(_FINDING).toDDL())
 
 
 def _search_tile(tile: list[dict], min_percent: int, every_link: bool) -> Iterator[dict]:
@@ -198,4 +225,7 @@ def _search_tile(tile: list[dict], min_percent: int, every_link: bool) -> Iterat
                 if not every_link:
                     groups[groups == groups[other]] = groups[asker]
     if is_home and tile[0]["slices"] > 1:
-        yield from ({name: tile[stray][name] for name in _STRAY} for stray in np.flatnonzero(groups != groups[0]))
+        company = np.bincount(groups)[groups]
+        in_crowd = (company == max(company.max(), 2)).tolist()
+        for stray in np.flatnonzero(groups != groups[0]):
+            yield {**{name: tile[stray][name] for name in _STRAY}, "in_crowd": in_crowd[stray]}

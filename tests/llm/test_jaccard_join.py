@@ -9,9 +9,11 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from maskline.linkage.components import connected_components
 from maskline.llm import jaccard_join, queries, queries_sql
 from maskline.llm.divide_skip import InvertedIndex, merge_skip
 from maskline.llm.jaccard_join import Similarity, near_duplicate_groups, similar_pairs
+from tests.builders import frame
 from tests.comparison import rows_of
 from tests.llm.corpora import ODD_ROWS, VERY_LONG, documents, prose, sql_rows, with_ids
 
@@ -97,6 +99,17 @@ def test_a_large_group_of_near_copies_takes_few_links(spark):
     assert len(ends) < 10 * len(rows) and {end for pair in ends for end in pair} == set(range(len(rows)))
 
 
+def test_excerpts_of_a_widely_copied_text_do_not_make_its_copies_meet_in_pairs(spark):
+    words = prose(4, 120).split()
+    copies = [(n, " ".join([*words[: n % 120], f"edit{n}", *words[n % 120 + 1 :]])) for n in range(2_000)]
+    excerpts = [(2_000 + start, " ".join(words[start : start + 70])) for start in (0, 25, 50)]
+    docs = documents(spark, copies + excerpts)
+    _, _, links = jaccard_join._join(docs, Similarity(slice_shingles=10_000), every_link=False)
+    ends = rows_of(links, "a", "b")
+    assert len(ends) < 10 * len(copies)
+    assert rows_of(connected_components(frame(spark, ends, "a bigint, b bigint"))) == [(n, 0) for n, _ in copies[1:]]
+
+
 def test_an_empty_table_has_no_groups(spark):
     assert rows_of(near_duplicate_groups(documents(spark, []))) == []
 
