@@ -110,6 +110,18 @@ def test_excerpts_of_a_widely_copied_text_do_not_make_its_copies_meet_in_pairs(s
     assert rows_of(connected_components(frame(spark, ends, "a bigint, b bigint"))) == [(n, 0) for n, _ in copies[1:]]
 
 
+def test_replacing_an_anchor_loses_no_link(spark, as_on_a_cluster, monkeypatch):
+    words = prose(4, 120).split()
+    copies = [(100 + n, " ".join([*words[: n % 120], f"edit{n}", *words[n % 120 + 1 :]])) for n in range(360)]
+    # Each excerpt links with its neighbours, and none with a copy.
+    excerpts = [(start, " ".join(words[start : start + 70])) for start in range(0, 51, 5)]
+    moves, choose = [], jaccard_join._moved_anchors
+    monkeypatch.setattr(jaccard_join, "_moved_anchors", lambda strays: moves.append(choose(strays)) or moves[-1])
+    groups = near_duplicate_groups(documents(spark, copies + excerpts), Similarity(slice_shingles=5_000))
+    assert rows_of(groups) == all_groups(copies + excerpts)
+    assert not moves[0].isEmpty()
+
+
 def test_an_empty_table_has_no_groups(spark):
     assert rows_of(near_duplicate_groups(documents(spark, []))) == []
 
