@@ -1,5 +1,7 @@
 """Ragged data in tasks: one flat NumPy array, and `offsets` that say where each row starts and the last one ends."""
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 
@@ -78,6 +80,13 @@ def window_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
     return combined
 
 
+def span_hasher(hashes: np.ndarray) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
+    """A function that hashes the `hashes` from each start to before each end, at a cost that ignores their number."""
+    powers, inverses = (np.full(len(hashes), pow(int(_GOLDEN), sign, 2**64), np.uint64).cumprod() for sign in (1, -1))
+    sums = np.append(np.uint64(0), np.cumsum(hashes * powers))
+    return lambda starts, ends: (sums[ends] - sums[starts]) * inverses[starts]
+
+
 def bytes_of(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes and offsets of strings or binaries, without a copy of the bytes."""
     strings = strings.cast(pa.large_binary())

@@ -7,6 +7,7 @@ Rows without an id are left out, a null text counts as empty, and texts of any l
 may have any name, and an empty table gives an empty result.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -14,10 +15,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from maskline.llm.arrays import as_lists, mix, offsets_of, spans, window_hashes
+from maskline.llm.arrays import as_lists, mix, offsets_of, owners, span_hasher, spans, window_hashes
 from maskline.llm.bloom import BloomFilter
 from maskline.llm.documents import Batches, map_batches, texts_of
-from maskline.llm.templates import NAME, WORD, Templates, spelling_keys, to_templates
+from maskline.llm.templates import NAME, UNIT, WORD, Templates, spelling_keys, to_templates
 from maskline.sources.scratch import stash_and_count, stash_as_table
 
 _WINDOWS = "array<struct<position: bigint, key: bigint, kinds: array<tinyint>, values: array<bigint>>>"
@@ -33,7 +34,10 @@ class Matching:
     """When a passage counts as an item.
 
     Windows have `window` tokens. A shorter item is one window, and with fewer than `min_words` tokens it is too
-    common a phrase to look for. A window with fewer than `min_words` ordinary words must match with its values.
+    common a phrase to look for. A window with fewer than `min_words` ordinary words matches with its values, or by
+    its template once that is widened to so many words. An item that has fewer in all also matches by its whole
+    template, if its units, or its units and its unchanged names, make up the number.
+
     A passage must cover `min_tokens` of the item's tokens, or four fifths of a short item. Of its slots that are
     tied to others by a repeated value, at least the share `min_consistency` must be consistent.
     """
@@ -94,7 +98,7 @@ def _index(benchmark: DataFrame, matching: Matching) -> tuple[BloomFilter, DataF
     def task(batches: Batches) -> Batches:
         for batch in batches:
             templates = to_templates(batch["text"], known)
-            windows = _windows(templates, range(matching.min_words, matching.window + 1), matching)
+            windows = _windows(templates, _item_widths(templates, matching), matching)
             yield pa.record_batch(
                 [batch["item_id"], batch["item"], np.diff(templates.offsets), windows],
                 names=["item_id", "item", "item_tokens", "windows"],
@@ -102,21 +106,67 @@ def _index(benchmark: DataFrame, matching: Matching) -> tuple[BloomFilter, DataF
 
     schema = f"item_id {items.dtypes[0][1]}, item bigint, item_tokens bigint, windows {_WINDOWS}"
     windows = map_batches(items.withColumn("item", F.xxhash64("item_id", "text")), task, schema)
-    windows = windows.select("item_id", "item", "item_tokens", F.inline("windows"))
-    return known, stash_as_table(windows.where(F.size("kinds") == F.least("item_tokens", F.lit(matching.window))))
+    return known, stash_as_table(windows.select("item_id", "item", "item_tokens", F.inline("windows")))
+
+
+def _item_widths(items: Templates, matching: Matching) -> set[int]:
+    """The width of a window, and the sizes of the items that are too short or have too few words for one."""
+    sizes, words = np.diff(items.offsets), np.diff(offsets_of(items.kinds == WORD)[items.offsets])
+    is_whole = (sizes >= matching.min_words) & ((sizes < matching.window) | (words < matching.min_words))
+    return {matching.window, *sizes[is_whole].tolist()}
+
+
+def _keys(templates: Templates, widths, matching: Matching) -> Iterator[tuple[np.ndarray, int, np.ndarray, bool]]:
+    """For each way that windows can match: their starts, width and keys, and whether they must be a whole item."""
+    kinds, values, offsets = templates
+    is_word, is_name, text_ends = kinds == WORD, kinds == NAME, np.repeat(offsets[1:], np.diff(offsets))
+    tokens, room = np.where(is_word, values, _PLACEHOLDERS[kinds]), text_ends - np.arange(len(kinds))
+    words_before, names_before, units_before = map(offsets_of, (is_word, is_name, kinds == UNIT))
+    by_template, with_names = span_hasher(tokens), span_hasher(np.where(is_name, values, tokens))
+    # The starts of the windows with too few words, which only get fewer as the width grows.
+    dense = np.arange(len(kinds))
+    for width in sorted(widths):
+        dense = dense[room[dense] >= width]
+        dense = dense[words_before[dense + width] - words_before[dense] < matching.min_words]
+        ends = dense + width
+        words, names, units = (before[ends] - before[dense] for before in (words_before, names_before, units_before))
+        if width <= matching.window:
+            keys, starts = window_hashes(tokens, width), np.flatnonzero(room >= width)
+            keys[dense] = window_hashes(values, width)[dense]
+            yield starts, width, mix(keys[starts]), width < matching.window
+        for hash_spans, fixed in ((by_template, words), (with_names, np.where(names > 0, words + names, 0))):
+            starts = dense[(fixed > 0) & (fixed + units >= matching.min_words)]
+            yield starts, width, mix(hash_spans(starts, starts + width)), True
+        if width == matching.window:
+            for starts, firsts, lasts in _widened(templates, dense, words_before, matching):
+                yield starts, width, mix(by_template(firsts, lasts + 1) + mix(starts - firsts)), False
+
+
+def _widened(templates: Templates, starts: np.ndarray, words_before: np.ndarray, matching: Matching) -> Iterator[tuple]:
+    """The windows at `starts`, with the first and last token of each least stretch around them that has enough words.
+
+    A passage may end on either side of a window, so the missing words are split between the sides in every way.
+    """
+    kinds, _, offsets = templates
+    ends, texts = starts + matching.window, np.searchsorted(offsets, starts, "right") - 1
+    # Words count from 1 here, and one that does not exist lies outside every text.
+    word_places = np.concatenate([[-1], np.flatnonzero(kinds == WORD), [len(kinds)]])
+    for left in range(matching.min_words + 1):
+        right = matching.min_words - (words_before[ends] - words_before[starts]) - left
+        firsts = word_places.take(words_before[starts] + 1 - left, mode="clip") if left else starts
+        lasts = np.where(right > 0, word_places.take(words_before[ends] + right, mode="clip"), ends - 1)
+        fits = (right >= 0) & (firsts >= offsets[texts]) & (lasts < offsets[texts + 1])
+        yield starts[fits], firsts[fits], lasts[fits]
 
 
 def _windows(templates: Templates, widths, matching: Matching, wanted: BloomFilter | None = None) -> pa.ListArray:
-    """Each text's windows of the given widths, as far as they are `wanted`. Positions count from the first of them."""
+    """Each item's windows, or each document's as far as they are `wanted`. Positions count from the first of them."""
     kinds, values, offsets = templates
-    tokens, words_before = np.where(kinds == WORD, values, _PLACEHOLDERS[kinds]), offsets_of(kinds == WORD)
+    text_sizes = np.diff(offsets)[owners(offsets)]
     found = []
-    for width in sorted(widths):
-        has_words = words_before[width:] - words_before[:-width] >= matching.min_words
-        keys = mix(np.where(has_words, window_hashes(tokens, width), window_hashes(values, width)))
-        starts = np.arange(len(keys)) if wanted is None else np.flatnonzero(wanted.may_hold(keys))
-        starts = starts[starts + width <= offsets[np.searchsorted(offsets, starts, "right")]]
-        found.append([starts, np.full(len(starts), width), keys[starts].view(np.int64)])
+    for starts, width, keys, is_whole in _keys(templates, widths, matching):
+        kept = (text_sizes[starts] == width) | (not is_whole) if wanted is None else wanted.may_hold(keys)
+        found.append([starts[kept], np.full(kept.sum(), width), keys[kept].view(np.int64)])
     found = np.concatenate(found, axis=1)
     starts, sizes, keys = found[:, np.argsort(found[0], kind="stable")]
 

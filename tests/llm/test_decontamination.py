@@ -46,6 +46,40 @@ CASES = {
     "an item without an id": (ITEMS[5][1], (True, 1, None, False)),
     "two items": (f"{ITEMS[2][1]} {ITEMS[1][1]}", (True, 2, 2, False)),
 }
+RACE = "If {} runs {} in {} and {} runs {} in {}, who is faster?"
+RELAY = "Today, {} runs 5 km, {} 3 km, {} 2 km, {} 6 km, {} 4 km and {} 1 km. Who is ahead?"
+# An item that is mostly slots, and the same item filled differently.
+DENSE = {
+    "in the middle": (
+        RACE.format("Alice", "5 km", "30 minutes", "Bob", "8 km", "40 minutes"),
+        RACE.format("Mia", "3 miles", "25 minutes", "Chen", "6 miles", "55 minutes"),
+    ),
+    "at the start": (
+        "Tom pays $12 for 3 kg and Ann pays $20 for 4 kg. Who got the better price?",
+        "Ola pays 9 euros for 2 lb and Sam pays 15 euros for 5 lb. Who got the better price?",
+    ),
+    "at the end": (
+        "Find the total weight of 5 kg, 3 kg, 20 g, 7 lb, 9 oz",
+        "Find the total weight of 1 lb, 2 lb, 11 oz, 4 kg, 6 g",
+    ),
+    "far from the words on both sides": (
+        f"Put the numbers {' '.join(map(str, range(300)))} in order",
+        f"Put the numbers {' '.join(map(str, range(500, 800)))} in order",
+    ),
+    "with repeated names": (RELAY.format(*["Alice", "Bob"] * 3), RELAY.format(*["Mia", "Chen"] * 3)),
+    "with two words in all": (
+        "Alice: 5 km, 30 min. Bob: 8 km, 40 min. Who is slower?",
+        "Mia: 2 miles, 1 hour. Chen: 9 miles, 3 hours. Who is slower?",
+    ),
+    "shorter than a window": ("What is 15% of 80?", "What is 20% of 45?"),
+}
+NOT_DENSE_ITEMS = [
+    "If Mia swims 3 miles in 25 minutes and Chen rows 6 miles in 55 minutes, both are tired.",
+    "Mia runs 3 miles in 25 minutes and Chen runs home.",
+    "Today, Mia runs 5 km, Chen 3 miles, Ola 2 yards, Sam 6 m, Kim 4 feet and Lee 1 cm. Who is ahead?",
+    " ".join(map(str, range(500, 800))),
+    "Rent is 20% of 45",
+]
 
 
 @pytest.fixture(scope="module")
@@ -69,6 +103,26 @@ def test_the_end_of_a_very_long_text_is_read_and_odd_rows_are_clean(verdicts):
     assert others == sorted((row[0], *CLEAN) for row in [*with_ids(ODD_ROWS), (101,), (102,)])
 
 
+@pytest.fixture(scope="module")
+def dense_verdicts(spark) -> dict[int, tuple]:
+    rows = list(enumerate(NOT_DENSE_ITEMS, 300))
+    for n, (item, copy) in enumerate(DENSE.values()):
+        rows += [(n, item), (100 + n, copy), (200 + n, f"{prose(n, 30)} 7 kg {copy} 8 kg {prose(50 + n, 30)}")]
+    items = frame(spark, [(n, item) for n, (item, _) in enumerate(DENSE.values())], BENCHMARK)
+    return {row[0]: row[1:] for row in rows_of(find_contamination(documents(spark, rows), items))}
+
+
+@pytest.mark.parametrize("n", range(len(DENSE)), ids=list(DENSE))
+def test_an_item_dense_in_slots_is_covered_as_fully_with_other_values(dense_verdicts, n):
+    *verbatim, tokens, reparameterised = dense_verdicts[n]
+    assert verbatim == [True, 1, n] and not reparameterised
+    assert dense_verdicts[100 + n] == dense_verdicts[200 + n] == (True, 1, n, tokens, True)
+
+
+def test_dense_passages_with_other_words_too_few_tokens_or_inconsistent_slots_are_clean(dense_verdicts):
+    assert [text for n, text in enumerate(NOT_DENSE_ITEMS, 300) if dense_verdicts[n][0]] == []
+
+
 def test_either_table_may_be_empty(spark):
     assert find_contamination(documents(spark, []), frame(spark, ITEMS, BENCHMARK)).isEmpty()
     found = find_contamination(documents(spark, ITEMS[:1]), frame(spark, [], BENCHMARK))
