@@ -2,6 +2,7 @@
 
 Items and documents become templates, whose windows are joined by hash. Windows that line up form a passage. It counts
 as the item if it is long enough and its slots are filled consistently: what the item repeats, the passage repeats.
+Since a capitalized word may be a name or not, there are two readings of each text, and a match in either counts.
 
 Rows without an id are left out, a null text counts as empty, and texts of any length are read whole. Other columns
 may have any name, and an empty table gives an empty result.
@@ -18,11 +19,11 @@ from pyspark.sql import functions as F
 from maskline.llm.arrays import as_lists, mix, offsets_of, owners, span_hasher, spans, window_hashes
 from maskline.llm.bloom import BloomFilter
 from maskline.llm.documents import Batches, map_batches, texts_of
-from maskline.llm.templates import NAME, UNIT, WORD, Templates, spelling_keys, to_templates
+from maskline.llm.templates import NAME, NAME_OR_WORD, UNIT, WORD, Readings, Templates, spelling_keys, to_templates
 from maskline.sources.scratch import stash_and_count, stash_as_table
 
 _WINDOWS = "array<struct<position: bigint, key: bigint, kinds: array<tinyint>, values: array<bigint>>>"
-_PLACEHOLDERS = mix(np.arange(4), seed=1)
+_PLACEHOLDERS = mix(np.append(np.arange(NAME_OR_WORD), NAME), seed=1)
 # Windows belong to one passage if at most this many tokens were inserted or removed between them.
 _MOST_DRIFT = 4
 # A word beside a passage can run into the slot at its end, so a short item need not match to the last token.
@@ -60,14 +61,16 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, matching: Matching
     """
     known, windows = _index(benchmark, matching)
     count, widths = windows.agg(F.count("*"), F.collect_set(F.size("kinds"))).first()
-    promising = BloomFilter.of(windows, count)
+    promising, widths = BloomFilter.of(windows, count), widths or [matching.window]
 
     def task(batches: Batches) -> Batches:
         for batch in batches:
-            hits = _windows(to_templates(batch["text"], known), widths or [matching.window], matching, promising)
-            yield pa.record_batch({"doc_id": batch["doc_id"], "windows": hits})
+            readings = enumerate(to_templates(batch["text"], known))
+            hits = [_windows(templates, reading, widths, matching, promising) for reading, templates in readings]
+            yield pa.record_batch([batch["doc_id"], *hits], names=["doc_id", *Readings._fields])
 
-    scanned = map_batches(texts_of(docs), task, f"doc_id bigint, windows {_WINDOWS}")
+    schema = ", ".join(["doc_id bigint", *(f"{reading} {_WINDOWS}" for reading in Readings._fields)])
+    scanned = map_batches(texts_of(docs), task, schema).select("doc_id", F.concat(*Readings._fields).alias("windows"))
     # Documents without a promising window get keys of their own, so that they do not meet in one task.
     has_hits = F.size("windows") > 0
     case = F.when(has_hits, F.md5(F.to_json("windows"))).otherwise(F.col("doc_id").cast("string"))
@@ -97,16 +100,17 @@ def _index(benchmark: DataFrame, matching: Matching) -> tuple[BloomFilter, DataF
 
     def task(batches: Batches) -> Batches:
         for batch in batches:
-            templates = to_templates(batch["text"], known)
-            windows = _windows(templates, _item_widths(templates, matching), matching)
-            yield pa.record_batch(
-                [batch["item_id"], batch["item"], np.diff(templates.offsets), windows],
-                names=["item_id", "item", "item_tokens", "windows"],
-            )
-
-    schema = f"item_id {items.dtypes[0][1]}, item bigint, item_tokens bigint, windows {_WINDOWS}"
+            for reading, templates in enumerate(to_templates(batch["text"], known)):
+                windows = _windows(templates, reading, _item_widths(templates, matching), matching)
+                sizes = np.diff(templates.offsets)
+                yield pa.record_batch(
+                    [batch["item_id"], batch["item"], np.full_like(sizes, reading), sizes, windows],
+                    names=["item_id", "item", "reading", "item_tokens", "windows"],
+                )
+
+    schema = f"item_id {items.dtypes[0][1]}, item bigint, reading bigint, item_tokens bigint, windows {_WINDOWS}"
     windows = map_batches(items.withColumn("item", F.xxhash64("item_id", "text")), task, schema)
-    return known, stash_as_table(windows.select("item_id", "item", "item_tokens", F.inline("windows")))
+    return known, stash_as_table(windows.select("item_id", "item", "reading", "item_tokens", F.inline("windows")))
 
 
 def _item_widths(items: Templates, matching: Matching) -> set[int]:
@@ -119,8 +123,9 @@ def _item_widths(items: Templates, matching: Matching) -> set[int]:
 def _keys(templates: Templates, widths, matching: Matching) -> Iterator[tuple[np.ndarray, int, np.ndarray, bool]]:
     """For each way that windows can match: their starts, width and keys, and whether they must be a whole item."""
     kinds, values, offsets = templates
-    is_word, is_name, text_ends = kinds == WORD, kinds == NAME, np.repeat(offsets[1:], np.diff(offsets))
-    tokens, room = np.where(is_word, values, _PLACEHOLDERS[kinds]), text_ends - np.arange(len(kinds))
+    is_word, is_name = kinds == WORD, (kinds == NAME) | (kinds == NAME_OR_WORD)
+    tokens = np.where(is_word, values, _PLACEHOLDERS[kinds])
+    room = np.repeat(offsets[1:], np.diff(offsets)) - np.arange(len(kinds))
     words_before, names_before, units_before = map(offsets_of, (is_word, is_name, kinds == UNIT))
     by_template, with_names = span_hasher(tokens), span_hasher(np.where(is_name, values, tokens))
     # The starts of the windows with too few words, which only get fewer as the width grows.
@@ -133,13 +138,13 @@ def _keys(templates: Templates, widths, matching: Matching) -> Iterator[tuple[np
         if width <= matching.window:
             keys, starts = window_hashes(tokens, width), np.flatnonzero(room >= width)
             keys[dense] = window_hashes(values, width)[dense]
-            yield starts, width, mix(keys[starts]), width < matching.window
+            yield starts, width, keys[starts], width < matching.window
         for hash_spans, fixed in ((by_template, words), (with_names, np.where(names > 0, words + names, 0))):
             starts = dense[(fixed > 0) & (fixed + units >= matching.min_words)]
-            yield starts, width, mix(hash_spans(starts, starts + width)), True
+            yield starts, width, hash_spans(starts, starts + width), True
         if width == matching.window:
             for starts, firsts, lasts in _widened(templates, dense, words_before, matching):
-                yield starts, width, mix(by_template(firsts, lasts + 1) + mix(starts - firsts)), False
+                yield starts, width, by_template(firsts, lasts + 1) + mix(starts - firsts), False
 
 
 def _widened(templates: Templates, starts: np.ndarray, words_before: np.ndarray, matching: Matching) -> Iterator[tuple]:
@@ -159,12 +164,15 @@ def _widened(templates: Templates, starts: np.ndarray, words_before: np.ndarray,
         yield starts[fits], firsts[fits], lasts[fits]
 
 
-def _windows(templates: Templates, widths, matching: Matching, wanted: BloomFilter | None = None) -> pa.ListArray:
+def _windows(
+    templates: Templates, reading: int, widths, matching: Matching, wanted: BloomFilter | None = None
+) -> pa.ListArray:
     """Each item's windows, or each document's as far as they are `wanted`. Positions count from the first of them."""
     kinds, values, offsets = templates
     text_sizes = np.diff(offsets)[owners(offsets)]
     found = []
     for starts, width, keys, is_whole in _keys(templates, widths, matching):
+        keys = mix(keys, seed=reading)
         kept = (text_sizes[starts] == width) | (not is_whole) if wanted is None else wanted.may_hold(keys)
         found.append([starts[kept], np.full(kept.sum(), width), keys[kept].view(np.int64)])
     found = np.concatenate(found, axis=1)
@@ -181,11 +189,12 @@ def _passages(cases: DataFrame, windows: DataFrame) -> DataFrame:
     """For each `case`, `item` and `passage`, the item's covered tokens: `kind`, `value`, and the value `found`."""
     hits = cases.select("case", "key", F.col("position").alias("found_at"), F.col("values").alias("found"))
     pairs = hits.join(windows, "key").withColumn("shift", F.col("found_at") - F.col("position"))
-    by_shift = Window.partitionBy("case", "item").orderBy("shift")
-    pairs = pairs.withColumn("jumps", F.col("shift") - F.lag("shift").over(by_shift) > _MOST_DRIFT)
+    by_shift = Window.partitionBy("case", "item").orderBy("reading", "shift")
+    drift, other_reading = (F.col(name) - F.lag(name).over(by_shift) for name in ("shift", "reading"))
+    pairs = pairs.withColumn("jumps", (drift > _MOST_DRIFT) | (other_reading > 0))
     pairs = pairs.withColumn("passage", F.count_if("jumps").over(by_shift))
     tokens = pairs.select("*", F.posexplode("kinds").alias("step", "kind")).select(
-        *("case", "item", "passage", "item_id", "item_tokens", "kind"),
+        *("case", "item", "passage", "item_id", "reading", "item_tokens", "kind"),
         (F.col("position") + F.col("step")).alias("at"),
         F.get("values", "step").alias("value"),
         F.get("found", "step").alias("found"),
@@ -200,23 +209,28 @@ def _verdicts(tokens: DataFrame, matching: Matching) -> DataFrame:
 
     A slot is consistent if all slots with its value in the item are filled alike, and, for a name, if no other
     name is filled that way. Slots at an item's ends are not judged, since words beside the passage run into them.
+    Nor is an unchanged name that may be a word. An item is described by the first reading that finds it.
     """
     is_inside = F.col("at").between(1, F.col("item_tokens") - 2)
-    tokens = tokens.withColumn("kind", F.when(is_inside, F.col("kind")).otherwise(WORD))
+    may_be_word = F.col("kind") == NAME_OR_WORD
+    tokens = tokens.withColumn("is_evidence", ~may_be_word | (F.col("found") != F.col("value")))
+    tokens = tokens.withColumn("kind", F.when(~is_inside, WORD).when(may_be_word, NAME).otherwise(F.col("kind")))
     both, same_value, same_found = (
         F.count("*").over(Window.partitionBy("case", "item", "passage", "kind", *columns))
         for columns in (["value", "found"], ["value"], ["found"])
     )
     is_slot = F.col("kind") != WORD
     tied_to = F.when(F.col("kind") == NAME, F.greatest(same_value, same_found)).otherwise(same_value)
-    judged = tokens.withColumn("consistent", F.when(is_slot & (tied_to > 1), both == tied_to))
-    passages = judged.groupBy("case", "item", "passage", "item_id", "item_tokens").agg(
+    judged = tokens.withColumn("consistent", F.when(is_slot & F.col("is_evidence") & (tied_to > 1), both == tied_to))
+    passages = judged.groupBy("case", "item", "passage", "item_id", "reading", "item_tokens").agg(
         F.count("*").alias("matched_tokens"),
         (F.count_if("consistent") >= matching.min_consistency * F.count("consistent")).alias("holds"),
         F.bool_or(is_slot & (F.col("found") != F.col("value"))).alias("reparameterised"),
     )
     needed = F.least(F.lit(matching.min_tokens), _SHARE_OF_SHORT_ITEM * F.col("item_tokens"))
     leaks = passages.where(F.col("holds") & (F.col("matched_tokens") >= needed))
+    leaks = leaks.withColumn("first_reading", F.min("reading").over(Window.partitionBy("case", "item")))
+    leaks = leaks.where(F.col("reading") == F.col("first_reading"))
     longest = F.min(F.struct(-F.col("matched_tokens"), "item_id", "reparameterised", "matched_tokens")).alias("longest")
     return leaks.groupBy("case").agg(F.size(F.collect_set("item")).cast("long").alias("n_items"), longest).select(
         "case", "n_items", "longest.item_id", "longest.matched_tokens", "longest.reparameterised"

@@ -11,9 +11,10 @@ import pyarrow.compute as pc
 
 from maskline.llm.arrays import mix, offsets_after, run_starts
 from maskline.llm.bloom import BloomFilter
-from maskline.llm.words import Words, hash_strings, split_at_signs
+from maskline.llm.words import hash_strings, split_at_signs, split_into_sentences
 
-WORD, NUMBER, NAME, UNIT = range(4)
+# A name or word, such as "Mark" or "How", is capitalized here and written in lower case somewhere in the benchmark.
+WORD, NUMBER, NAME, UNIT, NAME_OR_WORD = range(5)
 
 # English number words, and units of length, weight, volume, time, money and share in the singular.
 NUMBER_WORDS = """zero one two three four five six seven eight nine ten eleven twelve thirteen fourteen fifteen sixteen
@@ -33,6 +34,8 @@ _REWRITES = (
 )
 # "1,250.75" and "Mary Ann Evans" are one slot each. Longer runs are lists or headlines.
 _MOST_WORDS_PER_SLOT = 3
+# A full stop after one of these, or after an initial, lies inside a name.
+_TITLES = "mr mrs ms mx dr prof st".split()
 
 
 class Templates(NamedTuple):
@@ -43,44 +46,62 @@ class Templates(NamedTuple):
     offsets: np.ndarray
 
 
+class Readings(NamedTuple):
+    """The templates of the same texts under two views of what a name is.
+
+    `by_benchmark`: a word that is capitalized here or in the benchmark, and never written in lower case there. So a
+    word of the benchmark is read alike wherever it stands and however it is cased.
+    `by_capitals`: a word that is capitalized here. So "Mark" is a name, whatever other items do with "mark".
+    """
+
+    by_benchmark: Templates
+    by_capitals: Templates
+
+
 def spelling_keys(texts: pa.Array) -> np.ndarray:
     """A hash of each different word that also tells whether it is capitalized."""
-    spellings = _split(texts).spellings
+    spellings = split_at_signs(_rewritten(texts)).spellings
     hashes = hash_strings(pc.utf8_lower(spellings))
     return np.where(_is_capitalized(spellings), mix(hashes), hashes)
 
 
-def to_templates(texts: pa.Array, known: BloomFilter) -> Templates:
-    """The template of each text. `known` holds the `spelling_keys` of the benchmark.
-
-    A name is a word that is capitalized here or in the benchmark, and never written in lower case there. So a
-    word of the benchmark is read alike wherever it stands and however it is cased.
-    """
-    words = _split(texts)
-    lowered = pc.utf8_lower(words.spellings)
+def to_templates(texts: pa.Array, known: BloomFilter) -> Readings:
+    """The templates of each text. `known` holds the `spelling_keys` of the benchmark."""
+    (spellings, codes, offsets), sentences = split_into_sentences(_rewritten(texts))
+    lowered = pc.utf8_lower(spellings)
     hashes = hash_strings(lowered)
-    is_name = (_is_capitalized(words.spellings) | known.may_hold(mix(hashes))) & ~known.may_hold(hashes)
+    is_capitalized, is_ordinary = _is_capitalized(spellings), known.may_hold(hashes)
+    is_name = (is_capitalized | known.may_hold(mix(hashes))) & ~is_ordinary
     is_number = _marks(pc.or_(pc.utf8_is_numeric(lowered), pc.is_in(lowered, pa.array(NUMBER_WORDS))))
-    kinds = np.select([is_number, is_name], [NUMBER, NAME], WORD).astype(np.int8)[words.codes]
-    values = hashes[words.codes]
+    by_benchmark = np.select([is_number, is_name], [NUMBER, NAME], WORD)
+    by_capitals = np.select([is_number, ~is_capitalized, is_ordinary], [NUMBER, WORD, NAME_OR_WORD], NAME)
+    kinds, values = np.array([by_benchmark, by_capitals], np.int8).take(codes, axis=1), hashes[codes]
 
     unit_numbers = pc.index_in(lowered, pa.array([unit + ending for unit in UNIT_WORDS for ending in ("", "s")]))
-    after_number = np.setdiff1d(np.flatnonzero(kinds == NUMBER) + 1, words.offsets)
-    units = unit_numbers.fill_null(-1).to_numpy()[words.codes[after_number]] // 2
-    kinds[after_number[units >= 0]], values[after_number[units >= 0]] = UNIT, mix(units[units >= 0])
+    after_number = np.setdiff1d(np.flatnonzero(is_number[codes]) + 1, offsets)
+    units = unit_numbers.fill_null(-1).to_numpy()[codes[after_number]] // 2
+    kinds[:, after_number[units >= 0]], values[after_number[units >= 0]] = UNIT, mix(units[units >= 0])
+
+    # By capitals, every sentence starts with a name, which must not run into one that ends the sentence before.
+    is_short_form = pc.or_(pc.equal(pc.utf8_length(lowered), 1), pc.is_in(lowered, pa.array(_TITLES)))
+    goes_on = (_marks(is_short_form) | is_number)[codes[sentences - 1]]
+    breaks = np.append(offsets, sentences[~goes_on])
+    return Readings(_merge_runs(kinds[0], values, offsets, offsets), _merge_runs(kinds[1], values, offsets, breaks))
+
 
-    # A run of numbers or names keeps its last word, which in a name is the one most often repeated.
-    starts = np.flatnonzero(run_starts(kinds, words.offsets))
+def _merge_runs(kinds: np.ndarray, values: np.ndarray, offsets: np.ndarray, breaks: np.ndarray) -> Templates:
+    """A run of numbers or names keeps its last word, which in a name is the one most often repeated."""
+    starts = np.flatnonzero(run_starts(np.where(kinds == NAME_OR_WORD, NAME, kinds), breaks))
     sizes = np.diff(starts, append=len(kinds))
     kept = np.repeat((kinds[starts] == WORD) | (sizes > _MOST_WORDS_PER_SLOT), sizes)
     kept[starts + sizes - 1] = True
-    return Templates(kinds[kept], values[kept], offsets_after(kept, words.offsets))
+    return Templates(kinds[kept], values[kept], offsets_after(kept, offsets))
 
 
-def _split(texts: pa.Array) -> Words:
+def _rewritten(texts: pa.Array) -> pa.Array:
     for pattern, replacement in _REWRITES:
         texts = pc.replace_substring_regex(texts, pattern, replacement)
-    return split_at_signs(texts)
+    return texts
 
 
 def _is_capitalized(spellings: pa.Array) -> np.ndarray:

@@ -7,7 +7,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-from maskline.llm.arrays import as_strings, bytes_of, offsets_after
+from maskline.llm.arrays import as_strings, bytes_of, offsets_after, run_starts
 
 _ASCII_SIGNS_AS_SPACES = bytes(byte if byte > 127 or chr(byte).isalnum() else 32 for byte in range(256))
 _OTHER_SIGNS = r"[^\x00-\x7F\p{L}\p{M}\p{N}]"
@@ -36,11 +36,25 @@ def split_at_spaces(texts: pa.Array) -> Words:
 
 def split_at_signs(texts: pa.Array) -> Words:
     """Words are the longest runs of letters, accents and digits, in any script."""
-    data, offsets = bytes_of(pc.replace_substring_regex(texts, _OTHER_SIGNS, " "))
-    spaced = np.frombuffer(data.tobytes().translate(_ASCII_SIGNS_AS_SPACES), np.uint8)
+    _, spaced, offsets = _blank_signs(texts)
     return split_at_spaces(as_strings(spaced, offsets))
 
 
+def split_into_sentences(texts: pa.Array) -> tuple[Words, np.ndarray]:
+    """The words of `split_at_signs`, and how many come before each sign or line break that may end a sentence."""
+    data, spaced, offsets = _blank_signs(texts)
+    in_word = spaced != ord(" ")
+    word_starts = np.flatnonzero(in_word & run_starts(in_word, offsets))
+    ends = np.searchsorted(word_starts, np.flatnonzero(np.logical_or.reduce([data == sign for sign in b".!?:\n"])))
+    return split_at_spaces(as_strings(spaced, offsets)), ends[ends > 0]
+
+
+def _blank_signs(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The bytes with spaces for the signs beyond ASCII, the same with spaces for all signs, and their offsets."""
+    data, offsets = bytes_of(pc.replace_substring_regex(texts, _OTHER_SIGNS, " "))
+    return data, np.frombuffer(data.tobytes().translate(_ASCII_SIGNS_AS_SPACES), np.uint8), offsets
+
+
 def hash_strings(strings: pa.Array) -> np.ndarray:
     """A 64-bit hash of each string."""
     values = strings.cast(pa.large_binary()).to_numpy(zero_copy_only=False)

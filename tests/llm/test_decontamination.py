@@ -123,6 +123,32 @@ def test_dense_passages_with_other_words_too_few_tokens_or_inconsistent_slots_ar
     assert [text for n, text in enumerate(NOT_DENSE_ITEMS, 300) if dense_verdicts[n][0]] == []
 
 
+def test_a_name_fills_a_slot_although_another_item_uses_it_as_a_word(spark):
+    apples = "{} has 5 apples and gives 2 apples to {}. How many apples does {} have left?"
+    stamps = "On Monday, {} sells 9 stamps to {}. The next day {} buys 4 back. The rest stay with {} for good."
+    items = [
+        (1, apples.format("Alice", "Bob", "Alice")),
+        (2, stamps.format("Will", "May", "Will", "May")),
+        (3, "Explain how a waiter will mark the bill so that guests may split it."),
+    ]
+    cases = [
+        (apples.format("Mark", "Bill", "Mark"), (True, 1, 1, True)),
+        (apples.format("Mark Chen", "Dr. Bill May", "Chen"), (True, 1, 1, True)),
+        (apples.format("Mark", "Mark", "Mark"), CLEAN),
+        (apples.format("Mia", "Mia", "Mia"), CLEAN),
+        (apples.format("mark", "bill", "mark"), CLEAN),
+        (items[1][1], (True, 1, 2, False)),
+        (items[1][1].lower(), (True, 1, 2, False)),
+        (stamps.format("Mia", "Chen", "Mia", "Chen"), (True, 1, 2, True)),
+        (stamps.format("Bill", "Mark", "Bill", "Mark"), (True, 1, 2, True)),
+        (stamps.format("Mia", "Chen", "Ola", "Sam"), CLEAN),
+    ]
+    docs = documents(spark, [(n, text) for n, (text, _) in enumerate(cases)])
+    found = find_contamination(docs, frame(spark, items, BENCHMARK))
+    expected = [(n, *verdict) for n, (_, verdict) in enumerate(cases)]
+    assert rows_of(found, "doc_id", "contaminated", "n_items", "item_id", "reparameterised") == expected
+
+
 def test_either_table_may_be_empty(spark):
     assert find_contamination(documents(spark, []), frame(spark, ITEMS, BENCHMARK)).isEmpty()
     found = find_contamination(documents(spark, ITEMS[:1]), frame(spark, [], BENCHMARK))
