@@ -1,9 +1,10 @@
 """A hashed maximum-entropy language model with a class-factored softmax, trained on a whole corpus.
 
 A token is predicted in three steps: its class, its leaf in that class, and the token in that leaf. The commonest
-tokens are leaves of their own; all others share leaves by their first letters and divide them by their add-one
-counts. The first two steps are softmaxes over hashed features of the tokens before: a bigram, a trigram of leaves
-and two skip-bigrams. They start out as the unigram model, and training learns what context adds.
+tokens are leaves of their own; all others share leaves by their first letters. A shared leaf branches on until each
+frequent token has a leaf to itself, and the rare ones divide one more by their add-one counts. Every branching is a
+softmax over hashed features of the tokens before: a bigram, a trigram of leaves and two skip-bigrams. They start out
+as the unigram model, and training learns what context adds.
 
 Rows without an id are left out, a null text counts as empty, and texts of any length are read whole. Other columns
 may have any name, and an empty table gives an empty result.
@@ -20,7 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from maskline.llm.arrays import as_lists, find, mix, offsets_after, places, row_sums
+from maskline.llm.arrays import as_lists, find, mix, offsets_after, offsets_of, places, row_sums
 from maskline.llm.documents import Batches, map_batches, texts_of
 from maskline.llm.maxent import BRANCHES, Decisions, log_probabilities, train_weights
 from maskline.llm.words import hash_strings, split_at_spaces
@@ -35,13 +36,18 @@ _END = " "
 
 @dataclass(frozen=True)
 class Lexicon:
-    """What tasks know of the counts: the frequent tokens, in order of `ids`, and the add-one mass of each leaf."""
+    """What tasks know of the counts: the frequent tokens, in order of `ids`, and the add-one mass of each leaf.
+
+    Leaf n is a branch of fork n // BRANCHES. Fork f divides the leaf `stems[f]` and lies `depths[f]` below a class.
+    """
 
     ids: np.ndarray
     counts: np.ndarray
     own_leaves: np.ndarray
     shared_leaves: np.ndarray
     leaf_mass: np.ndarray
+    stems: np.ndarray
+    depths: np.ndarray
     total: int
     distinct: int
 
@@ -139,31 +145,56 @@ def _lexicon(counts: DataFrame, frequent: int) -> Lexicon:
     np.subtract.at(mass, ids[commonest] % _SHARED_LEAVES, head_counts[commonest] + 1)
     mass[_SHARED_LEAVES:][: len(commonest)] = head_counts[commonest] + 1
     by_mass = np.argsort(-mass, kind="stable")
-    leaves, own_leaves = np.argsort(by_mass), np.full(len(ids), -1, np.int16)
+    leaves, own_leaves = np.argsort(by_mass), np.full(len(ids), -1, np.int32)
     own_leaves[commonest] = leaves[_SHARED_LEAVES:][: len(commonest)]
     sizes = int(tokens.sum()), int(distinct.sum())
-    return Lexicon(ids, head_counts, own_leaves, leaves[:_SHARED_LEAVES], mass[by_mass], *sizes)
+    tree = _branch_out(ids, head_counts, own_leaves, leaves[:_SHARED_LEAVES], mass[by_mass])
+    return Lexicon(ids, head_counts, *tree, *sizes)
+
+
+def _branch_out(ids: np.ndarray, counts: np.ndarray, own: np.ndarray, shared: np.ndarray, mass: np.ndarray) -> tuple:
+    """The lexicon's tree once each shared leaf is a heap of forks, with its commonest tokens nearest the top."""
+    own, shared, masses, stems, depths = own.copy(), shared.copy(), [mass], [-1] * BRANCHES, [0] * BRANCHES
+    groups = np.where(own < 0, ids % _SHARED_LEAVES, -1)
+    for group in np.unique(groups[groups >= 0]):
+        members, root = np.flatnonzero(groups == group), len(stems)
+        ends = np.append(counts[members] + 1, mass[shared[group]] - (counts[members] + 1).sum())
+        forks = math.ceil(len(members) / (BRANCHES - 1))
+        at, heap = forks - 1 + np.argsort(np.argsort(-ends, kind="stable")), np.zeros(forks * BRANCHES)
+        heap[at] = ends
+        for fork in range(forks - 1, 0, -1):
+            heap[fork - 1] = heap[fork * BRANCHES :][:BRANCHES].sum()
+        for stem in [shared[group], *range(root * BRANCHES, root * BRANCHES + forks - 1)]:
+            stems.append(stem)
+            depths.append(depths[stem // BRANCHES] + 1)
+        own[members], shared[group] = root * BRANCHES + at[:-1], root * BRANCHES + at[-1]
+        masses.append(heap)
+    return own, shared, np.concatenate(masses), np.array(stems), np.array(depths)
 
 
 def _decisions(tokens: _Tokens, lexicon: Lexicon, row_bits: int) -> tuple[Decisions, np.ndarray, np.ndarray]:
-    """The choice of class and of leaf for every token, and each different token's leaf and count, if frequent."""
+    """The choices from class to leaf for every token, and each different token's leaf and count, if frequent."""
     entries = find(lexicon.ids, np.arange(len(lexicon.ids)), tokens.ids, -1)
     counts, own_leaves = np.append(lexicon.counts, 0)[entries], np.append(lexicon.own_leaves, -1)[entries]
     leaf_of = np.where(own_leaves >= 0, own_leaves, lexicon.shared_leaves[tokens.ids % _SHARED_LEAVES])
-    context_of = mix(np.where(counts > lexicon.total * _OWN_CONTEXT_SHARE, tokens.ids, leaf_of)).astype(np.uint32)
-    leaves, contexts, place = leaf_of.astype(np.uint32)[tokens.codes], context_of[tokens.codes], places(tokens.offsets)
+    depths = lexicon.depths[leaf_of // BRANCHES]
+    paths, reached = np.zeros((len(leaf_of), depths.max() + 1), np.uint32), leaf_of
+    for depth in range(depths.max(), -1, -1):
+        paths[:, depth], reached = reached, np.where(depths >= depth, lexicon.stems[reached // BRANCHES], reached)
+    context_of = mix(np.where(counts > lexicon.total * _OWN_CONTEXT_SHARE, tokens.ids, paths[:, 0])).astype(np.uint32)
+    leaves, contexts, place = paths[tokens.codes, 0], context_of[tokens.codes], places(tokens.offsets)
 
     def back(values: np.ndarray, steps: int) -> np.ndarray:
         return np.where(place >= steps, np.roll(values, steps), np.uint32(_LEAVES))
 
     trigrams = back(leaves, 2) * (_LEAVES + 1) + back(leaves, 1)
     features = np.array([back(contexts, 1), trigrams, back(contexts, 2), back(contexts, 3)])
-    classes, members = np.divmod(leaves, BRANCHES)
-    # Question 0 asks for the class, and question 1 + c for the leaf in class c.
-    questions, answers = np.column_stack([0 * classes, classes + 1]), np.column_stack([classes, members])
-    by_class = lexicon.leaf_mass.reshape(BRANCHES, BRANCHES)
-    priors = np.vstack([by_class.sum(axis=1), by_class])
-    decisions = Decisions.of(np.repeat(features, 2, axis=1), questions.ravel(), answers.ravel(), priors, row_bits)
+    # Question 0 asks for the class, and question 1 + f for the branch of fork f.
+    choices, steps = np.column_stack([paths[:, 0] // BRANCHES, paths + BRANCHES]), depths[tokens.codes] + 2
+    questions, answers = np.divmod(choices[tokens.codes][np.arange(choices.shape[1]) < steps[:, None]], BRANCHES)
+    by_fork = lexicon.leaf_mass.reshape(-1, BRANCHES)
+    priors = np.vstack([by_fork[:BRANCHES].sum(axis=1), by_fork])
+    decisions = Decisions.of(np.repeat(features, steps, axis=1), questions, answers, priors, row_bits)
     return decisions, leaf_of, counts
 
 
@@ -172,7 +203,8 @@ def _score(batches: Batches, weights: np.ndarray, lexicon: Lexicon) -> Batches:
     for batch in batches:
         ids, codes, offsets = tokens = _tokens(batch["text"])
         decisions, leaves, counts = _decisions(tokens, lexicon, len(weights).bit_length() - 1)
-        of_leaves = row_sums(log_probabilities(weights, decisions), 2 * offsets) / math.log(10)
+        steps_before = offsets_of(lexicon.depths[leaves // BRANCHES][codes] + 2)
+        of_leaves = row_sums(log_probabilities(weights, decisions), steps_before[offsets]) / math.log(10)
         is_rare = (counts == 0)[codes]
         yield pa.record_batch(
             {

@@ -55,6 +55,17 @@ def test_skip_features_see_past_two_words(spark, model):
     assert right[-1] > right[-2] + 20 and right[-1] > wrong[-1] + 20
 
 
+def test_context_tells_apart_less_common_words_with_the_same_first_letters(spark):
+    common = " ".join(f"w{n}" for n in range(200))
+    texts = [common] * 120 + ["hot stove", "cold stone"] * 100 + [f"st{n}" for n in range(300)]
+    model = train_language_model(documents(spark, list(enumerate(texts))))
+    right, wrong = rows_of(score_documents(documents(spark, [(0, "hot stove"), (1, "hot stone")]), model))
+    assert right[-2] == pytest.approx(wrong[-2]) and right[-1] > wrong[-1] + 0.5
+    lexicon = model.lexicon
+    is_below = lexicon.depths > 0
+    assert (lexicon.leaf_mass.reshape(-1, 16).sum(axis=1)[is_below] == lexicon.leaf_mass[lexicon.stems[is_below]]).all()
+
+
 def test_the_probabilities_of_all_next_tokens_add_up_to_one(model):
     def probability(ending: str) -> float:
         tokens = language_model._tokens(pa.array([f"either ka lo {ending}"]))
