@@ -1,7 +1,11 @@
 """A continuous watch for bursts: spells in which the source sends one email address again and again.
 
-Each task collapses its records into spells, so even a placeholder address sends few rows on. These are merged with
-the spells in the state of their own email, and only the bursts that change are written.
+A batch is collapsed into spells, so even a placeholder address sends few rows on. A streaming aggregate keeps every
+batch's spells under their email. Those of the emails in a batch are chained, and only the bursts that change are
+written.
+
+The state stays out of Python: `applyInPandasWithState` holds a pandas frame for every key of a task until it has
+enough output to send, and most emails never give any.
 """
 
 import sys
@@ -11,13 +15,11 @@ from functools import partial
 from itertools import batched
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState
 
 from maskline.sources.store import Store
 from maskline.streaming.plumbing import start_into_store
@@ -28,7 +30,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # Times are in microseconds.
 _SPELLS = "email string, first_at bigint, last_at bigint, record_count bigint"
 _COLUMNS = ["email", "first_at", "last_at", "record_count"]
-_BATCHES_AT_ONCE = 100
+_KEY = ["email", "first_at"]
+_BATCHES_AT_ONCE = 10
 
 
 def start_resend_bursts(
@@ -39,21 +42,19 @@ def start_resend_bursts(
     `read_bursts` gives them. A late record can join two bursts into one. Emails are readable in this store.
     """
     gap_micros = gap // timedelta(microseconds=1)
-    sightings = typed.select(F.lower("email").alias("email"), F.unix_micros("fetched_at").alias("at")).dropna()
-    spells = sightings.mapInArrow(partial(_collapse, gap=gap_micros), _SPELLS).groupBy("email")
-    changes = spells.applyInPandasWithState(
-        lambda key, news, state: _changed_bursts(key[0], news, state, gap_micros, min_records),
-        outputStructType=_SPELLS,
-        stateStructType="spells array<array<bigint>>",
-        outputMode="update",
-        timeoutConf="NoTimeout",
+    stamped = _batch_spells(typed, gap_micros).withColumn("batch_time", F.current_timestamp())
+    emails = stamped.groupBy("email").agg(
+        F.sum("record_count").alias("records"),
+        F.collect_list(F.struct("first_at", "last_at", "record_count", "batch_time")).alias("spells"),
     )
+    repeated = emails.where(F.col("records") >= min_records).select("email", F.inline("spells"))
+    spells = repeated.select(*_COLUMNS, (F.col("batch_time") == F.current_timestamp()).alias("is_new"))
 
     def save_changes(batch: DataFrame, store: Store) -> None:
         times = {name: F.timestamp_micros(name) for name in ("first_at", "last_at")}
-        store.upsert("bursts", batch.withColumns(times), key=["email", "first_at"])
+        store.upsert("bursts", _changed_bursts(batch, gap_micros, min_records).withColumns(times), key=_KEY)
 
-    return [start_into_store(changes, "update", location, checkpoint, save_changes)]
+    return [start_into_store(spells, "update", location, checkpoint, save_changes)]
 
 
 def read_bursts(store: Store) -> DataFrame:
@@ -61,37 +62,38 @@ def read_bursts(store: Store) -> DataFrame:
     return store.read("bursts").where(F.col("record_count") > 0)
 
 
+def _batch_spells(typed: DataFrame, gap: int) -> DataFrame:
+    """Collapse records within each task, then across tasks, so that more tasks do not mean more spells to keep."""
+    at = F.unix_micros("fetched_at")
+    sightings = typed.select(F.lower("email"), at, at, F.lit(1).cast("long")).toDF(*_COLUMNS).dropna()
+    collapse = partial(_collapse, gap=gap)
+    return sightings.mapInArrow(collapse, _SPELLS).repartition("email").mapInArrow(collapse, _SPELLS)
+
+
 def _collapse(batches: Iterable[pa.RecordBatch], gap: int) -> Iterator[pa.RecordBatch]:
     for some in batched(batches, _BATCHES_AT_ONCE):
-        sightings = pa.concat_batches(some)
-        emails = sightings["email"].dictionary_encode()
-        order = np.lexsort([sightings["at"].to_numpy(), emails.indices.to_numpy()])
-        codes, times = emails.indices.to_numpy()[order], sightings["at"].to_numpy()[order]
-        starts = np.flatnonzero(np.append(True, (np.diff(codes) != 0) | (np.diff(times) > gap)))
-        counts = np.diff(starts, append=len(times))
-        spells = [emails.dictionary.take(codes[starts]), times[starts], times[starts + counts - 1], counts]
-        yield pa.record_batch(spells, _COLUMNS)
-
-
-def _changed_bursts(
-    email: str, news: Iterable[pd.DataFrame], state: GroupState, gap: int, min_records: int
-) -> Iterator[pd.DataFrame]:
-    before = after = [tuple(spell) for spell in state.get[0]] if state.exists else []
-    for spells in news:
-        after = _merged([*after, *(tuple(row[1:]) for row in spells.to_numpy())], gap)
-    state.update((after,))
-
-    old, new = ({spell for spell in spells if spell[2] >= min_records} for spells in (before, after))
-    changes = {first: (last, 0) for first, last, _ in old - new} | {first: tuple(rest) for first, *rest in new - old}
-    if changes:
-        yield pd.DataFrame([(email, first, *rest) for first, rest in changes.items()], columns=_COLUMNS)
-
-
-def _merged(spells: list[tuple[int, int, int]], gap: int) -> list[tuple[int, int, int]]:
-    merged = []
-    for first, last, count in sorted(spells):
-        if merged and first - merged[-1][1] <= gap:
-            first, earlier_last, earlier_count = merged.pop()
-            last, count = max(last, earlier_last), count + earlier_count
-        merged.append((first, last, count))
-    return merged
+        spells = pa.concat_batches(some)
+        emails = spells["email"].dictionary_encode()
+        codes, firsts, lasts, counts = (column.to_numpy() for column in (emails.indices, *spells.columns[1:]))
+        # With starts and ends each in their own order, a pause can only lie between one end and the next start.
+        by_first, by_last = np.lexsort([firsts, codes]), np.lexsort([lasts, codes])
+        codes, firsts, lasts, counts = codes[by_first], firsts[by_first], lasts[by_last], counts[by_first]
+        starts = np.flatnonzero(np.append(True, (np.diff(codes) != 0) | (firsts[1:] - lasts[:-1] > gap)))
+        merged = firsts[starts], np.maximum.reduceat(lasts, starts), np.add.reduceat(counts, starts)
+        yield pa.record_batch([emails.dictionary.take(codes[starts]), *merged], _COLUMNS)
+
+
+def _changed_bursts(spells: DataFrame, gap: int, min_records: int) -> DataFrame:
+    """The bursts that the new spells start or extend, and with a count of 0 those that they make part of another."""
+    earlier = _bursts(spells.where(~F.col("is_new")), gap, min_records).toDF(*_KEY, "earlier_last", "earlier_count")
+    both = _bursts(spells, gap, min_records).join(earlier, _KEY, "full").fillna(0, ["record_count", "earlier_count"])
+    changed = both.where(F.col("record_count") != F.col("earlier_count"))
+    return changed.withColumn("last_at", F.coalesce("last_at", "earlier_last")).select(*_COLUMNS)
+
+
+def _bursts(spells: DataFrame, gap: int, min_records: int) -> DataFrame:
+    in_order = Window.partitionBy("email").orderBy("first_at")
+    pause = F.col("first_at") - F.max("last_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    numbered = spells.withColumn("pause", pause).withColumn("burst", F.count_if(F.col("pause") > gap).over(in_order))
+    chained = numbered.groupBy("email", "burst").agg(F.min("first_at"), F.max("last_at"), F.sum("record_count"))
+    return chained.drop("burst").toDF(*_COLUMNS).where(F.col("record_count") >= min_records)

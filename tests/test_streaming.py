@@ -8,6 +8,7 @@ import pytest
 
 from maskline import schemas
 from maskline.queries.defaults import QUESTIONS
+from maskline.session import session_settings
 from maskline.sources import scratch
 from maskline.sources.files import SharedPath
 from maskline.sources.store import Store
@@ -136,6 +137,25 @@ def test_a_late_record_joins_two_bursts(spark, tmp_path):
     assert rows_of(bursts.read_bursts(joined)) == [("a", at(minutes=-1), at(hours=2), 8)]
 
 
+def test_the_state_of_emails_never_passes_through_python(spark, tmp_path, capsys):
+    feed = Feed(spark, tmp_path, schemas.TYPED_RECORDS, bursts.start_resend_bursts)
+    store = feed.send([row for n in range(1_000) for row in sightings(str(n), n)] + sightings("0", 1, 2))
+    assert rows_of(bursts.read_bursts(store)) == [("0", START, at(minutes=2), 3)]
+    feed.queries[0].explain()
+    plan = capsys.readouterr().out
+    assert "StateStoreSave" in plan and "WithState" not in plan
+
+
+def test_overlapping_spells_are_chained_and_only_changed_bursts_are_written(spark, tmp_path):
+    feed = Feed(spark, tmp_path, schemas.TYPED_RECORDS, bursts.start_resend_bursts)
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "1"}):
+        feed.send(sightings("a", *range(0, 300, 30), *range(1, 11), 300, 360, 360, 360, 900, 901, 902))
+    store = feed.send(sightings("a", 5, 100, 330, 600))
+    _, newest = store.folders("bursts")
+    assert rows_of(spark.read.parquet(newest)) == [("a", START, at(hours=6), 27), ("a", at(hours=6), at(hours=6), 0)]
+    assert rows_of(bursts.read_bursts(store), "first_at", "record_count") == [(START, 27), (at(hours=15), 3)]
+
+
 @pytest.mark.parametrize(
     "start_job, schema, table, row",
     [
