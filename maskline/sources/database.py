@@ -1,4 +1,4 @@
-"""The persons table in a relational database, over JDBC."""
+"""The persons table in a relational database: over JDBC, or in a SQLite file that all machines can open."""
 
 import logging
 import re
@@ -15,18 +15,22 @@ from pyspark.sql import functions as F
 
 from maskline.schemas import PERSON_COLUMNS
 from maskline.session import is_local
+from maskline.sources import sqlite_file
+from maskline.sources.files import SharedPath
 from maskline.sources.scratch import new_folder
 
 logger = logging.getLogger(__name__)
 
 _COLUMNS = ", ".join(f'"{name}"' for name in ("id", *PERSON_COLUMNS))
+_SQLITE = "sqlite:"
 
 
 @dataclass(frozen=True)
 class Database:
     """Where the table lives. The database must take double-quoted column names and be reachable by executors.
 
-    `text_type` is its type for text of any length, and `connections` the most that are opened at once.
+    `url` is a JDBC URL, or `sqlite:` and the path of a file. `text_type` is a JDBC database's type for text of any
+    length, and `connections` the most that are opened at once.
     """
 
     url: str = field(repr=False)
@@ -41,11 +45,13 @@ class Database:
 
 
 def embedded_database(spark: SparkSession) -> Database:
-    """A new Derby database in the shared folder. Only this process can open it, so it serves local sessions alone."""
-    folder = urlparse(new_folder(spark, "database"))
-    if not is_local(spark) or folder.scheme not in ("", "file"):
-        raise RuntimeError("An embedded database needs a local session; give the JDBC URL of a shared one.")
+    """A new database in the shared folder. Only one process can open Derby, so a cluster gets a SQLite file."""
+    folder = urlparse(SharedPath(spark, new_folder(spark, "database")).full_name())
+    if folder.scheme != "file":
+        raise RuntimeError("An embedded database needs a mounted spark.checkpoint.dir; give a JDBC URL instead.")
     Path(folder.path).parent.mkdir(parents=True, exist_ok=True)
+    if not is_local(spark):
+        return Database(f"{_SQLITE}{folder.path}.sqlite")
     # Derby would otherwise write its messages to the working directory, and sync its log after every megabyte.
     settings = {
         "derby.stream.error.file": f"{folder.path}.log",
@@ -64,6 +70,30 @@ def replace_rows(persons: DataFrame, database: Database) -> int:
     Executors write batches to a staging table, and one transaction then swaps the rows, so a refresh that fails
     leaves the earlier rows in place.
     """
+    if database.url.startswith(_SQLITE):
+        stored = sqlite_file.replace_rows(persons, _sqlite_table(database))
+    else:
+        stored = _replace_over_jdbc(persons, database)
+    logger.info("Stored %d rows in the database table %s", stored, database.table)
+    return stored
+
+
+def read_rows(spark: SparkSession, database: Database) -> DataFrame:
+    """The table, read in ranges of its primary key. Spark applies all filters, since databases compare text loosely."""
+    if database.url.startswith(_SQLITE):
+        return sqlite_file.read_rows(spark, _sqlite_table(database))
+    with _transaction(spark, database) as execute:
+        least, greatest = (execute(f'SELECT {end}("id") FROM {database.table}') for end in ("MIN", "MAX"))
+    reader = spark.read.options(pushDownPredicate=False, fetchsize=database.batch_size)
+    return reader.jdbc(database.url, database.table, "id", least, greatest, database.connections)
+
+
+def _sqlite_table(database: Database) -> sqlite_file.Table:
+    path = Path(database.url.removeprefix(_SQLITE)).absolute()
+    return sqlite_file.Table(str(path), database.table, database.batch_size, database.connections)
+
+
+def _replace_over_jdbc(persons: DataFrame, database: Database) -> int:
     spark = persons.sparkSession
     staging = f"{database.table}_{uuid.uuid4().hex[:12]}"
     text_columns = ", ".join(f'"{name}" {database.text_type}' for name in PERSON_COLUMNS)
@@ -74,20 +104,10 @@ def replace_rows(persons: DataFrame, database: Database) -> int:
         execute(f'CREATE TABLE {staging} ("id" BIGINT NOT NULL, {text_columns}, "sent_at" BIGINT NOT NULL)')
     try:
         _write_staging(persons, database, staging)
-        stored = _swap_rows(spark, database, staging, persons.count())
+        return _swap_rows(spark, database, staging, persons.count())
     finally:
         with _transaction(spark, database) as execute:
             execute(f"DROP TABLE {staging}")
-    logger.info("Stored %d rows in the database table %s", stored, database.table)
-    return stored
-
-
-def read_rows(spark: SparkSession, database: Database) -> DataFrame:
-    """The table, read in ranges of its primary key. Spark applies all filters, since databases compare text loosely."""
-    with _transaction(spark, database) as execute:
-        least, greatest = (execute(f'SELECT {end}("id") FROM {database.table}') for end in ("MIN", "MAX"))
-    reader = spark.read.options(pushDownPredicate=False, fetchsize=database.batch_size)
-    return reader.jdbc(database.url, database.table, "id", least, greatest, database.connections)
 
 
 def _write_staging(persons: DataFrame, database: Database, staging: str) -> None:
