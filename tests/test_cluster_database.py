@@ -1,16 +1,20 @@
 """The embedded database of a cluster. Python workers are processes of their own, so they share it as executors do."""
 
+import sqlite3
+from contextlib import closing
 from dataclasses import replace
 from pathlib import Path
 
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from maskline.plans import reporting
-from maskline.queries import loads, reports_sql
+from maskline.queries import loads, loads_sql, reports_sql
 from maskline.queries.defaults import QUESTIONS
-from maskline.sources import database, scratch
-from tests.builders import persons_frame
+from maskline.session import session_settings
+from maskline.sources import database, scratch, sqlite_file
+from tests.builders import masked_row, persons_frame, write_tables
 from tests.comparison import assert_matches_sql, rows_of
 
 
@@ -31,6 +35,11 @@ def file_of(target: database.Database) -> Path:
     return Path(target.url.removeprefix("sqlite:"))
 
 
+def run_sql(target: database.Database, statement: str) -> list[tuple]:
+    with closing(sqlite3.connect(file_of(target), isolation_level=None)) as connection:
+        return connection.execute(statement).fetchall()
+
+
 def test_a_cluster_reports_from_its_embedded_database(cluster, any_data_dir):
     assert_matches_sql(loads.report_from_database(cluster, any_data_dir), reports_sql.USAGE_REPORT, any_data_dir)
 
@@ -57,3 +66,59 @@ def test_a_shared_folder_that_is_not_mounted_is_refused(cluster, monkeypatch):
     monkeypatch.setattr(scratch.SharedPath, "full_name", lambda path: "hdfs://storage/scratch/database")
     with pytest.raises(RuntimeError, match="mounted"):
         database.embedded_database(cluster)
+
+
+def test_a_cluster_stores_all_rows_in_its_embedded_database(cluster, any_data_dir):
+    assert_matches_sql(loads.store_in_database(cluster, any_data_dir), loads_sql.ALL_PERSONS, any_data_dir)
+
+
+def test_settings_name_the_file_and_its_one_table(cluster, tmp_path):
+    named = database.Database(f"sqlite:{tmp_path}/our people?.db", "members")
+    settings = {"spark.maskline.database.url": named.url, "spark.maskline.database.table": named.table}
+    with session_settings(cluster, settings):
+        loads.store_in_database(cluster, write_tables(tmp_path, {"persons": [masked_row(4), masked_row(9)]}))
+    assert run_sql(named, "SELECT name FROM sqlite_master") == [("members",)]
+    assert run_sql(named, "SELECT name FROM pragma_table_info('members') WHERE pk") == [("id",)]
+    assert run_sql(named, "SELECT id FROM members ORDER BY id") == [(4,), (9,)]
+
+
+def test_a_refresh_replaces_all_rows_and_keeps_awkward_text(spark, target):
+    cities = (None, "", "007", "it's\n ", '"Ü😀"', "a\0b", "x" * 70_000)
+    awkward = persons_frame(spark, [{"city": city} for city in cities])
+    assert database.replace_rows(persons_frame(spark, [{}] * 9), target) == 9
+    assert database.replace_rows(awkward, target) == 7
+    assert rows_of(database.read_rows(spark, target)) == rows_of(awkward)
+
+
+@pytest.mark.parametrize("bad_id, error, message", [(None, PySparkException, "NOT NULL"), (1, ValueError, "unique")])
+def test_a_refresh_with_a_null_or_repeated_id_leaves_the_earlier_rows(spark, target, bad_id, error, message):
+    persons = persons_frame(spark, [{}] * 3)
+    database.replace_rows(persons, target)
+    with pytest.raises(error, match=message):
+        database.replace_rows(persons.replace(2, bad_id, "id"), target)
+    assert rows_of(database.read_rows(spark, target)) == rows_of(persons)
+    assert run_sql(target, "SELECT name FROM sqlite_master") == [("persons",)]
+
+
+def test_rows_that_are_sent_again_are_stored_once(spark, target, monkeypatch):
+    write_once = sqlite_file._write_staging
+    monkeypatch.setattr(sqlite_file, "_write_staging", lambda *given: [write_once(*given) for _ in range(2)][-1])
+    persons = persons_frame(spark, [{}] * 3)
+    assert database.replace_rows(persons, target) == 3
+    assert rows_of(database.read_rows(spark, target)) == rows_of(persons)
+
+
+def test_a_refresh_keeps_indexes_and_views(spark, target):
+    database.replace_rows(persons_frame(spark, [{"city": "Bonn"}]), target)
+    run_sql(target, "CREATE INDEX by_city ON persons (city)")
+    run_sql(target, "CREATE VIEW cities AS SELECT city FROM persons INDEXED BY by_city")
+    database.replace_rows(persons_frame(spark, [{"city": "Lyon"}]), target)
+    assert run_sql(target, "SELECT city FROM cities") == [("Lyon",)]
+
+
+def test_a_table_with_other_columns_is_not_replaced(spark, target):
+    run_sql(target, "CREATE TABLE persons AS SELECT 7 AS amount")
+    with pytest.raises(ValueError, match="other columns"):
+        database.replace_rows(persons_frame(spark, [{}]), target)
+    assert run_sql(target, "SELECT amount FROM persons") == [(7,)]
+    assert run_sql(target, "SELECT name FROM sqlite_master") == [("persons",)]
