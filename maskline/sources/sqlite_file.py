@@ -10,7 +10,6 @@ import uuid
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
 from dataclasses import dataclass, replace
-from itertools import batched
 from pathlib import Path
 
 import pyarrow as pa
@@ -78,24 +77,36 @@ def read_rows(spark: SparkSession, table: Table) -> DataFrame:
 
 def _write_staging(persons: DataFrame, staging: Table) -> int:
     """Returns the rows sent. A task that is run again overwrites what it wrote before, and is counted once."""
-    insert = f'INSERT OR REPLACE INTO "{staging.name}" VALUES ({", ".join("?" * len(_COLUMNS))})'
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sent = 0
-        for batch in batches:
-            texts = (batch[name].to_numpy(zero_copy_only=False) for name in PERSON_COLUMNS)
-            rows = list(zip(batch["id"].to_pylist(), *texts))
-            with _transaction(staging) as connection:
-                for some_rows in batched(rows, staging.batch_size):
-                    connection.executemany(insert, some_rows)
-            sent += len(rows)
+        with closing(_connect(staging)) as connection:
+            connection.execute("PRAGMA temp_store = MEMORY")
+            connection.execute(f"CREATE TEMP TABLE pending ({', '.join(_COLUMNS)})")
+            sent = sum(_insert_rows(connection, batch, staging) for batch in batches)
         yield pa.record_batch({"sent": [sent]})
 
-    # In the order of the key, a transaction adds to the end of its range instead of touching pages all over the file.
-    in_order = persons.select(_COLUMNS).repartitionByRange(staging.connections, "id").sortWithinPartitions("id")
+    # In the order of the key, a task passes over the table's pages once instead of once in every transaction.
+    # A shuffle into ranges of the key would leave one more copy of all rows on disk.
+    in_order = persons.select(_COLUMNS).coalesce(staging.connections).sortWithinPartitions("id")
     return sum(task.sent for task in in_order.mapInArrow(write, "sent long").collect())
 
 
+def _insert_rows(connection: sqlite3.Connection, rows: pa.RecordBatch, staging: Table) -> int:
+    """The rows wait in the connection's own table `pending`, so the file is locked only while SQLite copies them."""
+    hold = f"INSERT INTO temp.pending VALUES ({', '.join('?' * len(_COLUMNS))})"
+    insert = f'INSERT OR REPLACE INTO "{staging.name}" SELECT * FROM temp.pending WHERE rowid BETWEEN ? AND ?'
+    texts = (rows[name].to_numpy(zero_copy_only=False) for name in PERSON_COLUMNS)
+    with connection:
+        connection.execute("BEGIN")
+        connection.execute("DELETE FROM temp.pending")
+        connection.executemany(hold, zip(rows["id"].to_pylist(), *texts))
+    with connection:
+        connection.execute("BEGIN IMMEDIATE")
+        for start in range(0, len(rows), staging.batch_size):
+            connection.execute(insert, [start + 1, start + staging.batch_size])
+    return len(rows)
+
+
 def _swap_tables(table: Table, staging: Table, expected_rows: int) -> None:
     """The indexes, triggers and views on `table` stay."""
     with _transaction(table) as connection:

@@ -14,6 +14,7 @@ from maskline.queries import loads, loads_sql, reports_sql
 from maskline.queries.defaults import QUESTIONS
 from maskline.session import session_settings
 from maskline.sources import database, scratch, sqlite_file
+from maskline.sources.tables import read_table
 from tests.builders import masked_row, persons_frame, write_tables
 from tests.comparison import assert_matches_sql, rows_of
 
@@ -122,3 +123,22 @@ def test_a_table_with_other_columns_is_not_replaced(spark, target):
         database.replace_rows(persons_frame(spark, [{}]), target)
     assert run_sql(target, "SELECT amount FROM persons") == [(7,)]
     assert run_sql(target, "SELECT name FROM sqlite_master") == [("persons",)]
+
+
+def test_a_refresh_leaves_no_shuffled_copy_of_the_rows_on_disk(spark, target, tmp_path):
+    persons = read_table(spark, write_tables(tmp_path, {"persons": [masked_row(9), masked_row(4)]}), "persons")
+    folders = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().getLocalDiskDirs()
+
+    def shuffle_files() -> set[Path]:
+        return {file for folder in folders for file in Path(folder).glob("*/shuffle_*")}
+
+    before = shuffle_files()
+    assert [database.replace_rows(persons, target) for _ in range(2)] == [2, 2]
+    assert shuffle_files() <= before
+
+
+def test_tasks_whose_ids_interleave_store_every_row_once(spark, target):
+    persons = persons_frame(spark, [{"city": f"City {number}"} for number in range(50)]).repartition(7, "city")
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "5"}):
+        assert database.replace_rows(persons, target) == 50
+    assert rows_of(database.read_rows(spark, target)) == rows_of(persons)
