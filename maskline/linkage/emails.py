email_conflicts: shuffle the records of ordinary emails once

Symptom: email_conflicts wrote and read 257 MB of shuffle for 63 MB of input (900,000 records).
Evidence: Each record became five rows, one per compared field, that were shuffled by value (3.8 million rows, 166 MB) and again by email (2.7 million rows, 91 MB).
Fix: Shuffle a record once, whole, by its email and count there; only hot emails such as placeholders are still spread by value, so that none lands in one task.
Effect: at 1 GB of input CPU 350 -> 241 s, shuffle 2.71 -> 0.68 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.65 GB, longest task 18 -> 6 s, peak JVM execution memory of a task 570 -> 151 MB; at 6 GB of input CPU 1695 -> 708 s, shuffle 15.14 -> 4.04 GB, spill 6.51 -> 0.00 GB, read 1.61 -> 3.92 GB, longest task 29 -> 8 s, peak JVM execution memory of a task 705 -> 168 MB; with hot keys, at 1 GB of input CPU 357 -> 234 s, shuffle 2.72 -> 0.68 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.65 GB, longest task 15 -> 6 s, peak JVM execution memory of a task 570 -> 151 MB.

@@ -1,9 +1,9 @@
 """What the typed records of one email address say when read together.
 
-A placeholder address can be on a large share of all records, so nothing here handles an address in one task.
+A placeholder address can be on a large share of all records, so nothing here handles such an address in one task.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from maskline.functions.counts import total
@@ -11,6 +11,8 @@ from maskline.functions.text import is_email, sha256_hex
 from maskline.operators.cleaning import standardize
 from maskline.operators.ordering import walk_groups
 from maskline.operators.reshaping import as_field_values
+from maskline.operators.sizing import task_shares
+from maskline.operators.skew import hot_keys, key_hash
 from maskline.sources.scratch import stash, stash_as_table
 
 _COMPARED = {
@@ -23,19 +25,14 @@ _COMPARED = {
 
 
 def conflicts(typed: DataFrame) -> DataFrame:
-    """The cleaned emails whose records disagree, with the number of distinct values of each compared field."""
-    records = standardize(typed.where(is_email(F.col("email"))))
-    values = as_field_values(records, {name: F.col(source) for name, source in _COMPARED.items()}, ["email"])
-    field = F.col("field")
-    emails = (
-        values.groupBy("email", "field", "value")
-        .count()
-        .groupBy("email")
-        .agg(
-            total("count", field == "firstnames").alias("record_count"),
-            *(F.count_if((field == name) & F.col("value").isNotNull()).alias(name) for name in _COMPARED),
-        )
-    )
+    """The cleaned emails whose records disagree, with the number of distinct values of each compared field.
+
+    Hot emails are counted apart from the others. Finding them runs a job, so `typed` should be cheap to read again.
+    """
+    compared = [F.col(source).alias(name) for name, source in _COMPARED.items()]
+    records = standardize(typed.where(is_email(F.col("email")))).select("email", *compared)
+    is_hot = key_hash(["email"]).isin(list(hot_keys(records, ["email"], task_shares(typed))))
+    emails = _count_ordinary(records.where(~is_hot)).unionByName(_count_hot(records.where(is_hot)))
     return emails.where(F.greatest(*_COMPARED) > 1)
 
 
@@ -58,3 +55,30 @@ def residence_periods(typed: DataFrame) -> DataFrame:
         F.col("next.fetched_at").alias("valid_to"),
         (F.coalesce("next.start", "end") - F.col("start")).alias("record_count"),
     )
+
+
+def _count_ordinary(records: DataFrame) -> DataFrame:
+    """The records and distinct values of each email that comes more than once, in one shuffle of the records.
+
+    An email's values are held in memory together, so it must not have much more than one task's share of the records.
+    """
+    repeated = records.withColumn("_size", F.count("*").over(Window.partitionBy("email"))).where(F.col("_size") > 1)
+    return repeated.groupBy("email").agg(
+        F.count("*").alias("record_count"),
+        *(F.size(F.collect_set(name)).cast("long").alias(name) for name in _COMPARED),
+    )
+
+
+def _count_hot(records: DataFrame) -> DataFrame:
+    """The records and distinct values of each email, with its values spread over all tasks in a row each."""
+    values = as_field_values(records, {name: F.col(name) for name in _COMPARED}, ["email"])
+    field = F.col("field")
+    return (
+        values.groupBy("email", "field", "value")
+        .count()
+        .groupBy("email")
+        .agg(
+            total("count", field == "firstnames").alias("record_count"),
+            *(F.count_if((field == name) & F.col("value").isNotNull()).alias(name) for name in _COMPARED),
+        )
+    )

@@ -18,6 +18,11 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def task_shares(rows: DataFrame) -> int:
+    """The parts to cut `rows` into so that each fits a task's memory, even if the session has too few partitions."""
+    return max(shuffle_partitions(rows), _estimated_bytes(rows) // _ESTIMATED_BYTES_PER_TASK)
+
+
 def will_be_broadcast(rows: DataFrame) -> bool:
     """Whether `rows` is within the session's broadcast threshold, so that joining it shuffles nothing."""
     return _estimated_bytes(rows) <= rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
