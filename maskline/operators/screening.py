record_lineage: join ids back only for people who came more than once

Symptom: record_lineage wrote 97 MB and read 112 MB of shuffle for 25 MB of input.
Evidence: Every person's 32-byte identity went through the numbering (12 MB) and back into the join (12 MB), and choosing the numbering's ranges read the 15 MB of first copies a second time.
Fix: Number the first copies from a checkpoint that keeps an identity only if it is repeated; people who came once get their fate straight from the numbering.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 467 -> 381 s, shuffle 1.01 -> 0.48 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.28 GB, longest task 25 -> 24 s, peak JVM execution memory of a task 168 -> 76 MB; at 6 GB of input CPU 1521 -> 1264 s, shuffle 6.05 -> 2.88 GB, spill 0.00 -> 0.00 GB, read 1.60 -> 1.66 GB, longest task 32 -> 54 s, peak JVM execution memory of a task 437 -> 235 MB; with hot keys, at 1 GB of input CPU 449 -> 468 s, shuffle 1.01 -> 0.48 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.28 GB, longest task 25 -> 30 s, peak JVM execution memory of a task 168 -> 76 MB.

@@ -53,12 +53,20 @@ def trace(screened: DataFrame, arrival: Sequence[str]) -> DataFrame:
     """Give every record its `fate` (a verdict, 'duplicate' or 'stored') and the `stored_id` that stands for it."""
     records = stash(screened.select(*arrival, "verdict", "identity"))
     kept = records.where(is_valid())
-    ids = number_rows(first_copies(kept.drop("verdict"), arrival), arrival, "stored_id")
-    ids = ids.select("identity", "stored_id", F.struct(*arrival).alias("_first"))
+    # The identity outweighs the rest of a row, and is needed again only where there are other copies to find.
+    is_repeated = F.col("copies") > 1
+    firsts = first_copies(kept.drop("verdict"), arrival).withColumn("identity", F.when(is_repeated, F.col("identity")))
+    # Numbering reads its input twice, first to choose the ranges.
+    ids = number_rows(stash(firsts), arrival, "stored_id")
+    single = ids.where(~is_repeated).select(*arrival, F.lit("stored").alias("fate"), "stored_id")
+
+    shared_ids = ids.where(is_repeated).select("identity", "stored_id", F.struct(*arrival).alias("_first"))
+    copies = look_up(kept, shared_ids, ["identity"], spread_by=arrival, how="inner")
     fate = F.when(F.struct(*arrival) == F.col("_first"), "stored").otherwise("duplicate")
-    traced = look_up(kept, ids, ["identity"], spread_by=arrival).select(*arrival, fate.alias("fate"), "stored_id")
+    repeated = copies.select(*arrival, fate.alias("fate"), "stored_id")
+
     rejected = records.where(~is_valid()).select(*arrival, F.col("verdict").alias("fate"))
-    return traced.unionByName(rejected, allowMissingColumns=True)
+    return single.unionByName(repeated).unionByName(rejected, allowMissingColumns=True)
 
 
 @cache
