record_lineage: shuffle screened records instead of page bodies

Symptom: record_lineage still wrote and read 80 MB of shuffle for 25 MB of input.
Fix: Let unwrap screen the records where the log is read and pick each request's attempt on those small rows; the price is a second scan without bodies, and that a page logged twice is parsed twice.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 467 -> 381 s, shuffle 1.01 -> 0.48 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.28 GB, longest task 25 -> 24 s, peak JVM execution memory of a task 168 -> 76 MB; at 6 GB of input CPU 1521 -> 1264 s, shuffle 6.05 -> 2.88 GB, spill 0.00 -> 0.00 GB, read 1.60 -> 1.66 GB, longest task 32 -> 54 s, peak JVM execution memory of a task 437 -> 235 MB; with hot keys, at 1 GB of input CPU 449 -> 468 s, shuffle 1.01 -> 0.48 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.28 GB, longest task 25 -> 30 s, peak JVM execution memory of a task 168 -> 76 MB.

@@ -1,6 +1,6 @@
 """Requests, their logged attempts, and the records in the pages that they deliver."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import cache
 
 from pyspark.sql import Column, DataFrame
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from maskline.functions import json_values as J
 from maskline.functions.counts import whole_quotient
 from maskline.operators.ordering import running_total
-from maskline.operators.ranking import first_rows
+from maskline.operators.ranking import first_rows, top_with_ties
 from maskline.sources.rest import RetryPolicy
 from maskline.sources.scratch import stash
 
@@ -18,6 +18,9 @@ REQUEST = ("run_id", "page_no")
 # The order in which fetched records count as having arrived.
 ARRIVAL = ("received_at", "run_id", "page_no", "record_pos")
 
+# Turns each unwrapped element into a much smaller row, passing on the named columns.
+Condenser = Callable[[DataFrame, Sequence[str]], DataFrame]
+
 _PAGES_PER_BLOCK = 10_000
 
 
@@ -103,8 +106,14 @@ def final_answers(attempts: DataFrame, retry: RetryPolicy = RetryPolicy()) -> Da
     return governing_attempts(attempts.where(~is_retryable(retry)), retry)
 
 
-def unwrap(attempts: DataFrame, retry: RetryPolicy = RetryPolicy()) -> DataFrame:
-    """One row per marked `element` of each delivered page, with `ARRIVAL`, `json_type` and its text as `record`."""
+def unwrap(attempts: DataFrame, retry: RetryPolicy = RetryPolicy(), condense: Condenser | None = None) -> DataFrame:
+    """One row per marked `element` of each delivered page, with `ARRIVAL`, `json_type` and its text as `record`.
+
+    With `condense`, its rows are returned instead, and are shuffled in place of the pages' bodies. It runs where the
+    log is read, so a page that was delivered or logged several times is parsed as often, though it still counts once.
+    """
+    if condense is not None:
+        return _condensed_rows(attempts, retry, condense)
     return _element_rows(final_answers(attempts, retry), delivered_elements())
 
 
@@ -122,3 +131,15 @@ def _element_rows(pages: DataFrame, elements: Column, keep: Sequence[str] = ())
     rows = pages.select(*ARRIVAL[:-1], *keep, F.posexplode(elements).alias("record_pos", "element"))
     element = F.col("element")
     return rows.withColumns({"json_type": J.json_type(element), "record": J.json_text(element)})
+
+
+def _condensed_rows(attempts: DataFrame, retry: RetryPolicy, condense: Condenser) -> DataFrame:
+    """Condense the elements of every attempt that may govern, then keep one logged copy of the one that does."""
+    candidates = attempts.where(F.col("attempt").between(1, retry.attempts) & ~is_retryable(retry))
+    candidates = candidates.withColumn("_log_row", F.monotonically_increasing_id())
+    origin = ["attempt", "_log_row"]
+    rows = condense(_element_rows(candidates, delivered_elements(), origin), [*ARRIVAL, *origin])
+    # A blank row for each governing attempt lets it outrank the later ones even if it delivers nothing.
+    rows = rows.unionByName(final_answers(attempts, retry).select(*REQUEST, "attempt"), allowMissingColumns=True)
+    governing = top_with_ties(rows, REQUEST, ["attempt", F.asc_nulls_last("_log_row")], 1, "_rank")
+    return governing.where(F.col("_log_row").isNotNull()).drop(*origin, "_rank")

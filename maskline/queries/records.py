@@ -1,5 +1,7 @@
 """The stages of the load, each on its own, to see what becomes of the records there."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -56,10 +58,14 @@ def anonymize_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def record_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every fetched record with its fate in the load and the id of the stored row that stands for it."""
-    records = decode_elements(pages.unwrap(read_records(spark, data_dir, "api_responses")))
-    traced = screening.trace(screening.screen(records, YEAR, pages.ARRIVAL), pages.ARRIVAL)
+    screened = pages.unwrap(read_records(spark, data_dir, "api_responses"), condense=_screened)
+    traced = screening.trace(screened, pages.ARRIVAL)
     return traced.select(*pages.REQUEST, "record_pos", "fate", "stored_id")
 
 
 def _identified(spark: SparkSession, data_dir: str) -> DataFrame:
     return duplicates.with_identity(cleaning.clean(decoded_records(spark, data_dir))).select("identity", "seq", "email")
+
+
+def _screened(elements: DataFrame, keep: Sequence[str]) -> DataFrame:
+    return screening.screen(decode_elements(elements), YEAR, keep)

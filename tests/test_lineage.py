@@ -4,9 +4,13 @@ from hashlib import sha256
 
 import pytest
 
+from maskline import schemas
+from maskline.operators import pages
 from maskline.operators.screening import trace
+from maskline.queries.records import record_lineage
 from maskline.session import session_settings
-from tests.builders import frame
+from maskline.sources.rest import RetryPolicy
+from tests.builders import frame, person, response, write_tables
 from tests.comparison import rows_of
 from tests.shuffles import shuffle_cost
 
@@ -64,3 +68,49 @@ def test_the_id_of_a_person_who_came_once_is_not_shuffled_back_to_the_record(spa
 def test_no_task_gets_most_copies_of_a_hot_identity(spark):
     screened = frame(spark, [(seq, "valid", identity(max(seq, 1_500))) for seq in range(2_000)], SCREENED)
     assert shuffle_cost(spark, lambda: trace(screened, ["seq"])).most_rows_in_a_task < 750
+
+
+@pytest.mark.parametrize("retry", [RetryPolicy(), RetryPolicy(retries=1, statuses=(202, 503))], ids=["usual", "own"])
+def test_condensing_keeps_the_elements_of_the_same_attempts(spark, retry):
+    first_attempts = [
+        response(0, data=["a", None]),
+        response(1, data=[]),
+        response(2, status=404, data=["a"]),
+        response(3, status=503, data=["a"]),
+        response(4, status=None),
+        response(5, status=202, data=["a"]),
+        # The cut-off body is made up for the test.
+        response(6, body='{"data": ["a", "b'),
+        response(7, body=None),
+        response(8, attempt=0, data=["a"]),
+        response(9, data=["a"]) | {"attempt": None},
+    ]
+    second_attempts = [response(page_no, attempt=2, data=["x", "y", "z"]) for page_no in range(10)]
+    late = [response(10, attempt=4, data=["a"]), response(11, attempt=5, data=["a"])]
+    null_keys = [response(12, data=["a"]) | {name: None} for name in ("run_id", "page_no", "received_at")]
+    log = frame(spark, (second_attempts + first_attempts + late + null_keys) * 2, schemas.API_RESPONSES)
+    condensed = pages.unwrap(log, retry, condense=lambda elements, keep: elements.select(*keep, "record"))
+    assert rows_of(condensed) == rows_of(pages.unwrap(log, retry), *pages.ARRIVAL, "record") != []
+
+
+def test_a_repeated_or_overruled_page_makes_nobody_a_duplicate(spark, tmp_path):
+    ada, bo = person(), person(firstname="Bo")
+    log = [response(0, data=[ada, None]), response(0, attempt=2, data=[ada, ada, bo]), response(5, data=[bo, ada])]
+    assert rows_of(record_lineage(spark, write_tables(tmp_path, {"api_responses": log * 2}))) == [
+        (1, 0, 0, "stored", 1),
+        (1, 0, 1, "not_object", None),
+        (1, 5, 0, "stored", 2),
+        (1, 5, 1, "duplicate", 1),
+    ]
+
+
+def test_the_text_of_records_is_never_shuffled(spark, tmp_path):
+    image = b"".join(map(identity, range(2_000))).hex()
+    log = [response(0, data=[person(image=image)]), response(1, data=[person(email="nobody", image=image)])]
+    data_dir = write_tables(tmp_path, {"api_responses": log})
+    assert shuffle_cost(spark, lambda: record_lineage(spark, data_dir)).bytes_written < len(image) / 10
+
+
+def test_copies_of_a_page_are_dropped_before_their_records_are_shuffled(spark, tmp_path):
+    data_dir = write_tables(tmp_path, {"api_responses": [response(0, data=[person()])] * 1_000})
+    assert shuffle_cost(spark, lambda: record_lineage(spark, data_dir)).rows_written < 100
